@@ -1,0 +1,128 @@
+"""Keep customers' lifetime totals and the ranking of countries current."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from retail_marts.config import Zones
+from retail_marts.functions.money import to_money
+from retail_marts.operators.conform import type_orders
+from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
+from retail_marts.operators.upsert import upsert
+from retail_marts.operators.valuation import with_value
+from retail_marts.reports.countries import rank_countries
+from retail_marts.schemas import ORDER_COLUMNS
+from retail_marts.sources import replay
+from retail_marts.sources.raw_tables import RawTables
+from retail_marts.sources.sinks import publish
+from retail_marts.sources.snapshots import SnapshotTable
+from retail_marts.sources.storage import scratch_zones
+from retail_marts.streaming.first_sightings import first_sightings
+from retail_marts.streaming.runner import add_up, cached, for_each_batch
+
+
+def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones) -> DataFrame:
+    """Merge the customers on the waiting lines into their lifetime totals, and return the table.
+
+    The invoices already counted are kept as rows of their own, not as a set per customer, which
+    for a marketplace account would outgrow any task.
+    """
+    spark, name = lines.sparkSession, "customer_totals"
+    totals = SnapshotTable(spark, zones.output_of(name))
+    invoices_seen = SnapshotTable(spark, f"{zones.state_of(name)}/invoices")
+    add = add_up(
+        ["customer_id"],
+        ["invoice_count", "cents"],
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
+    )
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        with cached(_invoice_parts(batch, products)) as parts:
+            invoices = parts.select("customer_id", "invoice_no").dropna()
+            new_invoices = first_sightings(invoices, invoices_seen, batch_id)
+            totals.update(_customer_totals(parts, new_invoices), add, batch_id)
+
+    named = type_orders(lines.select(ORDER_COLUMNS)).where(F.col("customer_id").isNotNull())
+    for_each_batch(named, book, f"{zones.state_of(name)}/progress")
+    return totals.read().withColumn("revenue", to_money(F.col("cents"))).drop("cents")
+
+
+def update_top_countries(updates: DataFrame, first_load: DataFrame, zones: Zones) -> DataFrame:
+    """Apply a stream of raw customer batches, replace the ranking of countries, and return it.
+
+    More rows of the latest ``batch_date`` may still be on their way, and could make a move
+    ambiguous. So that day's rows are stored beside the accounts and count towards the ranking, but
+    are merged for good only when a later day arrives.
+    """
+    name = "current_top_countries"
+    accounts = SnapshotTable(updates.sparkSession, f"{zones.state_of(name)}/accounts")
+    if accounts.latest() is None:
+        accounts.replace(_settled(CUSTOMERS.accepted(first_load)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            accounts.update(batch, _settle_all_but_the_last_day, batch_id)
+
+    valid = CUSTOMERS.accepted(updates).select(*CUSTOMERS.columns, "batch_date")
+    for_each_batch(valid, apply, f"{zones.state_of(name)}/progress")
+    ranking = rank_countries(upsert(*_split(accounts.read()), CUSTOMERS.key))
+    return publish(ranking, zones.output_of(name), single_file=True)
+
+
+def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the raw orders through ``update_customer_totals``."""
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+    for lines in replay.arrivals(raw.orders):
+        totals = update_customer_totals(lines, PRODUCTS.accepted(raw.products), zones)
+    return totals
+
+
+def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the daily customer batches through ``update_top_countries``."""
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+    for updates in replay.arrivals(raw.customer_updates, "batch_date"):
+        ranking = update_top_countries(updates, raw.customers, zones)
+    return ranking
+
+
+def _invoice_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return (
+        with_value(lines, products)
+        .groupBy("customer_id", "invoice_no")
+        .agg(
+            F.min("invoice_date").alias("first_order_at"),
+            F.max("invoice_date").alias("last_order_at"),
+            F.sum("cents").alias("cents"),
+        )
+    )
+
+
+def _customer_totals(parts: DataFrame, new_invoices: DataFrame) -> DataFrame:
+    return (
+        parts.unionByName(new_invoices.withColumn("is_new", F.lit(1)), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.min("first_order_at").alias("first_order_at"),
+            F.max("last_order_at").alias("last_order_at"),
+            F.count("is_new").alias("invoice_count"),
+            F.sum("cents").alias("cents"),
+        )
+    )
+
+
+def _settled(accounts: DataFrame) -> DataFrame:
+    return accounts.select(*CUSTOMERS.columns, F.lit(None).cast("date").alias("batch_date"))
+
+
+def _split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The settled accounts, and the update rows that are still open."""
+    is_open = F.col("batch_date").isNotNull()
+    return stored.where(~is_open).drop("batch_date"), stored.where(is_open)
+
+
+def _settle_all_but_the_last_day(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    accounts, waiting = _split(stored.unionByName(batch))
+    last_day = F.lit(waiting.agg(F.max("batch_date")).first()[0])
+    complete = waiting.where(F.col("batch_date") < last_day)
+    still_open = waiting.where(F.col("batch_date") == last_day)
+    return _settled(upsert(accounts, complete, CUSTOMERS.key)).unionByName(still_open)

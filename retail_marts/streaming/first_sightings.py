@@ -1,0 +1,21 @@
+"""Count distinct things exactly across micro-batches, which a streaming aggregate can't."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from retail_marts.sources.snapshots import SnapshotTable
+
+
+def first_sightings(keys: DataFrame, seen: SnapshotTable, batch_id: int) -> DataFrame:
+    """Those of a batch's distinct ``keys`` that no earlier batch had. They are added to ``seen``.
+
+    A repeated batch gets the same answer. Nulls in a key compare as equal. The stored keys are
+    first narrowed to the batch's own, so they are only scanned while a batch is small enough for
+    Spark to broadcast.
+    """
+    if seen.latest() is None:
+        return seen.append(keys, batch_id)
+    key = F.struct(*keys.columns).alias("key")
+    batch = keys.select(key)
+    known = seen.read().select(key).join(batch, "key", "left_semi")
+    return seen.append(batch.join(known, "key", "left_anti").select("key.*"), batch_id)
