@@ -7,6 +7,9 @@ from retail_marts.operators.conform import type_orders
 from retail_marts.operators.joins import lookup
 from retail_marts.sources.raw_tables import RawTables
 
+DEVIATIONS = 20
+MIN_SALES = 20
+
 
 def usual_quantities(orders: DataFrame) -> DataFrame:
     """Per stock code: its number of ``sales``, their median quantity and its median deviation.
@@ -27,17 +30,21 @@ def usual_quantities(orders: DataFrame) -> DataFrame:
     return spread.select("stock_code", "sales", "median_quantity", "median_deviation").distinct()
 
 
-def find_outliers(orders: DataFrame, deviations: float = 20, min_sales: int = 20) -> DataFrame:
-    """The sales that lie more than ``deviations`` median deviations above their product's median.
+def quantity_limits(orders: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+    """The ``usual_quantities`` of the products that can be judged, with the highest plausible one.
 
-    A deviation counts as at least one unit. Products with fewer than ``min_sales`` aren't judged.
+    That ``limit`` lies some median deviations, of at least one unit each, above the median.
     """
-    usual = usual_quantities(orders).where(F.col("sales") >= min_sales)
-    large_enough = type_orders(orders).where(F.col("quantity") > deviations)
     limit = F.col("median_quantity") + deviations * F.greatest("median_deviation", F.lit(1.0))
+    return usual_quantities(orders).where(F.col("sales") >= MIN_SALES).withColumn("limit", limit)
+
+
+def find_outliers(orders: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+    """The sales above their product's limit. Lines too small for any limit are never joined."""
+    large_enough = type_orders(orders).where(F.col("quantity") > deviations)
     return (
-        lookup(large_enough, usual, ["stock_code"], "inner")
-        .where(F.col("quantity") > limit)
+        lookup(large_enough, quantity_limits(orders, deviations), ["stock_code"], "inner")
+        .where(F.col("quantity") > F.col("limit"))
         .select(
             "invoice_no",
             "stock_code",

@@ -65,5 +65,10 @@ class RawTables:
         """The latest full export of the accounts, one row per CSV file."""
         return self._read("customer_files", text_schema(_EXPORT_FILE_COLUMNS))
 
+    def stream_customer_updates(self) -> DataFrame:
+        """``customer_updates`` as a stream. The table must be a folder that files are added to."""
+        reader = self.spark.readStream.schema(self.customer_updates.schema)
+        return reader.parquet(f"{self.folder}/customer_updates.parquet")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
