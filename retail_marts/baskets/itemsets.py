@@ -2,40 +2,64 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.baskets.pairs import products_bought
-from retail_marts.operators.overlap import Threshold, find_overlaps, item_sizes, with_sizes
+from retail_marts.operators.joins import lookup
+from retail_marts.operators.overlap import Threshold, find_overlaps, item_sizes
 from retail_marts.sources.raw_tables import RawTables
+from retail_marts.sources.storage import scratch_table
 
 
 def mine_itemsets(orders: DataFrame, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """Every set of up to ``max_size`` products that at least ``min_baskets`` invoices contain.
 
-    Sets grow level by level, as in Eclat (Zaki, TKDE 2000): two frequent sets that differ only in
-    their last product make a larger one, whose baskets are those that they share. Each level is
-    thus a search for overlapping pairs. Spark's FP-growth has no size limit and needs each basket
-    in one row, so a few large, similar invoices would overwhelm it.
+    Sets grow level by level, as in Eclat (Zaki, TKDE 2000): two frequent sets with the same parent
+    make a larger one, whose baskets are those that they share. So each level is a search for
+    overlapping pairs, with sets as items and a basket and parent as the group. Spark's FP-growth has
+    no size limit and needs each basket in one row, so a few large, similar invoices overwhelm it.
     """
-    baskets = products_bought(orders, "invoice_no").withColumn("item", F.array("item"))
-    levels = [item_sizes(baskets).where(F.col("size") >= min_baskets)]
-    members = with_sizes(baskets, min_baskets)
+    baskets = products_bought(orders, "invoice_no")
+    products = item_sizes(baskets).where(F.col("size") >= min_baskets)
+    sets = _numbered(products.withColumn("stock_codes", F.array("item")))
+    members = _members(lookup(baskets, sets, ["item"], "inner"), F.col("group"), F.lit(0))
 
-    united = [F.array_union("item_a", "item_b").alias("item"), F.col("shared").alias("size")]
-    for _ in range(max_size - 1):
+    levels = [sets]
+    while len(levels) < max_size and not sets.isEmpty():
         overlaps = find_overlaps(members, Threshold(min_baskets))
-        levels.append(overlaps.pairs.select(united))
-        same_start = F.struct("group", F.element_at("item_a", -1).alias("through"))
-        members = overlaps.meetings.select(same_start.alias("group"), *united)
+        sets = _numbered(_united(overlaps.pairs, sets))
+        found = lookup(overlaps.meetings, sets, ["item_a", "item_b"], "inner")
+        members = _members(found, F.col("group.basket"), F.col("item_a"))
+        levels.append(sets)
 
-    return reduce(DataFrame.unionByName, levels).select(
-        F.col("item").alias("stock_codes"),
-        F.size("item").alias("set_size"),
+    columns = [
+        "stock_codes",
+        F.size("stock_codes").alias("set_size"),
         F.col("size").alias("basket_count"),
-    )
+    ]
+    return reduce(DataFrame.union, [level.select(columns) for level in levels])
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of one to four products that are on twenty or more invoices."""
     return mine_itemsets(RawTables(spark, data_dir).orders)
+
+
+def _numbered(sets: DataFrame) -> DataFrame:
+    """Give sets a ``set_id``, rarest first. Bestsellers then have few children."""
+    rarest_first = sets.orderBy("size", "stock_codes")
+    return scratch_table(rarest_first.withColumn("set_id", F.monotonically_increasing_id()))
+
+
+def _united(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        codes = sets.select(F.col("set_id").alias(f"item_{side}"), F.col("stock_codes").alias(side))
+        pairs = lookup(pairs, codes, [f"item_{side}"])
+    codes = F.sort_array(F.array_union("a", "b")).alias("stock_codes")
+    return pairs.select("item_a", "item_b", codes, F.col("shared").alias("size"))
+
+
+def _members(found: DataFrame, basket: Column, parent: Column) -> DataFrame:
+    group = F.struct(basket.alias("basket"), parent.alias("parent"))
+    return found.select(group.alias("group"), F.col("set_id").alias("item"), "size")

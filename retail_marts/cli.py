@@ -18,6 +18,7 @@ from retail_marts.plans.full_refresh import refresh
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish
+from retail_marts.sources.storage import discarding_scratch
 from retail_marts.streaming import (
     accounts,
     cancellations,
@@ -101,12 +102,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("retail_marts").setLevel(logging.INFO)
     settings = load_settings(options.config)
     spark = SparkSession.builder.appName("retail-marts").config(map=settings.spark).getOrCreate()
+    with discarding_scratch(spark):
+        _dispatch(spark, settings, options)
 
+
+def _dispatch(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     match options.command:
         case "load-dimensions":
-            load_dimensions(spark, settings)
+            sources = settings.products, settings.customers
+            load_dimensions(spark, *sources, settings.zones, settings.single_file_dimensions)
         case "load-facts":
-            load_facts(spark, settings)
+            load_facts(spark, settings.orders, settings.zones)
         case "stream":
             job, *needs = STREAMS[options.name]
             inputs = Inputs(spark, settings)

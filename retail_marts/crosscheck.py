@@ -21,13 +21,18 @@ customers_raw AS (SELECT nullif(COLUMNS(*), '') FROM main.customers_raw)
 """
 
 
+def with_shared_relations(select: str) -> str:
+    """A query that uses the shared relations, as one statement over views of the raw tables."""
+    return f"{_SHARED_RELATIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{select}\n)"
+
+
 def sql_for(query: Callable) -> str | None:
-    """A function's result as one statement over views of the raw tables, if it has been stated."""
+    """The complete statement for a function's result, or None if SQL doesn't state it."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not path.exists():
         return None
     body = path.read_text(encoding="utf-8")
-    statement = f"{_SHARED_RELATIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{body})"
+    statement = with_shared_relations(body)
     if body.startswith(_CSV_MARKER):
         return f"{EMPTY_TEXT_AS_NULL}SELECT * FROM (\n{statement})"
     return statement

@@ -12,10 +12,12 @@ CENTS_PER_UNIT = 100
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount in cents: a whole number, unless the amount really has a fraction of a cent."""
-    scaled = amount * CENTS_PER_UNIT
-    whole = F.rint(scaled)
-    return F.when(whole / CENTS_PER_UNIT == amount, whole).otherwise(scaled)
+    """An amount in cents: a whole number, unless the amount really has a fraction of a cent.
+
+    The point is moved in decimal, since 1.005 * 100 is 100.49999999999999 in binary.
+    """
+    exact = amount.try_cast("decimal(32, 15)") * CENTS_PER_UNIT
+    return F.coalesce(exact.cast("double"), amount * CENTS_PER_UNIT)
 
 
 def whole_cents(cents: Column) -> Column:

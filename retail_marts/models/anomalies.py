@@ -5,6 +5,7 @@ country and day, so its size doesn't grow with the orders.
 """
 
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from retail_marts.sources.storage import checkpoint
 # The level of a day is learned from this many days on either side.
 SEASON_DAYS = 14
 
-# A country's own weekly rhythm outweighs the shop's after this many days with sales.
-PRIOR_DAYS = 100
+# A country has a weekly rhythm wholly of its own after this many days with sales. Until then it
+# borrows from the shop's.
+DAYS_FOR_OWN_RHYTHM = 200
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 1.4826
+# This share of days is taken to be ordinary.
+ORDINARY = 0.98
 
 
 def fill_calendar(daily: DataFrame, first: date | None, last: date | None) -> DataFrame:
@@ -47,12 +49,12 @@ def with_expected_revenue(days: DataFrame) -> DataFrame:
     """
     country = Window.partitionBy("country")
     sales = F.when(F.col("revenue") > 0, F.col("revenue"))
-    ceiling = F.percentile(sales, 0.98).over(country)
+    ceiling = F.percentile(sales, ORDINARY).over(country)
     clipped = days.withColumns(
         {
             "usual": F.greatest(F.least("revenue", ceiling), F.lit(0.0)),
             "weekday": F.weekday("order_date"),
-            "trust": F.count(sales).over(country) / (F.count(sales).over(country) + PRIOR_DAYS),
+            "trust": F.least(F.count(sales).over(country) / DAYS_FOR_OWN_RHYTHM, F.lit(1.0)),
         }
     )
 
@@ -81,11 +83,13 @@ def find_anomalies(days: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The days of a filled calendar whose ``score``, in standard deviations, passes a threshold.
 
     Revenue is compared as square roots, on which the noise of independent orders is about the same
-    for every size of country and season. A country that rarely orders has next to no spread of its
-    own, so the typical spread of the shop is the least that any is given.
+    for every size of country and season. The spread is taken from the edge of the ordinary days, as
+    a median would be 0 wherever most days have no order. A country that orders more rarely still
+    gets at least the typical spread of the shop.
     """
     root = F.signum("revenue") * F.sqrt(F.abs("revenue"))
-    spread = MAD_TO_SIGMA * F.median(F.abs("surprise")).over(Window.partitionBy("country"))
+    edge = F.percentile(F.abs("surprise"), ORDINARY).over(Window.partitionBy("country"))
+    spread = edge / NormalDist().inv_cdf((1 + ORDINARY) / 2)
     compared = checkpoint(
         with_expected_revenue(days)
         .withColumn("surprise", root - F.sqrt("expected_revenue"))

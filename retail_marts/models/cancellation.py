@@ -103,8 +103,7 @@ def cancellation_risk(
     settled = sales.where(before(start - RETURN_PERIOD))
     is_early = before(start - RETURN_PERIOD - TRAINING_PERIOD)
     examples = checkpoint(with_track_record(settled.where(~is_early), settled.where(is_early)))
-    model = fit_classifier(examples, FEATURES, "returned")
-    save_model(model, zones, NAME)
+    model = save_model(fit_classifier(examples, FEATURES, "returned"), zones, NAME)
 
     wanted = with_track_record(sales.where(~before(start) & before(end)), settled)
     scored = checkpoint(

@@ -1,6 +1,6 @@
 """Learn product categories, since the catalogue has none to report by."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     ElementwiseProduct,
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
-from retail_marts.models.registry import save_model
+from retail_marts.models.clustering import learn_clusters
 from retail_marts.operators.conform import type_orders, type_products
 from retail_marts.operators.dimensions import PRODUCTS
 from retail_marts.operators.joins import lookup
@@ -21,6 +21,8 @@ from retail_marts.operators.ranking import top_per_group
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import checkpoint, scratch_zones
 
+NAME = "product_categories"
+
 # What one standard deviation of each trait counts for, where a whole description counts 1. The
 # words say what a thing is; the traits decide between neighbours and place the nondescript.
 TRAIT_WEIGHTS = {"log_price": 0.15, "buyer_bulk": 0.08, "buyer_range": 0.08}
@@ -47,8 +49,8 @@ def describe_products(products: DataFrame, orders: DataFrame) -> DataFrame:
     return described.fillna(described.agg(*means).first().asDict())
 
 
-def fit_categories(described: DataFrame, categories: int = 24) -> PipelineModel:
-    """k-means over the words and the weighted traits of ``describe_products``.
+def categorize(described: DataFrame, zones: Zones, categories: int = 24) -> DataFrame:
+    """Add a ``category`` to ``describe_products``, by k-means on words and weighted traits.
 
     The words are not weighted by rarity: that would favour the names of single designs over the
     common nouns that make a category.
@@ -61,9 +63,9 @@ def fit_categories(described: DataFrame, categories: int = 24) -> PipelineModel:
         StandardScaler(inputCol="traits", outputCol="standardized", withMean=True),
         ElementwiseProduct(inputCol="standardized", outputCol="weighted", scalingVec=weights),
         VectorAssembler(inputCols=["text", "weighted"], outputCol="features"),
-        KMeans(k=categories, predictionCol="category", tol=0.01, seed=1),
     ]
-    return Pipeline(stages=stages).fit(described)
+    kmeans = KMeans(k=categories, predictionCol="category", tol=0.01, seed=1)
+    return learn_clusters(described, Pipeline(stages=stages), kmeans, zones, NAME)
 
 
 def name_categories(assigned: DataFrame) -> DataFrame:
@@ -83,12 +85,7 @@ def product_categories(spark: SparkSession, data_dir: str, zones: Zones | None =
     """Put each valid product in a named category, and save the model for new products."""
     raw = RawTables(spark, data_dir)
     described = describe_products(PRODUCTS.accepted(raw.products), raw.orders)
-    if described.isEmpty():
-        assigned = described.withColumn("category", F.lit(0))
-    else:
-        model = fit_categories(described)
-        save_model(model, zones or scratch_zones(spark), "product_categories")
-        assigned = checkpoint(model.transform(described).select("stock_code", "words", "category"))
+    assigned = checkpoint(categorize(described, zones or scratch_zones(spark)))
     named = lookup(assigned, name_categories(assigned), ["category"])
     return named.select("stock_code", "category", "category_name")
 

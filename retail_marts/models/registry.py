@@ -5,9 +5,14 @@ from pyspark.ml import PipelineModel
 from retail_marts.config import Zones
 
 
-def save_model(model: PipelineModel, zones: Zones, name: str) -> None:
-    """Replace the saved model of that name."""
+def save_model(model: PipelineModel, zones: Zones, name: str) -> PipelineModel:
+    """Replace the saved model of that name, and return it as read back.
+
+    Score with the returned copy. A freshly fitted model holds on to its session, which Spark 4.1
+    can no longer send to the executors once that session has used an ``Observation``.
+    """
     model.write().overwrite().save(_path(zones, name))
+    return load_model(zones, name)
 
 
 def load_model(zones: Zones, name: str) -> PipelineModel:

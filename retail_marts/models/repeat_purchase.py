@@ -58,7 +58,7 @@ def repeat_purchase_model(
     snapshots = checkpoint(quarterly_snapshots(RawTables(spark, data_dir).orders, cutoff))
     is_past = F.col("quarters_back") > 0
     model = fit_classifier(snapshots.where(is_past), FEATURES, "bought_again")
-    save_model(model, zones, NAME)
+    model = save_model(model, zones, NAME)
 
     scored = with_probability(model, snapshots.where(~is_past), "probability")
     report_quality(assess(scored, "probability", "bought_again"), zones, NAME)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
 from retail_marts.functions.dates import day_of, start_of
-from retail_marts.models.registry import save_model
+from retail_marts.models.clustering import learn_clusters
 from retail_marts.operators.conform import purchases
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import checkpoint, scratch_zones
 
+NAME = "customer_segments"
 MEASURES = ["recency_days", "frequency", "units"]
 
 
@@ -32,29 +33,25 @@ def buying_measures(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def fit_segments(measures: DataFrame, segments: int = 5) -> PipelineModel:
-    """k-means on the standardized logarithms of the measures.
+def segment_customers(measures: DataFrame, zones: Zones, segments: int = 5) -> DataFrame:
+    """Add a ``segment`` to ``buying_measures``, by k-means on their standardized logarithms.
 
-    On the raw scale, a few wholesalers would take most of the segments for themselves. The model
-    includes the scaling, so it can be applied straight to the ``buying_measures`` of new customers.
+    On the raw scale, a few wholesalers would take most of the segments for themselves. The saved
+    model includes the scaling, so it can be applied straight to the measures of new customers.
     """
     logs = ", ".join(f"log1p({measure}) AS log_{measure}" for measure in MEASURES)
     stages = [
         SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=1),
     ]
-    return Pipeline(stages=stages).fit(measures)
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=1)
+    return learn_clusters(checkpoint(measures), Pipeline(stages=stages), kmeans, zones, NAME)
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, zones: Zones | None = None, as_of: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Learn five segments, save the model, and return each customer's measures and segment."""
-    measures = checkpoint(buying_measures(RawTables(spark, data_dir).orders, as_of))
-    if measures.isEmpty():
-        return measures.withColumn("segment", F.lit(0))
-    model = fit_segments(measures)
-    save_model(model, zones or scratch_zones(spark), "customer_segments")
-    return model.transform(measures).select(*measures.columns, "segment")
+    measures = buying_measures(RawTables(spark, data_dir).orders, as_of)
+    return segment_customers(measures, zones or scratch_zones(spark))

@@ -34,14 +34,15 @@ def sales_at_daily_prices(
     daily = lines.groupBy("stock_code", day_of(F.col(priced_at)).alias("day"), *by).agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("units")
     )
-    unpriced = F.when(F.col("unit_price").isNull(), F.col("line_count")).otherwise(0)
+    in_cents = prices.select("stock_code", "day", to_cents(F.col("unit_price")).alias("unit_cents"))
+    unpriced = F.when(F.col("unit_cents").isNull(), F.col("line_count")).otherwise(0)
     return (
-        carry_forward(daily, prices, ["stock_code"], "day")
+        carry_forward(daily, in_cents, ["stock_code"], "day")
         .groupBy("day", *by)
         .agg(
             F.sum("line_count").alias("line_count"),
             F.sum(unpriced).alias("unpriced_lines"),
-            F.sum(F.col("units") * to_cents(F.col("unit_price"))).alias("cents"),
+            F.sum(F.col("units") * F.col("unit_cents")).alias("cents"),
         )
     )
 

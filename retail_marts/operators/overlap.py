@@ -43,6 +43,8 @@ class Threshold:
         return self._at_least(self.jaccard / (1 + self.jaccard), size_a + size_b)
 
     def _at_least(self, share: Fraction, count: Column) -> Column:
+        if not share:
+            return F.lit(self.shared)
         return F.greatest(F.lit(self.shared), F.ceil(count * share.numerator / share.denominator))
 
 
@@ -51,7 +53,8 @@ class Overlaps:
     """The result of ``find_overlaps``.
 
     ``pairs`` has ``item_a`` below ``item_b``, ``size_a``, ``size_b`` and the number ``shared``.
-    ``meetings`` has ``group``, ``item_a`` and ``item_b`` for each group that these pairs share.
+    ``meetings`` has ``group``, ``item_a`` and ``item_b`` for each group that these pairs share,
+    among rows of pairs that fell short.
     """
 
     pairs: DataFrame
@@ -72,8 +75,7 @@ def with_sizes(members: DataFrame, at_least: int) -> DataFrame:
 def find_overlaps(members: DataFrame, threshold: Threshold, tile_size: int = TILE_SIZE) -> Overlaps:
     """All pairs that reach the threshold, from distinct rows of ``group``, ``item`` and ``size``."""
     members = scratch_table(members.select("group", "item", "size"))
-    large_groups = _group_sizes(members).where(F.col("group_size") > tile_size)
-    in_large = scratch_table(_hold_back(lookup(members, large_groups, ["group"], "inner"), threshold))
+    in_large = _in_large_groups(members, threshold, tile_size)
 
     proposed = _pairs_in_tiles(_proposing_members(members, in_large), threshold, tile_size)
     pair = ["item_a", "item_b", "size_a", "size_b"]
@@ -93,23 +95,21 @@ def find_overlaps(members: DataFrame, threshold: Threshold, tile_size: int = TIL
         .where(F.col("shared") >= needed)
     )
     meeting = ["group", "item_a", "item_b"]
-    meetings = proposed.select(meeting).union(confirmed.select(meeting))
-    return Overlaps(pairs, lookup(meetings, pairs, ["item_a", "item_b"], "inner"))
+    return Overlaps(pairs, proposed.select(meeting).union(confirmed.select(meeting)))
 
 
-def _group_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("group").agg(F.count("*").alias("group_size"))
-
-
-def _hold_back(in_large: DataFrame, threshold: Threshold) -> DataFrame:
-    """Mark as ``held`` the largest groups of each item, one fewer than it needs to share."""
+def _in_large_groups(members: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
+    """The members of large groups. Each item has its largest ones ``held``, one fewer than it needs."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+    large_groups = scratch_table(sizes.where(F.col("group_size") > tile_size))
+    in_large = lookup(members, large_groups, ["group"], "inner")
     held = (
         top_per_group(in_large, ["item"], [F.desc("group_size"), "group"], MAX_HELD_BACK)
         .where(F.col("rank") < threshold.for_item(F.col("size")))
         .select("group", "item", F.lit(True).alias("held"))
     )
-    memberships = in_large.select("group", "item")
-    return memberships.join(held, ["group", "item"], "left").fillna({"held": False})
+    marked = in_large.select("group", "item").join(held, ["group", "item"], "left").fillna(False)
+    return marked.limit(0) if large_groups.isEmpty() else scratch_table(marked)
 
 
 def _proposing_members(members: DataFrame, in_large: DataFrame) -> DataFrame:
@@ -131,31 +131,34 @@ def _proposing_members(members: DataFrame, in_large: DataFrame) -> DataFrame:
 def _pairs_in_tiles(members: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
     """One row per group and pair in it whose sizes allow it to qualify.
 
-    Each task gets two tiles of a group, so no group is ever gathered whole. ``unseen`` is an upper
-    bound on the groups that the pair shares but that one of its items holds back.
+    Each join key covers at most two tiles of a group, so the work on a large group is spread over
+    many tasks. ``unseen`` is an upper bound on the groups that the pair shares but that one of its
+    items holds back.
     """
-    tiles = F.ceil(F.col("remaining") / tile_size).cast("int")
-    member = F.struct("item", "size", "large", "held", "tile")
-    a, b = F.col("a"), F.col("b")
-    meet_here = (F.col("low") == F.col("high")) | (a.tile != b.tile)
-    can_qualify = F.least(a.size, b.size) >= threshold.for_pair(a.size, b.size)
-    return (
+    tiles = F.ceil(F.col("remaining") / tile_size)
+    tile, other = F.col("tile"), F.col("other")
+    tiled = (
         members.withColumn("tile", F.pmod(F.hash("item"), tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy(
-            "group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-        )
-        .agg(F.collect_list(member).alias("members"))
-        .withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode("members"))
-        .where((a.item < b.item) & meet_here & can_qualify)
+        .withColumn("block", F.least(tile, other) * tiles + F.greatest(tile, other))
+        .withColumn("side", F.signum(tile - other).cast("byte"))
+        .withColumn("sort_key", F.xxhash64("group", "block"))
+        .hint("merge")
+    )
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    facing = F.col("a.side") + F.col("b.side") == 0
+    can_qualify = F.least(size_a, size_b) >= threshold.for_pair(size_a, size_b)
+    return (
+        tiled.alias("a")
+        .join(tiled.alias("b"), ["sort_key", "group", "block"])
+        .where((F.col("a.item") < F.col("b.item")) & facing & can_qualify)
         .select(
             "group",
-            a.item.alias("item_a"),
-            b.item.alias("item_b"),
-            a.size.alias("size_a"),
-            b.size.alias("size_b"),
-            F.least(F.greatest(a.held, b.held), a.large, b.large).alias("unseen"),
+            F.col("a.item").alias("item_a"),
+            F.col("b.item").alias("item_b"),
+            size_a.alias("size_a"),
+            size_b.alias("size_b"),
+            F.least(F.greatest("a.held", "b.held"), "a.large", "b.large").alias("unseen"),
         )
     )
 

@@ -5,31 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.config import CsvSource, Settings, Zones
+from retail_marts.config import CsvSource, Zones
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from retail_marts.operators.joins import stack
 from retail_marts.reports.countries import rank_countries
+from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.csv_files import read_by_header
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish, read_rejects, write_rejects
-from retail_marts.sources.storage import working_folder
+from retail_marts.sources.storage import scratch_zones, working_folder
 
 TOP_COUNTRIES = "top_countries"
 
 
-def load_dimensions(spark: SparkSession, settings: Settings) -> dict[str, int]:
+def load_dimensions(
+    spark: SparkSession,
+    products: Sequence[CsvSource],
+    customers: Sequence[CsvSource],
+    zones: Zones,
+    single_files: bool = False,
+) -> dict[str, int]:
     """Replace both dimensions, their error folders and the top countries.
 
-    Returns the number of rejected rows per dimension. A rerun leaves the same outputs.
+    Returns the number of rejected rows per dimension. A rerun leaves the same outputs. With
+    ``single_files`` each dimension is one Parquet file, which suits only small ones.
     """
-    rejected = {
-        PRODUCTS.name: _load(spark, settings, PRODUCTS, settings.products),
-        CUSTOMERS.name: _load(spark, settings, CUSTOMERS, settings.customers),
-    }
-    customers = read_published(spark, settings.zones, CUSTOMERS)
-    publish(rank_countries(customers), settings.zones.output_of(TOP_COUNTRIES), single_file=True)
-    return rejected
+
+    def load(dimension: Dimension, sources: Sequence[CsvSource]) -> int:
+        rows = read_by_header(spark, sources, dimension.headers)
+        path = zones.output_of(dimension.name)
+        rejected, published = concurrently(
+            spark,
+            lambda: write_rejects(dimension.rejected(rows), zones.errors_of(dimension.name)),
+            lambda: publish(dimension.accepted(rows), path, single_file=single_files),
+        )
+        if dimension is CUSTOMERS:
+            publish(rank_countries(published), zones.output_of(TOP_COUNTRIES), single_file=True)
+        return rejected
+
+    counts = concurrently(spark, lambda: load(PRODUCTS, products), lambda: load(CUSTOMERS, customers))
+    return dict(zip([PRODUCTS.name, CUSTOMERS.name], counts))
 
 
 def read_published(spark: SparkSession, zones: Zones, dimension: Dimension) -> DataFrame:
@@ -39,14 +55,12 @@ def read_published(spark: SparkSession, zones: Zones, dimension: Dimension) -> D
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the first exports through the load, and return every row it wrote, by ``dataset``."""
-    raw = RawTables(spark, data_dir)
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
     with working_folder(spark) as raw_zone:
-        settings = replay.rehearsal_settings(spark, raw_zone)
-        replay.deliver_csv(raw.products, PRODUCTS.headers, *settings.products)
-        replay.deliver_csv(raw.customers, CUSTOMERS.headers, *settings.customers)
-        load_dimensions(spark, settings)
+        products = replay.deliver_csv(raw.products, PRODUCTS.headers, f"{raw_zone}/products")
+        customers = replay.deliver_csv(raw.customers, CUSTOMERS.headers, f"{raw_zone}/customers")
+        load_dimensions(spark, [products], [customers], zones)
 
-    zones = settings.zones
     written = {
         "products": read_published(spark, zones, PRODUCTS),
         "rejected_products": read_rejects(spark, zones.errors_of(PRODUCTS.name)).select(
@@ -59,16 +73,3 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
         TOP_COUNTRIES: spark.read.parquet(zones.output_of(TOP_COUNTRIES)),
     }
     return stack(written, "dataset").drop("extra_columns")
-
-
-def _load(
-    spark: SparkSession, settings: Settings, dimension: Dimension, sources: Sequence[CsvSource]
-) -> int:
-    rows = read_by_header(spark, sources, dimension.headers)
-    rejected = write_rejects(dimension.rejected(rows), settings.zones.errors_of(dimension.name))
-    publish(
-        dimension.accepted(rows),
-        settings.zones.output_of(dimension.name),
-        single_file=settings.single_file_dimensions,
-    )
-    return rejected

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.config import Settings, Zones
+from retail_marts.config import CsvSource, Zones
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
 from retail_marts.operators.joins import stack
@@ -14,42 +14,43 @@ from retail_marts.schemas import ORDER_HEADERS
 from retail_marts.sources import replay
 from retail_marts.sources.csv_files import read_orders
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.sinks import publish
-from retail_marts.sources.storage import scratch_table, working_folder
+from retail_marts.sources.sinks import publish_all
+from retail_marts.sources.storage import scratch_table, scratch_zones, working_folder
 
 
-def load_facts(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
+def load_facts(spark: SparkSession, source: CsvSource, zones: Zones) -> dict[str, DataFrame]:
     """Replace the revenue, price-volume and monthly top-price reports, and return them by name.
 
     The CSV files are parsed once, into a narrow working table. All three reports come from it, so
     they agree even if a file lands during the run. Orders are not validated: a line with a bad
     value still counts wherever it can.
     """
-    zones = settings.zones
     products = read_published(spark, zones, PRODUCTS)
     customers = read_published(spark, zones, CUSTOMERS)
     with working_folder(spark) as folder:
-        typed = type_orders(read_orders(spark, settings.orders)).drop("invoice_no")
+        typed = type_orders(read_orders(spark, source)).drop("invoice_no")
         orders = scratch_table(typed, f"{folder}/orders")
         reports = {
             "country_revenue": revenue_per_country(orders, products, customers),
             "price_volume": price_and_volume(orders, products),
             "monthly_top_prices": dearest_lines(orders, products),
         }
-        return {name: publish(report, zones.output_of(name)) for name, report in reports.items()}
+        return publish_all(reports, zones)
 
 
 def publish_archived_dimensions(raw: RawTables, zones: Zones) -> None:
     """Publish the first exports as the dimension load would, for which empty text is null."""
-    for dimension, rows in ((PRODUCTS, raw.products), (CUSTOMERS, raw.customers)):
-        publish(dimension.accepted(rows.replace("", None)), zones.output_of(dimension.name))
+    dimensions = {
+        PRODUCTS.name: PRODUCTS.accepted(raw.products.replace("", None)),
+        CUSTOMERS.name: CUSTOMERS.accepted(raw.customers.replace("", None)),
+    }
+    publish_all(dimensions, zones)
 
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw orders through the load, and return the three reports, by ``report``."""
-    raw = RawTables(spark, data_dir)
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+    publish_archived_dimensions(raw, zones)
     with working_folder(spark) as raw_zone:
-        settings = replay.rehearsal_settings(spark, raw_zone)
-        publish_archived_dimensions(raw, settings.zones)
-        replay.deliver_csv(raw.orders, ORDER_HEADERS, settings.orders)
-        return stack(load_facts(spark, settings), "report")
+        source = replay.deliver_csv(raw.orders, ORDER_HEADERS, raw_zone)
+        return stack(load_facts(spark, source, zones), "report")

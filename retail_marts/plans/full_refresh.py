@@ -6,6 +6,7 @@ from retail_marts.config import DEFAULT_CONFIG_PATH, CsvSource, Settings, load_s
 from retail_marts.operators.joins import stack
 from retail_marts.plans.dimension_load import TOP_COUNTRIES, load_dimensions
 from retail_marts.plans.fact_load import load_facts
+from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_zones, working_folder
@@ -21,20 +22,24 @@ def refresh(
     is replaced in full: after a stop at any point, run it again.
     """
     settings = config if isinstance(config, Settings) else load_settings(config)
-    load_dimensions(spark, settings)
-    countries = spark.read.parquet(settings.zones.output_of(TOP_COUNTRIES))
-    return {TOP_COUNTRIES: countries, **load_facts(spark, settings)}
+    zones = settings.zones
+    load_dimensions(
+        spark, settings.products, settings.customers, zones, settings.single_file_dimensions
+    )
+    countries = spark.read.parquet(zones.output_of(TOP_COUNTRIES))
+    return {TOP_COUNTRIES: countries, **load_facts(spark, settings.orders, zones)}
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files, refresh from them, and return the reports, by ``report``."""
     raw = RawTables(spark, data_dir)
     with working_folder(spark) as raw_zone:
-        settings = Settings(
-            zones=scratch_zones(spark),
-            products=replay.restore_export(raw.product_files, f"{raw_zone}/products"),
-            customers=replay.restore_export(raw.customer_files, f"{raw_zone}/customers"),
-            orders=CsvSource(f"{raw_zone}/orders"),
+        orders = CsvSource(f"{raw_zone}/orders")
+        products, customers, _ = concurrently(
+            spark,
+            lambda: replay.restore_export(raw.product_files, f"{raw_zone}/products"),
+            lambda: replay.restore_export(raw.customer_files, f"{raw_zone}/customers"),
+            lambda: replay.restore_files(raw.order_files, orders.path),
         )
-        replay.restore_files(raw.order_files, settings.orders.path)
+        settings = Settings(scratch_zones(spark), products, customers, orders)
         return stack(refresh(spark, settings), "report")

@@ -33,7 +33,8 @@ def dearest_lines(orders: DataFrame, products: DataFrame, limit: int = 3) -> Dat
     contenders = top_per_group(listings, ["stock_code"], [F.desc("unit_price")], limit).drop("rank")
     copies = F.array_repeat(F.lit(0), F.least("lines", F.lit(limit)).cast("int"))
     priced = lookup(_lines_per_month(type_orders(orders)), contenders, ["stock_code"])
-    return keep_dearest(priced.withColumn("copy", F.explode(copies)), limit)
+    leaders = top_per_group(priced, ["year", "month"], _dearest_first(), limit)
+    return keep_dearest(leaders.withColumn("copy", F.explode(copies)), limit)
 
 
 def dearest_products(orders: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:

@@ -11,7 +11,12 @@ from retail_marts.functions.csv_text import bind_columns, header_layout, header_
 from retail_marts.functions.dates import HOUR
 from retail_marts.operators.joins import lookup
 from retail_marts.schemas import ORDER_COLUMNS, text_schema
-from retail_marts.sources.storage import checkpoint
+from retail_marts.sources.storage import scratch_table
+
+_UNIT_SEPARATOR = "\x1f"
+
+# Reader options that leave every line in one piece, the header included.
+_WHOLE_LINES = {"header": False, "multiLine": False, "sep": _UNIT_SEPARATOR, "quote": ""}
 
 
 def read_orders(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -50,10 +55,11 @@ def read_by_header(
     under their header names in the map ``extra_columns``.
 
     Spark's reader would apply one file's header to all. So the lines are read by position and
-    joined to a table of the files' layouts, which keeps large files splittable.
+    joined to a table of the files' layouts, which keeps large files splittable. A source with
+    ``header = false`` has the wanted columns in their given order.
     """
-    names = reduce(DataFrame.union, [_header_of_each_file(spark, source) for source in sources])
-    layouts = checkpoint(
+    names = reduce(DataFrame.union, [_header_of_each_file(spark, s, headers) for s in sources])
+    layouts = scratch_table(
         names.select(
             "source",
             "file",
@@ -63,7 +69,7 @@ def read_by_header(
     )
     width = layouts.agg(F.max("width")).first()[0] or 1
     lines = reduce(DataFrame.union, [_fields(spark, source, width) for source in sources])
-    return lookup(lines, layouts, ["source", "file"], "inner").select(
+    return lookup(lines, layouts, ["source", "file"]).select(
         bind_columns(F.col("layout"), headers, lambda index: F.get("fields", index))
     )
 
@@ -82,17 +88,26 @@ def _origin(source: CsvSource) -> list[Column]:
     return [F.lit(source.path).alias("source"), F.col("_metadata.file_path").alias("file")]
 
 
-def _header_of_each_file(spark: SparkSession, source: CsvSource) -> DataFrame:
-    delimiter = source.options.get("sep", source.options.get("delimiter", ","))
+def _header_of_each_file(
+    spark: SparkSession, source: CsvSource, headers: Mapping[str, str]
+) -> DataFrame:
+    """The column ``names`` of each file, from its first line that Spark's reader doesn't skip."""
+    options = _options(source)
+    if str(options["header"]).lower() == "true":
+        delimiter = options.get("sep", options.get("delimiter", ",")).replace(r"\t", "\t")
+        line = F.replace("first_line", F.lit(delimiter), F.lit(_UNIT_SEPARATOR))
+        names = header_names(F.translate(line, options.get("quote", '"'), '"'), F.lit(_UNIT_SEPARATOR))
+    else:
+        names = F.lit(list(headers.values()))
+
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
-        spark.read.options(**source.options)
-        .text(source.path)
-        .where(F.col("value").rlike(r"[^\x00-\x20]"))
-        .select(*_origin(source), "value", place.alias("place"))
+        spark.read.options(**(options | _WHOLE_LINES))
+        .csv(source.path, text_schema(["line"]))
+        .select(*_origin(source), "line", place.alias("place"))
         .groupBy("source", "file")
-        .agg(F.min_by("value", "place").alias("header"))
-        .withColumn("names", header_names(F.col("header"), F.lit(delimiter)))
+        .agg(F.min_by("line", "place").alias("first_line"))
+        .select("source", "file", names.alias("names"))
     )
 
 

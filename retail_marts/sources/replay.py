@@ -6,29 +6,27 @@ are delivered as they are.
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from retail_marts.config import CsvSource, Settings
+from retail_marts.config import CsvSource
+from retail_marts.session import default_settings
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.sinks import VERBATIM_CSV
-from retail_marts.sources.storage import scratch_zones, working_folder
+from retail_marts.sources.storage import working_folder
 
 
-def rehearsal_settings(spark: SparkSession, raw_zone: str) -> Settings:
-    """Settings that read CSV files below ``raw_zone`` and write to new, empty zones."""
-    return Settings(
-        zones=scratch_zones(spark),
-        products=[CsvSource(f"{raw_zone}/products", VERBATIM_CSV)],
-        customers=[CsvSource(f"{raw_zone}/customers", VERBATIM_CSV)],
-        orders=CsvSource(f"{raw_zone}/orders", VERBATIM_CSV),
-    )
+def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> CsvSource:
+    """Add archived rows to a folder as CSV files with the feed's header, and say how to read them.
 
-
-def deliver_csv(rows: DataFrame, headers: Mapping[str, str], source: CsvSource) -> None:
-    """Add archived rows to a source's folder as CSV files with the feed's header."""
-    named = rows.select([F.col(column).alias(header) for column, header in headers.items()])
-    named.write.mode("append").options(**source.options).csv(source.path)
+    The reader can split large files unless some value has a line break in it.
+    """
+    seen = Observation()
+    text = F.concat_ws("", *headers)
+    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
+    named = rows.observe(seen, breaks).select([F.col(c).alias(name) for c, name in headers.items()])
+    named.write.mode("append").options(**VERBATIM_CSV).csv(folder)
+    return CsvSource(folder, VERBATIM_CSV | {"multiLine": seen.get["line_breaks"] > 0})
 
 
 def restore_files(files: DataFrame, folder: str, by: str | None = None) -> None:
@@ -39,22 +37,6 @@ def restore_files(files: DataFrame, folder: str, by: str | None = None) -> None:
     texts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
 
 
-def restore_named_files(files: DataFrame, folder: str) -> None:
-    """Restore files whose names matter.
-
-    Spark picks the names of the files that it writes, so each goes to a subfolder that spells its
-    original name in hexadecimal, which is safe on every file system.
-    """
-    restore_files(files.withColumn("name", F.hex("file_name")), folder, by="name")
-
-
-def stream_named_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The order lines of ``restore_named_files`` as a stream, under the original file names."""
-    name = F.unhex(F.regexp_extract("_metadata.file_path", r"/name=([0-9A-F]+)/[^/]+$", 1))
-    source = CsvSource(folder, {"recursiveFileLookup": True})
-    return stream_orders(spark, source, file_name=name.cast("string"))
-
-
 def restore_export(files: DataFrame, folder: str) -> list[CsvSource]:
     """Restore the files of a dimension export, as one source per delimiter."""
     coded = files.withColumn("delimiter", F.hex("field_delimiter"))
@@ -87,3 +69,21 @@ def arrivals(rows: DataFrame, arrival: str = "file_hour", count: int = 2) -> Ite
         for delivery in deliveries(rows, arrival, count):
             delivery.write.mode("append").parquet(inbox)
             yield spark.readStream.schema(rows.schema).parquet(inbox)
+
+
+def file_arrivals(files: DataFrame, count: int = 2) -> Iterator[DataFrame]:
+    """``arrivals`` for archived order files: they land as CSV, and the stream has their lines.
+
+    Spark picks the names of the files that it writes. So each goes to a subfolder that spells its
+    original name in hexadecimal, which is safe on every file system.
+    """
+    spark = files.sparkSession
+    name = F.unhex(F.regexp_extract("_metadata.file_path", r"/name=([0-9A-F]+)/[^/]+$", 1))
+    # By default Spark would start a task for each of these subfolders whenever it lists them.
+    tasks = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with working_folder(spark) as inbox, default_settings(spark, listing):
+        source = CsvSource(inbox, {"recursiveFileLookup": True})
+        for delivery in deliveries(files, "file_hour", count):
+            restore_files(delivery.withColumn("name", F.hex("file_name")), inbox, by="name")
+            yield stream_orders(spark, source, file_name=name.cast("string"))

@@ -1,10 +1,15 @@
 """Replace published folders and error folders."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.config import Zones
+from retail_marts.session import concurrently
+
 log = logging.getLogger(__name__)
 
 # CSV options under which text comes back as it was written, with its padding and line breaks.
@@ -27,6 +32,13 @@ def publish(frame: DataFrame, path: str, *, single_file: bool = False) -> DataFr
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def publish_all(frames: Mapping[str, DataFrame], zones: Zones) -> dict[str, DataFrame]:
+    """``publish`` several datasets side by side, each to the output folder of its name."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = [partial(publish, frame, zones.output_of(name)) for name, frame in frames.items()]
+    return dict(zip(frames, concurrently(spark, *writes)))
+
+
 def write_rejects(rejected: DataFrame, path: str) -> int:
     """Replace a CSV error folder, and log and return the number of rows, counted on the way.
 

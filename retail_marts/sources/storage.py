@@ -9,26 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.config import Zones
 
+# One list for each open ``discarding_scratch`` block, of the scratch paths handed out within it.
+_open_blocks: list[list[str]] = []
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._new_path(path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
-        self._files.mkdirs(self._path)
+        self.file_system.mkdirs(self.location)
 
     def names(self) -> list[str]:
         """The names of the files and folders inside; none if the folder doesn't exist."""
-        if not self._files.exists(self._path):
+        if not self.file_system.exists(self.location):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.location)]
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self.file_system.open(self._new_path(self.location, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,14 +39,14 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a new file, which appears whole or not at all."""
-        target = self._new_path(self._path, name)
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        target = self._new_path(self.location, name)
+        draft = self._new_path(self.location, f".{uuid.uuid4().hex}.draft")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
             raise FileExistsError(target.toString())
 
 
@@ -72,7 +75,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = _unused_path(spark, label)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
+    return path
 
 
 def scratch_table(frame: DataFrame, path: str | None = None) -> DataFrame:
@@ -94,10 +100,33 @@ def scratch_zones(spark: SparkSession) -> Zones:
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder in shared storage, and remove that folder when the block ends."""
-    path = scratch_path(spark, "work")
-    folder = Folder(spark, path)
-    folder.create()
+    path = _unused_path(spark, "work")
+    Folder(spark, path).create()
     try:
         yield path
     finally:
-        folder._files.delete(folder._path, True)
+        _remove_own(spark, path)
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and zones that a block made, when it ends.
+
+    Results read from them lazily, so they must be written or collected inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _open_blocks.pop():
+            _remove_own(spark, path)
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Only ever called with a name that ``_unused_path`` made up in this process."""
+    folder = Folder(spark, path)
+    folder.file_system.delete(folder.location, True)

@@ -7,7 +7,7 @@ adaptive execution off and a bestseller's lines would all go to one task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.config import Settings, Zones
+from retail_marts.config import CsvSource, Zones
 from retail_marts.functions.money import to_money
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
@@ -18,12 +18,13 @@ from retail_marts.plans.fact_load import publish_archived_dimensions
 from retail_marts.reports.countries import mean_transaction
 from retail_marts.reports.top_prices import dearest_lines, keep_dearest
 from retail_marts.schemas import ORDER_COLUMNS, ORDER_HEADERS
+from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.sinks import publish
+from retail_marts.sources.sinks import publish_all
 from retail_marts.sources.snapshots import SnapshotTable
-from retail_marts.sources.storage import working_folder
+from retail_marts.sources.storage import scratch_zones, working_folder
 from retail_marts.streaming.first_sightings import first_sightings
 from retail_marts.streaming.runner import add_up, cached, for_each_batch
 
@@ -43,13 +44,19 @@ def update_fact_reports(
     invoices_seen = SnapshotTable(spark, f"{state}/invoices")
     dearest = SnapshotTable(spark, f"{state}/dearest")
 
-    def book(batch: DataFrame, batch_id: int) -> None:
-        sales = sales_by_country(batch, products, customers, ["invoice_no"])
-        with cached(batch), cached(sales):
+    def book_sales(batch: DataFrame, batch_id: int) -> None:
+        with cached(sales_by_country(batch, products, customers, ["invoice_no"])) as sales:
             valued = sales.dropna(subset=["invoice_no", "cents"]).select("invoice_no", "country")
             totals = _country_totals(sales, first_sightings(valued, invoices_seen, batch_id))
             countries.update(totals, add_up(["country"], _COUNTRY_AMOUNTS), batch_id)
-            dearest.update(dearest_lines(batch, products), _rank_together, batch_id)
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            concurrently(
+                spark,
+                lambda: book_sales(batch, batch_id),
+                lambda: dearest.update(dearest_lines(batch, products), _rank_together, batch_id),
+            )
 
     for_each_batch(type_orders(lines.select(ORDER_COLUMNS)), book, f"{state}/progress")
 
@@ -60,14 +67,13 @@ def update_fact_reports(
         "country_avg_transaction": totals.where(F.col("invoiced_lines") > 0).select("country", mean),
         "monthly_top_prices": dearest.read(),
     }
-    return {name: publish(report, zones.output_of(name)) for name, report in reports.items()}
+    return publish_all(reports, zones)
 
 
-def load_new_facts(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
+def load_new_facts(spark: SparkSession, source: CsvSource, zones: Zones) -> dict[str, DataFrame]:
     """The hourly job: ``update_fact_reports`` from the raw zone and the published dimensions."""
-    zones = settings.zones
     return update_fact_reports(
-        stream_orders(spark, settings.orders),
+        stream_orders(spark, source),
         read_published(spark, zones, PRODUCTS),
         read_published(spark, zones, CUSTOMERS),
         zones,
@@ -76,13 +82,11 @@ def load_new_facts(spark: SparkSession, settings: Settings) -> dict[str, DataFra
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw orders as CSV files through the hourly job, and return its reports."""
-    raw = RawTables(spark, data_dir)
-    with working_folder(spark) as raw_zone:
-        settings = replay.rehearsal_settings(spark, raw_zone)
-        publish_archived_dimensions(raw, settings.zones)
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+    publish_archived_dimensions(raw, zones)
+    with working_folder(spark) as inbox:
         for orders in replay.deliveries(raw.orders, "file_hour"):
-            replay.deliver_csv(orders, ORDER_HEADERS, settings.orders)
-            reports = load_new_facts(spark, settings)
+            reports = load_new_facts(spark, replay.deliver_csv(orders, ORDER_HEADERS, inbox), zones)
     return stack(reports, "report")
 
 

@@ -9,7 +9,7 @@ from retail_marts.operators.enrich import enrich
 from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.storage import scratch_zones, working_folder
+from retail_marts.sources.storage import scratch_zones
 from retail_marts.streaming.runner import append_to_table
 
 
@@ -29,12 +29,10 @@ def ingest_enriched(
 
 
 def order_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived order files to a watched folder, in two deliveries, and ingest them."""
+    """Replay the archived order files through a watched folder and ``ingest_lines``."""
     zones = scratch_zones(spark)
-    with working_folder(spark) as inbox:
-        for files in replay.deliveries(RawTables(spark, data_dir).order_files, "file_hour"):
-            replay.restore_named_files(files, inbox)
-            table = ingest_lines(replay.stream_named_files(spark, inbox), zones)
+    for lines in replay.file_arrivals(RawTables(spark, data_dir).order_files):
+        table = ingest_lines(lines, zones)
     return table
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from retail_marts.session import default_settings
 from retail_marts.sources.storage import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -24,7 +25,7 @@ STATE_DEFAULTS = {
 
 def run_waiting(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     """Process what has arrived since the run that last used the folder ``progress``, and stop."""
-    with _state_defaults(spark):
+    with default_settings(spark, STATE_DEFAULTS):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -86,16 +87,3 @@ def overwrite_by(key: str) -> Combine:
         return stored.join(batch, key, "left_anti").unionByName(batch)
 
     return combine
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session gets its own back right after."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
