@@ -17,8 +17,8 @@ def mine_itemsets(orders: DataFrame, min_baskets: int = 20, max_size: int = 4) -
 
     Sets grow level by level, as in Eclat (Zaki, TKDE 2000): two frequent sets with the same parent
     make a larger one, whose baskets are those that they share. So each level is a search for
-    overlapping pairs, with sets as items and a basket and parent as the group. Spark's FP-growth has
-    no size limit and needs each basket in one row, so a few large, similar invoices overwhelm it.
+    overlapping pairs, with sets as items and a basket and parent as the group. Spark's FP-growth
+    has no size limit and needs each basket in one row, so large, similar invoices overwhelm it.
     """
     baskets = products_bought(orders, "invoice_no")
     products = item_sizes(baskets).where(F.col("size") >= min_baskets)

@@ -18,7 +18,7 @@ FAMILY_LINK = Threshold(shared=5, jaccard=Fraction(1, 10))
 
 
 def group_into_families(orders: DataFrame, link: Threshold = FAMILY_LINK) -> DataFrame:
-    """Each sold product's family: all products that a chain of links reaches, named by the lowest."""
+    """Each sold product's family: all that a chain of links reaches, named by the lowest code."""
     baskets = products_bought(orders, "invoice_no")
     roots = connected_components(_links(baskets, link)).withColumnRenamed("node", "item")
     members = (

@@ -12,7 +12,7 @@ from retail_marts.sources.storage import scratch_table
 
 
 def products_bought(orders: DataFrame, by: str) -> DataFrame:
-    """The distinct stock codes, as ``item``, that were sold to each value of ``by``, as ``group``."""
+    """The distinct stock codes, as ``item``, sold to each value of ``by``, as ``group``."""
     sold = type_orders(orders).where(F.col("quantity") > 0)
     members = sold.select(F.col(by).alias("group"), F.col("stock_code").alias("item"))
     return scratch_table(members.dropna().distinct())

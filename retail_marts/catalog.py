@@ -32,10 +32,12 @@ from retail_marts.quality import (
     profile,
     reconciliation,
     rejects,
+    spellings,
     upserts,
 )
 from retail_marts.reports import (
     active_customers,
+    bridge,
     countries,
     customers,
     invoices,
@@ -97,15 +99,20 @@ ANALYSES = _by_name(
     returns.cancellation_matching,
     returns.product_return_rates,
     price_history.product_price_history,
+    price_history.customer_country_history,
     price_history.revenue_restatement,
     price_history.revenue_at_order_time,
+    bridge.revenue_bridge,
     change_capture.product_change_capture,
     profile.raw_column_profile,
     profile.approx_hot_keys,
     keys.orphan_keys,
     keys.duplicate_dimension_keys,
+    spellings.key_repairs,
+    spellings.country_spellings,
     reconciliation.revenue_reconciliation,
     feed.hourly_feed_health,
+    feed.feed_completeness,
     files.order_file_audit,
     outliers.quantity_outliers,
     rejects.reject_count,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts import catalog
 from retail_marts.config import DEFAULT_CONFIG_PATH, Settings, load_settings
-from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
+from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from retail_marts.operators.history import price_changes
 from retail_marts.plans.dimension_load import load_dimensions, read_published
 from retail_marts.plans.fact_load import load_facts
@@ -42,10 +42,10 @@ class Inputs:
         return stream_orders(self._spark, self._settings.orders)
 
     def products(self) -> DataFrame:
-        return read_published(self._spark, self._settings.zones, PRODUCTS)
+        return self._dimension(PRODUCTS)
 
     def customers(self) -> DataFrame:
-        return read_published(self._spark, self._settings.zones, CUSTOMERS)
+        return self._dimension(CUSTOMERS)
 
     def prices(self) -> DataFrame:
         return price_changes(self._archive().products, self._archive().product_updates)
@@ -56,6 +56,10 @@ class Inputs:
     def first_customers(self) -> DataFrame:
         return self._archive().customers
 
+    def _dimension(self, dimension: Dimension) -> DataFrame:
+        settings = self._settings
+        return read_published(self._spark, settings.zones, dimension, settings.upserted_dimensions)
+
     def _archive(self) -> RawTables:
         return RawTables(self._spark, _raw_tables(self._settings))
 
@@ -112,7 +116,7 @@ def _dispatch(spark: SparkSession, settings: Settings, options: argparse.Namespa
             sources = settings.products, settings.customers
             load_dimensions(spark, *sources, settings.zones, settings.single_file_dimensions)
         case "load-facts":
-            load_facts(spark, settings.orders, settings.zones)
+            load_facts(spark, settings.orders, settings.zones, settings.upserted_dimensions)
         case "stream":
             job, *needs = STREAMS[options.name]
             inputs = Inputs(spark, settings)

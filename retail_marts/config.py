@@ -55,6 +55,7 @@ class Settings:
     orders: CsvSource
     raw_tables: str | None = None
     single_file_dimensions: bool = False
+    upserted_dimensions: bool = False
     spark: Mapping[str, str | bool | int] = field(default_factory=dict)
 
 

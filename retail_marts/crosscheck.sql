@@ -33,12 +33,12 @@ product_rows AS (
         stock_code,
         trim(description, ' ') AS description,
         CASE
-            WHEN regexp_full_match(unit_price, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
+            WHEN regexp_matches(unit_price, '^[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*$')
                 AND isfinite(TRY_CAST(unit_price AS DOUBLE))
             THEN TRY_CAST(unit_price AS DOUBLE)
         END AS unit_price,
         batch_date,
-        coalesce(regexp_matches(stock_code, '^[0-9]') AND description IS NOT NULL, false) AS is_valid
+        (regexp_matches(stock_code, '^[0-9]') AND description IS NOT NULL) IS TRUE AS is_valid
     FROM (SELECT * FROM products_raw UNION ALL BY NAME SELECT * FROM product_updates)
 ),
 customer_rows AS (

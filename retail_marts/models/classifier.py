@@ -52,12 +52,13 @@ def assess(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
     counts, _ = running_totals(counts, [probability], {"negatives_below": negatives})
 
     examples = F.sum(positives + negatives)
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     ordered_right = F.sum(positives * (F.col("negatives_below") + negatives / 2))
     squared_error = F.sum(positives * (1 - chance) ** 2 + negatives * chance**2)
     return counts.agg(
         F.coalesce(examples, F.lit(0)).alias("examples"),
         F.coalesce(F.sum(positives), F.lit(0)).alias("positives"),
-        F.try_divide(ordered_right, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
+        F.try_divide(ordered_right, pairs).alias("auc"),
         (squared_error / examples).alias("mean_squared_error"),
     )
 

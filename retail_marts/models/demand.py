@@ -93,7 +93,7 @@ def demand_forecast(
 
 
 def _shop_volume(volumes: Mapping[int, float], week: int) -> float:
-    """The current level, times that week's ratio to the level a year ago if the shop traded then."""
+    """The current level, times the week's ratio to the level a year ago if the shop traded then."""
     recent = range(-LEVEL_WEEKS, 0)
     level = sum(volumes.get(past, 0.0) for past in recent) / LEVEL_WEEKS
     year_ago = [volumes.get(past - WEEKS_PER_YEAR, 0.0) for past in recent]

@@ -13,8 +13,8 @@ from retail_marts.sources.raw_tables import RawTables
 def fit_elasticities(orders: DataFrame, prices: DataFrame, min_lines: int = 20) -> DataFrame:
     """Per product, the least-squares line of ln(quantity) on ln(price on the day of the sale).
 
-    ``prices`` are the ``price_changes``. A product needs ``min_lines`` sales at two or more positive
-    prices. All lines of a day share their price, so daily sums give the same fit as the lines.
+    ``prices`` are the ``price_changes``. A product needs ``min_lines`` sales at two or more
+    positive prices. The lines of a day share their price, so daily means give the same fit.
     """
     daily = (
         dated_orders(orders)

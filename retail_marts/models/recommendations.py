@@ -98,7 +98,7 @@ def _votes(owned: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _popular_picks(owned: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
-    """Enough popular products that ``count`` are left even if they include all the customer owns."""
+    """So many popular products that ``count`` are left after taking out the customer's own."""
     customers = owned.groupBy("customer_id").count()
     picks = repeat_rows(customers, F.col("count") + count, "place")
     return lookup(picks, eligible, ["place"], "inner").select(*_BUYER_AND_PRODUCT, "place")

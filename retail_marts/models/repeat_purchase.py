@@ -28,6 +28,7 @@ def quarterly_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     day, seen_from = F.col("day"), F.col("seen_from")
     days_ago = F.when(day < seen_from, F.datediff(seen_from, day))
+    in_next_quarter = (day >= seen_from) & (day < F.add_months(seen_from, 3))
     snapshots = (
         purchases(orders)
         .select("customer_id", day_of(F.col("invoice_date")).alias("day"))
@@ -40,7 +41,7 @@ def quarterly_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
             F.max(days_ago).alias("since_first"),
             F.count(days_ago).alias("days"),
             F.count_if(days_ago <= 91).alias("recent_days"),
-            F.bool_or((day >= seen_from) & (day < F.add_months(seen_from, 3))).alias("bought_again"),
+            F.bool_or(in_next_quarter).alias("bought_again"),
         )
     )
     return snapshots.where(F.col("days") > 0).withColumns(_features())

@@ -31,6 +31,11 @@ class Dimension:
     def columns(self) -> list[str]:
         return list(self.headers)
 
+    @property
+    def upserted_name(self) -> str:
+        """The name of the copy that the daily batches keep current."""
+        return f"current_{self.name}"
+
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The valid rows, typed. The rules see the raw text. Repeated rows and keys stay."""
         return self.conform(valid_rows(raw, self.rules()))

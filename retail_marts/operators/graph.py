@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations. A node's neighbours are never gathered in one place."""
+"""Graph algorithms as joins and aggregations. No task gathers all the neighbours of a node."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` on the undirected links ``a``, ``b`` with its component's lowest, ``root``.
+    """Give each ``node`` on the undirected links ``a``, ``b`` the lowest it can reach, as ``root``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until every
     component is a star. Long chains halve at each pass, and the links never grow in number.

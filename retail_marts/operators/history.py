@@ -1,5 +1,7 @@
 """Recover from the update batches what the overwriting upsert forgets: when each value held."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,21 +25,39 @@ def country_changes(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return _changes(CUSTOMERS, customers, updates, "country", F.col("lowest"))
 
 
-def sales_at_daily_prices(
-    lines: DataFrame, prices: DataFrame, priced_at: str, by: list[str]
+def validity_periods(changes: DataFrame, key: str) -> DataFrame:
+    """Turn changes into periods without gaps or overlaps.
+
+    ``valid_to`` is exclusive. A null bound is open: since the first export, or to this day.
+    """
+    next_change = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    values = changes.drop(key, "day").columns
+    bounds = [F.col("day").alias("valid_from"), next_change.alias("valid_to")]
+    return changes.select(key, *bounds, *values)
+
+
+def daily_product_sales(
+    lines: DataFrame, prices: DataFrame, priced_at: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Value typed lines at the ``price_changes`` in force on the day of their column ``priced_at``.
+    """``line_count``, ``units`` and ``unit_cents`` of typed lines per product, ``day`` and ``by``.
 
-    Returns ``line_count``, ``unpriced_lines`` and ``cents`` per ``day`` and ``by``. The ``by``
-    columns must have few values, since each product's daily totals are sorted in one task.
+    The price is that of the ``price_changes`` in force on the day of the column ``priced_at``. The
+    ``by`` columns must have few values, since each product's daily totals are sorted in one task.
     """
     daily = lines.groupBy("stock_code", day_of(F.col(priced_at)).alias("day"), *by).agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("units")
     )
     in_cents = prices.select("stock_code", "day", to_cents(F.col("unit_price")).alias("unit_cents"))
+    return carry_forward(daily, in_cents, ["stock_code"], "day")
+
+
+def sales_at_daily_prices(
+    lines: DataFrame, prices: DataFrame, priced_at: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """``daily_product_sales`` as ``line_count``, ``unpriced_lines`` and ``cents`` per day."""
     unpriced = F.when(F.col("unit_cents").isNull(), F.col("line_count")).otherwise(0)
     return (
-        carry_forward(daily, in_cents, ["stock_code"], "day")
+        daily_product_sales(lines, prices, priced_at, by)
         .groupBy("day", *by)
         .agg(
             F.sum("line_count").alias("line_count"),

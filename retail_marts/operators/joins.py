@@ -35,7 +35,8 @@ def carry_forward(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time
     use ``as_of_join``.
     """
     values = [column for column in changes.columns if column not in (*keys, time)]
-    packed = changes.dropna(subset=list(keys)).select(*keys, time, F.struct(*values).alias("_change"))
+    change = F.struct(*values).alias("_change")
+    packed = changes.dropna(subset=list(keys)).select(*keys, time, change)
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(time, "_is_row")

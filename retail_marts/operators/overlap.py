@@ -73,7 +73,7 @@ def with_sizes(members: DataFrame, at_least: int) -> DataFrame:
 
 
 def find_overlaps(members: DataFrame, threshold: Threshold, tile_size: int = TILE_SIZE) -> Overlaps:
-    """All pairs that reach the threshold, from distinct rows of ``group``, ``item`` and ``size``."""
+    """All pairs that reach the threshold, from distinct rows of ``group``, ``item``, ``size``."""
     members = scratch_table(members.select("group", "item", "size"))
     in_large = _in_large_groups(members, threshold, tile_size)
 
@@ -99,7 +99,7 @@ def find_overlaps(members: DataFrame, threshold: Threshold, tile_size: int = TIL
 
 
 def _in_large_groups(members: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
-    """The members of large groups. Each item has its largest ones ``held``, one fewer than it needs."""
+    """The members of large groups. An item's largest are ``held``, one fewer than it must share."""
     sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
     large_groups = scratch_table(sizes.where(F.col("group_size") > tile_size))
     in_large = lookup(members, large_groups, ["group"], "inner")

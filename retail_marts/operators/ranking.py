@@ -56,7 +56,8 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     Copies are made in blocks that are spread over the cluster, so ``times`` may be billions.
     """
     start, step = F.col("_start"), F.lit(_COPIES_PER_BLOCK)
-    blocks = rows.where(times > 0).withColumn("_start", F.explode(F.sequence(F.lit(1), times, step)))
+    starts = F.explode(F.sequence(F.lit(1), times, step))
+    blocks = rows.where(times > 0).withColumn("_start", starts)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.explode(F.sequence(start, F.least(start + step - 1, times)))
     return blocks.repartition(tasks).withColumn(name, copies).drop("_start")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.operators.joins import lookup
+from retail_marts.sources.storage import checkpoint, scratch_table
 
 KEPT, UPDATED, INSERTED, REFUSED = "kept", "updated", "inserted", "refused"
 
@@ -28,7 +29,40 @@ def merge(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
     ``updates`` is one batch, or one per ``batch_date`` if it has that column. It must have the
     table's columns; any others are passed through on inserted and refused rows.
+
+    Only the stored rows that the updates name are grouped and sorted. While the updates' keys are
+    few enough to broadcast, the rest of the table is not even shuffled.
+    """
+    keys = scratch_table(updates.select(key).distinct())
+    untouched = lookup(table, keys, [key], "left_anti").withColumn("action", F.lit(KEPT))
+    merged = _merge_rows(lookup(table, keys, [key], "left_semi"), updates, key)
+    return checkpoint(merged).unionByName(untouched, allowMissingColumns=True)
+
+
+def upsert(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The table after ``merge``."""
+    return merge(table, updates, key).where(F.col("action") != REFUSED).select(*table.columns)
+
+
+def key_steps(table: DataFrame, updates: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """What each batch does to each key: one row per key and ``batch_date``.
+
+    The stored rows of a key come first, as a ``kept`` step with a null date. ``row_count`` counts
+    the step's rows, and the structs ``lowest`` and ``highest`` are their extreme ``values``.
     """
+    batch_date = F.when(F.col("_batch") != _STORED, F.date_from_unix_date("_batch"))
+    steps = _steps(_stack_batches(table, updates), key, values)
+    return steps.withColumn("batch_date", batch_date).drop("_batch")
+
+
+def latest_changes(updates: DataFrame, key: str) -> DataFrame:
+    """Compact dated batches into one: each key's rows of its last batch, and all keyless rows."""
+    last = updates.groupBy(key).agg(F.max("batch_date").alias("_last"))
+    current = F.col(key).isNull() | (F.col("batch_date") == F.col("_last"))
+    return lookup(updates, last, [key]).where(current).drop("batch_date", "_last")
+
+
+def _merge_rows(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     values = [column for column in table.columns if column != key]
     whole_key = (
         Window.partitionBy(key)
@@ -59,29 +93,6 @@ def merge(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The table after ``merge``."""
-    return merge(table, updates, key).where(F.col("action") != REFUSED).select(*table.columns)
-
-
-def key_steps(table: DataFrame, updates: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """What each batch does to each key: one row per key and ``batch_date``.
-
-    The stored rows of a key come first, as a ``kept`` step with a null date. ``row_count`` counts
-    the step's rows, and ``lowest`` and ``highest`` are the extremes of their ``values``, as structs.
-    """
-    batch_date = F.when(F.col("_batch") != _STORED, F.date_from_unix_date("_batch"))
-    steps = _steps(_stack_batches(table, updates), key, values)
-    return steps.withColumn("batch_date", batch_date).drop("_batch")
-
-
-def latest_changes(updates: DataFrame, key: str) -> DataFrame:
-    """Compact dated batches into one: each key's rows of its last batch, and all keyless rows."""
-    last = updates.groupBy(key).agg(F.max("batch_date").alias("_last"))
-    current = F.col(key).isNull() | (F.col("batch_date") == F.col("_last"))
-    return lookup(updates, last, [key]).where(current).drop("batch_date", "_last")
-
-
 def _stack_batches(table: DataFrame, updates: DataFrame) -> DataFrame:
     missing = [column for column in table.columns if column not in updates.columns]
     if missing:

@@ -47,7 +47,9 @@ def check_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     broken = [F.when(~_holds(rule), F.lit(name)) for name, rule in rules.items()]
     names = F.col("failed_rules")
     return rows.withColumn("failed_rules", F.concat_ws(",", *broken)).select(
-        *rows.columns, (names == "").alias("is_valid"), F.when(names != "", names).alias("failed_rules")
+        *rows.columns,
+        (names == "").alias("is_valid"),
+        F.when(names != "", names).alias("failed_rules"),
     )
 
 

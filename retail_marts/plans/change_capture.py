@@ -20,7 +20,7 @@ def capture_changes(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFram
     spelling of a price are no change.
     """
     exports = {"old": old, "new": new}
-    valid = {name: PRODUCTS.accepted(rows.select(PRODUCTS.columns)) for name, rows in exports.items()}
+    valid = {name: PRODUCTS.accepted(rows) for name, rows in exports.items()}
     records = checkpoint(
         stack(valid, "export")
         .groupBy(PRODUCTS.columns)

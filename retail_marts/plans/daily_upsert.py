@@ -18,7 +18,7 @@ from retail_marts.sources.storage import checkpoint, scratch_zones
 def upsert_table(path: str, key: str, batch: DataFrame, error_path: str) -> DataFrame:
     """Merge one batch into the table at ``path``; if there is none, the batch becomes the table.
 
-    Refused rows go to ``error_path``. Returns the stored and the refused rows with their ``action``.
+    Refused rows go to ``error_path``. Returns stored and refused rows, with their ``action``.
     """
     table = SnapshotTable(batch.sparkSession, path)
     if table.latest() is None:
@@ -44,7 +44,7 @@ def update_dimension(
     Invalid and ambiguous rows are quarantined as they were sent, in a folder named for the version
     that the run creates. A run that is repeated after a stop replaces that folder.
     """
-    name = f"current_{dimension.name}"
+    name = dimension.upserted_name
     table = SnapshotTable(updates.sparkSession, zones.output_of(name))
     base = table.latest()
     if base and base.progress is not None:

@@ -14,6 +14,7 @@ from retail_marts.sources import replay
 from retail_marts.sources.csv_files import read_by_header
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish, read_rejects, write_rejects
+from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones, working_folder
 
 TOP_COUNTRIES = "top_countries"
@@ -44,12 +45,18 @@ def load_dimensions(
             publish(rank_countries(published), zones.output_of(TOP_COUNTRIES), single_file=True)
         return rejected
 
-    counts = concurrently(spark, lambda: load(PRODUCTS, products), lambda: load(CUSTOMERS, customers))
+    counts = concurrently(
+        spark, lambda: load(PRODUCTS, products), lambda: load(CUSTOMERS, customers)
+    )
     return dict(zip([PRODUCTS.name, CUSTOMERS.name], counts))
 
 
-def read_published(spark: SparkSession, zones: Zones, dimension: Dimension) -> DataFrame:
-    """A dimension as the last load published it."""
+def read_published(
+    spark: SparkSession, zones: Zones, dimension: Dimension, upserted: bool = False
+) -> DataFrame:
+    """A dimension as the last load published it, or as the daily upserts have left it."""
+    if upserted:
+        return SnapshotTable(spark, zones.output_of(dimension.upserted_name)).read()
     return spark.read.parquet(zones.output_of(dimension.name))
 
 

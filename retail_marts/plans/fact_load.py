@@ -18,15 +18,17 @@ from retail_marts.sources.sinks import publish_all
 from retail_marts.sources.storage import scratch_table, scratch_zones, working_folder
 
 
-def load_facts(spark: SparkSession, source: CsvSource, zones: Zones) -> dict[str, DataFrame]:
+def load_facts(
+    spark: SparkSession, source: CsvSource, zones: Zones, upserted_dimensions: bool = False
+) -> dict[str, DataFrame]:
     """Replace the revenue, price-volume and monthly top-price reports, and return them by name.
 
     The CSV files are parsed once, into a narrow working table. All three reports come from it, so
     they agree even if a file lands during the run. Orders are not validated: a line with a bad
     value still counts wherever it can.
     """
-    products = read_published(spark, zones, PRODUCTS)
-    customers = read_published(spark, zones, CUSTOMERS)
+    products = read_published(spark, zones, PRODUCTS, upserted_dimensions)
+    customers = read_published(spark, zones, CUSTOMERS, upserted_dimensions)
     with working_folder(spark) as folder:
         typed = type_orders(read_orders(spark, source)).drop("invoice_no")
         orders = scratch_table(typed, f"{folder}/orders")

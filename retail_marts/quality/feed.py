@@ -1,13 +1,17 @@
 """Watch the hourly order feed for gaps and for lines with the wrong time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.functions.dates import HOUR, MINUTE, seconds_between
-from retail_marts.operators.conform import type_orders
+from retail_marts.functions.dates import HOUR, MINUTE, seconds_between, year_and_month
+from retail_marts.operators.conform import dated_orders, type_orders
 from retail_marts.operators.ranking import running_totals
 from retail_marts.sources.raw_tables import RawTables
 
+WAITING_HOURS = (1, 6, 24, 48, 7 * 24, 30 * 24)
+
 
 def check_feed(orders: DataFrame, late_after_minutes: int = 60) -> DataFrame:
     """One row per ``file_hour``: its late, future and undated lines, and the gap before it."""
@@ -36,6 +40,36 @@ def check_feed(orders: DataFrame, late_after_minutes: int = 60) -> DataFrame:
     )
 
 
+def measure_completeness(orders: DataFrame, waits: Sequence[int] = WAITING_HOURS) -> DataFrame:
+    """For each month of ordering, the share of its lines that had arrived after so many hours.
+
+    This shows how long a report should wait, and what a stream's allowed delay sets aside. Lines
+    dated after their arrival are left out. The latest months look too good until their stragglers
+    are in.
+    """
+    delay = seconds_between(F.col("invoice_date"), F.col("file_hour"))
+    arrived = [
+        F.struct(
+            F.lit(hours).alias("within_hours"), F.count_if(delay <= hours * HOUR).alias("arrived")
+        )
+        for hours in waits
+    ]
+    return (
+        dated_orders(orders)
+        .where(delay >= 0)
+        .withColumns(year_and_month(F.col("invoice_date")))
+        .groupBy("year", "month")
+        .agg(F.array(arrived).alias("curve"), F.count("*").alias("line_count"))
+        .select("year", "month", F.inline("curve"), "line_count")
+        .withColumn("arrived_share", F.col("arrived") / F.col("line_count"))
+    )
+
+
 def hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every hourly delivery in the raw orders."""
     return check_feed(RawTables(spark, data_dir).orders)
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's orders were after an hour, a day, a week and so on."""
+    return measure_completeness(RawTables(spark, data_dir).orders)

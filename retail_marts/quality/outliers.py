@@ -31,7 +31,7 @@ def usual_quantities(orders: DataFrame) -> DataFrame:
 
 
 def quantity_limits(orders: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
-    """The ``usual_quantities`` of the products that can be judged, with the highest plausible one.
+    """The ``usual_quantities`` of the products with enough sales, and the highest plausible one.
 
     That ``limit`` lies some median deviations, of at least one unit each, above the median.
     """

@@ -1,6 +1,6 @@
 """What the raw columns hold, before anything is loaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
     value = F.col("value")
-    lost = [F.when(F.col("column_name") == c, parse(value).isNull()) for c, parse in PARSERS.items()]
+    name = F.col("column_name")
+    lost = [F.when(name == column, parse(value).isNull()) for column, parse in PARSERS.items()]
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -25,5 +25,5 @@ batches AS (
 )
 SELECT
     *,
-    ((SELECT count(*) FROM products) + sum(inserted) OVER (ORDER BY batch_date))::BIGINT AS table_rows
+    (SELECT count(*) FROM products) + sum(inserted) OVER (ORDER BY batch_date)::BIGINT AS table_rows
 FROM batches

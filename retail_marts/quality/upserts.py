@@ -44,9 +44,8 @@ def audit_batches(first: DataFrame, updates: DataFrame, dimension: Dimension) ->
     )
     batches, _ = running_totals(batches, ["batch_date"], {"rows_before": F.col("growth")})
     table_rows = F.col("rows_before") + F.col("growth")
-    return batches.select("batch_date", "received", *OUTCOMES, table_rows.alias("table_rows")).where(
-        F.col("batch_date").isNotNull()
-    )
+    dated = batches.where(F.col("batch_date").isNotNull())
+    return dated.select("batch_date", "received", *OUTCOMES, table_rows.alias("table_rows"))
 
 
 def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ SELECT
     today.order_date,
     today.total::DOUBLE AS revenue,
     sum(other.total) FILTER (other.order_date > today.order_date - 7)::DOUBLE AS revenue_7d,
-    sum(other.total) FILTER (year(other.order_date) = year(today.order_date))::DOUBLE AS revenue_ytd,
+    sum(other.total) FILTER (year(other.order_date) = year(today.order_date))::DOUBLE
+        AS revenue_ytd,
     sum(other.total) FILTER (other.order_date = today.order_date - 364)::DOUBLE AS revenue_year_ago
 FROM daily AS today
 JOIN daily AS other

@@ -3,7 +3,7 @@
 Order lines carry no price, so the standard reports value all of history at today's prices.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
@@ -11,7 +11,12 @@ from retail_marts.functions.dates import day_of
 from retail_marts.functions.money import to_cents, to_money, whole_cents
 from retail_marts.operators.conform import dated_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, load_star
-from retail_marts.operators.history import country_changes, price_changes, sales_at_daily_prices
+from retail_marts.operators.history import (
+    country_changes,
+    price_changes,
+    sales_at_daily_prices,
+    validity_periods,
+)
 from retail_marts.operators.joins import as_of_join, stack
 from retail_marts.operators.ranking import top_per_group
 from retail_marts.operators.upsert import upsert
@@ -24,14 +29,8 @@ ProductsAndCustomers = tuple[DataFrame, DataFrame]
 
 
 def price_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per product and unbroken period at one price, from raw rows and raw batches.
-
-    ``valid_to`` is exclusive. A null bound is open: since the first export, or until further notice.
-    """
-    next_change = F.lead("day").over(Window.partitionBy("stock_code").orderBy("day"))
-    return price_changes(products, updates).select(
-        "stock_code", F.col("day").alias("valid_from"), next_change.alias("valid_to"), "unit_price"
-    )
+    """One row per product and unbroken period at one price, from raw rows and raw batches."""
+    return validity_periods(price_changes(products, updates), PRODUCTS.key)
 
 
 def greatest_price_drops(products: DataFrame, updates: DataFrame, limit: int = 3) -> DataFrame:
@@ -101,6 +100,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_periods(raw.products, raw.product_updates)
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's countries with their periods of validity."""
+    raw = RawTables(spark, data_dir)
+    return validity_periods(country_changes(raw.customers, raw.customer_updates), CUSTOMERS.key)
+
+
 def top_price_drops(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
     """Publish the three greatest price drops of the last month."""
     zones = zones or scratch_zones(spark)

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that the last tasks of one don't idle the cluster.
 

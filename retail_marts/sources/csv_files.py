@@ -96,15 +96,16 @@ def _header_of_each_file(
     if str(options["header"]).lower() == "true":
         delimiter = options.get("sep", options.get("delimiter", ",")).replace(r"\t", "\t")
         line = F.replace("first_line", F.lit(delimiter), F.lit(_UNIT_SEPARATOR))
-        names = header_names(F.translate(line, options.get("quote", '"'), '"'), F.lit(_UNIT_SEPARATOR))
+        line = F.translate(line, options.get("quote", '"'), '"')
+        names = header_names(line, F.lit(_UNIT_SEPARATOR))
     else:
         names = F.lit(list(headers.values()))
 
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
         spark.read.options(**(options | _WHOLE_LINES))
         .csv(source.path, text_schema(["line"]))
-        .select(*_origin(source), "line", place.alias("place"))
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(*_origin(source), "line", F.monotonically_increasing_id().alias("place"))
         .groupBy("source", "file")
         .agg(F.min_by("line", "place").alias("first_line"))
         .select("source", "file", names.alias("names"))

@@ -100,6 +100,19 @@ class SnapshotTable:
             kept = {label: path for label, path in base.folders.items() if label not in touched}
             self._rewrite(base, combine(self._read(base, touched), changes), kept, progress)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of older or failed writes that the current version doesn't need.
+
+        They are for whoever manages the storage to expire, once no reader can still be using them.
+        """
+        snapshot = self.latest()
+        if snapshot is None:
+            return []
+        used = {folder.split("/")[0] for folder in snapshot.folders.values()}
+        written = [name for name in Folder(self.spark, self.path).names() if name[0].isdigit()]
+        finished = [name for name in written if int(name.split("-")[0]) <= snapshot.version]
+        return [f"{self.path}/{name}" for name in sorted(finished) if name not in used]
+
     def _has_reached(self, snapshot: Snapshot, progress: int) -> bool:
         if snapshot.progress is not None and snapshot.progress > progress:
             raise ValueError(

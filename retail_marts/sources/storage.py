@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.config import Zones
+from retail_marts.session import is_local
 
 # One list for each open ``discarding_scratch`` block, of the scratch paths handed out within it.
 _open_blocks: list[list[str]] = []
@@ -59,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="retail-marts-")
     if context.getCheckpointDir() is None:

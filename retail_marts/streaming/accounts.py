@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
-from retail_marts.functions.money import to_money
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
 from retail_marts.operators.upsert import upsert
@@ -17,7 +16,7 @@ from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
 from retail_marts.streaming.first_sightings import first_sightings
-from retail_marts.streaming.runner import add_up, cached, for_each_batch
+from retail_marts.streaming.runner import add_up, book_revenue, cached, for_each_batch, upsert_by
 
 
 def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones) -> DataFrame:
@@ -40,11 +39,12 @@ def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones)
         with cached(_invoice_parts(batch, products)) as parts:
             invoices = parts.select("customer_id", "invoice_no").dropna()
             new_invoices = first_sightings(invoices, invoices_seen, batch_id)
-            totals.update(_customer_totals(parts, new_invoices), add, batch_id)
+            with cached(_customer_totals(parts, new_invoices)) as changes:
+                book_revenue(totals, changes, upsert_by("customer_id", add), batch_id)
 
     named = type_orders(lines.select(ORDER_COLUMNS)).where(F.col("customer_id").isNotNull())
     for_each_batch(named, book, f"{zones.state_of(name)}/progress")
-    return totals.read().withColumn("revenue", to_money(F.col("cents"))).drop("cents")
+    return totals.read().drop("cents")
 
 
 def update_top_countries(updates: DataFrame, first_load: DataFrame, zones: Zones) -> DataFrame:

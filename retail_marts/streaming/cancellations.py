@@ -1,14 +1,19 @@
 """Spot sales that are cancelled in full soon after they were entered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
 from retail_marts.functions.dates import MINUTE, period_number
+from retail_marts.operators.ranking import repeat_rows
+from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.lateness import on_time_lines
+from retail_marts.streaming.lateness import on_time_lines, with_watermark
 from retail_marts.streaming.runner import append_to_table
 
 NAME = "quick_cancellations"
@@ -21,30 +26,29 @@ def pair_quick_cancellations(lines: DataFrame, minutes: int = 60) -> DataFrame:
     key, which spreads a busy customer and product over many tasks. A cancellation looks for its
     sale in its own slot and the one before.
     """
-    keyed = on_time_lines(lines.dropna(subset=["customer_id", "stock_code"]))
+    keyed = on_time_lines(lines.dropna(subset=["customer_id", "stock_code"])).select(ORDER_COLUMNS)
     quantity, slot = F.col("quantity"), period_number(F.col("invoice_date"), minutes * MINUTE)
-    sales = keyed.where(quantity > 0).select(
-        "customer_id",
-        "stock_code",
-        "quantity",
-        slot.alias("slot"),
-        F.col("invoice_no").alias("sale_invoice_no"),
-        F.col("invoice_date").alias("sale_date"),
-    )
-    cancellations = keyed.where(quantity < 0).select(
-        "customer_id",
-        "stock_code",
-        F.try_subtract(F.lit(0), quantity).alias("quantity"),
-        F.explode(F.array(slot, slot - 1)).alias("slot"),
-        F.col("invoice_no").alias("cancel_invoice_no"),
-        F.col("invoice_date").alias("cancel_date"),
-    )
+
+    def side(name: str, belongs: Column, units: Column, slots: Column) -> DataFrame:
+        return with_watermark(_combine_copies(keyed.where(belongs))).select(
+            "customer_id",
+            "stock_code",
+            units.alias("quantity"),
+            slots.alias("slot"),
+            F.col("invoice_no").alias(f"{name}_invoice_no"),
+            F.col("invoice_date").alias(f"{name}_date"),
+            F.col("copies").alias(f"{name}_copies"),
+        )
+
+    sales = side("sale", quantity > 0, quantity, slot)
+    undone = F.try_subtract(F.lit(0), quantity)
+    cancellations = side("cancel", quantity < 0, undone, F.explode(F.array(slot, slot - 1)))
     deadline = F.col("sale_date") + F.expr(f"INTERVAL {minutes} MINUTES")
-    return (
-        sales.join(cancellations, ["customer_id", "stock_code", "quantity", "slot"])
-        .where(F.col("cancel_date").between(F.col("sale_date"), deadline))
-        .drop("slot")
+    pairs = sales.join(cancellations, ["customer_id", "stock_code", "quantity", "slot"]).where(
+        F.col("cancel_date").between(F.col("sale_date"), deadline)
     )
+    repeated = repeat_rows(pairs, F.col("sale_copies") * F.col("cancel_copies"), "copy")
+    return repeated.drop("slot", "sale_copies", "cancel_copies", "copy")
 
 
 def record_quick_cancellations(lines: DataFrame, zones: Zones) -> DataFrame:
@@ -59,3 +63,21 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in replay.arrivals(RawTables(spark, data_dir).orders):
         pairs = record_quick_cancellations(lines, zones)
     return pairs
+
+
+def _combine_copies(lines: DataFrame) -> DataFrame:
+    """Merge the identical lines of each Arrow batch into one, with their number of ``copies``.
+
+    No key can spread copies, and a stream join has no combining step of its own, so a line that a
+    till sent a million times would land in one task's state. A streaming aggregate ahead of the
+    join would hold every line back until the watermark had passed it.
+    """
+    columns = lines.columns
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
+            yield from counted.select([*columns, "copies"]).to_batches()
+
+    return lines.mapInArrow(combine, f"{lines.schema.toDDL()}, copies BIGINT")

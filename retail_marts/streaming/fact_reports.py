@@ -61,10 +61,12 @@ def update_fact_reports(
     for_each_batch(type_orders(lines.select(ORDER_COLUMNS)), book, f"{state}/progress")
 
     totals = countries.read()
+    with_invoices = totals.where(F.col("invoiced_lines") > 0)
+    revenue = to_money(F.col("cents")).alias("total_revenue")
     mean = mean_transaction(F.col("invoiced_cents"), F.col("transactions"))
     reports = {
-        "country_revenue": totals.select("country", to_money(F.col("cents")).alias("total_revenue")),
-        "country_avg_transaction": totals.where(F.col("invoiced_lines") > 0).select("country", mean),
+        "country_revenue": totals.select("country", revenue),
+        "country_avg_transaction": with_invoices.select("country", mean),
         "monthly_top_prices": dearest.read(),
     }
     return publish_all(reports, zones)

@@ -20,10 +20,14 @@ def is_on_time(ordered_at: Column) -> Column:
 
 
 def on_time_lines(lines: DataFrame) -> DataFrame:
-    """The typed on-time lines, with a watermark that serves only to free old state.
+    """The typed lines that are on time."""
+    return dated_orders(lines).where(is_on_time(F.col("invoice_date")))
+
+
+def with_watermark(on_time: DataFrame) -> DataFrame:
+    """Give ``on_time_lines`` a watermark, which serves only to free old state.
 
     It trails by more than the allowed delay, so it drops nothing as long as the files are read in
     the order in which they arrived.
     """
-    on_time = dated_orders(lines).where(is_on_time(F.col("invoice_date")))
     return on_time.withWatermark("invoice_date", f"{ALLOWED_DELAY_HOURS + 1} hours")

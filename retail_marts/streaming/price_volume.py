@@ -9,7 +9,7 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.runner import cached, for_each_batch, overwrite_by
+from retail_marts.streaming.runner import cached, for_each_batch, upsert_by
 
 NAME = "running_price_volume"
 
@@ -23,8 +23,8 @@ def update_price_volume(lines: DataFrame, products: DataFrame, zones: Zones) ->
     report = SnapshotTable(lines.sparkSession, zones.output_of(NAME))
 
     def store(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            report.update(price_against_units(changed, products), overwrite_by("stock_code"))
+        with cached(changed), cached(price_against_units(changed, products)) as priced:
+            report.update(priced, upsert_by("stock_code"))
 
     for_each_batch(net_units(lines), store, zones.state_of(NAME))
     return report.read()

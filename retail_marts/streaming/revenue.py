@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
 from retail_marts.functions.dates import hour_of, year_and_month
-from retail_marts.functions.money import to_money
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import load_star
 from retail_marts.operators.history import price_changes, sales_at_daily_prices
@@ -20,7 +19,7 @@ from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable, month_partition
 from retail_marts.sources.storage import scratch_zones
 from retail_marts.streaming.lateness import is_on_time
-from retail_marts.streaming.runner import add_up, cached, for_each_batch
+from retail_marts.streaming.runner import add_up, book_revenue, cached, for_each_batch
 
 
 def update_monthly_revenue(
@@ -34,19 +33,21 @@ def update_monthly_revenue(
     months = month_partition(F.col("year"), F.col("month"))
     ledger = SnapshotTable(lines.sparkSession, zones.output_of(name), months)
     latest = F.max("last_file_hour").alias("last_file_hour")
+    add = add_up(["year", "month", "country"], amounts, latest)
 
     def book(batch: DataFrame, batch_id: int) -> None:
         valued = with_value(batch, products)
         totals = sum_by_country(valued, customers, ["year", "month"], amounts, latest)
-        ledger.update(totals, add_up(["year", "month", "country"], amounts, latest), batch_id)
+        book_revenue(ledger, totals, add, batch_id)
 
     needed = (
         type_orders(lines)
-        .withColumns({"last_file_hour": F.col("file_hour"), **year_and_month(F.col("invoice_date"))})
+        .withColumns(year_and_month(F.col("invoice_date")))
+        .withColumnRenamed("file_hour", "last_file_hour")
         .select("stock_code", "customer_id", "quantity", "year", "month", "last_file_hour")
     )
     for_each_batch(needed, book, zones.state_of(name))
-    return _in_money(ledger).select(
+    return ledger.read().select(
         "year", "month", "country", "line_count", "revenue", "last_file_hour"
     )
 
@@ -70,7 +71,7 @@ def update_hourly_sales(
             publish(set_aside, f"{zones.errors_of(name)}/batch={batch_id}")
             on_time = batch.where(F.col("set_aside").isNull()).drop("set_aside")
             totals = sales_by_country(on_time, products, customers, ["window_start"])
-            ledger.update(totals, add, batch_id)
+            book_revenue(ledger, totals, add, batch_id)
 
     ordered_at = F.col("invoice_date")
     sorted_out = type_orders(lines.withColumn("as_sent", F.struct(*lines.columns))).select(
@@ -81,7 +82,7 @@ def update_hourly_sales(
         F.when(~is_on_time(ordered_at), F.col("as_sent")).alias("set_aside"),
     )
     for_each_batch(sorted_out, book, zones.state_of(name))
-    return _in_money(ledger).select("window_start", "country", "line_count", "revenue")
+    return ledger.read().select("window_start", "country", "line_count", "revenue")
 
 
 def book_on_arrival(lines: DataFrame, prices: DataFrame, zones: Zones) -> DataFrame:
@@ -95,11 +96,11 @@ def book_on_arrival(lines: DataFrame, prices: DataFrame, zones: Zones) -> DataFr
     add = add_up(["day"], ["line_count", "unpriced_lines", "cents"])
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        ledger.update(sales_at_daily_prices(batch, prices, "file_hour", []), add, batch_id)
+        book_revenue(ledger, sales_at_daily_prices(batch, prices, "file_hour"), add, batch_id)
 
     needed = type_orders(lines).select("stock_code", "quantity", "file_hour")
     for_each_batch(needed, book, zones.state_of(name))
-    return _in_money(ledger).withColumnRenamed("day", "arrival_date")
+    return ledger.read().drop("cents").withColumnRenamed("day", "arrival_date")
 
 
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,3 @@ def stream_priced_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in replay.arrivals(raw.orders):
         table = book_on_arrival(lines, prices, zones)
     return table
-
-
-def _in_money(ledger: SnapshotTable) -> DataFrame:
-    return ledger.read().withColumn("revenue", to_money(F.col("cents"))).drop("cents")

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from retail_marts.session import default_settings
+from retail_marts.functions.money import to_money
+from retail_marts.session import default_settings, is_local
+from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -25,7 +27,11 @@ STATE_DEFAULTS = {
 
 def run_waiting(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     """Process what has arrived since the run that last used the folder ``progress``, and stop."""
-    with default_settings(spark, STATE_DEFAULTS):
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Nothing coalesces state partitions, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with default_settings(spark, defaults):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -61,9 +67,14 @@ def has_run(spark: SparkSession, progress: str) -> bool:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several writes. A lost part is read again from its files."""
+    """Keep a micro-batch for several uses. A lost part is read again from its files.
+
+    It is filled at once. Spark then knows its true size and, if that is small, broadcasts it
+    instead of shuffling the stored table that it is joined to.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
@@ -80,10 +91,24 @@ def add_up(keys: Sequence[str], amounts: Sequence[str], *others: Column) -> Comb
     return combine
 
 
-def overwrite_by(key: str) -> Combine:
-    """Let a batch's rows replace the stored ones, where ``key`` is unique on both sides."""
+def book_revenue(ledger: SnapshotTable, totals: DataFrame, combine: Combine, batch_id: int) -> None:
+    """Merge a batch's totals into a ledger, which shows its exact ``cents`` as ``revenue`` too."""
+    revenue = to_money(F.col("cents"))
+
+    def combine_cents(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return combine(stored.drop("revenue"), batch.drop("revenue")).withColumn("revenue", revenue)
+
+    ledger.update(totals.withColumn("revenue", revenue), combine_cents, batch_id)
+
+
+def upsert_by(key: str, merge_rows: Combine | None = None) -> Combine:
+    """Change only the stored rows of a batch's keys, where ``key`` is unique on both sides.
+
+    They are replaced by the batch's rows, or by what ``merge_rows`` makes of the two.
+    """
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, key, "left_anti").unionByName(batch)
+        changed = merge_rows(stored.join(batch, key, "left_semi"), batch) if merge_rows else batch
+        return stored.join(batch, key, "left_anti").unionByName(changed)
 
     return combine

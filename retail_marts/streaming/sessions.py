@@ -7,7 +7,7 @@ from retail_marts.config import Zones
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.lateness import on_time_lines
+from retail_marts.streaming.lateness import on_time_lines, with_watermark
 from retail_marts.streaming.runner import append_to_table, has_run
 
 NAME = "invoice_sessions"
@@ -16,7 +16,7 @@ NAME = "invoice_sessions"
 def sessionize(lines: DataFrame, gap: str = "60 minutes") -> DataFrame:
     """Group each invoice's on-time lines into sessions. A pause of more than ``gap`` ends one."""
     return (
-        on_time_lines(lines.where(F.col("invoice_no").isNotNull()))
+        with_watermark(on_time_lines(lines.where(F.col("invoice_no").isNotNull())))
         .groupBy("invoice_no", F.session_window("invoice_date", gap))
         .agg(
             F.min("invoice_date").alias("first_line_at"),
@@ -38,6 +38,7 @@ def update_sessions(lines: DataFrame, zones: Zones) -> DataFrame:
     closed = append_to_table(sessionize(lines), zones.output_of(NAME), progress)
     if not has_run(spark, progress):
         return closed
+    # The state names its columns after the aggregate functions in ``sessionize``.
     state = spark.read.format("statestore").load(progress).select("value.*")
     return closed.union(state.select("invoice_no", "min", "max", "count", "sum"))
 

@@ -26,10 +26,12 @@ DESCRIPTIONS = [
 ]
 PRICES = [
     *["1.10", "2.5", "2.50", "4", "0.1", "19.99", "0.125", "1.005"] * 2,
-    *[None, "", "0", "-1.5", " 3.3 ", "1.25E1", ".5", "7.", "NaN", "Infinity", "4,5", "4d", "1e999"],
+    *[None, "", "0", "-1.5", " 3.3 ", "1.25E1", ".5", "7."],
+    *["NaN", "Infinity", "4,5", "4d", "1e999"],
 ]
 ODD_QUANTITIES = [
-    *[None, "", "0", "-0.5", "+3", " 2\t", "3.75", "-3.75", "6.0", "007", "1e2", "six", "٣", "1,200"],
+    *[None, "", "0", "-0.5", "+3", " 2\t", "3.75", "-3.75", "6.0", "007"],
+    *["1e2", "six", "٣", "1,200"],
     *["900", "2147483647", "-2147483648", "2147483648"],
 ]
 ODD_DATES = [
@@ -40,7 +42,8 @@ ODD_DATES = [
 DAYS = [
     *[date(2023, 1, 2), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 7), date(2024, 1, 8)],
     *[date(2024, 4, 7), date(2024, 5, 20), date(2024, 8, 31), date(2024, 9, 1), date(2024, 9, 29)],
-    *[date(2024, 10, 1), date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 2), date(2024, 12, 31)],
+    *[date(2024, 10, 1), date(2024, 11, 30)],
+    *[date(2024, 12, 1), date(2024, 12, 2), date(2024, 12, 31)],
 ]
 MINUTES_INTO_DAY = [0, 1, 60, 61, 120, 121, 180, 23 * 60 + 59]
 HOURS_TO_ARRIVE = [1, 1, 1, 1, 1, 0, -1, 2, 47, 48, 49, 2000]
@@ -95,7 +98,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     lines = [line(rng.randrange(120)) for _ in range(1500)]
     header = ORDER_HEADER.split(",")
-    headers = [header, header, header[::-1], [*header, "Channel"], [name.lower() for name in header]]
+    headers = [header, header, header[::-1], [*header, "Channel"], ORDER_HEADER.lower().split(",")]
     texts = [file_text(names, [line(n)[:5] for n in range(40)], ",") for names in headers]
     texts += [texts[0], texts[0], "", "", "\ufeff \n", ORDER_HEADER, ORDER_HEADER, "1,10,2\n2,10,3"]
     names = ["_hidden", "a b.csv", "50%+1.csv", "x/y:z", "Ü=1", *[f"{n}.csv" for n in range(8)]]

@@ -44,7 +44,7 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a folder of raw tables. Those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
     for name, columns in TABLE_COLUMNS.items():
-        schema = pa.schema([(column, _OTHER_THAN_TEXT.get(column, pa.string())) for column in columns])
+        schema = pa.schema([(c, _OTHER_THAN_TEXT.get(c, pa.string())) for c in columns])
         pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -105,8 +105,9 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def parse_csv(text: str, delimiter: str = ",") -> list[list[str | None]]:
     """The non-blank lines of a file, split by Python's own CSV reader."""
-    lines = [line for line in re.split("\r\n|\r|\n", text.removeprefix("\ufeff")) if line.strip(" \t")]
-    return [[field or None for field in next(csv.reader([line], delimiter=delimiter))] for line in lines]
+    lines = re.split("\r\n|\r|\n", text.removeprefix("\ufeff"))
+    records = csv.reader([line for line in lines if line.strip(" \t")], delimiter=delimiter)
+    return [[field or None for field in record] for record in records]
 
 
 def order_file_lines(folder: str) -> list[tuple]:
@@ -134,7 +135,8 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def _arrow(values: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in values], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in values]
+    return pa.Table.from_pylist(records, schema)
 
 
 def _sort_key(row: tuple) -> tuple:

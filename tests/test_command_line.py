@@ -1,7 +1,7 @@
 """The jobs end to end, from a configuration file and CSV files."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -64,7 +64,8 @@ def test_a_refresh_after_a_stop_leaves_one_whole_run(spark, run, output, tmp_pat
         run()
     run()
 
-    assert_rows(output("products"), [("10", "KITE", 2.5, {}), ("20", "BOWL", 4.0, {"Shelf": "top"})])
+    published = [("10", "KITE", 2.5, {}), ("20", "BOWL", 4.0, {"Shelf": "top"})]
+    assert_rows(output("products"), published)
     assert len(output("products").inputFiles()) == 1
     assert_rows(
         read_rejects(spark, str(tmp_path / "errors/products")),
@@ -89,6 +90,21 @@ def test_the_fact_load_sees_a_new_price_only_once_it_is_published(run, output, t
     assert_rows(output("country_revenue"), [("Avalon", 6.0), (None, 12.0)])
 
 
+def test_the_fact_load_can_follow_the_daily_upserts(run, output, tmp_path):
+    write_tables(
+        tmp_path / "archive",
+        products_raw=[("10", "KITE", "2.5")],
+        product_updates=[("10", "KITE", "7", date(2024, 2, 1))],
+        customer_updates=[("ann", "Brill", date(2024, 2, 1))],
+    )
+    Path("daily.toml").write_text("upserted_dimensions = true" + CONFIG.format(root=tmp_path))
+    run("run", "product_daily_upsert")
+    run("run", "customer_daily_upsert")
+    run("--config", "daily.toml", "load-facts")
+
+    assert_rows(output("country_revenue"), [("Brill", 14.0), (None, 0.0)])
+
+
 def test_every_stream_runs_from_the_configuration(run, output, tmp_path):
     archive = Path(write_tables(tmp_path / "archive", customers_raw=[("ann", "Avalon")]))
     (archive / "customer_updates.parquet").unlink()

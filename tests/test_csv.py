@@ -72,7 +72,8 @@ def test_streamed_files_give_each_typed_line_once(spark, shop, tmp_path):
     unpacked = write_tables(tmp_path, orders_raw=[(*line[1:], ANY_HOUR) for line in lines])
     typed = ask(unpacked, "SELECT * EXCLUDE file_hour FROM order_lines")
 
-    assert_rows(order_file_stream(spark, shop), [(line[0], *row) for line, row in zip(lines, typed)])
+    expected = [(line[0], *row) for line, row in zip(lines, typed)]
+    assert_rows(order_file_stream(spark, shop), expected)
 
 
 def test_a_refresh_from_files_equals_the_loads_of_their_lines(spark, shop, tmp_path):
@@ -81,7 +82,7 @@ def test_a_refresh_from_files_equals_the_loads_of_their_lines(spark, shop, tmp_p
             tmp_path,
             orders_raw=[(*line[1:], ANY_HOUR) for line in order_file_lines(shop)],
             products_raw=[row[1:] for row in export_lines(shop, "product_files", PRODUCT_HEADERS)],
-            customers_raw=[row[1:] for row in export_lines(shop, "customer_files", CUSTOMER_HEADERS)],
+            customers_raw=[r[1:] for r in export_lines(shop, "customer_files", CUSTOMER_HEADERS)],
         )
     )
     expected = unpacked.execute(

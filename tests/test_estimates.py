@@ -53,7 +53,8 @@ def test_later_loads_add_to_sketches_of_bounded_size(spark, tmp_path):
         )
         stored = store_sketches(sketch_buyers(lines, customers(spark)), str(tmp_path))
 
-    assert [row[-1] for row in rows(estimate_buyers(stored))] == pytest.approx([160_000] * 4, rel=0.05)
+    estimates = [row[-1] for row in rows(estimate_buyers(stored))]
+    assert estimates == pytest.approx([160_000] * 4, rel=0.05)
     assert stored.agg(F.sum(F.length("buyers"))).first()[0] < 17_000
 
 

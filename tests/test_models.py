@@ -18,7 +18,7 @@ from retail_marts.models.repeat_purchase import repeat_purchase_model
 from retail_marts.models.segments import customer_segments
 from tests.support import ask, assert_rows, frame, rows, write_tables
 
-PURCHASES = "order_lines WHERE quantity > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL"
+PURCHASES = "order_lines WHERE quantity > 0 AND customer_id NOT NULL AND invoice_date NOT NULL"
 LABELLED_SALES = f"""
     SELECT DISTINCT customer_id, stock_code, invoice_date, EXISTS (
         FROM order_lines AS undo
@@ -76,7 +76,9 @@ def test_segments_are_compact_and_the_saved_model_reproduces_them(spark, shop, z
 
 def test_recommendations_are_new_and_beat_the_popular_ones(spark, shop, medium_shop):
     owned, later = defaultdict(set), set()
-    bought = f"SELECT customer_id, stock_code, invoice_date FROM {PURCHASES} AND stock_code NOT NULL"
+    bought = f"""
+        SELECT customer_id, stock_code, invoice_date FROM {PURCHASES} AND stock_code IS NOT NULL
+    """
     for customer, code, moment in ask(shop, bought):
         if moment < datetime(2024, 10, 1):
             owned[customer].add(code)
@@ -181,7 +183,8 @@ def test_predictions_are_the_same_without_the_future(
 def test_alerts_allow_for_weekday_and_season(spark):
     """Made-up revenue with quiet Sundays and a November peak, one spike and one silent day."""
     rng = random.Random(2)
-    first, last, spike, silence = date(2024, 1, 1), date(2024, 12, 31), date(2024, 3, 10), date(2024, 6, 5)
+    first, last = date(2024, 1, 1), date(2024, 12, 31)
+    spike, silence = date(2024, 3, 10), date(2024, 6, 5)
     daily = [("Avalon", date(1970, 1, 1), 5.0)]
     for day in (first + timedelta(days) for days in range(366)):
         season = 1 + max(0, 1 - abs((day - date(2024, 11, 15)).days) / 45)
@@ -189,7 +192,8 @@ def test_alerts_allow_for_weekday_and_season(spark):
         if day != silence:
             daily.append(("Avalon", day, 10_000 * season * weekday * rng.uniform(0.9, 1.1)))
         daily.append((None, day, 4_000 * season * rng.uniform(0.9, 1.1) * (day.weekday() < 6)))
-    days = fill_calendar(frame(spark, "country, order_date date, revenue double", daily), first, last)
+    revenue = frame(spark, "country, order_date date, revenue double", daily)
+    days = fill_calendar(revenue, first, last)
 
     assert_rows(
         find_anomalies(days).select("country", "order_date", "direction"),
@@ -198,7 +202,9 @@ def test_alerts_allow_for_weekday_and_season(spark):
 
 
 def test_alerts_are_rare_and_quote_the_days_revenue(spark, shop):
-    daily = "SELECT (country, invoice_date::DATE), round(sum(amount), 2)::DOUBLE FROM lines GROUP BY 1"
+    daily = """
+        SELECT (country, invoice_date::DATE), round(sum(amount), 2)::DOUBLE FROM lines GROUP BY 1
+    """
     revenues = dict(ask(shop, daily))
     alerts = rows(revenue_anomaly_alerts(spark, shop))
 
@@ -208,7 +214,8 @@ def test_alerts_are_rare_and_quote_the_days_revenue(spark, shop):
 
 def test_every_valid_product_gets_one_category(spark, odd_shop):
     codes = ask(odd_shop, "SELECT DISTINCT stock_code FROM products")
-    assert_rows(product_categories(spark, odd_shop).dropna(subset="category").select("stock_code"), codes)
+    placed = product_categories(spark, odd_shop).dropna(subset="category")
+    assert_rows(placed.select("stock_code"), codes)
 
 
 def test_categories_recover_what_things_are(spark, tmp_path, zones):

@@ -70,7 +70,8 @@ def test_an_as_of_join_carries_nulls_and_matches_no_null_key(spark):
 )
 def test_overlaps_are_exact_whatever_the_sizes_of_the_groups(spark, threshold):
     rng = random.Random(3)
-    groups = [rng.sample(range(40), size) for size in [40, 40, 30, 17, 17, 9, *[2, 3, 4, 5, 6] * 12]]
+    group_sizes = [40, 40, 30, 17, 17, 9, *[2, 3, 4, 5, 6] * 12]
+    groups = [rng.sample(range(40), size) for size in group_sizes]
     sizes = Counter(item for group in groups for item in group)
     shared = defaultdict(list)
     for number, group in enumerate(groups):
@@ -79,7 +80,8 @@ def test_overlaps_are_exact_whatever_the_sizes_of_the_groups(spark, threshold):
     wanted = {
         (a, b): where
         for (a, b), where in shared.items()
-        if len(where) >= max(threshold.shared, threshold.jaccard * (sizes[a] + sizes[b] - len(where)))
+        if len(where) >= threshold.shared
+        and Fraction(len(where), sizes[a] + sizes[b] - len(where)) >= threshold.jaccard
     }
 
     members = [(number, item) for number, group in enumerate(groups) for item in group]
@@ -87,7 +89,7 @@ def test_overlaps_are_exact_whatever_the_sizes_of_the_groups(spark, threshold):
     overlaps = find_overlaps(sized, threshold, tile_size=4)
 
     assert wanted
-    assert_rows(overlaps.pairs, [(a, b, sizes[a], sizes[b], len(w)) for (a, b), w in wanted.items()])
+    assert_rows(overlaps.pairs, [(a, b, sizes[a], sizes[b], len(wanted[a, b])) for a, b in wanted])
     assert_rows(
         [meeting for meeting in rows(overlaps.meetings) if meeting[1:] in wanted],
         [(number, *pair) for pair, where in wanted.items() for number in where],
@@ -119,7 +121,8 @@ def test_itemsets_include_those_that_need_a_large_basket(spark):
 
 def test_components_follow_long_chains(spark):
     chain = random.Random(1).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(900, 950)], (500, 501), (501, 500)]
+    star = [(999, leaf) for leaf in range(900, 950)]
+    links = [*zip(chain, chain[1:]), *star, (500, 501), (501, 500)]
 
     assert_rows(
         connected_components(frame(spark, "a int, b int", links)),

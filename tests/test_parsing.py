@@ -19,7 +19,8 @@ QUANTITIES = {
 }
 PRICES = {
     **{"4": 4.0, " 2.15 ": 2.15, "1.25E1": 12.5, "-1.5": -1.5, ".5": 0.5, "7.": 7.0, "1e-2": 0.01},
-    **dict.fromkeys([None, "", ".", "NaN", "Infinity", "-inf", "4,5", "4d", "4f", "0x1p3", "1e999"]),
+    **dict.fromkeys([None, "", ".", "NaN", "Infinity", "-inf", "1e999"]),
+    **dict.fromkeys(["4,5", "4d", "4f", "0x1p3"]),
 }
 TIMES = {
     "1/18/2024 9:05": datetime(2024, 1, 18, 9, 5),
@@ -27,14 +28,15 @@ TIMES = {
     # This hour doesn't exist on the clocks of the session's time zone.
     "9/29/2024 3:00": datetime(2024, 9, 29, 3, 0),
     "12/31/1969 0:00": datetime(1969, 12, 31),
-    **dict.fromkeys([None, "", "2/29/2023 9:00", "4/31/2024 9:00", "13/1/2024 9:00", "1/1/24 9:00"]),
+    **dict.fromkeys([None, "", "1/1/24 9:00"]),
+    **dict.fromkeys(["2/29/2023 9:00", "4/31/2024 9:00", "13/1/2024 9:00"]),
     **dict.fromkeys(["1/1/2024 24:00", "1/1/2024 9:60", "1/1/2024 9:5", "1/1/2024 9:00:00"]),
     **dict.fromkeys(["1/1/2024", " 1/1/2024 9:00", "1/1/2024 9:00\n", "001/1/2024 9:00"]),
 }
 
 
 def parsed(spark, parser, texts) -> dict:
-    return dict(rows(frame(spark, "text", [(t,) for t in texts]).select("text", parser(F.col("text")))))
+    return dict(rows(frame(spark, "text", zip(texts)).select("text", parser(F.col("text")))))
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -62,7 +64,7 @@ def test_typing_orders_keeps_other_columns_and_can_be_repeated(spark):
     raw = orders(spark, ("C01", " 7a", "-2.5", "3/4/2024 5:06", "007")).withColumn("till", F.lit(3))
     typed = type_orders(raw)
 
-    assert [kind for _, kind in typed.dtypes][:5] == ["string", "string", "int", "timestamp", "string"]
+    assert typed.dtypes[2:4] == [("quantity", "int"), ("invoice_date", "timestamp")]
     assert rows(typed) == [("C01", " 7a", -2, datetime(2024, 3, 4, 5, 6), "007", 3)]
     assert rows(type_orders(typed)) == rows(typed)
 

@@ -25,6 +25,7 @@ from retail_marts.reports.top_prices import dearest_lines, dearest_products
 from tests.support import assert_rows, customers, frame, orders, products, rows
 
 PRODUCT_UPDATES = "stock_code, description, unit_price, batch_date date"
+CUSTOMER_UPDATES = "customer_id, country, batch_date date"
 
 
 @pytest.fixture
@@ -190,7 +191,7 @@ def test_a_batch_is_in_force_from_the_start_of_its_day(spark):
         spark, ("1", "10", "1", "1/31/2024 23:59", "ann"), ("2", "10", "1", "2/1/2024 0:00", "ann")
     )
     listed = frame(spark, PRODUCT_UPDATES, [("10", "KITE", "3", date(2024, 2, 1))])
-    moved = frame(spark, "customer_id, country, batch_date date", [("ann", "Brill", date(2024, 2, 1))])
+    moved = frame(spark, CUSTOMER_UPDATES, [("ann", "Brill", date(2024, 2, 1))])
     prices = price_changes(products(spark), listed)
     countries = country_changes(customers(spark, ("ann", "Avalon")), moved)
 

@@ -32,6 +32,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, stock, tm
     table.replace(before.withColumn("units", F.col("units") + 1))
 
     assert (rows(before), rows(table.read())) == ([("a", 1)], [("a", 2)])
+    assert rows(spark.read.parquet(*table.unused_folders())) == [("a", 1)]
 
 
 def test_an_update_rewrites_only_its_partitions(spark, stock, tmp_path):
@@ -42,7 +43,9 @@ def test_an_update_rewrites_only_its_partitions(spark, stock, tmp_path):
     after = table.latest().folders
 
     assert after["a"] == before["a"] and after["b"] != before["b"]
-    assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [("a", 1), ("b", 2), ("b", 3), ("c", 4)])
+    assert table.unused_folders() == []
+    reader = SnapshotTable(spark, str(tmp_path))
+    assert_rows(reader.read(), [("a", 1), ("b", 2), ("b", 3), ("c", 4)])
 
 
 def test_a_repeated_step_is_ignored_and_an_older_one_is_an_error(spark, stock, tmp_path):

@@ -84,9 +84,9 @@ def test_a_batch_that_is_run_twice_counts_once(spark, odd_shop, configure, monke
     assert_rows(query(spark, odd_shop), database(odd_shop).execute(sql_for(query)).fetchall())
 
 
-def test_a_run_before_the_first_file_gives_empty_reports(spark, deliver, dimensions, zones, tmp_path):
+def test_a_run_before_any_file_gives_empty_reports(spark, deliver, dimensions, zones, tmp_path):
     (tmp_path / "inbox").mkdir()
-    nothing = spark.readStream.schema(frame(spark, FEED, []).schema).parquet(str(tmp_path / "inbox"))
+    nothing = spark.readStream.schema(frame(spark, FEED, []).schema).parquet(f"{tmp_path}/inbox")
     reports = fact_reports.update_fact_reports(nothing, *dimensions, zones)
     assert [rows(report) for report in reports.values()] == [[], [], []]
     assert rows(sessions.update_sessions(nothing, zones)) == []
@@ -99,7 +99,8 @@ def test_a_run_before_the_first_file_gives_empty_reports(spark, deliver, dimensi
 def test_a_late_line_amends_its_month_and_no_other(spark, deliver, dimensions, zones):
     ledger = SnapshotTable(spark, zones.output_of("monthly_revenue"))
     lines = deliver(
-        line("1", 1, "12/5/2023 9:00", january(1, 10)), line("2", 1, "1/1/2024 9:00", january(1, 10))
+        line("1", 1, "12/5/2023 9:00", january(1, 10)),
+        line("2", 1, "1/1/2024 9:00", january(1, 10)),
     )
     revenue.update_monthly_revenue(lines, *dimensions, zones)
     before = ledger.latest().folders
@@ -115,10 +116,8 @@ def test_a_late_line_amends_its_month_and_no_other(spark, deliver, dimensions, z
 
 
 def test_lines_that_are_not_on_time_are_set_aside_as_sent(spark, deliver, dimensions, zones):
-    off_time = [
-        line(name, 1, ordered, january(3, 10))
-        for name, ordered in (("late", "1/1/2024 9:59"), ("future", "1/1/2034 0:00"), ("bad", "soon"))
-    ]
+    dates = {"late": "1/1/2024 9:59", "future": "1/1/2034 0:00", "undated": "soon"}
+    off_time = [line(name, 1, ordered, january(3, 10)) for name, ordered in dates.items()]
     revenue.update_hourly_sales(deliver(*off_time), *dimensions, zones)
     just_in_time = deliver(line("1", 1, "1/1/2024 11:00", january(3, 11)))
     table = revenue.update_hourly_sales(just_in_time, *dimensions, zones)
@@ -129,7 +128,8 @@ def test_lines_that_are_not_on_time_are_set_aside_as_sent(spark, deliver, dimens
 
 def test_a_late_line_joins_two_open_sessions_which_then_close(spark, deliver, zones):
     lines = deliver(
-        line("1", 1, "1/1/2024 9:00", january(1, 10)), line("1", 2, "1/1/2024 11:00", january(1, 12))
+        line("1", 1, "1/1/2024 9:00", january(1, 10)),
+        line("1", 2, "1/1/2024 11:00", january(1, 12)),
     )
     assert sessions.update_sessions(lines, zones).count() == 2
 

@@ -10,7 +10,7 @@ from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
 from retail_marts.operators.upsert import merge, upsert
 from retail_marts.plans.change_capture import capture_changes, product_change_capture
 from retail_marts.plans.daily_upsert import update_dimension, upsert_table
-from retail_marts.quality.upserts import upsert_audit
+from retail_marts.quality.upserts import OUTCOMES, upsert_audit
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import read_rejects
 from retail_marts.sources.snapshots import SnapshotTable
@@ -48,14 +48,14 @@ def apply_one_by_one(folder: str) -> tuple[list[tuple], list[tuple]]:
                 outcome = "unchanged" if set(table[code]) == set(records) else "updated"
                 table[code] = records * len(table[code])
             counts[outcome] += len(records)
-        outcomes = [counts[name] for name in ("invalid", "inserted", "refused", "unchanged", "updated")]
+        outcomes = [counts[name] for name in OUTCOMES]
         audit.append((day, counts.total(), *outcomes, sum(map(len, table.values()))))
     return [(code, *record) for code in table for record in table[code]], audit
 
 
 def test_each_row_of_a_merge_gets_its_action(spark):
     table = customers(spark, ("1", "A"), ("1", "B"), ("2", "A"), ("3", "A"), (None, "A"))
-    batch = customers(spark, ("1", None), ("2", "X"), ("2", "X"), ("4", "X"), ("4", "Y"), (None, "X"))
+    batch = customers(spark, ("1", None), *[("2", "X")] * 2, ("4", "X"), ("4", "Y"), (None, "X"))
 
     assert_rows(
         merge(table, batch, "customer_id"),

@@ -23,8 +23,10 @@ def test_without_rules_every_row_is_valid(spark):
     assert rows(check_rules(frame(spark, "text", [(None,)]), {})) == [(None, True, None)]
 
 
-def test_products_are_judged_before_they_are_trimmed(spark):
-    raw = products(spark, ("1", "  ", "tbc"), (" 2", "KITE", "1"), ("７", "KITE", "1"), ("4", None, "1"))
+def test_products_are_checked_before_they_are_trimmed(spark):
+    raw = products(
+        spark, ("1", "  ", "tbc"), (" 2", "KITE", "1"), ("７", "KITE", "1"), ("4", None, "1")
+    )
 
     assert rows(PRODUCTS.accepted(raw)) == [("1", "", None)]
     assert [row[0] for row in rows(PRODUCTS.rejected(raw))] == [" 2", "７", "4"]
