@@ -9,7 +9,7 @@ from pyspark.ml.feature import (
     StandardScaler,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
@@ -19,6 +19,7 @@ from retail_marts.operators.dimensions import PRODUCTS
 from retail_marts.operators.joins import lookup
 from retail_marts.operators.ranking import top_per_group
 from retail_marts.sources.raw_tables import RawTables
+from retail_marts.sources.sinks import publish
 from retail_marts.sources.storage import checkpoint, scratch_zones
 
 NAME = "product_categories"
@@ -28,7 +29,10 @@ NAME = "product_categories"
 TRAIT_WEIGHTS = {"log_price": 0.15, "buyer_bulk": 0.08, "buyer_range": 0.08}
 
 WORD_BUCKETS = 2048
-WORDS_PER_NAME = 2
+
+# A name is a cluster's most typical word, and the next ones if they are nearly as typical.
+WORDS_PER_NAME = 3
+NEARLY = 0.8
 
 
 def describe_products(products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -49,8 +53,8 @@ def describe_products(products: DataFrame, orders: DataFrame) -> DataFrame:
     return described.fillna(described.agg(*means).first().asDict())
 
 
-def categorize(described: DataFrame, zones: Zones, categories: int = 24) -> DataFrame:
-    """Add a ``category`` to ``describe_products``, by k-means on words and weighted traits.
+def cluster_products(described: DataFrame, zones: Zones, clusters: int = 48) -> DataFrame:
+    """Add a ``cluster`` to ``describe_products``, by k-means on words and weighted traits.
 
     The words are not weighted by rarity: that would favour the names of single designs over the
     common nouns that make a category.
@@ -64,30 +68,50 @@ def categorize(described: DataFrame, zones: Zones, categories: int = 24) -> Data
         ElementwiseProduct(inputCol="standardized", outputCol="weighted", scalingVec=weights),
         VectorAssembler(inputCols=["text", "weighted"], outputCol="features"),
     ]
-    kmeans = KMeans(k=categories, predictionCol="category", tol=0.01, seed=1)
+    kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.01, seed=1)
     return learn_clusters(described, Pipeline(stages=stages), kmeans, zones, NAME)
 
 
-def name_categories(assigned: DataFrame) -> DataFrame:
-    """Name each ``category`` by the ``words`` that are most common in it and rarest elsewhere."""
-    uses = assigned.select("category", F.explode("words").alias("word")).groupBy("category", "word")
-    inside = uses.agg(F.count("*").alias("inside"))
-    anywhere = inside.groupBy("word").agg(F.sum("inside").alias("anywhere"))
-    typical = F.col("inside") * F.col("inside") / F.col("anywhere")
-    best = top_per_group(
-        inside.join(anywhere, "word"), ["category"], [typical.desc(), "word"], WORDS_PER_NAME
+def name_clusters(clustered: DataFrame) -> DataFrame:
+    """The ``category`` of each ``cluster``: its typical words, in the order they are written.
+
+    A word is typical if most of the cluster has it, and if it dominates wherever else it occurs.
+    That holds for "kite" but not for "red". k-means merges kinds of product when it has few
+    clusters, so it is given plenty, and those that get the same name are one category.
+    """
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("products"))
+    inside, share, everywhere = F.col("inside"), F.col("share"), Window.partitionBy("word")
+    dominance = F.sum(inside * share).over(everywhere) / F.sum(inside).over(everywhere)
+    uses = (
+        lookup(clustered, sizes, ["cluster"])
+        .select("cluster", "products", F.posexplode("words").alias("position", "word"))
+        .groupBy("cluster", "products", "word")
+        .agg(F.count("*").alias("inside"), F.avg("position").alias("position"))
+        .withColumn("share", inside / F.col("products"))
+        .withColumn("typical", share * dominance)
+    )
+    as_written = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return (
+        top_per_group(uses, ["cluster"], [F.desc("typical"), "word"], WORDS_PER_NAME)
+        .withColumn("best", F.max("typical").over(Window.partitionBy("cluster")))
+        .where(F.col("typical") >= NEARLY * F.col("best"))
+        .groupBy("cluster")
+        .agg(F.array_join(as_written, " ").alias("category"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return best.groupBy("category").agg(F.array_join(in_order, ", ").alias("category_name"))
 
 
 def product_categories(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
-    """Put each valid product in a named category, and save the model for new products."""
+    """Put each valid product in a named category, and in a finer cluster within it.
+
+    The model and the names of its clusters are saved, so that new products can be placed.
+    """
+    zones = zones or scratch_zones(spark)
     raw = RawTables(spark, data_dir)
     described = describe_products(PRODUCTS.accepted(raw.products), raw.orders)
-    assigned = checkpoint(categorize(described, zones or scratch_zones(spark)))
-    named = lookup(assigned, name_categories(assigned), ["category"])
-    return named.select("stock_code", "category", "category_name")
+    clustered = checkpoint(cluster_products(described, zones))
+    names = publish(name_clusters(clustered), zones.output_of("category_names"))
+    named = lookup(clustered, names, ["cluster"]).fillna({"category": "undescribed"})
+    return named.select("stock_code", "category", "cluster")
 
 
 def _audiences(orders: DataFrame) -> DataFrame:

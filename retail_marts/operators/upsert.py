@@ -12,7 +12,7 @@ on the last batch that has it once, and any number of batches can be merged in o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.operators.joins import lookup
@@ -51,7 +51,9 @@ def key_steps(table: DataFrame, updates: DataFrame, key: str, values: Sequence[s
     the step's rows, and the structs ``lowest`` and ``highest`` are their extreme ``values``.
     """
     batch_date = F.when(F.col("_batch") != _STORED, F.date_from_unix_date("_batch"))
-    steps = _steps(_stack_batches(table, updates), key, values)
+    record = F.struct(*values)
+    extremes = F.min(record).alias("lowest"), F.max(record).alias("highest")
+    steps = _steps(_stack_batches(table, updates), key, *extremes)
     return steps.withColumn("batch_date", batch_date).drop("_batch")
 
 
@@ -69,10 +71,10 @@ def _merge_rows(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         .orderBy("_batch")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    replacement = F.last(F.when(F.col("action") == UPDATED, F.col("highest")), ignorenulls=True)
+    replacement = F.last(F.when(F.col("action") == UPDATED, F.col("record")), ignorenulls=True)
     rows = _stack_batches(table, updates)
     outcomes = (
-        _steps(rows, key, values)
+        _steps(rows, key, F.first(F.struct(*values)).alias("record"))
         .select(key, "_batch", "action", replacement.over(whole_key).alias("_new"))
         .where(F.col("action") != UPDATED)
     )
@@ -103,9 +105,8 @@ def _stack_batches(table: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _steps(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def _steps(rows: DataFrame, key: str, *summaries: Column) -> DataFrame:
     """Collapse rows to steps first, so that no key has more rows than there are batches."""
-    record = F.struct(*values)
     is_first = F.row_number().over(Window.partitionBy(key).orderBy("_batch")) == 1
     action = (
         F.when(F.col("_batch") == _STORED, KEPT)
@@ -116,10 +117,6 @@ def _steps(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(key, "_batch")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(record).alias("lowest"),
-            F.max(record).alias("highest"),
-        )
+        .agg(F.count("*").alias("row_count"), *summaries)
         .withColumn("action", action)
     )

@@ -12,7 +12,7 @@ from retail_marts.operators.upsert import INSERTED, REFUSED, latest_changes, mer
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import write_rejects
 from retail_marts.sources.snapshots import SnapshotTable, version_after
-from retail_marts.sources.storage import checkpoint, scratch_zones
+from retail_marts.sources.storage import scratch_zones
 
 
 def upsert_table(path: str, key: str, batch: DataFrame, error_path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def upsert_table(path: str, key: str, batch: DataFrame, error_path: str) -> Data
         return table.read().withColumn("action", F.lit(INSERTED))
 
     stored = table.read()
-    merged = checkpoint(merge(stored, batch, key))
+    merged = merge(stored, batch, key)
     refused = F.col("action") == REFUSED
     write_rejects(merged.where(refused), error_path)
     table.replace(merged.where(~refused).select(stored.columns))
@@ -57,7 +57,7 @@ def update_dimension(
     first_load = first_load.select(dimension.columns)
     stored = table.read() if base else dimension.accepted(first_load)
     batches = dimension.accepted(sent.withColumn("as_sent", F.struct(*sent.columns)))
-    merged = checkpoint(merge(stored, batches, dimension.key))
+    merged = merge(stored, batches, dimension.key)
 
     refused = F.col("action") == REFUSED
     checked = sent if base else sent.unionByName(first_load, allowMissingColumns=True)

@@ -229,10 +229,9 @@ def test_categories_recover_what_things_are(spark, tmp_path, zones):
     ]
     folder = write_tables(tmp_path / "tables", products_raw=catalogue)
 
-    kinds_in = defaultdict(Counter)
-    for code, category, _ in rows(product_categories(spark, folder, zones)):
-        kinds_in[category][kind_of[code]] += 1
-    assert sum(max(counts.values()) for counts in kinds_in.values()) >= 0.95 * len(catalogue)
+    placed = rows(product_categories(spark, folder, zones))
+    named_right = sum(kind_of[code].lower() in category for code, category, _ in placed)
+    assert named_right >= 0.95 * len(catalogue)
     assert load_model(zones, "product_categories").stages
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.catalog import QUERIES
 from retail_marts.operators.conform import purchases
+from retail_marts.operators.upsert import upsert
 from retail_marts.operators.valuation import with_value
 from retail_marts.sources.raw_tables import RawTables
 from tests.support import physical_plan, products
@@ -60,6 +61,15 @@ def test_scans_do_not_shuffle(spark, small_shop, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, small_shop))
 
 
+def test_a_small_batch_does_not_shuffle_the_table_that_it_is_merged_into(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    table = spark.range(100_000).withColumn("units", F.lit(1))
+    merged = upsert(table, spark.range(5).withColumn("units", F.lit(2)), "id")
+
+    assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert merged.agg(F.sum("units")).first()[0] == 100_005
+
+
 def test_filters_on_the_date_do_not_parse_it_again(spark, small_shop):
     recent = purchases(RawTables(spark, small_shop).orders).where(F.year("invoice_date") > 2023)
     assert physical_plan(recent).count("gettimestamp") == 1

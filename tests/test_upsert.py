@@ -74,6 +74,13 @@ def test_a_batch_with_a_missing_column_is_an_error(spark):
         upsert(table, table.drop("country"), "customer_id")
 
 
+def test_records_may_hold_maps(spark):
+    table = customers(spark, ("1", "A")).withColumn("extra", F.create_map("country", "country"))
+    batch = customers(spark, ("1", "B")).withColumn("extra", F.create_map("country", "country"))
+
+    assert rows(upsert(table, batch, "customer_id")) == [("1", "B", {"B": "B"})]
+
+
 def test_the_first_batch_becomes_the_table_and_a_repeat_changes_nothing(spark, tmp_path):
     path, errors = str(tmp_path / "stock"), str(tmp_path / "errors")
     upsert_table(path, "bin", frame(spark, "bin int, units int", [(1, 5), (2, 6)]), errors)
