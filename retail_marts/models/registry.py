@@ -1,24 +1,39 @@
-"""Where fitted models are kept."""
+"""Where fitted models are kept. Every fit is a new version, so a failed one loses nothing."""
+
+import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 from retail_marts.config import Zones
+from retail_marts.sources.storage import Folder
+
+_POINTER_SUFFIX = ".saved"
 
 
 def save_model(model: PipelineModel, zones: Zones, name: str) -> PipelineModel:
-    """Replace the saved model of that name, and return it as read back.
+    """Save a model as the latest of its name, and return it as read back.
 
     Score with the returned copy. A freshly fitted model holds on to its session, which Spark 4.1
     can no longer send to the executors once that session has used an ``Observation``.
     """
-    model.write().overwrite().save(_path(zones, name))
+    path, folder, pointers = _versions(zones, name)
+    version = int(max(pointers).removesuffix(_POINTER_SUFFIX)) + 1 if pointers else 0
+    subfolder = f"{version:06d}-{uuid.uuid4().hex[:8]}"
+    model.save(f"{path}/{subfolder}")
+    folder.add_text(f"{version:06d}{_POINTER_SUFFIX}", subfolder)
     return load_model(zones, name)
 
 
 def load_model(zones: Zones, name: str) -> PipelineModel:
     """The model last saved under that name, for scoring new rows without fitting again."""
-    return PipelineModel.load(_path(zones, name))
+    path, folder, pointers = _versions(zones, name)
+    if not pointers:
+        raise FileNotFoundError(f"No model at {path}")
+    return PipelineModel.load(f"{path}/{folder.read_text(max(pointers))}")
 
 
-def _path(zones: Zones, name: str) -> str:
-    return f"{zones.output_of('models')}/{name}"
+def _versions(zones: Zones, name: str) -> tuple[str, Folder, list[str]]:
+    path = f"{zones.output_of('models')}/{name}"
+    folder = Folder(SparkSession.active(), path)
+    return path, folder, [entry for entry in folder.names() if entry.endswith(_POINTER_SUFFIX)]

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.parsing import PARSERS
+from retail_marts.schemas import CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS
 from retail_marts.sources.raw_tables import RawTables
 
 
+def rename_headers(feed: DataFrame) -> DataFrame:
+    """Give a feed that was read elsewhere, with names like ``StockCode``, the names used here."""
+    headers = ORDER_HEADERS | PRODUCT_HEADERS | CUSTOMER_HEADERS
+    return feed.withColumnsRenamed({header: column for column, header in headers.items()})
+
+
 def type_orders(orders: DataFrame) -> DataFrame:
     """Type ``quantity`` and ``invoice_date``. No row is lost and other columns pass through."""
     return orders.withColumns(_parsed(orders, ["quantity", "invoice_date"]))

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
 from retail_marts.session import concurrently
+from retail_marts.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def publish(frame: DataFrame, path: str, *, single_file: bool = False) -> DataFr
 
     With ``single_file`` only the write runs in one task; the work before it stays parallel.
     """
-    (frame.repartition(1) if single_file else frame).write.mode("overwrite").parquet(path)
+    _replacing(frame.repartition(1) if single_file else frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -48,7 +49,7 @@ def write_rejects(rejected: DataFrame, path: str) -> int:
     counted = rejected.observe(written, F.count("*").alias("rows"))
     maps = [name for name, kind in rejected.dtypes if kind.startswith("map")]
     flat = counted.withColumns({name: F.to_json(name) for name in maps})
-    flat.write.mode("overwrite").options(**VERBATIM_CSV).csv(path)
+    _replacing(flat, path).options(**VERBATIM_CSV).csv(path)
     rows = written.get["rows"]
     log.log(logging.WARNING if rows else logging.INFO, "%d rejected rows in %s", rows, path)
     return rows
@@ -57,3 +58,10 @@ def write_rejects(rejected: DataFrame, path: str) -> int:
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an error folder, all as text."""
     return spark.read.options(**VERBATIM_CSV).csv(path)
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result, but not whatever a mistyped path points at."""
+    if Folder(frame.sparkSession, path).holds_other_files():
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    return frame.write.mode("overwrite")

@@ -31,6 +31,14 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.location)]
 
+    def holds_other_files(self) -> bool:
+        """Whether something is at this path that doesn't look like the output of a Spark job."""
+        files, location = self.file_system, self.location
+        if not files.exists(location):
+            return False
+        written_by_spark = self._new_path(location, "{_SUCCESS,_temporary,part-*}")
+        return not files.globStatus(written_by_spark) and len(files.listStatus(location)) > 0
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._new_path(self.location, name))
         try:

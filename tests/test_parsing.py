@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.dates import day_of, hour_of
 from retail_marts.functions.money import to_cents, to_money
 from retail_marts.functions.parsing import parse_price, parse_quantity, parse_time
-from retail_marts.operators.conform import type_orders, type_products
+from retail_marts.operators.conform import rename_headers, type_orders, type_products
 from tests.support import frame, orders, products, rows
 
 QUANTITIES = {
@@ -76,6 +76,11 @@ def test_typing_products_strips_only_outer_spaces(spark):
     assert rows(type_products(typed)) == rows(typed)
 
 
+def test_a_feed_with_its_csv_names_can_be_renamed(spark):
+    feed = frame(spark, "CustomerID, Country, Newsletter", [])
+    assert rename_headers(feed).columns == ["customer_id", "country", "Newsletter"]
+
+
 def test_half_cents_go_away_from_zero(spark):
     cases = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.004: 0.0, 1e20: 1e20, None: 0.0}
     amounts = frame(spark, "amount double", [(amount,) for amount in cases])

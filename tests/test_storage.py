@@ -2,10 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.models.registry import load_model, save_model
 from retail_marts.session import concurrently, default_settings
+from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import (
     Folder,
@@ -80,6 +84,25 @@ def test_of_two_writers_the_second_fails(spark, stock, tmp_path):
     assert rows(table.read()) == [("rival", 1)]
 
 
+@pytest.mark.parametrize("target", ["raw", "raw/products.csv"])
+def test_publishing_over_other_files_is_refused(stock, tmp_path, target):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/products.csv").write_text("StockCode")
+
+    with pytest.raises(FileExistsError):
+        publish(stock(("a", 1)), str(tmp_path / target))
+    assert (tmp_path / "raw/products.csv").read_text() == "StockCode"
+
+
+def test_the_latest_saved_model_is_loaded(spark, zones):
+    with pytest.raises(FileNotFoundError):
+        load_model(zones, "cutter")
+    for threshold in (1.0, 2.0):
+        save_model(PipelineModel([Binarizer(threshold=threshold)]), zones, "cutter")
+
+    assert load_model(zones, "cutter").stages[0].getThreshold() == 2.0
+
+
 def test_only_what_a_block_made_is_removed(spark, stock):
     shared = Folder(spark, shared_folder(spark))
     older = scratch_table(stock(("a", 1)))
