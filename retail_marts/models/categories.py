@@ -1,6 +1,5 @@
 """Learn product categories, since the catalogue has none to report by."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     ElementwiseProduct,
@@ -69,7 +68,7 @@ def cluster_products(described: DataFrame, zones: Zones, clusters: int = 48) ->
         VectorAssembler(inputCols=["text", "weighted"], outputCol="features"),
     ]
     kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.01, seed=1)
-    return learn_clusters(described, Pipeline(stages=stages), kmeans, zones, NAME)
+    return learn_clusters(described, stages, kmeans, zones, NAME)
 
 
 def name_clusters(clustered: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Fit, save and apply the k-means models."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +12,19 @@ from retail_marts.models.registry import save_model
 
 
 def learn_clusters(
-    rows: DataFrame, preparation: Pipeline, kmeans: KMeans, zones: Zones, name: str
+    rows: DataFrame,
+    preparation: Sequence[Estimator | Transformer],
+    kmeans: KMeans,
+    zones: Zones,
+    name: str,
 ) -> DataFrame:
     """Add each row's cluster, and save the model, with its preparation, under ``name``.
 
-    Spark's k-means fails if it is asked for more clusters than there are different points, so it is
-    then asked for fewer. If all points are the same there is nothing to learn or save.
+    The row solver is used because the block solver fails when it finds fewer different starting
+    points than clusters. Without rows there is nothing to learn or save.
     """
     column = kmeans.getPredictionCol()
     if rows.isEmpty():
         return rows.withColumn(column, F.lit(0))
-
-    prepared = preparation.fit(rows)
-    points = prepared.transform(rows).select(kmeans.getFeaturesCol())
-    clusters = points.distinct().limit(kmeans.getK()).count()
-    if clusters < 2:
-        return rows.withColumn(column, F.lit(0))
-
-    fitted = PipelineModel([*prepared.stages, kmeans.fit(points, {kmeans.k: clusters})])
+    fitted = Pipeline(stages=[*preparation, kmeans.setSolver("row")]).fit(rows)
     return save_model(fitted, zones, name).transform(rows).select(*rows.columns, column)

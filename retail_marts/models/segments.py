@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +45,7 @@ def segment_customers(measures: DataFrame, zones: Zones, segments: int = 5) -> D
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
     ]
     kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=1)
-    return learn_clusters(checkpoint(measures), Pipeline(stages=stages), kmeans, zones, NAME)
+    return learn_clusters(checkpoint(measures), stages, kmeans, zones, NAME)
 
 
 def customer_segments(
