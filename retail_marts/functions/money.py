@@ -24,8 +24,11 @@ def whole_cents(cents: Column) -> Column:
     """The nearest whole number of cents, halves away from zero; 0 for null.
 
     Floating-point noise is removed first, so that a half that came out as 0.49999999 is a half.
+    Most amounts are whole already, and skip this slow step.
     """
-    return F.round(F.round(F.coalesce(cents, F.lit(0.0)), 6))
+    nearest = F.when(cents == F.rint(cents), cents).otherwise(F.round(F.round(cents, 6)))
+    # Adding zero turns the -0.0 of a returned free item into 0.0.
+    return F.coalesce(nearest + 0.0, F.lit(0.0))
 
 
 def to_money(cents: Column) -> Column:

@@ -1,12 +1,12 @@
 """Give raw rows their types. These work on streams too, and typing twice changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.parsing import PARSERS
-from retail_marts.schemas import CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS
+from retail_marts.schemas import COLUMN_TYPES, CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS
 from retail_marts.sources.raw_tables import RawTables
 
 
@@ -17,15 +17,18 @@ def rename_headers(feed: DataFrame) -> DataFrame:
 
 
 def type_orders(orders: DataFrame) -> DataFrame:
-    """Type ``quantity`` and ``invoice_date``. No row is lost and other columns pass through."""
-    return orders.withColumns(_parsed(orders, ["quantity", "invoice_date"]))
+    """Type the five order columns. No row is lost and other columns pass through."""
+    return _typed(orders, ORDER_HEADERS)
 
 
 def type_products(products: DataFrame) -> DataFrame:
-    """Type ``unit_price`` and take the outer spaces off ``description``."""
-    return products.withColumns(
-        {"description": F.trim("description"), **_parsed(products, ["unit_price"])}
-    )
+    """Type the three product columns, and take the outer spaces off ``description``."""
+    return _typed(products, PRODUCT_HEADERS).withColumn("description", F.trim("description"))
+
+
+def type_customers(customers: DataFrame) -> DataFrame:
+    """Make sure that both customer columns are text. Nothing is trimmed."""
+    return _typed(customers, CUSTOMER_HEADERS)
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
@@ -54,6 +57,21 @@ def typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_products(RawTables(spark, data_dir).products)
 
 
-def _parsed(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    types = dict(frame.dtypes)
-    return {name: PARSERS[name](F.col(name)) for name in columns if types.get(name) == "string"}
+def _typed(frame: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Convert those of the columns that the frame has, unless they have their type already."""
+    converted = {
+        name: _convert(name, kind)
+        for name, kind in frame.dtypes
+        if name in columns and kind != COLUMN_TYPES.get(name, "string")
+    }
+    return frame.withColumns(converted) if converted else frame
+
+
+def _convert(name: str, kind: str) -> Column:
+    """Text is parsed. Other types, such as a reader may have inferred, are cast."""
+    value, wanted = F.col(name), COLUMN_TYPES.get(name, "string")
+    if kind == "string":
+        return PARSERS[name](value)
+    if wanted == "timestamp":
+        value = F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return value.try_cast(wanted)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators.conform import type_products
+from retail_marts.operators.conform import type_customers, type_products
 from retail_marts.operators.validation import (
     Rules,
     customer_rules,
@@ -46,7 +46,7 @@ class Dimension:
 
 
 PRODUCTS = Dimension("products", "stock_code", PRODUCT_HEADERS, product_rules, type_products)
-CUSTOMERS = Dimension("customers", "customer_id", CUSTOMER_HEADERS, customer_rules, lambda raw: raw)
+CUSTOMERS = Dimension("customers", "customer_id", CUSTOMER_HEADERS, customer_rules, type_customers)
 
 
 def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ deduplicated silently, and ``quality.keys`` shows the effect. Reports that only
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.operators.conform import type_orders, type_products
+from retail_marts.operators.conform import type_customers, type_orders, type_products
 from retail_marts.operators.joins import lookup
 from retail_marts.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from retail_marts.sources.raw_tables import RawTables
@@ -22,7 +22,8 @@ def with_product(orders: DataFrame, products: DataFrame, how: str = "left") -> D
 
 def with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed lines with their customer's ``country``, null for guests and unknown customers."""
-    return lookup(type_orders(orders), customers.select(*CUSTOMER_COLUMNS), ["customer_id"])
+    accounts = type_customers(customers).select(*CUSTOMER_COLUMNS)
+    return lookup(type_orders(orders), accounts, ["customer_id"])
 
 
 def enrich(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

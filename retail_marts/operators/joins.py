@@ -17,8 +17,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark only splits a skewed join whose sides are both shuffled for that join alone. It leaves
     the skew in place if ``table`` is already partitioned on the keys, as any aggregate is, or if a
     later step reuses the join's partitioning. Joining on a hash of the keys as well rules out both,
-    and matches the same rows.
+    and matches the same rows, provided that the keys have the same types.
     """
+    own, other = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        if own[key] != other[key]:
+            raise TypeError(f"{key} is {own[key]} on one side and {other[key]} on the other")
     route = F.hash(*keys)
     joined = rows.withColumn("_route", route).join(
         table.withColumn("_route", route), [*keys, "_route"], how

@@ -47,7 +47,8 @@ def running_totals(
         *starts, totals[name] = accumulate(in_order, initial=0)
         in_range = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
         columns[name] = F.lit(starts)[F.col("_range")] + in_range
-    return ranges.withColumns(columns).drop("_range"), totals
+    one_task_each = ranges.repartitionById(_shuffle_width(rows), "_range")
+    return one_task_each.withColumns(columns).drop("_range"), totals
 
 
 def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
@@ -58,9 +59,8 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     start, step = F.col("_start"), F.lit(_COPIES_PER_BLOCK)
     starts = F.explode(F.sequence(F.lit(1), times, step))
     blocks = rows.where(times > 0).withColumn("_start", starts)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.explode(F.sequence(start, F.least(start + step - 1, times)))
-    return blocks.repartition(tasks).withColumn(name, copies).drop("_start")
+    return blocks.repartition(_shuffle_width(rows)).withColumn(name, copies).drop("_start")
 
 
 def value_standings(rows: DataFrame, measures: Sequence[Column]) -> tuple[DataFrame, int]:
@@ -100,3 +100,7 @@ def with_band_scores(rows: DataFrame, measures: Mapping[str, Column], bands: int
     return rows.withColumns(
         {name: score(index, measure) for index, (name, measure) in enumerate(measures.items())}
     )
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

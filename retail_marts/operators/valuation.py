@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import to_cents
-from retail_marts.operators.conform import type_orders, type_products
+from retail_marts.operators.conform import type_customers, type_orders, type_products
 from retail_marts.operators.joins import lookup
 
 
@@ -49,7 +49,8 @@ def with_countries(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``accounts`` is the number of times that the row counts there.
     """
-    book = customers.groupBy("customer_id", "country").agg(F.count("*").alias("accounts"))
+    accounts = F.count("*").alias("accounts")
+    book = type_customers(customers).groupBy("customer_id", "country").agg(accounts)
     return lookup(rows, book, ["customer_id"]).fillna({"accounts": 1})
 
 

@@ -22,6 +22,9 @@ CUSTOMER_HEADERS = {
     "country": "Country",
 }
 
+# The types that the columns get. All others stay text: ids have letters and leading zeros.
+COLUMN_TYPES = {"quantity": "int", "invoice_date": "timestamp", "unit_price": "double"}
+
 ORDER_COLUMNS = list(ORDER_HEADERS)
 PRODUCT_COLUMNS = list(PRODUCT_HEADERS)
 CUSTOMER_COLUMNS = list(CUSTOMER_HEADERS)

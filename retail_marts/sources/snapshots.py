@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from retail_marts.sources.storage import Folder, checkpoint
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _WHOLE_TABLE = "all"
 
 
@@ -78,12 +80,7 @@ class SnapshotTable:
             base = self._commit(base, rows.schema, folders, progress)
         return self._read(base, {label})
 
-    def update(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: int | None = None,
-    ) -> None:
+    def update(self, changes: DataFrame, combine: Combine, progress: int | None = None) -> None:
         """Replace the partitions that ``changes`` touches with ``combine(stored, changes)``.
 
         The first changes become the table. ``progress`` is a number that grows with each update,

@@ -15,8 +15,8 @@ from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.first_sightings import first_sightings
-from retail_marts.streaming.runner import add_up, book_revenue, cached, for_each_batch, upsert_by
+from retail_marts.streaming.ledgers import add_up, book_revenue, first_sightings, upsert_by
+from retail_marts.streaming.runner import cached, for_each_batch
 
 
 def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones) -> DataFrame:

@@ -25,8 +25,8 @@ from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish_all
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones, working_folder
-from retail_marts.streaming.first_sightings import first_sightings
-from retail_marts.streaming.runner import add_up, cached, for_each_batch
+from retail_marts.streaming.ledgers import add_up, first_sightings
+from retail_marts.streaming.runner import cached, for_each_batch
 
 _COUNTRY_AMOUNTS = ["cents", "invoiced_cents", "invoiced_lines", "transactions"]
 

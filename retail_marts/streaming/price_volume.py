@@ -9,7 +9,8 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.runner import cached, for_each_batch, upsert_by
+from retail_marts.streaming.ledgers import upsert_by
+from retail_marts.streaming.runner import cached, for_each_batch
 
 NAME = "running_price_volume"
 

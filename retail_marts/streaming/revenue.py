@@ -19,7 +19,8 @@ from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable, month_partition
 from retail_marts.sources.storage import scratch_zones
 from retail_marts.streaming.lateness import is_on_time
-from retail_marts.streaming.runner import add_up, book_revenue, cached, for_each_batch
+from retail_marts.streaming.ledgers import add_up, book_revenue
+from retail_marts.streaming.runner import cached, for_each_batch
 
 
 def update_monthly_revenue(
@@ -58,7 +59,7 @@ def update_hourly_sales(
     """Add the waiting on-time lines to the sales per hour and country, and return that table.
 
     Late, future and undated lines go to the error zone as they were sent, one folder per batch.
-    So an hour is final once the allowed delay has passed.
+    So an hour is final once the allowed delay has passed, and no watermark is needed.
     """
     name = "hourly_sales"
     months = month_partition(**year_and_month(F.col("window_start")))

@@ -1,19 +1,14 @@
-"""Run a stream over the input that is waiting, and the ways to fold a micro-batch into a table."""
+"""Run a stream over the input that is waiting, and stop."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from retail_marts.functions.money import to_money
 from retail_marts.session import default_settings, is_local
-from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import Folder
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 # State that grows with the orders doesn't fit the heap, so it goes to RocksDB unless the session
 # has chosen otherwise.
 STATE_DEFAULTS = {
@@ -78,37 +73,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def add_up(keys: Sequence[str], amounts: Sequence[str], *others: Column) -> Combine:
-    """Add a batch's ``amounts`` to the stored ones. ``others`` merge the remaining columns."""
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        sums = [F.sum(amount).alias(amount) for amount in amounts]
-        merged = stored.unionByName(batch).groupBy(*keys).agg(*sums, *others)
-        return merged.select(stored.columns)
-
-    return combine
-
-
-def book_revenue(ledger: SnapshotTable, totals: DataFrame, combine: Combine, batch_id: int) -> None:
-    """Merge a batch's totals into a ledger, which shows its exact ``cents`` as ``revenue`` too."""
-    revenue = to_money(F.col("cents"))
-
-    def combine_cents(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return combine(stored.drop("revenue"), batch.drop("revenue")).withColumn("revenue", revenue)
-
-    ledger.update(totals.withColumn("revenue", revenue), combine_cents, batch_id)
-
-
-def upsert_by(key: str, merge_rows: Combine | None = None) -> Combine:
-    """Change only the stored rows of a batch's keys, where ``key`` is unique on both sides.
-
-    They are replaced by the batch's rows, or by what ``merge_rows`` makes of the two.
-    """
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        changed = merge_rows(stored.join(batch, key, "left_semi"), batch) if merge_rows else batch
-        return stored.join(batch, key, "left_anti").unionByName(changed)
-
-    return combine

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.baskets.itemsets import mine_itemsets
 from retail_marts.operators.graph import connected_components, pagerank
-from retail_marts.operators.joins import as_of_join
+from retail_marts.operators.joins import as_of_join, lookup
 from retail_marts.operators.overlap import Threshold, find_overlaps, with_sizes
 from retail_marts.operators.ranking import repeat_rows, running_totals, with_band_scores
 from tests.support import assert_rows, frame, orders, rows
@@ -53,6 +53,11 @@ def test_copies_of_one_row_are_made_by_many_tasks(spark):
     assert copies.select("task").distinct().count() == 8
 
 
+def test_keys_of_different_types_are_an_error_rather_than_no_match(spark):
+    with pytest.raises(TypeError, match="key is int"):
+        lookup(frame(spark, "key int", [(1,)]), frame(spark, "key long", [(1,)]), ["key"])
+
+
 def test_an_as_of_join_carries_nulls_and_matches_no_null_key(spark):
     changes = [("a", None, "first"), ("a", 3, None), ("a", 5, "later"), (None, 1, "stray")]
     asked = {("a", 2): "first", ("a", 4): None, ("a", 5): "later", ("b", 9): None, (None, 9): None}

@@ -1,5 +1,5 @@
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +69,13 @@ def test_typing_orders_keeps_other_columns_and_can_be_repeated(spark):
     assert rows(type_orders(typed)) == rows(typed)
 
 
+def test_inferred_types_are_converted_too(spark):
+    schema = "stock_code int, quantity double, invoice_date date"
+    inferred = frame(spark, schema, [(10, -3.75, date(2024, 3, 4)), (None, 1e12, None)])
+
+    assert rows(type_orders(inferred)) == [("10", -3, datetime(2024, 3, 4)), (None, None, None)]
+
+
 def test_typing_products_strips_only_outer_spaces(spark):
     typed = type_products(products(spark, ("1", "  OAK  KITE\t ", "4"), ("2", "  ", "tbc")))
 

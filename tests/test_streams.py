@@ -158,6 +158,15 @@ def test_a_cancellation_may_arrive_two_days_before_its_sale(deliver, zones):
     ]
 
 
+def test_copies_of_a_sale_each_pair_up_but_share_their_state(spark, deliver, zones):
+    sale, undo = (line("1", units, "1/1/2024 9:00", january(1, 10)) for units in (2, -2))
+    pairs = cancellations.record_quick_cancellations(deliver(*[sale] * 5000, undo, undo), zones)
+    state = spark.read.format("statestore").option("joinSide", "left")
+
+    assert pairs.count() == 10_000
+    assert state.load(zones.state_of(cancellations.NAME)).count() == 1
+
+
 def test_a_daily_batch_may_arrive_in_parts(spark, deliver, zones):
     first_load = customers(spark, ("ann", "Avalon"))
 
