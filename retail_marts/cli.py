@@ -96,15 +96,22 @@ STREAMS: dict[str, tuple[Callable, ...]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in catalog.QUERIES.items():
             print(f"{name:<30}{inspect.getdoc(query).splitlines()[0]}")
         return
 
+    try:
+        settings = load_settings(options.config)
+        if options.command == "run":
+            _check_dates(options.name, dict(options.date))
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("retail_marts").setLevel(logging.INFO)
-    settings = load_settings(options.config)
     spark = SparkSession.builder.appName("retail-marts").config(map=settings.spark).getOrCreate()
     with discarding_scratch(spark):
         _dispatch(spark, settings, options)
@@ -135,6 +142,13 @@ def _run(spark: SparkSession, settings: Settings, name: str, dates: dict[str, da
         publish(result, settings.zones.output_of(f"analyses/{name}"))
 
 
+def _check_dates(name: str, dates: dict[str, date]) -> None:
+    parameters = inspect.signature(catalog.QUERIES[name]).parameters.values()
+    known = [parameter.name for parameter in parameters if parameter.annotation is date]
+    if not set(dates) <= set(known):
+        raise ValueError(f"The dates that {name} takes are: {', '.join(known) or 'none'}")
+
+
 def _raw_tables(settings: Settings) -> str:
     if settings.raw_tables is None:
         raise ValueError("This command needs the setting raw_tables")

@@ -13,6 +13,17 @@ Order = Sequence[Column | str]
 _COPIES_PER_BLOCK = 4096
 
 
+def top_overall(rows: DataFrame, ascending: Sequence[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows of a table by some ascending keys, with their ``rank`` from 1.
+
+    Every task keeps only its own first rows, and just those meet to be numbered.
+    """
+    entry = F.struct(F.struct(*ascending).alias("key"), F.struct(*rows.columns).alias("row"))
+    winners = rows.orderBy(*ascending).limit(limit).agg(F.collect_list(entry).alias("entries"))
+    numbered = winners.select(F.posexplode(F.sort_array("entries")["row"]))
+    return numbered.select((F.col("pos") + 1).alias("rank"), "col.*")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 

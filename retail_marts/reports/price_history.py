@@ -18,7 +18,7 @@ from retail_marts.operators.history import (
     validity_periods,
 )
 from retail_marts.operators.joins import as_of_join, stack
-from retail_marts.operators.ranking import top_per_group
+from retail_marts.operators.ranking import top_overall
 from retail_marts.operators.upsert import upsert
 from retail_marts.operators.valuation import sales_by_country
 from retail_marts.sources.raw_tables import RawTables
@@ -51,8 +51,7 @@ def greatest_price_drops(products: DataFrame, updates: DataFrame, limit: int = 3
         .withColumn("price_drop", drop)
         .where(F.col("price_drop") > 0)
     )
-    ranked = top_per_group(drops, [], [F.desc("price_drop"), "stock_code"], limit)
-    return ranked.select("rank", *drops.columns)
+    return top_overall(drops, [-F.col("price_drop"), F.col("stock_code")], limit)
 
 
 def restate_revenue(

@@ -10,9 +10,10 @@ from retail_marts.config import CsvSource
 from retail_marts.functions.csv_text import bind_columns, header_layout, header_names
 from retail_marts.functions.dates import HOUR
 from retail_marts.operators.joins import lookup
-from retail_marts.schemas import ORDER_COLUMNS, text_schema
+from retail_marts.schemas import ORDER_HEADERS, text_schema
 from retail_marts.sources.storage import scratch_table
 
+_ORDER_SCHEMA = text_schema(ORDER_HEADERS.values())
 _UNIT_SEPARATOR = "\x1f"
 
 # Reader options that leave every line in one piece, the header included.
@@ -22,11 +23,11 @@ _WHOLE_LINES = {"header": False, "multiLine": False, "sep": _UNIT_SEPARATOR, "qu
 def read_orders(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Order lines under the fixed schema of five text columns.
 
-    Fields bind by position and the header is skipped unread, so a file with swapped columns is
-    misread. The option ``enforceSchema = false`` is no cure, as it fails the whole load;
-    ``quality.files`` finds such files.
+    Fields bind by position, so a file with swapped columns is misread. Spark logs a warning for it,
+    and ``quality.files`` lists such files. The option ``enforceSchema = false`` makes it an error.
     """
-    return spark.read.options(**_options(source)).csv(source.path, text_schema(ORDER_COLUMNS))
+    lines = spark.read.options(**_options(source)).csv(source.path, _ORDER_SCHEMA)
+    return lines.select(_order_columns())
 
 
 def stream_orders(
@@ -39,9 +40,9 @@ def stream_orders(
     """
     reader = spark.readStream.options(**_options(source))
     landed = F.unix_seconds("_metadata.file_modification_time")
-    return reader.csv(source.path, text_schema(ORDER_COLUMNS)).select(
+    return reader.csv(source.path, _ORDER_SCHEMA).select(
         (_own_file_name() if file_name is None else file_name).alias("file_name"),
-        *ORDER_COLUMNS,
+        *_order_columns(),
         F.timestamp_seconds(F.ceil(landed / HOUR) * HOUR).alias("file_hour"),
     )
 
@@ -68,7 +69,9 @@ def read_by_header(
         )
     )
     width = layouts.agg(F.max("width")).first()[0] or 1
-    lines = reduce(DataFrame.union, [_fields(spark, source, width) for source in sources])
+    # The positions get the usual names only so that Spark doesn't warn about every usual file.
+    positions = [*headers.values(), *[f"field_{index}" for index in range(len(headers), width)]]
+    lines = reduce(DataFrame.union, [_fields(spark, source, positions) for source in sources])
     return lookup(lines, layouts, ["source", "file"]).select(
         bind_columns(F.col("layout"), headers, lambda index: F.get("fields", index))
     )
@@ -79,6 +82,10 @@ def _options(source: CsvSource) -> dict:
     return {"header": True, "escape": '"', **source.options}
 
 
+def _order_columns() -> list[Column]:
+    return [F.col(header).alias(column) for column, header in ORDER_HEADERS.items()]
+
+
 def _own_file_name() -> Column:
     """The name of the file being read. Spark reports it percent-encoded."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -112,7 +119,6 @@ def _header_of_each_file(
     )
 
 
-def _fields(spark: SparkSession, source: CsvSource, width: int) -> DataFrame:
-    positions = [f"field_{index}" for index in range(width)]
+def _fields(spark: SparkSession, source: CsvSource, positions: Sequence[str]) -> DataFrame:
     lines = spark.read.options(**_options(source)).csv(source.path, text_schema(positions))
     return lines.select(*_origin(source), F.array(*positions).alias("fields"))

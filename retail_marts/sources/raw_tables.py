@@ -53,17 +53,17 @@ class RawTables:
     def order_files(self) -> DataFrame:
         """Order files of the branch shops, one row per file."""
         schema = text_schema(["file_name", "csv_text"]).add("file_hour", TimestampType())
-        return self._read("order_files", schema)
+        return self._read_files("order_files", schema)
 
     @property
     def product_files(self) -> DataFrame:
         """The latest full export of the catalogue, one row per CSV file."""
-        return self._read("product_files", text_schema(_EXPORT_FILE_COLUMNS))
+        return self._read_files("product_files", text_schema(_EXPORT_FILE_COLUMNS))
 
     @property
     def customer_files(self) -> DataFrame:
         """The latest full export of the accounts, one row per CSV file."""
-        return self._read("customer_files", text_schema(_EXPORT_FILE_COLUMNS))
+        return self._read_files("customer_files", text_schema(_EXPORT_FILE_COLUMNS))
 
     def stream_customer_updates(self) -> DataFrame:
         """``customer_updates`` as a stream. The table must be a folder that files are added to."""
@@ -72,3 +72,8 @@ class RawTables:
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _read_files(self, name: str, schema: StructType) -> DataFrame:
+        """Each row is a whole file to parse, so a table in few parts is spread over the cores."""
+        files, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
+        return files.repartition(cores, "file_name") if len(files.inputFiles()) < cores else files

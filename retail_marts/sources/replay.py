@@ -32,8 +32,7 @@ def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> Csv
 def restore_files(files: DataFrame, folder: str, by: str | None = None) -> None:
     """Add each archived ``csv_text`` to a folder as a file, in a subfolder per value of ``by``."""
     subfolders = [by] if by else []
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    texts = files.repartition(tasks, "file_name").select("csv_text", *subfolders)
+    texts = files.select("csv_text", *subfolders)
     texts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
 
 

@@ -130,6 +130,19 @@ def test_an_analysis_takes_its_dates_from_the_command_line(run, output, tmp_path
     assert rows(output("analyses/customer_rfm")) == [("ann", 2, 1, 0.0, 1, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "hint"),
+    [
+        (["--config", "missing.toml"], "missing.toml"),
+        (["run", "customer_rfm", "--date", "cutoff=2024-01-10"], "are: as_of"),
+    ],
+)
+def test_wrong_arguments_are_explained(run, capsys, arguments, hint):
+    with pytest.raises(SystemExit):
+        run(*arguments)
+    assert hint in capsys.readouterr().err
+
+
 def test_the_list_describes_everything_that_can_be_run(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

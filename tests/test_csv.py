@@ -103,6 +103,16 @@ def test_further_columns_stay_available_by_name(spark, tmp_path):
     assert_rows(unpack_by_header(archived, CUSTOMER_HEADERS).drop("file_name"), expected)
 
 
+def test_a_swapped_order_header_can_be_made_an_error(spark, tmp_path):
+    strict = CsvSource(str(tmp_path), {"enforceSchema": False})
+    (tmp_path / "right.csv").write_text(f"\ufeff{ORDER_HEADER}\n1,10\n")
+    assert rows(read_orders(spark, strict)) == [("1", "10", None, None, None)]
+
+    (tmp_path / "wrong.csv").write_text("StockCode,InvoiceNo,Quantity,InvoiceDate,CustomerID\n10,1")
+    with pytest.raises(Exception, match="header does not conform"):
+        rows(read_orders(spark, strict))
+
+
 def test_a_large_file_is_split_and_still_read_by_its_header(spark, configure, tmp_path):
     accounts = [(str(number), f"Land {number % 7}") for number in range(3000)]
     lines = ["Country,CustomerID", *[f"{country},{key}" for key, country in accounts]]

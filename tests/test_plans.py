@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only at scale."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from retail_marts.operators.conform import purchases
 from retail_marts.operators.upsert import upsert
 from retail_marts.operators.valuation import with_value
 from retail_marts.sources.raw_tables import RawTables
-from tests.support import physical_plan, products
+from tests.support import TABLE_COLUMNS, physical_plan, products
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -57,8 +58,18 @@ def test_work_is_cut_down_before_it_is_shuffled(spark, small_shop, name, step):
 
 
 @pytest.mark.parametrize("name", ["typed_orders", "csv_schema_scan", "csv_header_scan"])
-def test_scans_do_not_shuffle(spark, small_shop, name):
-    assert "Exchange" not in physical_plan(QUERIES[name](spark, small_shop))
+def test_scans_of_tables_in_many_parts_do_not_shuffle(spark, small_shop, tmp_path, name):
+    for table in TABLE_COLUMNS:
+        (tmp_path / f"{table}.parquet").mkdir()
+        for part in range(spark.sparkContext.defaultParallelism):
+            shutil.copyfile(f"{small_shop}/{table}.parquet", tmp_path / f"{table}.parquet/{part}")
+
+    assert "Exchange" not in physical_plan(QUERIES[name](spark, str(tmp_path)))
+
+
+def test_files_archived_in_one_part_are_parsed_on_all_cores(spark, small_shop):
+    lines = QUERIES["csv_schema_scan"](spark, small_shop)
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_a_small_batch_does_not_shuffle_the_table_that_it_is_merged_into(spark, configure):
