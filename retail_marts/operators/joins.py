@@ -23,12 +23,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     for key in keys:
         if own[key] != other[key]:
             raise TypeError(f"{key} is {own[key]} on one side and {other[key]} on the other")
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*keys, "_route"], how
+    route = "_route"
+    while route in map(str.lower, (*own, *other)):
+        route += "_"
+    joined = rows.withColumn(route, F.hash(*keys)).join(
+        table.withColumn(route, F.hash(*keys)), [*keys, route], how
     )
-    added = [column for column in joined.columns if column not in (*rows.columns, "_route")]
-    return joined.select(*rows.columns, *added)
+    added = [column for column in joined.columns if column not in (*own, route)]
+    return joined.select(*map(quoted, [*own, *added]))
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark won't read as a path, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def carry_forward(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

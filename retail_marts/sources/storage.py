@@ -25,6 +25,10 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.location)
 
+    def full_path(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self.file_system.makeQualified(self.location).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders inside; none if the folder doesn't exist."""
         if not self.file_system.exists(self.location):
@@ -47,12 +51,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a new file, which appears whole or not at all."""
         target = self._new_path(self.location, name)
         draft = self._new_path(self.location, f".{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.file_system.exists(target) or not self.file_system.rename(draft, target):
