@@ -5,9 +5,10 @@ shorter strings inside it, so equal windows have equal anchors. Consecutive wind
 form a *segment*. Segments are dealt to shards by anchor, which brings all occurrences of a window
 into one shard, and the shard's suffix array shows them as neighbours with a long common prefix.
 
-Three things keep the shards small and even. A segment whose anchor occurs only once can't repeat,
-and is never shipped. Identical segments are shipped once, with their number. And an anchor with too
-many different segments is split, by cutting those again around longer anchors.
+Three things keep the shards small and even. Identical segments are shipped once, with their number.
+An anchor is shipped only if counting leaves something open: not if it occurs once, nor if each of
+its segments has an identical copy. And an anchor with too many different segments is split, by
+cutting those again around longer anchors.
 """
 
 from collections.abc import Iterator, Sequence
@@ -112,7 +113,8 @@ def _covered(
     """Runs of repeated windows, ``first`` to ``last``, in texts with ``key`` and ``copies``."""
     anchor_size, *longer_sizes = anchor_sizes
     places = _shared_places(texts, window, anchor_size, work)
-    segments = _distinct_segments(places, texts, work)
+    distinct = _distinct_segments(places, work)
+    segments = _with_data(distinct.where("is_open"), texts, work)
     is_crowded = (F.col("variants") > sharding.crowd) & F.lit(bool(longer_sizes))
     volume = dict(segments.groupBy(is_crowded).agg(F.sum("size")).collect())
 
@@ -124,6 +126,8 @@ def _covered(
         .mapInArrow(partial(_search_shard, window=window, block=sharding.block), _FOUND),
         work,
     )
+    whole = F.lit(0).alias("first"), (F.col("size") - window).alias("last")
+    found = found.unionByName(distinct.where(~F.col("is_open")).select(*_SEGMENT, *whole))
     if volume.get(True):
         crowded = segments.where(is_crowded)
         inner = _covered(crowded.select(*texts.columns), window, longer_sizes, sharding, work)
@@ -143,8 +147,8 @@ def _shared_places(texts: DataFrame, window: int, anchor_size: int, work: str) -
         return store(lookup(cuts.drop("sites"), shared, ["anchor"], "left_semi"), work)
 
 
-def _distinct_segments(places: DataFrame, texts: DataFrame, work: str) -> DataFrame:
-    """Each segment's ``data`` once, with a ``key``, its ``copies`` and its anchor's ``variants``."""
+def _distinct_segments(places: DataFrame, work: str) -> DataFrame:
+    """One place of each segment and its ``copies``; its anchor's ``variants``, and if ``is_open``."""
     distinct = store(
         places.groupBy(*_SEGMENT).agg(
             F.sum("copies").alias("copies"),
@@ -152,13 +156,16 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, work: str) -> DataFr
         ),
         work,
     )
-    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
-    fields = [*_SEGMENT, "copies", "variants", "size"]
-    wanted = (
-        lookup(distinct, variants, ["anchor"])
-        .groupBy("key")
-        .agg(F.collect_list(F.struct(*fields, "start")).alias("wanted"))
+    anchors = distinct.groupBy("anchor").agg(
+        F.count("*").alias("variants"), (F.min("copies") == 1).alias("is_open")
     )
+    return store(lookup(distinct, anchors, ["anchor"]), work)
+
+
+def _with_data(distinct: DataFrame, texts: DataFrame, work: str) -> DataFrame:
+    """Cut the segments' ``data`` out of the texts, and give each a ``key`` of its own."""
+    fields = [*_SEGMENT, "copies", "variants", "size"]
+    wanted = distinct.groupBy("key").agg(F.collect_list(F.struct(*fields, "start")).alias("wanted"))
 
     def cut_out(data: Column) -> Column:
         return F.transform(

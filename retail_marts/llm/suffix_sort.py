@@ -281,7 +281,7 @@ class _Induction:
             parents.append(offset + source)
             offset, is_seed = offset + len(parts[-1]), False
             parts.append(induced)
-        tuples = np.concatenate(parts)
+        tuples = np.concatenate(parts, dtype=SUFFIX)
         origin = np.append(origin, np.full(len(tuples) - len(block), _INDUCED_IN_BLOCK, np.uint8))
         keys = tuples["symbol"].astype(np.int64) * 3 + origin
         order = _order_by_ancestors(keys, origin == _INDUCED_IN_BLOCK, np.concatenate(parents))
@@ -304,8 +304,7 @@ class _Induction:
     ) -> np.ndarray:
         """Induced neighbours share one symbol more than the least shared between their sources.
 
-        The first results belong to the block's ``inner`` tuples and feed the others, so they are
-        lowered in ``common`` until they settle.
+        The first results belong to the block's own ``inner`` tuples, and go into ``common`` too.
         """
         cap = self.text.cap
         first = np.flatnonzero(run_heads(symbols))
@@ -315,13 +314,25 @@ class _Induction:
         lowest_since = np.searchsorted(self.last_common_at_most, earlier, "right")
         start[first], bound[first] = 0, np.where(earlier, np.minimum(lowest_since, cap - 1), -1)
 
-        def shared(number: int) -> np.ndarray:
-            lowest = _range_minima(common, start[:number], source[:number])
-            return np.minimum(bound[:number], lowest) + 1
+        if len(inner):
+            _settle(common, inner, start[: len(inner)], source[: len(inner)], bound[: len(inner)])
+        return np.minimum(bound, _range_minima(common, start, source)) + 1
 
-        while len(inner) and not np.array_equal(lowered := shared(len(inner)), common[inner]):
-            common[inner] = lowered
-        return shared(len(source))
+
+def _settle(
+    common: np.ndarray, inner: np.ndarray, first: np.ndarray, last: np.ndarray, bound: np.ndarray
+) -> None:
+    """Fill in ``common`` for the inner tuples, which depend on one another, by lowering them."""
+    own = np.minimum(bound, _range_minima(common, first, last)) + 1
+    first, end = np.searchsorted(inner, first), np.searchsorted(inner, last, "right")
+    lowered = np.arange(len(inner))
+    while len(lowered):
+        start, stop = np.searchsorted(lowered, first), np.searchsorted(lowered, end)
+        affected = np.flatnonzero(start < stop)
+        limit = _range_minima(own[lowered], start[affected], stop[affected] - 1) + 1
+        lowered = affected[limit < own[affected]]
+        own[affected] = np.minimum(own[affected], limit)
+    common[inner] = own
 
 
 def _order_by_ancestors(keys: np.ndarray, inherits: np.ndarray, parent: np.ndarray) -> np.ndarray:
@@ -343,7 +354,7 @@ def _order_by_ancestors(keys: np.ndarray, inherits: np.ndarray, parent: np.ndarr
 
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     level = np.frexp(last - first + 1)[1].astype(np.int64) - 1
-    table = np.empty((level.max() + 1, len(values)), values.dtype)
+    table = np.empty((level.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for row, (shorter, longer) in enumerate(pairwise(table)):
         np.minimum(shorter[: -(1 << row)], shorter[1 << row :], out=longer[: -(1 << row)])
