@@ -18,7 +18,8 @@ def slices(
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
-            sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
+            item_bytes = values.type.value_type.byte_width
+            sizes = pc.list_value_length(values).fill_null(0).to_numpy() * item_bytes
         else:
             sizes = pc.binary_length(values).to_numpy()
         for _, rows in runs((np.cumsum(sizes) - sizes) // max_bytes):
