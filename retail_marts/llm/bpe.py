@@ -88,7 +88,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split, ids_of = regex.compile(self.pattern).findall, self._remembered.__getitem__
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
+        pre_tokens = (split(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(ids_of, own)) for own in pre_tokens]
         ids = np.frombuffer(b"".join(packed), "<i4")
         return list_array(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
 

@@ -14,7 +14,7 @@ _TOP_OF_BYTES = 0x8080808080808080
 
 
 def encode(values: np.ndarray) -> np.ndarray:
-    """64-bit words: a header, the low bits, the high bits, and the set bits before each of those."""
+    """64-bit words: a header, the low bits, the high bits, and counts of the set high bits."""
     count, largest = len(values), int(values.max(initial=0))
     low_bits = max((largest // max(count, 1)).bit_length() - 1, 0)
     lows = np.zeros((count * low_bits // 64 + 2) * 64, np.uint8)
@@ -31,7 +31,7 @@ def encode(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Reads the words of ``encode`` in place. Every method takes many positions or values at once."""
+    """Reads the words of ``encode`` in place, for many positions or values at once."""
 
     def __init__(self, words: np.ndarray):
         self._count, self._largest, self._low_bits, lows, highs = words[:5].tolist()

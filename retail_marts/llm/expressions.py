@@ -1,4 +1,4 @@
-"""Column expressions over texts and spans. A span is a ``start`` from 0 and an exclusive ``end``."""
+"""Column expressions over texts and spans: a ``start`` from 0 and an exclusive ``end``."""
 
 from collections.abc import Callable
 

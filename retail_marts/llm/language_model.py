@@ -1,14 +1,14 @@
 """Train an n-gram model on a whole corpus, keep it as Elias-Fano tries, and score texts with it.
 
 A text's tokens are its words, with A to Z in lower case, and one end mark, which also serves as the
-context of the first word. Smoothing is by interpolated absolute discounting, down to add-k unigrams:
+context of the first word. Smoothing is interpolated absolute discounting, down to add-k unigrams:
 
     P(w | h) = max(c(h w) - D, 0) / c(h) + D * followers(h) / c(h) * P(w | h less its first word)
 
 Nothing is pruned, so the model grows with the corpus and is never broadcast. Each n-gram belongs to
-the shard of its first two words, and to score a block of texts, its distinct n-grams travel to their
-shards. A pair of words that would swamp one shard is spread by the next word too, and its own counts
-are kept in a short list instead.
+the shard of its first two words, and to score a block of texts, its distinct n-grams travel to
+their shards. A pair of words that would swamp one shard is spread by the next word too, and its own
+counts are kept in a short list instead.
 """
 
 import json
@@ -144,7 +144,8 @@ def train_language_model(
         store_at(built.select("bucket", "file"), f"{folder}/shards")
         followers = built.select(F.explode("followers").alias("bucket", "cell"))
         store_at(with_followers(vocabulary, followers), f"{folder}/vocabulary")
-        totals = dict(built.select(F.explode("pair_followers")).groupBy("key").sum("value").collect())
+        by_pair = built.select(F.explode("pair_followers")).groupBy("key")
+        totals = dict(by_pair.sum("value").collect())
 
     model = replace(model, spread_pairs=[*model.spread_pairs[:2], [totals[key] for key in pairs]])
     Folder(spark, folder).add_text("model.json", json.dumps(asdict(model)))
@@ -154,7 +155,7 @@ def train_language_model(
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id`` and the ``score`` of ``text``, its log10 probability, row for row.
 
-    ``base_score`` is the same under the unigrams alone. Of the ``n_tokens``, ``n_known`` occurred in
+    ``base_score`` is the same under the unigrams alone. Of ``n_tokens``, ``n_known`` occurred in
     training. A null or empty text is just an end mark. A model of no text gives everything 0.
     """
     spark = docs.sparkSession
@@ -259,7 +260,8 @@ def _build_shard(cells: pa.Table, model: NgramModel) -> pa.Table:
     starts = prefix_starts(grams)
     arrays = encode_levels(grams, starts)
 
-    spread, (pairs, pair_counts, _) = model.find_spread(_pair_hash(*[g[starts[1]] for g in grams[:2]]))
+    pair_hashes = _pair_hash(grams[0][starts[1]], grams[1][starts[1]])
+    spread, (pairs, pair_counts, _) = model.find_spread(pair_hashes)
     contexts, followers = word_counts[rows[starts[0]]], []
     for level in range(1, model.order):
         followers.append(np.diff(child_pointers(starts[level - 1], starts[level])))
@@ -284,7 +286,7 @@ def _build_shard(cells: pa.Table, model: NgramModel) -> pa.Table:
 
 
 def _look_up(cells: pa.Table, shard: pa.Table, model: NgramModel) -> pa.Table:
-    """For each asked n-gram, the codes of its prefixes' shares, then of their contexts' back-offs."""
+    """For each asked n-gram, the codes of its prefixes' shares, and then of their back-offs."""
     if not len(cells):
         return cell_table([])
     grams, extents = unpack_all(cells["cell"])
@@ -308,7 +310,8 @@ def _score(own: pa.Table, cells: pa.Table, model: NgramModel) -> pa.Table:
     shares, backoffs = codes[: model.order - 1], codes[model.order - 1 :]
 
     # Contexts that lie in several shards: the spread pairs, and every single word.
-    spread, (_, counts, followers) = model.find_spread(_pair_hash(block.ids[first], block.ids[second]))
+    pair_hashes = _pair_hash(block.ids[first], block.ids[second])
+    spread, (_, counts, followers) = model.find_spread(pair_hashes)
     shares[0][spread] = quantise((counts - model.discount) / block.counts[first[spread]])
     backoffs[0][spread] = quantise(model.discount * followers / counts)
     known = block.counts > 0

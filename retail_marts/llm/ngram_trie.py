@@ -48,7 +48,8 @@ def encode_levels(grams: Sequence[np.ndarray], starts: list[np.ndarray]) -> dict
     """The sequences of words and pointers for sorted n-grams and their ``prefix_starts``."""
     arrays = {"words0": elias_fano.encode(grams[0][starts[0]])}
     for level in range(1, len(grams)):
-        words, pointers = grams[level][starts[level]], child_pointers(*starts[level - 1 : level + 1])
+        words = grams[level][starts[level]]
+        pointers = child_pointers(starts[level - 1], starts[level])
         bases = offsets_of(words[pointers[1:] - 1] + 1)[:-1]
         arrays[f"pointers{level}"] = elias_fano.encode(pointers)
         arrays[f"words{level}"] = elias_fano.encode(words + np.repeat(bases, np.diff(pointers)))

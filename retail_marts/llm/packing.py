@@ -34,8 +34,8 @@ def pack_pieces(
 
     The pieces are dealt by hash into groups of about ``group_pieces``, which are packed separately.
     Each group is a fair sample of the lengths and wastes about one sequence, and the result doesn't
-    depend on the cluster. Ties go to the lower ``doc_id``. Repeated rows are packed as often as they
-    come, other columns are kept, and a piece that no sequence could hold is an error.
+    depend on the cluster. Ties go to the lower ``doc_id``. A repeated row is packed again, other
+    columns are kept, and a piece that no sequence could hold is an error.
     """
     ship_library(pieces.sparkSession)
     pieces = store(pieces.drop("sequence_id", "offset"))
@@ -97,7 +97,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     capacity = Capacity()
-    pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), capacity.tokens)
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_into_pieces(docs, tokenizer, capacity.tokens)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 

@@ -67,8 +67,8 @@ def fit_neighbours(
     """Learn from ``labels``, which has ``doc_id`` and a ``label`` of 0 or 1.
 
     At most ``max_examples`` labelled documents are used, picked by a hash of their id. That bounds
-    what is collected and broadcast. Other labels than 0 and 1, and null ids, are ignored. An id that
-    repeats counts once, with its mean label and its greatest text.
+    what is collected and broadcast. Other labels than 0 and 1, and null ids, are ignored. An id
+    that repeats counts once, with its mean label and its greatest text.
     """
     ship_library(docs.sparkSession)
     sample = (

@@ -80,7 +80,7 @@ def apply_quality_rules(
             (F.size(failed) == 0).alias("kept"),
         )
 
-    # Spark would copy a plain column's expression into every filter on it; ``inline`` prevents that.
+    # Spark would copy a plain column's expression into each filter on it. ``inline`` prevents that.
     results = F.inline(F.array(let(_counts(text_or_empty(), stop_words), verdict)))
     return docs.drop(*COUNTS, "failed_rules", "kept").select("*", results)
 

@@ -44,7 +44,8 @@ class SecretRule(NamedTuple):
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=6,
         group=2,
     ),
@@ -55,7 +56,8 @@ RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,40}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,40}-----)?",
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{4,128}@"),
@@ -131,7 +133,8 @@ def redact(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
 
     def around_secrets(characters: Column) -> Column:
         def piece(gap: Column) -> Column:
-            return F.array_join(F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"]), "")
+            length = gap["end"] - gap["start"]
+            return F.array_join(F.slice(characters, gap["start"] + 1, length), "")
 
         return F.array_join(F.transform(gaps_between(secrets, F.size(characters)), piece), marker)
 
@@ -207,6 +210,7 @@ def _matches(rule: SecretRule) -> Column:
 
         gaps, values = only_if_any(F.split("text", rule.pattern)), only_if_any(extract(rule.group))
         zipped = F.arrays_zip(gaps, wholes, values)
-        return F.transform(zipped.cast("array<struct<gap:string,whole:string,value:string>>"), measure)
+        named = zipped.cast("array<struct<gap: string, whole: string, value: string>>")
+        return F.transform(named, measure)
 
     return let(extract(0), with_gaps)
