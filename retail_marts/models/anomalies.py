@@ -25,6 +25,10 @@ DAYS_FOR_OWN_RHYTHM = 200
 # This share of days is taken to be ordinary.
 ORDINARY = 0.98
 
+# The spread is measured on this share of a country's days with revenue, the calmest. All the others
+# could be anomalies without hiding one another.
+CALM = 0.8
+
 
 def fill_calendar(daily: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """``daily_revenue`` for every day from a country's first sale to ``last``, 0 without sales.
@@ -83,13 +87,13 @@ def find_anomalies(days: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The days of a filled calendar whose ``score``, in standard deviations, passes a threshold.
 
     Revenue is compared as square roots, on which the noise of independent orders is about the same
-    for every size of country and season. The spread is taken from the edge of the ordinary days, as
-    a median would be 0 wherever most days have no order. A country that orders more rarely still
-    gets at least the typical spread of the shop.
+    for every size of country and season. The spread is taken from the edge of the calm days. A
+    country with few of those gets at least the typical spread of the shop.
     """
     root = F.signum("revenue") * F.sqrt(F.abs("revenue"))
-    edge = F.percentile(F.abs("surprise"), ORDINARY).over(Window.partitionBy("country"))
-    spread = edge / NormalDist().inv_cdf((1 + ORDINARY) / 2)
+    departure = F.when(F.col("revenue") != 0, F.abs("surprise"))
+    edge = F.percentile(departure, CALM).over(Window.partitionBy("country"))
+    spread = edge / NormalDist().inv_cdf((1 + CALM) / 2)
     compared = checkpoint(
         with_expected_revenue(days)
         .withColumn("surprise", root - F.sqrt("expected_revenue"))

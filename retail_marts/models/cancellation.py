@@ -18,7 +18,6 @@ NAME = "cancellation_risk"
 FEATURES = ["product_odds", "customer_odds", "log_quantity", "oversize"]
 
 RETURN_PERIOD = timedelta(days=30)
-TRAINING_PERIOD = timedelta(days=120)
 
 # A product's or a customer's own return rate outweighs the shop's only after this many sales.
 PRIOR_SALES = 40
@@ -87,12 +86,14 @@ def cancellation_risk(
     zones: Zones | None = None,
     start: date = date(2024, 9, 1),
     end: date = date(2024, 12, 1),
+    training_days: int = 120,
 ) -> DataFrame:
     """The ``risk`` of each sale from ``start`` until before ``end``, and whether it came back.
 
-    Only sales whose return period was over by ``start`` shape the model. It is trained on the last
-    months of those, with track records from the time before, so that no sale's features contain its
-    own outcome. The model is saved, and its quality on the scored sales is published.
+    Only sales whose return period was over by ``start`` shape the model. Those of the last
+    ``training_days`` are its examples, and all earlier ones give their track records, so that no
+    sale's features contain its own outcome. The model is saved, and its quality on the scored sales
+    is published.
     """
     zones = zones or scratch_zones(spark)
     sales = scratch_table(label_sales(RawTables(spark, data_dir).orders))
@@ -101,7 +102,7 @@ def cancellation_risk(
         return F.col("invoice_date") < start_of(day)
 
     settled = sales.where(before(start - RETURN_PERIOD))
-    is_early = before(start - RETURN_PERIOD - TRAINING_PERIOD)
+    is_early = before(start - RETURN_PERIOD - timedelta(training_days))
     examples = checkpoint(with_track_record(settled.where(~is_early), settled.where(is_early)))
     model = save_model(fit_classifier(examples, FEATURES, "returned"), zones, NAME)
 

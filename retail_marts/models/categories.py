@@ -27,7 +27,13 @@ NAME = "product_categories"
 # words say what a thing is; the traits decide between neighbours and place the nondescript.
 TRAIT_WEIGHTS = {"log_price": 0.15, "buyer_bulk": 0.08, "buyer_range": 0.08}
 
-WORD_BUCKETS = 2048
+# What the word for the thing itself counts for, on top of its part in the description.
+HEAD_WEIGHT = 2
+
+# Enough for some twenty kinds of product. Allow about two clusters for each kind, and enough
+# buckets that few of the catalogue's common words share one.
+CLUSTERS = 48
+WORD_BUCKETS = 8192
 
 # A name is a cluster's most typical word, and the next ones if they are nearly as typical.
 WORDS_PER_NAME = 3
@@ -35,7 +41,7 @@ NEARLY = 0.8
 
 
 def describe_products(products: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per stock code, with the ``words`` of its fullest description and its traits.
+    """One row per stock code, with the ``words`` of its name, the ``head`` word, and its traits.
 
     ``buyer_bulk`` and ``buyer_range`` say whether its buyers tend to order many units at a time and
     many different things. A product without a price or without buyers gets the average trait.
@@ -47,12 +53,14 @@ def describe_products(products: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.array_distinct(words).alias("words"), F.log(F.max("unit_price")).alias("log_price"))
     )
-    described = checkpoint(catalogue.join(_audiences(orders), "stock_code", "left"))
+    described = checkpoint(_with_head(catalogue).join(_audiences(orders), "stock_code", "left"))
     means = [F.coalesce(F.avg(trait), F.lit(0.0)).alias(trait) for trait in TRAIT_WEIGHTS]
     return described.fillna(described.agg(*means).first().asDict())
 
 
-def cluster_products(described: DataFrame, zones: Zones, clusters: int = 48) -> DataFrame:
+def cluster_products(
+    described: DataFrame, zones: Zones, clusters: int = CLUSTERS, word_buckets: int = WORD_BUCKETS
+) -> DataFrame:
     """Add a ``cluster`` to ``describe_products``, by k-means on words and weighted traits.
 
     The words are not weighted by rarity: that would favour the names of single designs over the
@@ -60,12 +68,13 @@ def cluster_products(described: DataFrame, zones: Zones, clusters: int = 48) ->
     """
     weights = list(TRAIT_WEIGHTS.values())
     stages = [
-        HashingTF(inputCol="words", outputCol="bag", numFeatures=WORD_BUCKETS, binary=True),
+        HashingTF(inputCol="words", outputCol="bag", numFeatures=word_buckets, binary=True),
         Normalizer(inputCol="bag", outputCol="text"),
+        HashingTF(inputCol="head", outputCol="kind", numFeatures=word_buckets),
         VectorAssembler(inputCols=list(TRAIT_WEIGHTS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="standardized", withMean=True),
         ElementwiseProduct(inputCol="standardized", outputCol="weighted", scalingVec=weights),
-        VectorAssembler(inputCols=["text", "weighted"], outputCol="features"),
+        VectorAssembler(inputCols=["text", "kind", "weighted"], outputCol="features"),
     ]
     kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.01, seed=1)
     return learn_clusters(described, stages, kmeans, zones, NAME)
@@ -99,7 +108,13 @@ def name_clusters(clustered: DataFrame) -> DataFrame:
     )
 
 
-def product_categories(spark: SparkSession, data_dir: str, zones: Zones | None = None) -> DataFrame:
+def product_categories(
+    spark: SparkSession,
+    data_dir: str,
+    zones: Zones | None = None,
+    clusters: int = CLUSTERS,
+    word_buckets: int = WORD_BUCKETS,
+) -> DataFrame:
     """Put each valid product in a named category, and in a finer cluster within it.
 
     The model and the names of its clusters are saved, so that new products can be placed.
@@ -107,12 +122,32 @@ def product_categories(spark: SparkSession, data_dir: str, zones: Zones | None =
     zones = zones or scratch_zones(spark)
     raw = RawTables(spark, data_dir)
     described = describe_products(PRODUCTS.accepted(raw.products), raw.orders)
-    clustered = checkpoint(cluster_products(described, zones))
+    clustered = checkpoint(cluster_products(described, zones, clusters, word_buckets))
     names = publish(name_clusters(clustered), zones.output_of("category_names"))
     named = lookup(clustered, names, ["cluster"]).fillna({"category": "undescribed"})
     return named.select("stock_code", "category", "cluster")
 
 
+def _with_head(catalogue: DataFrame) -> DataFrame:
+    """Cut each product's ``words`` after the one that says what it is, and repeat that in ``head``.
+
+    A name ends in its noun, though a remark may follow. So the noun is that word of a description
+    in which the most descriptions end.
+    """
+    catalogue = checkpoint(catalogue)
+    endings = catalogue.groupBy(F.try_element_at("words", F.lit(-1)).alias("word")).count()
+    uses = catalogue.select("stock_code", F.posexplode("words").alias("position", "word"))
+    lengths = (
+        lookup(uses, endings, ["word"], "inner")
+        .groupBy("stock_code")
+        .agg((F.max(F.struct("count", "position"))["position"] + 1).alias("length"))
+    )
+    length = F.coalesce("length", F.lit(1))
+    head = F.flatten(F.array_repeat(F.slice("words", length, 1), HEAD_WEIGHT))
+    named = catalogue.join(lengths, "stock_code", "left")
+    return named.withColumns({"words": F.slice("words", 1, length), "head": head}).drop("length")
+
+
 def _audiences(orders: DataFrame) -> DataFrame:
     bought = (
         type_orders(orders)

@@ -23,9 +23,8 @@ WEEKS_PER_YEAR = 52
 # The shop's current level is its mean over this many weeks.
 LEVEL_WEEKS = 8
 
-# A week's weight in a product's share halves in this time, and is negligible after two years.
+# A week's weight in a product's share halves in this time.
 HALF_LIFE_WEEKS = 13
-MEMORY_WEEKS = 2 * WEEKS_PER_YEAR
 
 
 def weekly_sales(orders: DataFrame, start: date) -> DataFrame:
@@ -52,30 +51,32 @@ def weekly_sales(orders: DataFrame, start: date) -> DataFrame:
 def forecast_demand(orders: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Forecast and actual units for each product sold before ``start``, and each week from it.
 
-    Only sales before ``start`` shape the forecast. A new product's share is measured over the
-    weeks since its first sale. The shop's weekly totals are all that is collected.
+    All sales before ``start`` shape the forecast, and no others. A product's share is measured
+    over the weeks since its first sale. The shop's weekly totals are all that is collected.
     """
     week = F.col("week")
     weekly = checkpoint(weekly_sales(orders, start).where(week < weeks))
-    remembered = week.between(-MEMORY_WEEKS, -1)
-    volumes = dict(weekly.where(remembered).groupBy("week").sum("plausible_units").collect())
+    is_past = week < 0
+    volumes = dict(weekly.where(is_past).groupBy("week").sum("plausible_units").collect())
 
-    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
-    ages = range(1, MEMORY_WEEKS + 1)
-    volume_since = list(accumulate(volumes.get(-age, 0.0) * decay**age for age in ages))
-    weighted = F.when(remembered, F.col("plausible_units") * F.pow(decay, -week)).otherwise(0)
+    decay, newest_first = 0.5 ** (1 / HALF_LIFE_WEEKS), sorted(volumes, reverse=True)
+    since = accumulate(volumes[past] * decay**-past for past in newest_first)
+    volume_since = F.map_from_arrays(
+        F.lit(newest_first).cast("array<int>"), F.lit(list(since)).cast("array<double>")
+    )
+    weighted = F.when(is_past, F.col("plausible_units") * F.pow(decay, -week)).otherwise(0)
     actuals = [F.sum(F.when(week == ahead, F.col("units")).otherwise(0)) for ahead in range(weeks)]
     products = (
         weekly.groupBy("stock_code")
         .agg(
-            F.least(-F.min(week), F.lit(MEMORY_WEEKS)).alias("age"),
+            F.min(week).alias("first_week"),
             F.sum(weighted).alias("own_volume"),
             F.array(actuals).alias("actuals"),
         )
-        .where(F.col("age") > 0)
+        .where(F.col("first_week") < 0)
     )
 
-    share = F.try_divide("own_volume", F.element_at(F.lit(volume_since), F.col("age")))
+    share = F.try_divide("own_volume", volume_since[F.col("first_week")])
     shop = F.lit([_shop_volume(volumes, ahead) for ahead in range(weeks)])
     return products.select("*", F.posexplode("actuals").alias("week", "actual_units")).select(
         "stock_code",
@@ -97,6 +98,7 @@ def _shop_volume(volumes: Mapping[int, float], week: int) -> float:
     recent = range(-LEVEL_WEEKS, 0)
     level = sum(volumes.get(past, 0.0) for past in recent) / LEVEL_WEEKS
     year_ago = [volumes.get(past - WEEKS_PER_YEAR, 0.0) for past in recent]
-    if not all(year_ago):
+    same_week = volumes.get(week - WEEKS_PER_YEAR)
+    if not same_week or not all(year_ago):
         return level
-    return level * volumes.get(week - WEEKS_PER_YEAR, 0.0) / (sum(year_ago) / LEVEL_WEEKS)
+    return level * same_week / (sum(year_ago) / LEVEL_WEEKS)

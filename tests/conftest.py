@@ -34,14 +34,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(size: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / size)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,16 +7,19 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retail_marts.models.anomalies import fill_calendar, find_anomalies, revenue_anomaly_alerts
 from retail_marts.models.cancellation import cancellation_risk
 from retail_marts.models.categories import product_categories
-from retail_marts.models.demand import demand_forecast
+from retail_marts.models.demand import demand_forecast, forecast_demand
 from retail_marts.models.recommendations import product_recommendations
 from retail_marts.models.registry import load_model
 from retail_marts.models.repeat_purchase import repeat_purchase_model
 from retail_marts.models.segments import customer_segments
-from tests.support import ask, assert_rows, frame, rows, write_tables
+from retail_marts.operators.dimensions import load_star
+from retail_marts.reports.trends import daily_revenue
+from tests.support import ask, assert_rows, frame, orders, rows, write_tables
 
 PURCHASES = "order_lines WHERE quantity > 0 AND customer_id NOT NULL AND invoice_date NOT NULL"
 LABELLED_SALES = f"""
@@ -201,6 +204,35 @@ def test_alerts_allow_for_weekday_and_season(spark):
     )
 
 
+@pytest.mark.parametrize(("factor", "at_least"), [(0, 7), (3, 5)])
+def test_repeated_anomalies_do_not_hide_one_another(spark, large_shop, factor, at_least):
+    """Eight days of the largest country's real revenue are wiped out, or tripled, for the test."""
+    daily = daily_revenue(*load_star(spark, large_shop)).checkpoint()
+    home = daily.groupBy("country").sum("revenue").orderBy(F.desc("sum(revenue)")).first()[0]
+    planted = [date(2023, 2, 1) + timedelta(days=89 * step) for step in range(8)]
+    spoiled = (F.col("country") == home) & F.col("order_date").isin(planted)
+    daily = daily.withColumn("revenue", F.col("revenue") * F.when(spoiled, factor).otherwise(1))
+
+    alerts = find_anomalies(fill_calendar(daily, date(2023, 1, 1), date(2024, 12, 31)))
+    flagged = {row.order_date for row in alerts.collect() if row.country == home}
+    assert len(flagged.intersection(planted)) >= at_least
+    assert len(flagged.difference(planted)) <= 730 * 0.02
+
+
+def test_the_forecast_uses_old_sales_and_survives_a_gap_a_year_before(spark):
+    start = date(2024, 12, 2)
+
+    def sale(code: str, weeks_ago: int) -> tuple:
+        return "1", code, "10", f"{start - timedelta(weeks=weeks_ago):%m/%d/%Y} 9:00", "ann"
+
+    sales = [sale("20", 150), *[sale("10", ago) for ago in range(1, 70) if ago != 51]]
+    forecasts = defaultdict(list)
+    for code, _, units, _ in rows(forecast_demand(orders(spark, *sales), start)):
+        forecasts[code].append(units)
+    assert forecasts["10"] == pytest.approx([10] * 4)
+    assert all(0 < units < 0.01 for units in forecasts["20"])
+
+
 def test_alerts_are_rare_and_quote_the_days_revenue(spark, shop):
     daily = """
         SELECT (country, invoice_date::DATE), round(sum(amount), 2)::DOUBLE FROM lines GROUP BY 1
@@ -220,17 +252,23 @@ def test_every_valid_product_gets_one_category(spark, odd_shop):
 
 def test_categories_recover_what_things_are(spark, tmp_path, zones):
     rng = random.Random(4)
-    kinds = {"WIND CHIME": 8, "SOAP DISH": 2, "BREAD BOARD": 15, "EGG TIMER": 3}
+    names = (
+        "WIND CHIME, SOAP DISH, BREAD BOARD, EGG TIMER, TEA CADDY, COAT HOOK, BIRD FEEDER,"
+        " CAKE STAND, HAND MIRROR, PEN POT, WALL CLOCK, SALT CELLAR, OVEN GLOVE, VASE, APRON,"
+        " LADLE, CUSHION, LANTERN, COASTER, RATTLE, STOOL, JUG"
+    )
+    kinds = {name: rng.choice([2, 3, 8, 15]) for name in names.split(", ")}
     colours, materials = "RED TEAL SAND MOSS PLUM".split(), "OAK TIN CORK WOOL CLAY".split()
-    kind_of = {str(code): rng.choice(list(kinds)) for code in range(600)}
+    kind_of = {str(code): rng.choice(list(kinds)) for code in range(900)}
     catalogue = [
-        (code, f"{rng.choice(colours)} {rng.choice(materials)} {kind}", str(kinds[kind]))
+        (code, f"{rng.choice(colours)} {rng.choice(materials)} {kind}{remark}", str(kinds[kind]))
         for code, kind in kind_of.items()
+        for remark in rng.choices(["", ", GIFT WRAPPED", " - EASY TO CLEAN AND STORE"], [30, 1, 1])
     ]
     folder = write_tables(tmp_path / "tables", products_raw=catalogue)
 
     placed = rows(product_categories(spark, folder, zones))
-    named_right = sum(kind_of[code].lower() in category for code, category, _ in placed)
+    named_right = sum(kind_of[code].lower() == category for code, category, _ in placed)
     assert named_right >= 0.95 * len(catalogue)
     assert load_model(zones, "product_categories").stages
 
