@@ -18,6 +18,7 @@ from retail_marts.models import (
 from retail_marts.operators import conform, dimensions, enrich
 from retail_marts.plans import (
     change_capture,
+    compaction,
     daily_upsert,
     dimension_load,
     fact_load,
@@ -54,6 +55,7 @@ from retail_marts.streaming import (
     dedup,
     fact_reports,
     ingest,
+    late_products,
     price_volume,
     revenue,
     sessions,
@@ -144,16 +146,20 @@ JOBS = _by_name(
 # These rehearse a load or a stream on the whole archive, away from the published data.
 REPLAYS = _by_name(
     dimension_load.dimension_load,
+    dimension_load.dimension_extra_columns,
     fact_load.fact_load,
     full_refresh.full_refresh,
     daily_upsert.upsert_merge,
+    compaction.order_table_compaction,
     ingest.order_file_stream,
     ingest.stream_static_enrich,
     fact_reports.stream_fact_load,
+    fact_reports.report_publication,
     price_volume.stream_price_volume,
     revenue.incremental_monthly_revenue,
     revenue.stream_hourly_sales,
     revenue.stream_priced_on_arrival,
+    late_products.stream_late_products,
     dedup.stream_order_dedup,
     sessions.stream_invoice_sessions,
     cancellations.stream_quick_cancellations,

@@ -12,12 +12,14 @@ from retail_marts import catalog
 from retail_marts.config import DEFAULT_CONFIG_PATH, Settings, load_settings
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from retail_marts.operators.history import price_changes
-from retail_marts.plans.dimension_load import load_dimensions, read_published
+from retail_marts.plans import compaction
+from retail_marts.plans.dimension_load import read_published
 from retail_marts.plans.fact_load import load_facts
-from retail_marts.plans.full_refresh import refresh
+from retail_marts.plans.full_refresh import load_configured_dimensions, refresh
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish
+from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import discarding_scratch
 from retail_marts.streaming import (
     accounts,
@@ -25,6 +27,7 @@ from retail_marts.streaming import (
     dedup,
     fact_reports,
     ingest,
+    late_products,
     price_volume,
     revenue,
     sessions,
@@ -73,6 +76,7 @@ STREAMS: dict[str, tuple[Callable, ...]] = {
         Inputs.customers,
     ),
     "order_lines": (ingest.ingest_lines, Inputs.lines),
+    "order_table": (ingest.ingest_for_compaction, Inputs.lines),
     "priced_order_lines": (ingest.ingest_enriched, Inputs.lines, Inputs.products, Inputs.customers),
     "distinct_order_lines": (dedup.store_distinct_lines, Inputs.lines),
     "running_price_volume": (price_volume.update_price_volume, Inputs.lines, Inputs.products),
@@ -84,6 +88,7 @@ STREAMS: dict[str, tuple[Callable, ...]] = {
     ),
     "hourly_sales": (revenue.update_hourly_sales, Inputs.lines, Inputs.products, Inputs.customers),
     "revenue_on_arrival": (revenue.book_on_arrival, Inputs.lines, Inputs.prices),
+    "booked_order_lines": (late_products.book_when_priced, Inputs.lines, Inputs.prices),
     "invoice_sessions": (sessions.update_sessions, Inputs.lines),
     "quick_cancellations": (cancellations.record_quick_cancellations, Inputs.lines),
     "customer_totals": (accounts.update_customer_totals, Inputs.lines, Inputs.products),
@@ -120,14 +125,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _dispatch(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     match options.command:
         case "load-dimensions":
-            sources = settings.products, settings.customers
-            load_dimensions(spark, *sources, settings.zones, settings.single_file_dimensions)
+            load_configured_dimensions(spark, settings)
         case "load-facts":
             load_facts(spark, settings.orders, settings.zones, settings.upserted_dimensions)
         case "stream":
             job, *needs = STREAMS[options.name]
             inputs = Inputs(spark, settings)
             job(*[need(inputs) for need in needs], settings.zones)
+        case "compact":
+            table = compaction.OrderTable(spark, settings.zones.output_of(compaction.NAME))
+            table.compact(options.max_file_rows)
+        case "unused":
+            for folder in SnapshotTable(spark, options.table).unused_folders():
+                print(folder)
         case "run":
             _run(spark, settings, options.name, dict(options.date))
         case _:
@@ -144,7 +154,7 @@ def _run(spark: SparkSession, settings: Settings, name: str, dates: dict[str, da
 
 def _check_dates(name: str, dates: dict[str, date]) -> None:
     parameters = inspect.signature(catalog.QUERIES[name]).parameters.values()
-    known = [parameter.name for parameter in parameters if parameter.annotation is date]
+    known = [own.name for own in parameters if own.annotation in (date, date | None)]
     if not set(dates) <= set(known):
         raise ValueError(f"The dates that {name} takes are: {', '.join(known) or 'none'}")
 
@@ -172,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="take in the files that are waiting, then stop")
     stream.add_argument("name", choices=STREAMS)
 
+    compact = commands.add_parser("compact", help="merge the order table's small files by month")
+    compact.add_argument("--max-file-rows", type=int, default=compaction.MAX_FILE_ROWS)
+
+    unused = commands.add_parser("unused", help="list the folders that a versioned table can spare")
+    unused.add_argument("table", help="the table's path")
+
     run = commands.add_parser("run", help="run a report, check, model or job on the raw tables")
     run.add_argument("name", choices=catalog.QUERIES, metavar="name")
     run.add_argument(

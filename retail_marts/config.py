@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 DEFAULT_CONFIG_PATH = "conf/marts.toml"
+KEY_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,8 @@ class Zones:
     """The folders for results, for rejected rows, and for what jobs remember between runs.
 
     Each dataset gets a subfolder of its own name, unless ``output_paths`` or ``error_paths``
-    puts it elsewhere.
+    puts it elsewhere. A table that batches update by key is created with ``key_buckets`` parts,
+    of which a batch reads and rewrites only those it touches.
     """
 
     output: str
@@ -29,6 +31,7 @@ class Zones:
     state: str
     output_paths: Mapping[str, str] = field(default_factory=dict)
     error_paths: Mapping[str, str] = field(default_factory=dict)
+    key_buckets: int = KEY_BUCKETS
 
     @classmethod
     def under(cls, root: str) -> "Zones":
@@ -55,6 +58,7 @@ class Settings:
     orders: CsvSource
     raw_tables: str | None = None
     single_file_dimensions: bool = False
+    extra_dimension_columns: bool = False
     upserted_dimensions: bool = False
     spark: Mapping[str, str | bool | int] = field(default_factory=dict)
 

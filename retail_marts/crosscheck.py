@@ -15,7 +15,9 @@ _SHARED_RELATIONS = Path(__file__).with_suffix(".sql")
 _CSV_MARKER = "-- Read through CSV"
 
 EMPTY_TEXT_AS_NULL = """
-WITH orders_raw AS (SELECT nullif(COLUMNS(* EXCLUDE file_hour), '') FROM main.orders_raw),
+WITH orders_raw AS (
+    SELECT nullif(COLUMNS(* EXCLUDE file_hour), ''), file_hour FROM main.orders_raw
+),
 products_raw AS (SELECT nullif(COLUMNS(*), '') FROM main.products_raw),
 customers_raw AS (SELECT nullif(COLUMNS(*), '') FROM main.customers_raw)
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.parsing import parse_quantity, parse_time
+from retail_marts.operators.joins import quoted
 
 Rules = Mapping[str, Column]
 
@@ -47,7 +48,7 @@ def check_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     broken = [F.when(~_holds(rule), F.lit(name)) for name, rule in rules.items()]
     names = F.col("failed_rules")
     return rows.withColumn("failed_rules", F.concat_ws(",", *broken)).select(
-        *rows.columns,
+        *map(quoted, rows.columns),
         (names == "").alias("is_valid"),
         F.when(names != "", names).alias("failed_rules"),
     )

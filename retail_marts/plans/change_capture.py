@@ -1,5 +1,8 @@
 """Turn two full product exports into the changes between them."""
 
+from datetime import UTC, date, datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +11,29 @@ from retail_marts.operators.dimensions import PRODUCTS
 from retail_marts.operators.joins import lookup, stack
 from retail_marts.sources.csv_archive import unpack_by_header
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.sinks import publish
+from retail_marts.sources.sinks import publish, write_rejects
 from retail_marts.sources.storage import checkpoint, scratch_zones
 
+NAME = "product_change_batch"
+
+
+class Capture(NamedTuple):
+    """``changes`` has a row per code that was added, removed or changed.
+
+    ``batch`` carries them to the upsert: the distinct new rows of the added and changed codes.
+    ``not_carried`` has the codes for which that won't work, with the ``reason``. The upsert never
+    deletes, and it refuses several rows for a code that it knows.
+    """
 
-def capture_changes(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    changes: DataFrame
+    batch: DataFrame
+    not_carried: DataFrame
+
+
+def capture_changes(old: DataFrame, new: DataFrame) -> Capture:
     """Compare the valid, typed rows of two raw exports.
 
-    Returns one row per code that was added, removed or changed, and the batch that carries this to
-    the upsert: the distinct new rows of the added and changed codes. Repeated rows, padding and the
-    spelling of a price are no change.
+    Repeated rows, padding and the spelling of a price are no change.
     """
     exports = {"old": old, "new": new}
     valid = {name: PRODUCTS.accepted(rows) for name, rows in exports.items()}
@@ -39,20 +55,32 @@ def capture_changes(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFram
             change_type.alias("change_type"),
             F.max(F.when(in_old, F.col("unit_price"))).alias("old_price"),
             F.max(F.when(in_new, F.col("unit_price"))).alias("new_price"),
+            F.count_if(in_new).alias("new_rows"),
         )
         .where(F.col("change_type").isNotNull())
     )
     batch = lookup(records.where(in_new), changes, ["stock_code"], "left_semi")
-    return changes, batch.select(PRODUCTS.columns)
+    ambiguous = (F.col("change_type") == "changed") & (F.col("new_rows") > 1)
+    reason = F.when(F.col("new_rows") == 0, "removed").when(ambiguous, "several_new_rows")
+    not_carried = changes.select("stock_code", reason.alias("reason")).dropna(subset="reason")
+    return Capture(changes.drop("new_rows"), batch.select(PRODUCTS.columns), not_carried)
 
 
 def product_change_capture(
-    spark: SparkSession, data_dir: str, zones: Zones | None = None
+    spark: SparkSession, data_dir: str, zones: Zones | None = None, batch_date: date | None = None
 ) -> DataFrame:
-    """Publish the batch that leads from the first export to the latest, and return the changes."""
+    """Publish the batch that leads from the first export to the latest, and return the changes.
+
+    The batch has the form of ``product_updates``, and is dated today unless told otherwise. The
+    codes that it can't carry go to the error zone.
+    """
     zones = zones or scratch_zones(spark)
     raw = RawTables(spark, data_dir)
-    latest = unpack_by_header(raw.product_files, PRODUCTS.headers)
-    changes, batch = capture_changes(raw.products, latest)
-    publish(batch, zones.output_of("product_change_batch"))
-    return changes
+    capture = capture_changes(raw.products, unpack_by_header(raw.product_files, PRODUCTS.headers))
+    as_sent = {
+        "unit_price": F.col("unit_price").cast("string"),
+        "batch_date": F.lit(batch_date or datetime.now(UTC).date()),
+    }
+    publish(capture.batch.withColumns(as_sent), zones.output_of(NAME))
+    write_rejects(capture.not_carried, zones.errors_of(NAME))
+    return capture.changes

@@ -3,70 +3,101 @@
 ``operators.upsert`` has the rules. The tables are versioned, so readers see a whole run or none.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.config import Zones
+from retail_marts.config import KEY_BUCKETS, Zones
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, Dimension
-from retail_marts.operators.upsert import INSERTED, REFUSED, latest_changes, merge
+from retail_marts.operators.joins import lookup
+from retail_marts.operators.upsert import INSERTED, KEPT, REFUSED, latest_changes, merge
+from retail_marts.session import concurrently
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.sinks import write_rejects
-from retail_marts.sources.snapshots import SnapshotTable, version_after
-from retail_marts.sources.storage import scratch_zones
+from retail_marts.sources.sinks import publish, write_rejects
+from retail_marts.sources.snapshots import Snapshot, SnapshotTable, version_after
+from retail_marts.sources.storage import Folder, scratch_table, scratch_zones
+
+log = logging.getLogger(__name__)
 
 
-def upsert_table(path: str, key: str, batch: DataFrame, error_path: str) -> DataFrame:
+def upsert_table(
+    path: str, key: str, batch: DataFrame, error_path: str, buckets: int = KEY_BUCKETS
+) -> DataFrame:
     """Merge one batch into the table at ``path``; if there is none, the batch becomes the table.
 
-    Refused rows go to ``error_path``. Returns stored and refused rows, with their ``action``.
+    Only the buckets of the batch's keys are rewritten. Refused rows go to ``error_path``. Returns
+    stored and refused rows, with their ``action``.
     """
-    table = SnapshotTable(batch.sparkSession, path)
-    if table.latest() is None:
+    table = SnapshotTable.bucketed(batch.sparkSession, path, F.col(key), buckets)
+    base = table.latest()
+    if base is None:
         table.replace(batch)
         return table.read().withColumn("action", F.lit(INSERTED))
 
-    stored = table.read()
+    touched = table.labels_touched(base, batch)
+    stored = table.read(base, touched)
     merged = merge(stored, batch, key)
     refused = F.col("action") == REFUSED
     write_rejects(merged.where(refused), error_path)
-    table.replace(merged.where(~refused).select(stored.columns))
-    return merged
+    table.rewrite(base, touched, merged.where(~refused).select(stored.columns))
+    others = table.read(base, base.without(touched)).withColumn("action", F.lit(KEPT))
+    return merged.unionByName(others, allowMissingColumns=True)
 
 
 def update_dimension(
     dimension: Dimension, first_load: DataFrame, updates: DataFrame, zones: Zones
 ) -> DataFrame:
-    """Bring a stored dimension up to the last ``batch_date`` in the raw ``updates``, and return it.
+    """Apply those of the raw ``updates`` that no run has taken yet, and return the dimension.
 
-    A missing table is created from the raw ``first_load``. The table remembers its last batch, and
-    only later ones are applied, so a day's batch must be complete before a run can see it.
+    A missing table is created from the raw ``first_load``. Each run keeps a journal of the rows it
+    took, so a late batch, or a late part of one, is recognised. The keys that it names are then
+    replayed from the start, which gives the same table as if it had come on time.
 
-    Invalid and ambiguous rows are quarantined as they were sent, in a folder named for the version
-    that the run creates. A run that is repeated after a stop replaces that folder.
+    Invalid and ambiguous rows are quarantined as they were sent. Journal and quarantine go to
+    folders named for the version that the run creates; a run repeated after a stop replaces them.
     """
-    name = dimension.upserted_name
-    table = SnapshotTable(updates.sparkSession, zones.output_of(name))
-    base = table.latest()
-    if base and base.progress is not None:
-        updates = updates.where(F.col("batch_date") > F.date_from_unix_date(F.lit(base.progress)))
-    last_day = updates.agg(F.unix_date(F.max("batch_date"))).first()[0]
-    if base and last_day is None:
-        return table.read()
-
-    sent = updates.select(*dimension.columns, "batch_date")
+    spark, name, key = updates.sparkSession, dimension.upserted_name, dimension.key
+    table = SnapshotTable.bucketed(spark, zones.output_of(name), F.col(key), zones.key_buckets)
+    base, journal = table.latest(), f"{zones.state_of(name)}/taken"
     first_load = first_load.select(dimension.columns)
-    stored = table.read() if base else dimension.accepted(first_load)
-    batches = dimension.accepted(sent.withColumn("as_sent", F.struct(*sent.columns)))
-    merged = merge(stored, batches, dimension.key)
-
-    refused = F.col("action") == REFUSED
-    checked = sent if base else sent.unionByName(first_load, allowMissingColumns=True)
-    ambiguous = merged.where(refused).select("as_sent.*", F.lit("ambiguous").alias("failed_rules"))
-    write_rejects(
-        dimension.rejected(checked).unionByName(ambiguous),
-        f"{zones.errors_of(name)}/version={version_after(base)}",
+    new = updates.select(*dimension.columns, "batch_date")
+
+    if base is None:
+        touched, stored, replayed = [], dimension.accepted(first_load), None
+        checked = new.unionByName(first_load, allowMissingColumns=True)
+    else:
+        taken = _read_journal(journal, base, new)
+        is_later = F.coalesce(F.unix_date("batch_date") > base.progress, F.lit(False))
+        late = _not_taken(new.where(~is_later), taken)
+        checked = new = new.where(is_later).unionByName(late)
+        if new.isEmpty():
+            return table.read()
+        touched = table.labels_touched(base, new)
+        stored, replayed = table.read(base, touched), None
+        if late_rows := late.count():
+            log.warning("%d rows of %s are dated on or before an applied batch", late_rows, name)
+            origins = lookup(dimension.accepted(first_load), late, [key], "left_semi")
+            stored = lookup(stored, late, [key], "left_anti").unionByName(origins)
+            replayed = lookup(taken, late, [key], "left_semi")
+
+    if replayed is None:
+        merged, ambiguous = _apply(dimension, stored, new)
+    else:
+        merged, ambiguous = _apply(dimension, stored, new.unionByName(replayed))
+        _, quarantined_before = _apply(dimension, stored, replayed)
+        ambiguous = ambiguous.exceptAll(quarantined_before)
+
+    version = f"version={version_after(base)}"
+    rejects = dimension.rejected(checked).unionByName(ambiguous)
+    so_far = F.lit(base.progress if base else None).cast("int")
+    last_day, *_ = concurrently(
+        spark,
+        lambda: new.agg(F.greatest(F.unix_date(F.max("batch_date")), so_far)).first()[0],
+        lambda: write_rejects(rejects, f"{zones.errors_of(name)}/{version}"),
+        lambda: publish(new, f"{journal}/{version}"),
     )
-    table.replace(merged.where(~refused).select(dimension.columns), progress=last_day)
+    table.rewrite(base, touched, merged, progress=last_day)
     return table.read()
 
 
@@ -98,3 +129,31 @@ def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     path, errors, key = zones.output_of("accounts"), zones.errors_of("accounts"), CUSTOMERS.key
     upsert_table(path, key, raw.customers, errors)
     return upsert_table(path, key, latest_changes(raw.customer_updates, key), errors)
+
+
+def _apply(dimension: Dimension, stored: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows after some raw batches, and the ambiguous rows of those as they were sent."""
+    batches = dimension.accepted(sent.withColumn("as_sent", F.struct(*sent.columns)))
+    merged, refused = merge(stored, batches, dimension.key), F.col("action") == REFUSED
+    ambiguous = merged.where(refused).select("as_sent.*", F.lit("ambiguous").alias("failed_rules"))
+    return merged.where(~refused).select(dimension.columns), ambiguous
+
+
+def _read_journal(path: str, base: Snapshot, like: DataFrame) -> DataFrame:
+    """The rows taken by the runs that led to a version. A run that was stopped doesn't count."""
+    Folder(like.sparkSession, path).create()
+    journal = like.sparkSession.read.schema(f"{like.schema.toDDL()}, version INT").parquet(path)
+    return journal.where(F.col("version") <= base.version).drop("version")
+
+
+def _not_taken(sent: DataFrame, taken: DataFrame) -> DataFrame:
+    """Only the days whose checksums differ are compared row by row."""
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38)"))
+        return rows.groupBy(F.col("batch_date").alias("day")).agg(F.count("*"), checksum)
+
+    days = scratch_table(checksums(sent).subtract(checksums(taken)).select("day"))
+    on_those_days = F.col("batch_date").eqNullSafe(F.col("day"))
+    sent, taken = (rows.join(days, on_those_days, "left_semi") for rows in (sent, taken))
+    return scratch_table(sent.exceptAll(taken))

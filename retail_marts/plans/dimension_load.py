@@ -11,11 +11,13 @@ from retail_marts.operators.joins import stack
 from retail_marts.reports.countries import rank_countries
 from retail_marts.session import concurrently
 from retail_marts.sources import replay
+from retail_marts.sources.csv_archive import unpack_by_header
 from retail_marts.sources.csv_files import read_by_header
+from retail_marts.sources.extra_columns import list_extra_columns
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish, read_rejects, write_rejects
 from retail_marts.sources.snapshots import SnapshotTable
-from retail_marts.sources.storage import scratch_zones, working_folder
+from retail_marts.sources.storage import scratch_table, scratch_zones, working_folder
 
 TOP_COUNTRIES = "top_countries"
 
@@ -26,21 +28,19 @@ def load_dimensions(
     customers: Sequence[CsvSource],
     zones: Zones,
     single_files: bool = False,
+    extra_columns: bool = False,
 ) -> dict[str, int]:
     """Replace both dimensions, their error folders and the top countries.
 
     Returns the number of rejected rows per dimension. A rerun leaves the same outputs. With
-    ``single_files`` each dimension is one Parquet file, which suits only small ones.
+    ``single_files`` each dimension is one Parquet file, which suits only small ones. With
+    ``extra_columns`` the files' further columns are published as columns rather than as a map.
     """
 
     def load(dimension: Dimension, sources: Sequence[CsvSource]) -> int:
-        rows = read_by_header(spark, sources, dimension.headers)
-        path = zones.output_of(dimension.name)
-        rejected, published = concurrently(
-            spark,
-            lambda: write_rejects(dimension.rejected(rows), zones.errors_of(dimension.name)),
-            lambda: publish(dimension.accepted(rows), path, single_file=single_files),
-        )
+        with working_folder(spark) as work:
+            rows = read_by_header(spark, sources, dimension.headers, extra_columns, work)
+            rejected, published = publish_dimension(dimension, rows, zones, single_files)
         if dimension is CUSTOMERS:
             publish(rank_countries(published), zones.output_of(TOP_COUNTRIES), single_file=True)
         return rejected
@@ -51,6 +51,19 @@ def load_dimensions(
     return dict(zip([PRODUCTS.name, CUSTOMERS.name], counts))
 
 
+def publish_dimension(
+    dimension: Dimension, rows: DataFrame, zones: Zones, single_file: bool = False
+) -> tuple[int, DataFrame]:
+    """Replace a dimension and its error folder. Returns the number of rejects and the dimension."""
+    path = zones.output_of(dimension.name)
+    rejected, published = concurrently(
+        rows.sparkSession,
+        lambda: write_rejects(dimension.rejected(rows), zones.errors_of(dimension.name)),
+        lambda: publish(dimension.accepted(rows), path, single_file=single_file),
+    )
+    return rejected, published
+
+
 def read_published(
     spark: SparkSession, zones: Zones, dimension: Dimension, upserted: bool = False
 ) -> DataFrame:
@@ -80,3 +93,24 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
         TOP_COUNTRIES: spark.read.parquet(zones.output_of(TOP_COUNTRIES)),
     }
     return stack(written, "dataset").drop("extra_columns")
+
+
+def dimension_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the latest exports with all their further columns, and list those for each row."""
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+
+    def load(dimension: Dimension, files: DataFrame) -> DataFrame:
+        with working_folder(spark) as work:
+            rows = unpack_by_header(files, dimension.headers, extra_columns=True)
+            publish_dimension(dimension, scratch_table(rows, f"{work}/rows"), zones)
+        listed = list_extra_columns(read_published(spark, zones, dimension))
+        return listed.withColumnRenamed(dimension.key, "key_value")
+
+    products, customers = concurrently(
+        spark,
+        lambda: load(PRODUCTS, raw.product_files),
+        lambda: load(CUSTOMERS, raw.customer_files),
+    )
+    both = stack({PRODUCTS.name: products, CUSTOMERS.name: customers}, "dimension")
+    extras = ["extra_name", "extra_value"]
+    return both.select(*both.drop(*extras).columns, *extras)

@@ -23,13 +23,23 @@ def refresh(
     """
     settings = config if isinstance(config, Settings) else load_settings(config)
     zones = settings.zones
-    load_dimensions(
-        spark, settings.products, settings.customers, zones, settings.single_file_dimensions
-    )
+    load_configured_dimensions(spark, settings)
     countries = spark.read.parquet(zones.output_of(TOP_COUNTRIES))
     return {TOP_COUNTRIES: countries, **load_facts(spark, settings.orders, zones)}
 
 
+def load_configured_dimensions(spark: SparkSession, settings: Settings) -> dict[str, int]:
+    """``load_dimensions`` as a configuration asks for it."""
+    return load_dimensions(
+        spark,
+        settings.products,
+        settings.customers,
+        settings.zones,
+        settings.single_file_dimensions,
+        settings.extra_dimension_columns,
+    )
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files, refresh from them, and return the reports, by ``report``."""
     raw = RawTables(spark, data_dir)

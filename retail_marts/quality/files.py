@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.functions.csv_text import header_names, split_fields
+from retail_marts.functions.csv_text import line_values, split_fields
 from retail_marts.operators.joins import lookup
 from retail_marts.schemas import ORDER_HEADERS
 from retail_marts.sources.csv_archive import split_files
@@ -18,7 +18,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     compared by their SHA-256 digests, so no text is shuffled.
     """
     comma, expected = F.lit(","), [header.lower() for header in ORDER_HEADERS.values()]
-    names = F.transform(header_names(F.col("header"), comma), lambda name: F.lower(name))
+    names = F.transform(line_values(F.col("header"), comma), lambda name: F.lower(name))
     short = F.filter("widths", lambda width: width < len(expected))
     long = F.filter("widths", lambda width: width > len(expected))
     summaries = checkpoint(

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import CsvSource
-from retail_marts.functions.csv_text import bind_columns, header_layout, header_names
+from retail_marts.functions.csv_text import bind_columns, header_layout, is_filled, line_values
 from retail_marts.functions.dates import HOUR
 from retail_marts.operators.joins import lookup
 from retail_marts.schemas import ORDER_HEADERS, text_schema
-from retail_marts.sources.storage import scratch_table
+from retail_marts.sources.extra_columns import spread_extra_columns
+from retail_marts.sources.storage import FILE_STREAM_OPTIONS, scratch_path, scratch_table
 
 _ORDER_SCHEMA = text_schema(ORDER_HEADERS.values())
 _UNIT_SEPARATOR = "\x1f"
@@ -36,9 +37,12 @@ def stream_orders(
     """``read_orders`` as a stream of the files that land in a folder, oldest first.
 
     Lines also get their ``file_name``, by default the last part of the path, and a ``file_hour``:
-    the first full hour at which the file was there.
+    the first full hour at which the file was there. A file is taken however old it is.
     """
-    reader = spark.readStream.options(**_options(source))
+    options = FILE_STREAM_OPTIONS | _options(source)
+    if "maxFilesPerTrigger" in options:
+        del options["maxBytesPerTrigger"]
+    reader = spark.readStream.options(**options)
     landed = F.unix_seconds("_metadata.file_modification_time")
     return reader.csv(source.path, _ORDER_SCHEMA).select(
         (_own_file_name() if file_name is None else file_name).alias("file_name"),
@@ -48,33 +52,38 @@ def stream_orders(
 
 
 def read_by_header(
-    spark: SparkSession, sources: Sequence[CsvSource], headers: Mapping[str, str]
+    spark: SparkSession,
+    sources: Sequence[CsvSource],
+    headers: Mapping[str, str],
+    extra_columns: bool = False,
+    folder: str | None = None,
 ) -> DataFrame:
     """Read files whose columns may come in any order, each by its own header.
 
     ``headers`` maps the wanted columns to their names in the files. Any other columns are kept
-    under their header names in the map ``extra_columns``.
+    under their header names in the map ``extra_columns``, or with that option as real columns.
 
-    Spark's reader would apply one file's header to all. So the lines are read by position and
-    joined to a table of the files' layouts, which keeps large files splittable. A source with
-    ``header = false`` has the wanted columns in their given order.
+    Spark's reader would apply one file's header to all. So the files are split into fields once,
+    into a working table in ``folder``, and joined to their layouts. That keeps large files
+    splittable. A source with ``header = false`` has the wanted columns in their given order.
     """
-    names = reduce(DataFrame.union, [_header_of_each_file(spark, s, headers) for s in sources])
-    layouts = scratch_table(
-        names.select(
-            "source",
-            "file",
-            F.size("names").alias("width"),
-            header_layout(F.col("names"), headers).alias("layout"),
+    folder = folder or scratch_path(spark, "csv")
+    split = [
+        (_split_plain if _is_plain(source) else _split_with_options)(
+            spark, source, headers, f"{folder}/source-{number}"
         )
+        for number, source in enumerate(sources)
+    ]
+    names, lines = (reduce(DataFrame.unionByName, frames) for frames in zip(*split))
+    layout = header_layout(F.col("names"), headers).alias("layout")
+    layouts = names.select("source", "file", "header_at", layout)
+    layouts = scratch_table(layouts, f"{folder}/layouts")
+    rows = (
+        lookup(lines, layouts, ["source", "file"])
+        .where(~F.col("place").eqNullSafe(F.col("header_at")))
+        .select(bind_columns(F.col("layout"), headers, lambda index: F.get("fields", index)))
     )
-    width = layouts.agg(F.max("width")).first()[0] or 1
-    # The positions get the usual names only so that Spark doesn't warn about every usual file.
-    positions = [*headers.values(), *[f"field_{index}" for index in range(len(headers), width)]]
-    lines = reduce(DataFrame.union, [_fields(spark, source, positions) for source in sources])
-    return lookup(lines, layouts, ["source", "file"]).select(
-        bind_columns(F.col("layout"), headers, lambda index: F.get("fields", index))
-    )
+    return spread_extra_columns(rows, layouts) if extra_columns else rows
 
 
 def _options(source: CsvSource) -> dict:
@@ -95,30 +104,88 @@ def _origin(source: CsvSource) -> list[Column]:
     return [F.lit(source.path).alias("source"), F.col("_metadata.file_path").alias("file")]
 
 
+def _delimiter(source: CsvSource) -> str:
+    return source.options.get("sep", source.options.get("delimiter", ",")).replace(r"\t", "\t")
+
+
+def _has_header(source: CsvSource) -> bool:
+    return str(_options(source)["header"]).lower() == "true"
+
+
+def _is_plain(source: CsvSource) -> bool:
+    """Whether a source is in the archive's dialect, and can be split by the very same rules."""
+    usual = set(source.options) <= {"header", "sep", "delimiter"}
+    return usual and _has_header(source) and len(_delimiter(source)) == 1
+
+
+def _split_plain(
+    spark: SparkSession, source: CsvSource, headers: Mapping[str, str], path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``names`` and ``header_at``, and each line's ``place`` and ``fields``."""
+    lines = scratch_table(
+        spark.read.text(source.path)
+        .where(is_filled(F.col("value")))
+        .select(
+            *_origin(source),
+            (F.col("_metadata.file_block_start") == 0).alias("near_start"),
+            F.monotonically_increasing_id().alias("place"),
+            line_values(F.col("value"), F.lit(_delimiter(source))).alias("fields"),
+        ),
+        path,
+    )
+    openings = lines.where("near_start")
+    firsts = openings.groupBy("file").agg(F.min("place").alias("place")).select("place")
+    names = openings.join(firsts, "place", "left_semi").drop("near_start")
+    names = names.withColumnsRenamed({"fields": "names", "place": "header_at"})
+    return names, lines.drop("near_start")
+
+
+def _split_with_options(
+    spark: SparkSession, source: CsvSource, headers: Mapping[str, str], path: str
+) -> tuple[DataFrame, DataFrame]:
+    """``_split_plain`` by Spark's CSV reader, which drops the headers and needs the width first."""
+    names = scratch_table(_header_of_each_file(spark, source, headers), f"{path}/names")
+    width = names.agg(F.max(F.size("names"))).first()[0] or 1
+    # The positions get the usual names only so that Spark doesn't warn about every usual file.
+    positions = [*headers.values(), *[f"field_{index}" for index in range(len(headers), width)]]
+    lines = spark.read.options(**_options(source)).csv(source.path, text_schema(positions))
+    lines = lines.select(*_origin(source), F.array(*positions).alias("fields"))
+    return (
+        names.withColumn("header_at", F.lit(-1)),
+        scratch_table(lines, f"{path}/lines").withColumn("place", F.lit(0)),
+    )
+
+
 def _header_of_each_file(
     spark: SparkSession, source: CsvSource, headers: Mapping[str, str]
 ) -> DataFrame:
-    """The column ``names`` of each file, from its first line that Spark's reader doesn't skip."""
-    options = _options(source)
-    if str(options["header"]).lower() == "true":
-        delimiter = options.get("sep", options.get("delimiter", ",")).replace(r"\t", "\t")
-        line = F.replace("first_line", F.lit(delimiter), F.lit(_UNIT_SEPARATOR))
-        line = F.translate(line, options.get("quote", '"'), '"')
-        names = header_names(line, F.lit(_UNIT_SEPARATOR))
-    else:
-        names = F.lit(list(headers.values()))
+    """The column ``names`` of each file, from its first line that Spark's reader doesn't skip.
 
+    A file's first split is read in order by one task. Collecting the source along with the line
+    makes Spark hash the files; for a text aggregate alone it would sort all the lines.
+    """
+    options = _options(source)
+    names = F.lit(list(headers.values()))
+    if _has_header(source):
+        names = _names_in(F.first("line"), _delimiter(source), options.get("quote", '"'))
     return (
         spark.read.options(**(options | _WHOLE_LINES))
         .csv(source.path, text_schema(["line"]))
         .where(F.col("_metadata.file_block_start") == 0)
-        .select(*_origin(source), "line", F.monotonically_increasing_id().alias("place"))
-        .groupBy("source", "file")
-        .agg(F.min_by("line", "place").alias("first_line"))
-        .select("source", "file", names.alias("names"))
+        .select(*_origin(source), "line")
+        .groupBy("file")
+        .agg(F.collect_set("source")[0].alias("source"), names.alias("names"))
     )
 
 
-def _fields(spark: SparkSession, source: CsvSource, positions: Sequence[str]) -> DataFrame:
-    lines = spark.read.options(**_options(source)).csv(source.path, text_schema(positions))
-    return lines.select(*_origin(source), F.array(*positions).alias("fields"))
+def _names_in(line: Column, delimiter: str, quote: str) -> Column:
+    """Split a header with any delimiter and quote, by standing others in for them meanwhile."""
+    if len(delimiter) > 1:
+        real, stand_in = F.lit(delimiter), F.lit(_UNIT_SEPARATOR)
+        names = _names_in(F.replace(line, real, stand_in), _UNIT_SEPARATOR, quote)
+        return F.transform(names, lambda name: F.replace(name, stand_in, real))
+
+    def swap_quotes(text: Column) -> Column:
+        return F.translate(text, quote + '"', '"' + quote)
+
+    return F.transform(line_values(swap_quotes(line), F.lit(delimiter)), swap_quotes)

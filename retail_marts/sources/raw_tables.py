@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from retail_marts.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, text_schema
+from retail_marts.sources.storage import FILE_STREAM_OPTIONS
 
 _EXPORT_FILE_COLUMNS = ["file_name", "field_delimiter", "csv_text"]
 
@@ -67,7 +68,8 @@ class RawTables:
 
     def stream_customer_updates(self) -> DataFrame:
         """``customer_updates`` as a stream. The table must be a folder that files are added to."""
-        reader = self.spark.readStream.schema(self.customer_updates.schema)
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        reader.schema(self.customer_updates.schema)
         return reader.parquet(f"{self.folder}/customer_updates.parquet")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:

@@ -4,16 +4,16 @@ This is how a file load or a stream is rehearsed on real history, or its results
 are delivered as they are.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retail_marts.config import CsvSource
-from retail_marts.session import default_settings
+from retail_marts.functions.dates import day_of
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.sinks import VERBATIM_CSV
-from retail_marts.sources.storage import working_folder
+from retail_marts.sources.storage import FILE_STREAM_OPTIONS, listing_on_all_cores, working_folder
 
 
 def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> CsvSource:
@@ -61,28 +61,45 @@ def deliveries(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]
     return [*spans, rows]
 
 
-def arrivals(rows: DataFrame, arrival: str = "file_hour", count: int = 2) -> Iterator[DataFrame]:
-    """Yield the same stream once per delivery, each time with that delivery newly waiting in it."""
-    spark = rows.sparkSession
+def quarters(rows: DataFrame) -> list[DataFrame]:
+    """Cut a table into the calendar quarters of ``file_hour`` that have rows, oldest first."""
+    quarter = F.trunc(day_of(F.col("file_hour")), "quarter")
+    starts = sorted(row[0] for row in rows.select(quarter).dropna().distinct().collect())
+    return [rows.where(quarter == start) for start in starts] or [rows]
+
+
+def as_stream(parts: Sequence[DataFrame], whole: bool = False) -> Iterator[DataFrame]:
+    """Yield the same stream once per part of a table, each time with that part newly waiting.
+
+    A part's files are in no order, so a job that needs its input in order asks for it ``whole``.
+    """
+    spark = parts[0].sparkSession
+    options = FILE_STREAM_OPTIONS | ({"maxBytesPerTrigger": 1 << 62} if whole else {})
     with working_folder(spark) as inbox:
-        for delivery in deliveries(rows, arrival, count):
-            delivery.write.mode("append").parquet(inbox)
-            yield spark.readStream.schema(rows.schema).parquet(inbox)
+        for part in parts:
+            part.write.mode("append").parquet(inbox)
+            yield spark.readStream.options(**options).schema(part.schema).parquet(inbox)
+
+
+def arrivals(
+    rows: DataFrame, arrival: str = "file_hour", count: int = 2, whole: bool = False
+) -> Iterator[DataFrame]:
+    """A table's ``deliveries``, one after the other ``as_stream``."""
+    return as_stream(deliveries(rows, arrival, count), whole)
 
 
 def file_arrivals(files: DataFrame, count: int = 2) -> Iterator[DataFrame]:
     """``arrivals`` for archived order files: they land as CSV, and the stream has their lines.
 
-    Spark picks the names of the files that it writes. So each goes to a subfolder that spells its
-    original name in hexadecimal, which is safe on every file system.
+    Spark picks the names of the files that it writes. So each goes to a subfolder named by a digest
+    of its original name, which is short and safe on every file system, and the name is joined back.
     """
     spark = files.sparkSession
-    name = F.unhex(F.regexp_extract("_metadata.file_path", r"/name=([0-9A-F]+)/[^/]+$", 1))
-    # By default Spark would start a task for each of these subfolders whenever it lists them.
-    tasks = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with working_folder(spark) as inbox, default_settings(spark, listing):
+    files = files.withColumn("digest", F.sha2("file_name", 256))
+    digest = F.regexp_extract("_metadata.file_path", r"/digest=(\w+)/[^/]+$", 1)
+    with working_folder(spark) as inbox, listing_on_all_cores(spark):
         source = CsvSource(inbox, {"recursiveFileLookup": True})
         for delivery in deliveries(files, "file_hour", count):
-            restore_files(delivery.withColumn("name", F.hex("file_name")), inbox, by="name")
-            yield stream_orders(spark, source, file_name=name.cast("string"))
+            restore_files(delivery, inbox, by="digest")
+            lines = stream_orders(spark, source, digest).withColumnRenamed("file_name", "digest")
+            yield lines.join(files.select("digest", "file_name"), "digest").drop("digest")

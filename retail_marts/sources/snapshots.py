@@ -3,33 +3,47 @@
 A write goes to a new folder, and takes effect when a small numbered file that names the table's
 current folders is added. Readers see the old table or the new one, and a job that dies half way
 leaves the old one. The same file records how far the job had got, so data and progress can't
-disagree. A table has one writer at a time. Nothing is ever deleted here.
+disagree. A table has one writer at a time. What an earlier run wrote is never deleted here.
 """
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_marts.sources.storage import Folder, checkpoint
+from retail_marts.sources.storage import Folder, checkpoint, listing_on_all_cores
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _WHOLE_TABLE = "all"
 
+# This many appended folders of one size class are merged into one of the next.
+FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its columns, each partition's folder, and the writer's progress."""
+    """One version of a table: its columns, its folders, and the writer's progress and notes.
+
+    A folder's label is its partition. An appended one's is ``partition.size_class.step``.
+    """
 
     version: int
     progress: int | None
     schema: dict
     folders: dict[str, str]
+    notes: dict = field(default_factory=dict)
+
+    def labels_in(self, partitions: Collection[str]) -> list[str]:
+        return [label for label in self.folders if label.split(".")[0] in partitions]
+
+    def without(self, labels: Collection[str]) -> dict[str, str]:
+        return {label: folder for label, folder in self.folders.items() if label not in labels}
 
 
 def month_partition(year: Column, month: Column) -> Column:
@@ -41,30 +55,74 @@ class SnapshotTable:
     """A versioned table at ``path``.
 
     ``partition`` labels each row with letters and digits, such as its month. Updates then rewrite
-    only the partitions they touch. Readers need not know it.
+    only the partitions they touch. Readers need not know it. ``notes`` go into each new version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        notes: Mapping | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._notes = dict(notes or {})
         self._versions = Folder(spark, f"{path}/_versions")
+        self._own_folders: set[str] = set()
+
+    @classmethod
+    def bucketed(cls, spark: SparkSession, path: str, key: Column, buckets: int) -> "SnapshotTable":
+        """A table that is partitioned by a hash of ``key``. An existing one keeps its buckets."""
+        if snapshot := cls(spark, path).latest():
+            buckets = snapshot.notes.get("buckets", 1)
+        label = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string") if buckets > 1 else None
+        return cls(spark, path, label, {"buckets": buckets})
 
     def latest(self) -> Snapshot | None:
         """The current version, or None if the table doesn't exist yet."""
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return Snapshot(**json.loads(self._versions.read_text(max(names)))) if names else None
 
-    def read(self) -> DataFrame:
-        """The current version. Later writes don't change the frame."""
-        snapshot = self.latest()
+    def read(
+        self, snapshot: Snapshot | None = None, labels: Collection[str] | None = None
+    ) -> DataFrame:
+        """A version, by default the current one, or some of its folders. Writes don't change it."""
+        snapshot = snapshot or self.latest()
         if snapshot is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._read(snapshot, set(snapshot.folders))
+        labels = snapshot.folders if labels is None else labels
+        reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
+        with listing_on_all_cores(self.spark):
+            return reader.parquet(*[f"{self.path}/{snapshot.folders[label]}" for label in labels])
+
+    def labels_touched(self, snapshot: Snapshot, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that these rows belong to."""
+        if self._partition is None:
+            return list(snapshot.folders)
+        partitions = rows.select(self._partition).distinct().collect()
+        return snapshot.labels_in({row[0] for row in partitions})
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._rewrite(self.latest(), rows, {}, progress)
+        base = self.latest()
+        self._commit(base, rows.schema, self._write(base, rows), progress)
+
+    def rewrite(
+        self,
+        base: Snapshot | None,
+        labels: Collection[str],
+        rows: DataFrame,
+        progress: int | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
+        """Put ``rows`` in the place of some of a version's folders.
+
+        With ``rows_per_file``, the rows are written as they are distributed, in files that small.
+        """
+        kept = base.without(labels) if base else {}
+        self._commit(base, rows.schema, kept | self._write(base, rows, rows_per_file), progress)
 
     def append(self, rows: DataFrame, progress: int) -> DataFrame:
         """Add the rows of one step, and return them as stored.
@@ -72,13 +130,11 @@ class SnapshotTable:
         If the latest step is repeated, the rows of its first attempt stay. The new ones are still
         computed, because a stateful stream saves its state only when its batch is read.
         """
-        base, label = self.latest(), str(progress)
-        folder = self._new_folder(base)
-        rows.write.parquet(f"{self.path}/{folder}")
-        if base is None or not self._has_reached(base, progress):
-            folders = (base.folders if base else {}) | {label: folder}
-            base = self._commit(base, rows.schema, folders, progress)
-        return self._read(base, {label})
+        base, suffix = self.latest(), f".0.{progress}"
+        added = {label + suffix: folder for label, folder in self._write(base, rows).items()}
+        if base is None or not self.has_reached(base, progress):
+            base = self._commit(base, rows.schema, (base.folders if base else {}) | added, progress)
+        return self.read(base, [label for label in base.folders if label.endswith(suffix)])
 
     def update(self, changes: DataFrame, combine: Combine, progress: int | None = None) -> None:
         """Replace the partitions that ``changes`` touches with ``combine(stored, changes)``.
@@ -88,14 +144,34 @@ class SnapshotTable:
         """
         base = self.latest()
         if base is None:
-            self._rewrite(None, changes, {}, progress)
-        elif progress is None or not self._has_reached(base, progress):
-            touched = set(base.folders)
-            if self._partition is not None:
+            self.rewrite(None, [], changes, progress)
+        elif progress is None or not self.has_reached(base, progress):
+            if self._partition is not None and not changes.is_cached:
                 changes = checkpoint(changes)
-                touched = {row[0] for row in changes.select(self._partition).distinct().collect()}
-            kept = {label: path for label, path in base.folders.items() if label not in touched}
-            self._rewrite(base, combine(self._read(base, touched), changes), kept, progress)
+            touched = self.labels_touched(base, changes)
+            self.rewrite(base, touched, combine(self.read(base, touched), changes), progress)
+
+    def compact(self) -> None:
+        """Merge appended folders of like size, so that their number grows only logarithmically.
+
+        The latest step's stay as they are, in case that step is repeated.
+        """
+        base, alike = self.latest(), defaultdict(dict)
+        for label in base.folders if base else []:
+            match label.split("."):
+                case [partition, size_class, step] if int(step) != base.progress:
+                    alike[partition, int(size_class)][int(step)] = label
+
+        full = {key: steps for key, steps in alike.items() if len(steps) >= FOLDERS_PER_MERGE}
+        if full:
+            labels = [label for steps in full.values() for label in steps.values()]
+            names = {
+                partition: f"{partition}.{size_class + 1}.{max(steps)}"
+                for (partition, size_class), steps in sorted(full.items())
+            }
+            rows = self.read(base, labels)
+            merged = {names[label]: folder for label, folder in self._write(base, rows).items()}
+            self._commit(base, rows.schema, base.without(labels) | merged, base.progress)
 
     def unused_folders(self) -> list[str]:
         """The folders of older or failed writes that the current version doesn't need.
@@ -105,12 +181,23 @@ class SnapshotTable:
         snapshot = self.latest()
         if snapshot is None:
             return []
-        used = {folder.split("/")[0] for folder in snapshot.folders.values()}
+        used = set(snapshot.folders.values())
+        partly_used = {folder.split("/")[0] for folder in used if "/" in folder}
         written = [name for name in Folder(self.spark, self.path).names() if name[0].isdigit()]
-        finished = [name for name in written if int(name.split("-")[0]) <= snapshot.version]
-        return [f"{self.path}/{name}" for name in sorted(finished) if name not in used]
-
-    def _has_reached(self, snapshot: Snapshot, progress: int) -> bool:
+        finished = {name for name in written if int(name.split("-")[0]) <= snapshot.version}
+        for name in partly_used:
+            finished |= set(self._partitions_in(name).values())
+        return [f"{self.path}/{name}" for name in sorted(finished - used - partly_used)]
+
+    def remove_own_unused(self) -> None:
+        """Remove the unused folders that this very object wrote. No reader may still need them."""
+        for path in self.unused_folders():
+            if path.removeprefix(f"{self.path}/").split("/")[0] in self._own_folders:
+                folder = Folder(self.spark, path)
+                folder.file_system.delete(folder.location, True)
+
+    def has_reached(self, snapshot: Snapshot, progress: int) -> bool:
+        """Whether a version holds this step already. It is an error if it holds a later one."""
         if snapshot.progress is not None and snapshot.progress > progress:
             raise ValueError(
                 f"{self.path} already holds step {snapshot.progress} but was given step "
@@ -118,32 +205,29 @@ class SnapshotTable:
             )
         return snapshot.progress == progress
 
-    def _read(self, snapshot: Snapshot, labels: set[str]) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}" for label, folder in snapshot.folders.items() if label in labels
-        ]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
-
-    def _rewrite(
-        self, base: Snapshot | None, rows: DataFrame, kept: dict[str, str], progress: int | None
-    ) -> None:
-        folder = self._new_folder(base)
-        target = f"{self.path}/{folder}"
+    def _write(
+        self, base: Snapshot | None, rows: DataFrame, rows_per_file: int = 0
+    ) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each partition."""
+        folder = f"{version_after(base):010d}-{uuid.uuid4().hex[:8]}"
+        self._own_folders.add(folder)
         if self._partition is None:
-            rows.write.parquet(target)
-            written = {_WHOLE_TABLE: folder}
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {_WHOLE_TABLE: folder}
+        labelled = rows.withColumn("part", self._partition)
+        if rows_per_file:
+            writer = labelled.write.option("maxRecordsPerFile", rows_per_file)
         else:
-            labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
-            labelled.write.partitionBy("part").parquet(target)
-            written = {
-                name.removeprefix("part="): f"{folder}/{name}"
-                for name in Folder(self.spark, target).names()
-                if name.startswith("part=")
-            }
-        self._commit(base, rows.schema, kept | written, progress)
+            writer = labelled.hint("rebalance", "part").write
+        writer.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return self._partitions_in(folder)
 
-    def _new_folder(self, base: Snapshot | None) -> str:
-        return f"{version_after(base):010d}-{uuid.uuid4().hex[:8]}"
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        return {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in Folder(self.spark, f"{self.path}/{folder}").names()
+            if name.startswith("part=")
+        }
 
     def _commit(
         self,
@@ -152,7 +236,7 @@ class SnapshotTable:
         folders: dict[str, str],
         progress: int | None,
     ) -> Snapshot:
-        snapshot = Snapshot(version_after(base), progress, schema.jsonValue(), folders)
+        snapshot = Snapshot(version_after(base), progress, schema.jsonValue(), folders, self._notes)
         self._versions.add_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
         return snapshot
 

@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.config import Zones
-from retail_marts.session import is_local
+from retail_marts.session import default_settings, is_local
+
+# Options for every stream of files. Spark would otherwise ignore a file that is a week older than
+# the newest, and take a backlog of any size as one batch, all of which a stop would undo.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 16 << 30}
 
 # One list for each open ``discarding_scratch`` block, of the scratch paths handed out within it.
 _open_blocks: list[list[str]] = []
@@ -66,6 +70,13 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
+def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark lists many folders with one task per core, not one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: tasks})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which the cluster names in ``spark.checkpoint.dir``.
 

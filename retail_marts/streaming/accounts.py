@@ -15,7 +15,13 @@ from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import publish
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.ledgers import add_up, book_revenue, first_sightings, upsert_by
+from retail_marts.streaming.ledgers import (
+    add_up,
+    book_revenue,
+    first_sightings,
+    invoice_register,
+    upsert_by,
+)
 from retail_marts.streaming.runner import cached, for_each_batch
 
 
@@ -25,9 +31,9 @@ def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones)
     The invoices already counted are kept as rows of their own, not as a set per customer, which
     for a marketplace account would outgrow any task.
     """
-    spark, name = lines.sparkSession, "customer_totals"
-    totals = SnapshotTable(spark, zones.output_of(name))
-    invoices_seen = SnapshotTable(spark, f"{zones.state_of(name)}/invoices")
+    spark, name, buckets = lines.sparkSession, "customer_totals", zones.key_buckets
+    totals = SnapshotTable.bucketed(spark, zones.output_of(name), F.col("customer_id"), buckets)
+    invoices_seen = invoice_register(spark, f"{zones.state_of(name)}/invoices", buckets)
     add = add_up(
         ["customer_id"],
         ["invoice_count", "cents"],
@@ -52,10 +58,11 @@ def update_top_countries(updates: DataFrame, first_load: DataFrame, zones: Zones
 
     More rows of the latest ``batch_date`` may still be on their way, and could make a move
     ambiguous. So that day's rows are stored beside the accounts and count towards the ranking, but
-    are merged for good only when a later day arrives.
+    are merged for good only when a later day arrives in their bucket.
     """
     name = "current_top_countries"
-    accounts = SnapshotTable(updates.sparkSession, f"{zones.state_of(name)}/accounts")
+    path, key = f"{zones.state_of(name)}/accounts", F.col(CUSTOMERS.key)
+    accounts = SnapshotTable.bucketed(updates.sparkSession, path, key, zones.key_buckets)
     if accounts.latest() is None:
         accounts.replace(_settled(CUSTOMERS.accepted(first_load)))
 

@@ -13,8 +13,7 @@ from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.lateness import on_time_lines, with_watermark
-from retail_marts.streaming.runner import append_to_table
+from retail_marts.streaming.lateness import append_in_order, on_time_lines, with_watermark
 
 NAME = "quick_cancellations"
 
@@ -53,14 +52,13 @@ def pair_quick_cancellations(lines: DataFrame, minutes: int = 60) -> DataFrame:
 
 def record_quick_cancellations(lines: DataFrame, zones: Zones) -> DataFrame:
     """Append the pairs that the waiting lines complete, each once, and return the table."""
-    pairs = pair_quick_cancellations(lines)
-    return append_to_table(pairs, zones.output_of(NAME), zones.state_of(NAME))
+    return append_in_order(lines, pair_quick_cancellations, zones, NAME)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw orders through ``record_quick_cancellations``."""
     zones = scratch_zones(spark)
-    for lines in replay.arrivals(RawTables(spark, data_dir).orders):
+    for lines in replay.arrivals(RawTables(spark, data_dir).orders, whole=True):
         pairs = record_quick_cancellations(lines, zones)
     return pairs
 

@@ -37,7 +37,12 @@ def first_copies(lines: DataFrame) -> DataFrame:
 def store_distinct_lines(lines: DataFrame, zones: Zones) -> DataFrame:
     """Append the waiting lines that were never seen before, and return the table."""
     table = SnapshotTable(lines.sparkSession, zones.output_of(NAME))
-    for_each_batch(first_copies(lines), table.append, zones.state_of(NAME))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.compact()
+        table.append(batch, batch_id)
+
+    for_each_batch(first_copies(lines), store, zones.state_of(NAME))
     return table.read()
 
 

@@ -4,6 +4,9 @@ The joins run inside each micro-batch rather than ahead of a streaming aggregate
 adaptive execution off and a bestseller's lines would all go to one task.
 """
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from retail_marts.functions.money import to_money
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
 from retail_marts.operators.joins import stack
-from retail_marts.operators.valuation import sales_by_country
+from retail_marts.operators.valuation import sum_by_country, with_value
 from retail_marts.plans.dimension_load import read_published
 from retail_marts.plans.fact_load import publish_archived_dimensions
 from retail_marts.reports.countries import mean_transaction
@@ -21,34 +24,39 @@ from retail_marts.schemas import ORDER_COLUMNS, ORDER_HEADERS
 from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.csv_files import stream_orders
+from retail_marts.sources.publications import Publication, publish_together
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.sinks import publish_all
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones, working_folder
-from retail_marts.streaming.ledgers import add_up, first_sightings
+from retail_marts.streaming.ledgers import add_up, first_sightings, invoice_register
 from retail_marts.streaming.runner import cached, for_each_batch
 
+NAME = "fact_reports"
+
 _COUNTRY_AMOUNTS = ["cents", "invoiced_cents", "invoiced_lines", "transactions"]
 
 
 def update_fact_reports(
     lines: DataFrame, products: DataFrame, customers: DataFrame, zones: Zones
-) -> dict[str, DataFrame]:
-    """Book the waiting lines, replace the three reports in full, and return them by name.
+) -> Publication:
+    """Book the waiting lines, publish the three reports in one step, and return them.
 
     The reports equal their batch versions over all lines so far, however late these came and
-    however an invoice was spread over files.
+    however an invoice was spread over files. A run without new files adds no version, and one that
+    fails leaves the last.
     """
-    spark, state = lines.sparkSession, zones.state_of("fact_reports")
+    spark, state = lines.sparkSession, zones.state_of(NAME)
     countries = SnapshotTable(spark, f"{state}/countries")
-    invoices_seen = SnapshotTable(spark, f"{state}/invoices")
+    invoices_seen = invoice_register(spark, f"{state}/invoices", zones.key_buckets)
     dearest = SnapshotTable(spark, f"{state}/dearest")
+    latest = F.max("file_hour").alias("file_hour")
 
     def book_sales(batch: DataFrame, batch_id: int) -> None:
-        with cached(sales_by_country(batch, products, customers, ["invoice_no"])) as sales:
-            valued = sales.dropna(subset=["invoice_no", "cents"]).select("invoice_no", "country")
-            totals = _country_totals(sales, first_sightings(valued, invoices_seen, batch_id))
-            countries.update(totals, add_up(["country"], _COUNTRY_AMOUNTS), batch_id)
+        valued, amounts = with_value(batch, products), ["line_count", "cents"]
+        with cached(sum_by_country(valued, customers, ["invoice_no"], amounts, latest)) as sales:
+            paid = sales.dropna(subset=["invoice_no", "cents"]).select("invoice_no", "country")
+            totals = _country_totals(sales, first_sightings(paid, invoices_seen, batch_id))
+            countries.update(totals, add_up(["country"], _COUNTRY_AMOUNTS, latest), batch_id)
 
     def book(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -58,7 +66,8 @@ def update_fact_reports(
                 lambda: dearest.update(dearest_lines(batch, products), _rank_together, batch_id),
             )
 
-    for_each_batch(type_orders(lines.select(ORDER_COLUMNS)), book, f"{state}/progress")
+    typed = type_orders(lines.select(*ORDER_COLUMNS, "file_hour"))
+    for_each_batch(typed, book, f"{state}/progress")
 
     totals = countries.read()
     with_invoices = totals.where(F.col("invoiced_lines") > 0)
@@ -69,10 +78,12 @@ def update_fact_reports(
         "country_avg_transaction": with_invoices.select("country", mean),
         "monthly_top_prices": dearest.read(),
     }
-    return publish_all(reports, zones)
+    seconds = totals.agg(F.max("file_hour").cast("double")).first()[0]
+    as_of = None if seconds is None else datetime.fromtimestamp(seconds, UTC)
+    return publish_together(reports, zones.output_of(NAME), as_of, countries.latest().progress)
 
 
-def load_new_facts(spark: SparkSession, source: CsvSource, zones: Zones) -> dict[str, DataFrame]:
+def load_new_facts(spark: SparkSession, source: CsvSource, zones: Zones) -> Publication:
     """The hourly job: ``update_fact_reports`` from the raw zone and the published dimensions."""
     return update_fact_reports(
         stream_orders(spark, source),
@@ -88,8 +99,22 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_archived_dimensions(raw, zones)
     with working_folder(spark) as inbox:
         for orders in replay.deliveries(raw.orders, "file_hour"):
-            reports = load_new_facts(spark, replay.deliver_csv(orders, ORDER_HEADERS, inbox), zones)
-    return stack(reports, "report")
+            current = load_new_facts(spark, replay.deliver_csv(orders, ORDER_HEADERS, inbox), zones)
+    return stack(current.reports, "report")
+
+
+def report_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the raw orders a quarter at a time, and return each version that readers got."""
+    raw, zones = RawTables(spark, data_dir), scratch_zones(spark)
+    publish_archived_dimensions(raw, zones)
+    dimensions = [read_published(spark, zones, dimension) for dimension in (PRODUCTS, CUSTOMERS)]
+    versions = []
+    for lines in replay.as_stream(replay.quarters(raw.orders.replace("", None))):
+        current = update_fact_reports(lines, *dimensions, zones)
+        number, as_of = F.lit(current.version), F.lit(current.as_of).cast("timestamp")
+        rows = stack(current.reports, "report")
+        versions.append(rows.select(number.alias("version"), as_of.alias("as_of"), "*"))
+    return reduce(DataFrame.union, versions)
 
 
 def _country_totals(sales: DataFrame, new_transactions: DataFrame) -> DataFrame:
@@ -102,6 +127,7 @@ def _country_totals(sales: DataFrame, new_transactions: DataFrame) -> DataFrame:
             F.sum(F.when(invoiced, F.col("cents"))).alias("invoiced_cents"),
             F.sum(F.when(invoiced, F.col("line_count"))).alias("invoiced_lines"),
             F.count("is_new").alias("transactions"),
+            F.max("file_hour").alias("file_hour"),
         )
     )
 

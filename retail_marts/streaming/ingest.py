@@ -6,11 +6,12 @@ from retail_marts.config import Zones
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import load_star
 from retail_marts.operators.enrich import enrich
+from retail_marts.plans import compaction
 from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.runner import append_to_table
+from retail_marts.streaming.runner import append_to_table, for_each_batch
 
 
 def ingest_lines(lines: DataFrame, zones: Zones) -> DataFrame:
@@ -19,6 +20,14 @@ def ingest_lines(lines: DataFrame, zones: Zones) -> DataFrame:
     return append_to_table(typed, zones.output_of("order_lines"), zones.state_of("order_lines"))
 
 
+def ingest_for_compaction(lines: DataFrame, zones: Zones) -> DataFrame:
+    """Load new lines into the order table that can be compacted, and return it."""
+    table = compaction.OrderTable(lines.sparkSession, zones.output_of(compaction.NAME))
+    needed = lines.select(*ORDER_COLUMNS, "file_hour")
+    for_each_batch(needed, table.load, zones.state_of(compaction.NAME))
+    return table.read()
+
+
 def ingest_enriched(
     lines: DataFrame, products: DataFrame, customers: DataFrame, zones: Zones
 ) -> DataFrame:

@@ -4,11 +4,15 @@ That is decided per line, from its own date and arrival. A watermark alone can't
 dated ten years ahead would make all the others late, and the result would depend on the batching.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.config import Zones
 from retail_marts.functions.dates import HOUR, seconds_between
 from retail_marts.operators.conform import dated_orders
+from retail_marts.streaming.runner import append_to_table, saved_watermark
 
 ALLOWED_DELAY_HOURS = 48
 
@@ -28,6 +32,24 @@ def with_watermark(on_time: DataFrame) -> DataFrame:
     """Give ``on_time_lines`` a watermark, which serves only to free old state.
 
     It trails by more than the allowed delay, so it drops nothing as long as the files are read in
-    the order in which they arrived.
+    the order in which they arrived. ``append_in_order`` deals with those that are not.
     """
     return on_time.withWatermark("invoice_date", f"{ALLOWED_DELAY_HOURS + 1} hours")
+
+
+def append_in_order(
+    lines: DataFrame, job: Callable[[DataFrame], DataFrame], zones: Zones, name: str
+) -> DataFrame:
+    """Append the results of a job that uses ``with_watermark``, and return its table.
+
+    A file may be held up and land days after newer ones. Its lines are on time by their own dates,
+    but the state that they belong with is gone. They go to the error zone as they were sent.
+    """
+    progress = zones.state_of(name)
+    watermark = F.lit(saved_watermark(lines.sparkSession, progress)).cast("long")
+    overtaken = F.coalesce(F.unix_millis("invoice_date") <= watermark, F.lit(False))
+    typed = on_time_lines(lines.withColumn("as_sent", F.struct(*lines.columns)))
+    set_aside = typed.where(overtaken).select("as_sent.*")
+    append_to_table(set_aside, zones.errors_of(name), f"{progress}_set_aside")
+    in_order = typed.where(~overtaken).drop("as_sent")
+    return append_to_table(job(in_order), zones.output_of(name), progress)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import to_money
@@ -43,16 +43,28 @@ def upsert_by(key: str, merge_rows: Combine | None = None) -> Combine:
     return combine
 
 
+def invoice_register(spark: SparkSession, path: str, buckets: int) -> SnapshotTable:
+    """A table for ``first_sightings`` of keys with an ``invoice_no``.
+
+    Numbers that differ only in their last four characters share a bucket. Invoices are numbered in
+    sequence, so an hour's batch touches few buckets however long the history is.
+    """
+    number_range = F.left("invoice_no", F.length("invoice_no") - 4)
+    return SnapshotTable.bucketed(spark, path, number_range, buckets)
+
+
 def first_sightings(keys: DataFrame, seen: SnapshotTable, batch_id: int) -> DataFrame:
     """Those of a batch's distinct ``keys`` that no earlier batch had. They are added to ``seen``.
 
     This gives exact distinct counts, which a streaming aggregate can't. A repeated batch gets the
-    same answer, and nulls in a key compare as equal. The stored keys are first narrowed to the
-    batch's own, so they aren't shuffled while a batch is small enough for Spark to broadcast.
+    same answer, and nulls in a key compare as equal. Only the partitions that the keys touch are
+    read, and those are narrowed to the batch's keys before anything is shuffled.
     """
-    if seen.latest() is None:
+    seen.compact()
+    base = seen.latest()
+    if base is None:
         return seen.append(keys, batch_id)
     key = F.struct(*keys.columns).alias("key")
-    batch = keys.select(key)
-    known = seen.read().select(key).join(batch, "key", "left_semi")
+    batch, nearby = keys.select(key), seen.read(base, seen.labels_touched(base, keys))
+    known = nearby.select(key).join(batch, "key", "left_semi")
     return seen.append(batch.join(known, "key", "left_anti").select("key.*"), batch_id)

@@ -1,6 +1,7 @@
 """Keep each product's mean price and net units current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
 from retail_marts.operators.dimensions import PRODUCTS
@@ -19,9 +20,10 @@ def update_price_volume(lines: DataFrame, products: DataFrame, zones: Zones) ->
     """Add the waiting lines to the stored report, and return it.
 
     The stream's state is one running total per product. Only the products that a batch changes are
-    priced and written, and writing them twice does no harm.
+    priced, only their buckets are rewritten, and writing them twice does no harm.
     """
-    report = SnapshotTable(lines.sparkSession, zones.output_of(NAME))
+    path, key = zones.output_of(NAME), F.col("stock_code")
+    report = SnapshotTable.bucketed(lines.sparkSession, path, key, zones.key_buckets)
 
     def store(changed: DataFrame, _: int) -> None:
         with cached(changed), cached(price_against_units(changed, products)) as priced:

@@ -1,5 +1,6 @@
 """Run a stream over the input that is waiting, and stop."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,7 +22,10 @@ STATE_DEFAULTS = {
 
 
 def run_waiting(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
-    """Process what has arrived since the run that last used the folder ``progress``, and stop."""
+    """Process what has arrived since the run that last used the folder ``progress``, and stop.
+
+    It is an error if a watermark dropped any row.
+    """
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         # Nothing coalesces state partitions, and Spark's 200 would swamp a single machine.
@@ -32,6 +36,9 @@ def run_waiting(spark: SparkSession, writer: DataStreamWriter, progress: str) ->
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError(f"{dropped} rows came out of order within one run of {progress}")
 
 
 def append_to_table(stream: DataFrame, path: str, progress: str) -> DataFrame:
@@ -60,6 +67,16 @@ def has_run(spark: SparkSession, progress: str) -> bool:
     return bool(Folder(spark, f"{progress}/commits").names())
 
 
+def saved_watermark(spark: SparkSession, progress: str) -> int | None:
+    """The watermark that a stream's next batch starts from, in milliseconds, if it has one yet."""
+    commits = Folder(spark, f"{progress}/commits")
+    batches = [name for name in commits.names() if name.isdigit()]
+    if not batches:
+        return None
+    last = commits.read_text(max(batches, key=int)).splitlines()[-1]
+    return json.loads(last)["nextBatchWatermarkMs"] or None
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several uses. A lost part is read again from its files.

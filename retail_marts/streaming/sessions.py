@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from retail_marts.config import Zones
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
+from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.lateness import on_time_lines, with_watermark
-from retail_marts.streaming.runner import append_to_table, has_run
+from retail_marts.streaming.lateness import append_in_order, on_time_lines, with_watermark
+from retail_marts.streaming.runner import has_run
 
-NAME = "invoice_sessions"
+NAME, OPEN = "invoice_sessions", "open_invoice_sessions"
+
+# Spark names the state's columns after the aggregate functions in ``sessionize``.
+_STATE_COLUMNS = ["invoice_no", "min", "max", "count", "sum"]
 
 
 def sessionize(lines: DataFrame, gap: str = "60 minutes") -> DataFrame:
@@ -32,20 +36,28 @@ def update_sessions(lines: DataFrame, zones: Zones) -> DataFrame:
     """Take in the waiting lines, and return all sessions: the closed ones and the open ones.
 
     A session is appended to the table once no on-time line can extend it or join it to another.
-    Until then it lives in the stream's state, which is where this reads it.
+    Until then it lives in the stream's state, from which each run publishes the open sessions as a
+    versioned table.
     """
-    spark, progress = lines.sparkSession, zones.state_of(NAME)
-    closed = append_to_table(sessionize(lines), zones.output_of(NAME), progress)
-    if not has_run(spark, progress):
-        return closed
-    # The state names its columns after the aggregate functions in ``sessionize``.
-    state = spark.read.format("statestore").load(progress).select("value.*")
-    return closed.union(state.select("invoice_no", "min", "max", "count", "sum"))
+    closed = append_in_order(lines, sessionize, zones, NAME)
+    still_open = SnapshotTable(lines.sparkSession, zones.output_of(OPEN))
+    still_open.replace(_open_sessions(closed, zones.state_of(NAME)))
+    return closed.union(still_open.read())
 
 
 def stream_invoice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw orders through ``update_sessions``."""
     zones = scratch_zones(spark)
-    for lines in replay.arrivals(RawTables(spark, data_dir).orders):
+    for lines in replay.arrivals(RawTables(spark, data_dir).orders, whole=True):
         sessions = update_sessions(lines, zones)
     return sessions
+
+
+def _open_sessions(closed: DataFrame, progress: str) -> DataFrame:
+    if not has_run(closed.sparkSession, progress):
+        return closed.limit(0)
+    state = closed.sparkSession.read.format("statestore").load(progress).select("value.*")
+    expected = {name: kind for name, (_, kind) in zip(_STATE_COLUMNS, closed.dtypes, strict=True)}
+    if not expected.items() <= dict(state.dtypes).items():
+        raise RuntimeError(f"Expected {expected} in the stream's state, but it has {state.dtypes}")
+    return state.select(_STATE_COLUMNS).toDF(*closed.columns)

@@ -9,6 +9,7 @@ import pytest
 from retail_marts import catalog
 from retail_marts.cli import STREAMS, main
 from retail_marts.config import DEFAULT_CONFIG_PATH, load_settings
+from retail_marts.sources.publications import read_publication
 from retail_marts.sources.sinks import read_rejects
 from tests.support import ORDER_HEADER, Stop, assert_rows, rows, stop, write_tables
 
@@ -80,6 +81,15 @@ def test_a_refresh_after_a_stop_leaves_one_whole_run(spark, run, output, tmp_pat
     assert_rows(output("monthly_top_prices"), [(2024, 1, "20", 4.0, rank) for rank in (1, 2, 3)])
 
 
+def test_further_columns_can_be_published_as_columns(spark, run, output, tmp_path):
+    Path("wide.toml").write_text("extra_dimension_columns = true" + CONFIG.format(root=tmp_path))
+    run("--config", "wide.toml", "load-dimensions")
+
+    assert_rows(output("products").select("stock_code", "Shelf"), [("10", None), ("20", "top")])
+    rejects = read_rejects(spark, str(tmp_path / "errors/products"))
+    assert_rows(rejects.select("stock_code", "Shelf"), [("POST", None), ("30", "low")])
+
+
 def test_the_fact_load_sees_a_new_price_only_once_it_is_published(run, output, tmp_path):
     run("load-dimensions")
     (tmp_path / "raw/products.csv").write_text("StockCode,Description,UnitPrice\n10,KITE,3\n")
@@ -105,7 +115,7 @@ def test_the_fact_load_can_follow_the_daily_upserts(run, output, tmp_path):
     assert_rows(output("country_revenue"), [("Brill", 14.0), (None, 0.0)])
 
 
-def test_every_stream_runs_from_the_configuration(run, output, tmp_path):
+def test_every_stream_runs_from_the_configuration(spark, run, output, tmp_path, capsys):
     archive = Path(write_tables(tmp_path / "archive", customers_raw=[("ann", "Avalon")]))
     (archive / "customer_updates.parquet").unlink()
     (archive / "customer_updates.parquet").mkdir()
@@ -115,7 +125,13 @@ def test_every_stream_runs_from_the_configuration(run, output, tmp_path):
         run("stream", name)
         assert (tmp_path / "state" / name).is_dir()
 
-    assert_rows(output("country_revenue"), REVENUE)
+    run("compact")
+    run("unused", str(tmp_path / "output/order_table"))
+    assert len(capsys.readouterr().out.splitlines()) == 1
+
+    hourly = read_publication(spark, str(tmp_path / "output/fact_reports"))
+    assert_rows(hourly.reports["country_revenue"], REVENUE)
+    assert not (tmp_path / "output/country_revenue").exists()
     assert rows(output("order_lines").select("file_name").distinct()) == [("first + 100%.csv",)]
     assert rows(output("priced_order_lines").select("file_hour"))[0] == (datetime(2024, 1, 8, 11),)
     assert rows(output("quick_cancellations").select("cancel_invoice_no")) == [("C4",)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.config import CsvSource
 from retail_marts.crosscheck import sql_for
-from retail_marts.plans.dimension_load import dimension_load
+from retail_marts.plans.dimension_load import dimension_extra_columns, dimension_load
 from retail_marts.plans.fact_load import fact_load
 from retail_marts.plans.full_refresh import full_refresh
 from retail_marts.quality.files import order_file_audit
@@ -103,6 +103,64 @@ def test_further_columns_stay_available_by_name(spark, tmp_path):
     assert_rows(unpack_by_header(archived, CUSTOMER_HEADERS).drop("file_name"), expected)
 
 
+UNTIDY_FILES = [
+    '\ufeff\r\n \t\r\n"Note, free",CustomerID,Country\r\n"a, ""b""",1,Avalon\r\n\x0c\r\n,2',
+    'country,customerid\r"",3,surplus\r\rcountry,customerid\r Brill ,4',
+    "CustomerID,Country,Unused\n",
+    "",
+]
+
+
+def test_both_readers_agree_on_untidy_files(spark, tmp_path):
+    for number, text in enumerate(UNTIDY_FILES):
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+    files = [("any", ",", text) for text in UNTIDY_FILES]
+    archived = frame(spark, "file_name, field_delimiter, csv_text", files)
+    expected = [
+        ("1", "Avalon", {"Note, free": 'a, "b"'}),
+        (None, None, {"Note, free": "\x0c"}),
+        ("2", None, {"Note, free": None}),
+        *[("3", None, {}), ("customerid", "country", {}), ("4", " Brill ", {})],
+    ]
+
+    assert_rows(read_by_header(spark, [CsvSource(str(tmp_path))], CUSTOMER_HEADERS), expected)
+    assert_rows(unpack_by_header(archived, CUSTOMER_HEADERS).drop("file_name"), expected)
+
+
+def test_a_header_keeps_the_delimiters_and_quotes_inside_its_names(spark, tmp_path):
+    (tmp_path / "accounts.csv").write_text("""CustomerID||'a||"b"'||Country\n1||x||Avalon\n""")
+    source = CsvSource(str(tmp_path), {"delimiter": "||", "quote": "'"})
+    read = read_by_header(spark, [source], CUSTOMER_HEADERS)
+    assert rows(read) == [("1", "Avalon", {'a||"b"': "x"})]
+
+
+def test_every_header_name_becomes_one_column(spark, tmp_path):
+    files = [
+        ("a", ",", "StockCode,Description,Shelf,unit_price\n10, KITE ,top,text\nPOST,POSTAGE,low"),
+        ("b", ";", "SHELF;Description;StockCode;UnitPrice;\nlow;BOWL;20;4;nameless\n"),
+        ("c", ",", "StockCode,Size (cm.)\n"),
+    ]
+    accounts = [("d", "|", "CustomerID|Country\nann|Avalon\n")]
+    kite, bowl = ("products", "10", "KITE", None, None), ("products", "20", "BOWL", 4.0, None)
+
+    assert_rows(
+        dimension_extra_columns(
+            spark, write_tables(tmp_path, product_files=files, customer_files=accounts)
+        ),
+        [
+            *[(*kite, "shelf", "top"), (*kite, "unit_price", "text"), (*kite, "size (cm.)", None)],
+            *[(*bowl, "shelf", "low"), (*bowl, "unit_price", None), (*bowl, "size (cm.)", None)],
+            ("customers", "ann", None, None, "Avalon", None, None),
+        ],
+    )
+
+
+def test_a_streamed_file_may_have_a_long_name(spark, tmp_path):
+    name = "ü/" * 100
+    folder = write_tables(tmp_path, order_files=[(name, ANY_HOUR, f"{ORDER_HEADER}\n1,10,2")])
+    assert rows(order_file_stream(spark, folder)) == [(name, "1", "10", 2, None, None)]
+
+
 def test_a_swapped_order_header_can_be_made_an_error(spark, tmp_path):
     strict = CsvSource(str(tmp_path), {"enforceSchema": False})
     (tmp_path / "right.csv").write_text(f"\ufeff{ORDER_HEADER}\n1,10\n")

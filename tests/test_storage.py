@@ -47,7 +47,7 @@ def test_an_update_rewrites_only_its_partitions(spark, stock, tmp_path):
     after = table.latest().folders
 
     assert after["a"] == before["a"] and after["b"] != before["b"]
-    assert table.unused_folders() == []
+    assert table.unused_folders() == [f"{tmp_path}/{before['b']}"]
     reader = SnapshotTable(spark, str(tmp_path))
     assert_rows(reader.read(), [("a", 1), ("b", 2), ("b", 3), ("c", 4)])
 
@@ -71,6 +71,31 @@ def test_a_repeated_append_returns_its_first_attempt(spark, stock, tmp_path):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_appended_folders_are_merged_and_the_last_step_can_still_repeat(
+    spark, stock, tmp_path, monkeypatch, partitioned
+):
+    monkeypatch.setattr("retail_marts.sources.snapshots.FOLDERS_PER_MERGE", 2)
+    table = SnapshotTable(spark, str(tmp_path), F.col("shelf") if partitioned else None)
+    added = [("ab"[step % 3 == 0], step) for step in range(11)]
+    for step, row in enumerate(added):
+        table.append(stock(row), step)
+        table.compact()
+
+    assert len(table.latest().folders) <= 6
+    assert rows(table.append(stock(), 10)) == [added[10]]
+    assert_rows(table.read(), added)
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, stock, tmp_path):
+    shelves = [(shelf, 1) for shelf in "abcdefgh"]
+    SnapshotTable.bucketed(spark, str(tmp_path), F.col("shelf"), 3).replace(stock(*shelves))
+    table = SnapshotTable.bucketed(spark, str(tmp_path), F.col("shelf"), 64)
+    table.update(stock(*shelves), lambda stored, changes: stored.union(changes).distinct())
+
+    assert_rows(table.read(), shelves)
+
+
 def test_of_two_writers_the_second_fails(spark, stock, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(stock(("a", 1)))

@@ -1,11 +1,12 @@
 """Streams across restarts, repeated batches and late lines."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from retail_marts.crosscheck import sql_for
+from retail_marts.sources.publications import read_publication
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.streaming import (
     accounts,
@@ -13,12 +14,13 @@ from retail_marts.streaming import (
     dedup,
     fact_reports,
     ingest,
+    late_products,
     price_volume,
     revenue,
     runner,
     sessions,
 )
-from tests.support import assert_rows, customers, database, frame, products, rows
+from tests.support import Stop, assert_rows, customers, database, frame, products, rows, stop
 
 FEED = "invoice_no, stock_code, quantity, invoice_date, customer_id, file_hour timestamp"
 
@@ -57,6 +59,7 @@ def january(day: int, hour: int, minute: int = 0) -> datetime:
         revenue.incremental_monthly_revenue,
         revenue.stream_hourly_sales,
         revenue.stream_priced_on_arrival,
+        late_products.stream_late_products,
         dedup.stream_order_dedup,
         sessions.stream_invoice_sessions,
         cancellations.stream_quick_cancellations,
@@ -87,12 +90,12 @@ def test_a_batch_that_is_run_twice_counts_once(spark, odd_shop, configure, monke
 def test_a_run_before_any_file_gives_empty_reports(spark, deliver, dimensions, zones, tmp_path):
     (tmp_path / "inbox").mkdir()
     nothing = spark.readStream.schema(frame(spark, FEED, []).schema).parquet(f"{tmp_path}/inbox")
-    reports = fact_reports.update_fact_reports(nothing, *dimensions, zones)
+    reports = fact_reports.update_fact_reports(nothing, *dimensions, zones).reports
     assert [rows(report) for report in reports.values()] == [[], [], []]
     assert rows(sessions.update_sessions(nothing, zones)) == []
 
     lines = deliver(line("1", 3, "1/1/2024 9:00", january(1, 10)))
-    reports = fact_reports.update_fact_reports(lines, *dimensions, zones)
+    reports = fact_reports.update_fact_reports(lines, *dimensions, zones).reports
     assert rows(reports["country_avg_transaction"]) == [("Avalon", 6.0)]
 
 
@@ -141,6 +144,7 @@ def test_a_late_line_joins_two_open_sessions_which_then_close(spark, deliver, zo
     lines = deliver(line("1", 5, "1/9/2024 9:00", january(9, 10)))
     assert_rows(sessions.update_sessions(lines, zones), [joined, reused])
     assert rows(spark.read.parquet(zones.output_of(sessions.NAME))) == [joined]
+    assert rows(SnapshotTable(spark, zones.output_of(sessions.OPEN)).read()) == [reused]
 
 
 def test_a_cancellation_may_arrive_two_days_before_its_sale(deliver, zones):
@@ -167,6 +171,72 @@ def test_copies_of_a_sale_each_pair_up_but_share_their_state(spark, deliver, zon
     assert state.load(zones.state_of(cancellations.NAME)).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "results"),
+    [
+        (sessions.update_sessions, sessions.NAME, 2),
+        (cancellations.record_quick_cancellations, cancellations.NAME, 2),
+    ],
+)
+def test_an_overtaken_file_is_set_aside_not_dropped(spark, deliver, zones, job, name, results):
+    newer = [line(str(units), units, "1/5/2024 9:00", january(5, 10)) for units in (1, -1)]
+    overtaken = line("0", 1, "1/1/2024 9:00", january(1, 10))
+    job(deliver(*newer), zones)
+
+    assert job(deliver(overtaken, newer[1]), zones).count() == results
+    assert rows(spark.read.parquet(zones.errors_of(name))) == [overtaken]
+
+
+def test_rows_that_a_watermark_drops_fail_the_run(spark, deliver, zones, tmp_path):
+    for day in (9, 9, 1):
+        schema = deliver(line("1", 1, f"1/{day}/2024 9:00", january(day, 10))).schema
+    file_by_file = spark.readStream.option("maxFilesPerTrigger", 1).schema(schema)
+    with pytest.raises(RuntimeError, match="out of order"):
+        sessions.update_sessions(file_by_file.parquet(f"{tmp_path}/inbox"), zones)
+
+
+def test_only_a_whole_run_with_news_is_published(spark, deliver, dimensions, zones, monkeypatch):
+    def current() -> tuple:
+        found = read_publication(spark, zones.output_of(fact_reports.NAME))
+        return found.version, found.as_of, [len(rows(report)) for report in found.reports.values()]
+
+    lines = deliver(line("1", 3, "1/1/2024 9:00", january(1, 10)))
+    first = fact_reports.update_fact_reports(lines, *dimensions, zones)
+    fact_reports.update_fact_reports(lines, *dimensions, zones)
+
+    commit, lines = SnapshotTable._commit, deliver(line("1", 1, "1/1/2024 9:00", january(2, 0)))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(
+            SnapshotTable,
+            "_commit",
+            lambda table, *rest: (stop if zones.output in table.path else commit)(table, *rest),
+        )
+        fact_reports.update_fact_reports(lines, *dimensions, zones)
+    assert current() == (1, january(1, 10).replace(tzinfo=UTC), [1, 1, 1])
+
+    second = fact_reports.update_fact_reports(lines, *dimensions, zones)
+    assert current() == (2, january(2, 0).replace(tzinfo=UTC), [1, 1, 2])
+    assert rows(second.reports["country_avg_transaction"]) == [("Avalon", 8.0)]
+    assert rows(first.reports["country_avg_transaction"]) == [("Avalon", 6.0)]
+
+
+def test_a_line_waits_for_its_price_and_is_booked_once(spark, deliver, zones, monkeypatch):
+    def after(*changes: tuple) -> list[tuple]:
+        prices = frame(spark, "stock_code, day date, unit_price double", changes)
+        return [row[-3:] for row in rows(late_products.book_when_priced(lines, prices, zones))]
+
+    lines = deliver(line("1", 3, "1/2/2024 9:00", january(2, 10)))
+    withdrawn = [("10", None, 9.0), ("10", date(2024, 1, 2), None)]
+    free, dearer = ("10", date(2024, 1, 5), 0.0), ("10", date(2024, 1, 6), 4.0)
+    assert after(*withdrawn) == [("waiting", None, None)]
+    assert SnapshotTable(spark, zones.output_of(late_products.WAITING)).read().count() == 1
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(SnapshotTable, "replace", stop)
+        after(*withdrawn, free)
+    assert after(*withdrawn, free, dearer) == [("released", date(2024, 1, 5), 0.0)]
+
+
 def test_a_daily_batch_may_arrive_in_parts(spark, deliver, zones):
     first_load = customers(spark, ("ann", "Avalon"))
 

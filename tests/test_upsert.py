@@ -1,6 +1,7 @@
 """The one-pass merge, held against applying the batches one by one."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
 from retail_marts.operators.upsert import merge, upsert
 from retail_marts.plans.change_capture import capture_changes, product_change_capture
-from retail_marts.plans.daily_upsert import update_dimension, upsert_table
+from retail_marts.plans.daily_upsert import product_daily_upsert, update_dimension, upsert_table
 from retail_marts.quality.upserts import OUTCOMES, upsert_audit
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.sinks import read_rejects
@@ -125,7 +126,69 @@ def test_a_stopped_run_leaves_the_old_table_and_is_applied_once(spark, zones, mo
     )
 
 
+def test_late_batches_and_late_parts_of_a_batch_are_applied_once(spark, zones):
+    first, arrived = customers(spark, ("1", "A"), ("2", "A")), []
+
+    def after(*changes: tuple):
+        arrived.extend((key, country, date(2024, 1, day)) for key, country, day in changes)
+        updates = frame(spark, "customer_id, country, batch_date date", arrived)
+        return update_dimension(CUSTOMERS, first, updates, zones)
+
+    assert_rows(after(("1", "B", 3), ("2", "B", 3)), [("1", "B"), ("2", "B")])
+    late = [("1", "older", 2), ("2", "B", 3), ("3", "C", 2), ("4", "D", 3), ("5", None, 3)]
+    for table in (after(*late), after()):
+        assert_rows(table, [("1", "B"), ("2", "A"), ("3", "C"), ("4", "D")])
+
+    assert SnapshotTable(spark, zones.output_of("current_customers")).latest().version == 1
+    assert_rows(
+        read_rejects(spark, zones.errors_of("current_customers")).drop("batch_date", "version"),
+        [("5", None, "country"), *[("2", "B", "ambiguous")] * 2],
+    )
+
+
+def test_the_order_in_which_rows_arrive_does_not_matter(spark, odd_shop, zones):
+    raw = RawTables(spark, odd_shop)
+    turn = F.pmod(F.hash("description", "unit_price", "batch_date"), F.lit(3))
+    for last in range(3):
+        arrived = raw.product_updates.where(turn <= last)
+        table = update_dimension(PRODUCTS, raw.products, arrived, zones)
+
+    assert_rows(table, apply_one_by_one(odd_shop)[0])
+
+
+def test_a_one_key_batch_rewrites_one_bucket(spark, zones):
+    first = customers(spark, *[(str(key), "A") for key in range(200)])
+    updates = frame(spark, "customer_id, country, batch_date date", [("7", "B", date(2024, 1, 1))])
+    table = SnapshotTable(spark, zones.output_of("current_customers"))
+    update_dimension(CUSTOMERS, first, updates.limit(0), zones)
+    before = table.latest().folders
+
+    assert update_dimension(CUSTOMERS, first, updates, zones).count() == 200
+    assert len(before) == zones.key_buckets
+    assert len(before.items() - table.latest().folders.items()) == 1
+
+
+def test_the_daily_upsert_applies_a_captured_batch(spark, tmp_path, zones):
+    old = [("1", "KITE", "4"), ("2", "BOWL", "1"), ("3", "PEN", "2")]
+    export = "StockCode,Description,UnitPrice\n1,KITE,1e-7\n2,BOWL,2\n2,BOWL,3\n4,CUP,\n"
+    folder = write_tables(tmp_path / "raw", products_raw=old, product_files=[("all", ",", export)])
+    (tmp_path / "raw/product_updates.parquet").unlink()
+    as_updates = {"product_change_batch": f"{folder}/product_updates.parquet"}
+    zones = replace(zones, output_paths=as_updates)
+    product_change_capture(spark, folder, zones)
+
+    assert_rows(
+        product_daily_upsert(spark, folder, zones),
+        [("1", "KITE", 1e-7), ("2", "BOWL", 1.0), ("3", "PEN", 2.0), ("4", "CUP", None)],
+    )
+    assert_rows(
+        read_rejects(spark, zones.errors_of("product_change_batch")),
+        [("2", "several_new_rows"), ("3", "removed")],
+    )
+
+
 def test_changes_between_exports_equal_a_comparison_of_sets(spark, shop, tmp_path, zones):
+    day = date(2025, 1, 1)
     latest = [line[1:] for line in export_lines(shop, "product_files", PRODUCTS.headers)]
     old, new = defaultdict(set), defaultdict(set)
     for export, folder in ((old, shop), (new, write_tables(tmp_path / "new", products_raw=latest))):
@@ -140,19 +203,19 @@ def test_changes_between_exports_equal_a_comparison_of_sets(spark, shop, tmp_pat
 
     changed = [code for code in {*old, *new} if old[code] != new[code]]
     assert_rows(
-        product_change_capture(spark, shop, zones),
+        product_change_capture(spark, shop, zones, day),
         [(code, kind(code), highest(old[code]), highest(new[code])) for code in changed],
     )
     assert_rows(
-        spark.read.parquet(zones.output_of("product_change_batch")),
-        [(code, *record) for code in changed for record in new[code]],
+        PRODUCTS.accepted(spark.read.parquet(zones.output_of("product_change_batch"))),
+        [(code, *record, day) for code in changed for record in new[code]],
     )
 
 
 def test_the_captured_batch_carries_the_table_to_the_new_export(spark):
     old = products(spark, ("1", "KITE", "4"), ("2", "BOWL", "1"))
     new = products(spark, ("1", " KITE ", "4.0"), *[("2", "BOWL", "2")] * 2, ("3", "PEN", None))
-    changes, batch = capture_changes(old, new)
+    changes, batch, _ = capture_changes(old, new)
 
     assert_rows(changes, [("2", "changed", 1.0, 2.0), ("3", "added", None, None)])
     assert_rows(
