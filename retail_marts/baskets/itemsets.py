@@ -29,8 +29,7 @@ def mine_itemsets(orders: DataFrame, min_baskets: int = 20, max_size: int = 4) -
     while len(levels) < max_size and not sets.isEmpty():
         overlaps = find_overlaps(members, Threshold(min_baskets))
         sets = _numbered(_united(overlaps.pairs, sets))
-        found = lookup(overlaps.meetings, sets, ["item_a", "item_b"], "inner")
-        members = _members(found, F.col("group.basket"), F.col("item_a"))
+        members = _members(overlaps.meetings(sets), F.col("group.basket"), F.col("item_a"))
         levels.append(sets)
 
     columns = [

@@ -8,6 +8,9 @@ from retail_marts.sources.storage import scratch_table
 
 _STEPS_PER_CHECKPOINT = 5
 
+# A node with more links than this has them spread over several tasks.
+_HUB_DEGREE = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` on the undirected links ``a``, ``b`` the lowest it can reach, as ``root``.
@@ -28,29 +31,48 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(node, F.col("low").alias("root")).distinct()
 
 
-def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each ``node``'s ``degree`` and ``score`` on the undirected links ``a``, ``b``, ``weight``."""
+def pagerank(
+    links: DataFrame, steps: int = 20, damping: float = 0.85, hub_degree: int = _HUB_DEGREE
+) -> DataFrame:
+    """Each ``node``'s ``degree`` and ``score`` on the undirected links ``a``, ``b``, ``weight``.
+
+    The links are partitioned once and kept, and each step shuffles only scores. A lost part of them
+    is rebuilt from shared storage.
+    """
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
     )
     arcs = scratch_table(links.select(F.inline(both_ways), "weight"))
     nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    shares = scratch_table(lookup(arcs, nodes, ["node"]).select("node", "target", share))
+    salts = F.ceil(F.col("degree") / hub_degree).cast("int")
+    shares = lookup(arcs, nodes, ["node"]).select(
+        "node",
+        F.pmod(F.hash("target"), salts).alias("salt"),
+        "target",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(width, "node", "salt").sortWithinPartitions("node", "salt")
+    shares.persist()
 
     # Links go both ways, so every node receives something at each step and none drops out.
     even = 1 / max(nodes.count(), 1)
     received = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", "degree", F.lit(even).alias("score"))
-    for step in range(1, steps + 1):
-        scores = (
-            lookup(shares, scores, ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.count("*").alias("degree"), received.alias("score"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = scratch_table(scores)
+    try:
+        shares.count()
+        for step in range(1, steps + 1):
+            sent = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            scores = (
+                shares.join(sent, ["node", "salt"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.count("*").alias("degree"), received.alias("score"))
+            )
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = scratch_table(scores)
+    finally:
+        shares.unpersist()
     return scores
 
 

@@ -68,6 +68,16 @@ def as_of_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: s
     return lookup(rows, carry_forward(moments, changes, keys, time), [*keys, time])
 
 
+def lookup_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """``as_of_join`` for keys with few changes, which each row searches. Reads ``rows`` once."""
+    values = [column for column in changes.columns if column not in (*keys, time)]
+    newest_first = F.sort_array(F.collect_list(F.struct(time, *values)), asc=False)
+    histories = changes.groupBy(*keys).agg(newest_first.alias("_history"))
+    so_far = F.filter("_history", lambda own: own[time].isNull() | (own[time] <= F.col(time)))
+    latest = lookup(rows, histories, keys).withColumn("_change", F.get(so_far, 0))
+    return latest.select(*rows.columns, "_change.*")
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Several frames as one, each named in the column ``label``. Columns it lacks are null."""
     named = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]

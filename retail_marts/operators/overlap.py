@@ -53,12 +53,17 @@ class Overlaps:
     """The result of ``find_overlaps``.
 
     ``pairs`` has ``item_a`` below ``item_b``, ``size_a``, ``size_b`` and the number ``shared``.
-    ``meetings`` has ``group``, ``item_a`` and ``item_b`` for each group that these pairs share,
-    among rows of pairs that fell short.
+    ``members`` is a stored copy of the input.
     """
 
     pairs: DataFrame
-    meetings: DataFrame
+    members: DataFrame
+
+    def meetings(self, pairs: DataFrame) -> DataFrame:
+        """Each of some pairs once per ``group`` that it shares. Cheapest if ``item_a`` is rarer."""
+        of_a, of_b = (self.members.select("group", F.col("item").alias(f"item_{s}")) for s in "ab")
+        possible = lookup(of_a, pairs, ["item_a"], "inner")
+        return lookup(possible, of_b, ["group", "item_b"], "left_semi")
 
 
 def item_sizes(members: DataFrame) -> DataFrame:
@@ -94,8 +99,7 @@ def find_overlaps(members: DataFrame, threshold: Threshold, tile_size: int = TIL
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= needed)
     )
-    meeting = ["group", "item_a", "item_b"]
-    return Overlaps(pairs, proposed.select(meeting).union(confirmed.select(meeting)))
+    return Overlaps(pairs, members)
 
 
 def _in_large_groups(members: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:

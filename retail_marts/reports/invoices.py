@@ -15,27 +15,20 @@ def total_invoices(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per invoice number, with its size and value.
 
     Where the lines of an invoice disagree, it gets the lowest customer id and the earliest date.
-    The customer is found separately, from distinct ids: a minimum of text in the main aggregate
-    would make Spark sort all the lines instead of hashing them.
     """
-    invoiced = orders.where(F.col("invoice_no").isNotNull())
-    buyers = (
-        invoiced.groupBy("invoice_no", "customer_id")
-        .count()
-        .groupBy("invoice_no")
-        .agg(F.min("customer_id").alias("customer_id"), F.sum("count").alias("row_count"))
-    )
     totals = (
-        with_value(invoiced, products)
+        with_value(orders.where(F.col("invoice_no").isNotNull()), products)
         .groupBy("invoice_no")
         .agg(
+            F.min("customer_id").alias("customer_id"),
             F.min("invoice_date").alias("invoice_date"),
+            F.count("*").alias("row_count"),
             F.count_distinct("stock_code").alias("product_count"),
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
             to_money(F.sum("cents")).alias("revenue"),
         )
     )
-    return buyers.join(totals, "invoice_no").select(
+    return totals.select(
         "invoice_no",
         "customer_id",
         "invoice_date",

@@ -17,7 +17,7 @@ from retail_marts.operators.history import (
     sales_at_daily_prices,
     validity_periods,
 )
-from retail_marts.operators.joins import as_of_join, stack
+from retail_marts.operators.joins import lookup_as_of, stack
 from retail_marts.operators.ranking import top_overall
 from retail_marts.operators.upsert import upsert
 from retail_marts.operators.valuation import sales_by_country
@@ -81,7 +81,7 @@ def revenue_as_ordered(orders: DataFrame, prices: DataFrame, countries: DataFram
     Every dated line counts exactly once, and later batches never change earlier months.
     """
     lines = dated_orders(orders).withColumn("day", day_of(F.col("invoice_date")))
-    located = as_of_join(lines, countries, ["customer_id"], "day")
+    located = lookup_as_of(lines, countries, ["customer_id"], "day")
     return (
         sales_at_daily_prices(located, prices, "invoice_date", ["country"])
         .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "country")

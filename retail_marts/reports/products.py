@@ -22,8 +22,9 @@ def price_against_units(units: DataFrame, products: DataFrame) -> DataFrame:
     """Put each product's mean price beside its ``units``, and drop unknown products.
 
     A product that is listed k times has its units counted k times, as a join of the lines would.
+    Both sides are aggregates without a hot key, so a plain join can reuse their partitioning.
     """
-    return lookup(units, price_book(products), ["stock_code"], "inner").select(
+    return units.join(price_book(products), "stock_code").select(
         *units.drop("units").columns,
         F.col("mean_price").alias("average_unit_price"),
         (F.col("units") * F.col("listings")).alias("total_quantity_sold"),
@@ -68,7 +69,8 @@ def classify_by_revenue(
 ) -> DataFrame:
     """Rank the products that earn anything, and class them by the share of those ahead of them."""
     earners = (
-        lookup(net_units(orders), price_book(products), ["stock_code"], "inner")
+        net_units(orders)
+        .join(price_book(products), "stock_code")
         .select("stock_code", whole_cents(F.col("units") * F.col("unit_cents")).alias("cents"))
         .where(F.col("cents") > 0)
     )

@@ -9,6 +9,7 @@ from retail_marts.operators.conform import dated_orders
 from retail_marts.operators.dimensions import load_star
 from retail_marts.operators.subtotals import aggregate_grains
 from retail_marts.operators.valuation import sales_by_country, with_countries, with_value
+from retail_marts.sources.storage import scratch_table
 
 CUBE_GRAINS = {
     "country_month": ["country", "year", "month"],
@@ -26,8 +27,8 @@ DAYS_TO_A_YEAR_AGO = 364
 def build_cube(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and exact numbers of invoices and customers at every grain in ``CUBE_GRAINS``.
 
-    Distinct counts don't add up, so each grain needs its own copy of the input. The lines are
-    rolled up into invoices before they are copied.
+    Distinct counts don't add up, so each grain needs its own copy of what is counted. The lines are
+    rolled up into invoices for the one count, and further into customer-months for everything else.
     """
     invoices = (
         with_value(orders, products)
@@ -35,13 +36,24 @@ def build_cube(orders: DataFrame, products: DataFrame, customers: DataFrame) ->
         .groupBy("customer_id", "invoice_no", "year", "month")
         .agg(F.sum("cents").alias("cents"))
     )
-    return aggregate_grains(
-        with_countries(invoices, customers),
+    located = scratch_table(with_countries(invoices, customers))
+    finest = CUBE_GRAINS["country_month"]
+    customer_months = located.groupBy("customer_id", *finest).agg(
+        F.sum(F.col("cents") * F.col("accounts")).alias("cents")
+    )
+    by_customer = aggregate_grains(
+        customer_months,
         CUBE_GRAINS,
-        to_money(F.sum(F.col("cents") * F.col("accounts"))).alias("revenue"),
-        F.count_distinct("invoice_no").alias("invoice_count"),
+        to_money(F.sum("cents")).alias("revenue"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
+    invoice_count = F.count_distinct("invoice_no").alias("invoice_count")
+    by_invoice = aggregate_grains(located, CUBE_GRAINS, invoice_count)
+    return (
+        by_customer.unionByName(by_invoice, allowMissingColumns=True)
+        .groupBy("grain", *finest)
+        .agg(*[F.max(name).alias(name) for name in ("revenue", "invoice_count", "customer_count")])
+    )
 
 
 def daily_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def test_overlaps_are_exact_whatever_the_sizes_of_the_groups(spark, threshold):
     assert wanted
     assert_rows(overlaps.pairs, [(a, b, sizes[a], sizes[b], len(wanted[a, b])) for a, b in wanted])
     assert_rows(
-        [meeting for meeting in rows(overlaps.meetings) if meeting[1:] in wanted],
+        overlaps.meetings(overlaps.pairs).select("group", "item_a", "item_b"),
         [(number, *pair) for pair, where in wanted.items() for number in where],
     )
 
@@ -137,7 +137,8 @@ def test_components_follow_long_chains(spark):
     )
 
 
-def test_pagerank_equals_the_matrix_iteration(spark):
+@pytest.mark.parametrize("hub_degree", [2, 1000])
+def test_pagerank_equals_the_matrix_iteration(spark, hub_degree):
     links = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 3, 7), (4, 5, 1)]
     weights = np.zeros((6, 6))
     for a, b, weight in links:
@@ -147,6 +148,6 @@ def test_pagerank_equals_the_matrix_iteration(spark):
         scores = 0.15 / 6 + 0.85 * (weights / weights.sum(axis=0)) @ scores
 
     assert_rows(
-        pagerank(frame(spark, "a int, b int, weight int", links), steps=7),
+        pagerank(frame(spark, "a int, b int, weight int", links), 7, hub_degree=hub_degree),
         zip(range(6), (weights > 0).sum(axis=0).tolist(), scores.tolist()),
     )

@@ -6,12 +6,17 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from retail_marts.baskets.itemsets import mine_itemsets
 from retail_marts.catalog import QUERIES
+from retail_marts.config import CsvSource
+from retail_marts.operators import graph, overlap
 from retail_marts.operators.conform import purchases
 from retail_marts.operators.upsert import upsert
 from retail_marts.operators.valuation import with_value
+from retail_marts.schemas import CUSTOMER_HEADERS
+from retail_marts.sources import csv_files
 from retail_marts.sources.raw_tables import RawTables
-from tests.support import TABLE_COLUMNS, physical_plan, products
+from tests.support import TABLE_COLUMNS, orders, physical_plan, products
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -81,6 +86,62 @@ def test_a_small_batch_does_not_shuffle_the_table_that_it_is_merged_into(spark,
     assert merged.agg(F.sum("units")).first()[0] == 100_005
 
 
+def test_price_and_volume_shuffles_each_side_once(spark, small_shop, configure):
+    configure(NO_BROADCASTS)
+    assert physical_plan(QUERIES["price_volume"](spark, small_shop)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("name", ["invoice_totals", "revenue_at_order_time"])
+def test_the_orders_are_scanned_once(spark, small_shop, name):
+    assert physical_plan(QUERIES[name](spark, small_shop)).count("orders_raw.parquet") == 1
+
+
+@pytest.fixture
+def plans_stored_by(monkeypatch, configure):
+    """Record the plan of every working table that a module writes."""
+    configure(NO_BROADCASTS)
+
+    def watch(module) -> list[str]:
+        plans, write = [], module.scratch_table
+
+        def recording(table, *path):
+            plans.append(physical_plan(table))
+            return write(table, *path)
+
+        monkeypatch.setattr(module, "scratch_table", recording)
+        return plans
+
+    return watch
+
+
+def test_pagerank_shuffles_only_scores_from_step_to_step(spark, plans_stored_by):
+    plans = plans_stored_by(graph)
+    tree = spark.range(1, 50).selectExpr("id AS a", "id DIV 3 AS b", "1 AS weight")
+    graph.pagerank(tree, steps=4)
+
+    steps = plans[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(node#\w+, salt.*ENSURE", steps)) == 4
+    assert len(re.findall(r"Exchange hashpartitioning\(target", steps)) == 4
+
+
+def test_each_level_of_itemsets_expands_its_groups_once(spark, plans_stored_by):
+    plans = plans_stored_by(overlap)
+    lines = [(str(invoice), code, "1", None, None) for invoice in range(2) for code in "123"]
+
+    assert mine_itemsets(orders(spark, *lines), min_baskets=2, max_size=3).count() == 7
+    assert sum(plan.count("SortMergeJoin [sort_key") for plan in plans) == 2
+
+
+@pytest.mark.parametrize("options", [{}, {"quote": "'"}])
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, plans_stored_by, options):
+    plans = plans_stored_by(csv_files)
+    (tmp_path / "accounts.csv").write_text("CustomerID,Country\n1,Avalon\n")
+    read = csv_files.read_by_header(spark, [CsvSource(str(tmp_path), options)], CUSTOMER_HEADERS)
+
+    assert not any("SortAggregate" in plan for plan in plans)
+    assert not re.search("FileScan (csv|text)", physical_plan(read))
+
+
 def test_filters_on_the_date_do_not_parse_it_again(spark, small_shop):
     recent = purchases(RawTables(spark, small_shop).orders).where(F.year("invoice_date") > 2023)
     assert physical_plan(recent).count("gettimestamp") == 1
