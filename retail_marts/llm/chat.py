@@ -8,7 +8,7 @@ begin with the shorter, the template rewrites history.
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -52,6 +52,7 @@ _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _FORMATTED = pa.schema(
     [
         ("conv_id", pa.int64()),
+        ("part", pa.int64()),
         ("formatted", pa.string()),
         ("turn_spans", pa.list_(pa.struct([(name, pa.int32()) for name in TurnSpan._fields]))),
         ("loss_spans", pa.list_(_SPAN)),
@@ -95,24 +96,30 @@ def format_conversations(
     turns: DataFrame,
     template: Template = instruction_template,
     trained_roles: Collection[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
-    """One row per ``conv_id``, from rows with ``turn``, ``role`` and ``text``.
+    """One row per ``conv_id`` and ``part``, from rows with ``turn``, ``role`` and ``text``.
 
-    - ``formatted``: the template's rendering of the whole conversation;
+    - ``formatted``: the template's rendering of all its turns;
     - ``turn_spans``: a ``TurnSpan`` for each turn;
     - ``loss_spans``: the spans of the texts of the ``trained_roles``;
     - ``rewritten_at``: the first turn, from 0, whose arrival changed earlier output, or null.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and a
     repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored. A conversation becomes one value, so each must fit in a task's memory.
+    are ignored.
+
+    A whole conversation is part 0, and must fit in one value. With ``turns_per_part`` it is cut by
+    turn number into samples that different tasks format, however long it is.
     """
     ship_library(turns.sparkSession)
     role = F.coalesce("role", F.lit("")).alias("role")
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)
+    sample = F.col("conv_id").cast("long"), part.cast("long").alias("part")
     return (
-        turns.select(F.col("conv_id").cast("long"), "turn", role, text_or_empty().alias("text"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        turns.select(*sample, "turn", role, text_or_empty().alias("text"))
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
         .drop("turn")
         .mapInArrow(
             partial(_format, template=template, trained_roles=frozenset(trained_roles)),
@@ -167,17 +174,19 @@ def _text_span(turns: list[Turn], index: int, template: Template, length: int) -
         return np.frombuffer(template(stand_in).encode("utf-32-le"), np.uint32)
 
     one, other = code_points("a"), code_points("b")
-    differences = np.flatnonzero(one != other)
-    if not len(differences):
+    shorter = min(len(one), len(other))
+    from_start = np.flatnonzero(one[:shorter] != other[:shorter])
+    from_end = np.flatnonzero(one[::-1][:shorter] != other[::-1][:shorter])
+    if not len(from_start) or not len(from_end):
         return 0, 0
-    start, after = int(differences[0]), len(one) - 1 - int(differences[-1])
+    start, after = int(from_start[0]), min(int(from_end[0]), length)
     return min(start, length - after), length - after
 
 
 def _format(
     batches: Iterator[pa.RecordBatch], template: Template, trained_roles: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    def conversation(conv_id: int | None, rows: Iterator[dict]) -> dict:
+    def conversation(sample: tuple, rows: Iterator[dict]) -> dict:
         turns = [Turn(row["role"], row["text"]) for row in rows]
         formatted, spans, rewritten_at = locate_turns(turns, template)
         loss = [
@@ -185,9 +194,9 @@ def _format(
             for turn, span in zip(turns, spans)
             if turn.role in trained_roles
         ]
-        return dict(zip(_FORMATTED.names, [conv_id, formatted, spans, loss, rewritten_at]))
+        return dict(zip(_FORMATTED.names, [*sample, formatted, spans, loss, rewritten_at]))
 
     rows = (row for batch in batches for row in batch.to_pylist())
-    conversations = (conversation(*group) for group in groupby(rows, itemgetter("conv_id")))
+    conversations = starmap(conversation, groupby(rows, itemgetter("conv_id", "part")))
     for some in batched(conversations, _CONVERSATIONS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), _FORMATTED)

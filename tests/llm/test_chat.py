@@ -90,5 +90,13 @@ def test_odd_rows_have_defined_places(spark):
     assert trained == {1: [long, "last"], 2: ["twice"] * 2, None: []}
 
 
+def test_an_endless_conversation_can_be_cut_into_parts(spark):
+    rows = [(1, turn, "assistant", str(turn)) for turn in range(25)]
+    parts = format_conversations(frame(spark, COLUMNS, rows), turns_per_part=10).orderBy("part")
+    turns = [parse_instructions(row.formatted) for row in parts.collect()]
+    assert list(map(len, turns)) == [10, 10, 5]
+    assert [turn for own in turns for turn in own] == [row[2:] for row in rows]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_conversations(frame(spark, COLUMNS, [])).collect() == []
