@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return documents with the columns they came with.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER RESULT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from retail_marts.llm.repeats import remove_repeats
 from retail_marts.llm.runtime import store
 from retail_marts.llm.secret_scan import find_secrets, redact
 from retail_marts.llm.tables import read_documents
-from retail_marts.sources.storage import working_folder
+from retail_marts.sources.storage import discarding_scratch, working_folder
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store(packing(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("result", help="a new folder for the plan")
+    paths = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    with discarding_scratch(spark):
+        run(spark, paths.corpus).write.parquet(paths.result)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Rename the columns that no operator reads, so that no operator's results replace them."""
     return docs.toDF(*_working_names(docs))
@@ -89,3 +103,7 @@ def _with_text(docs: DataFrame, changed: Column, text: Column) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+
+
+if __name__ == "__main__":
+    main()
