@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from retail_marts.llm.runtime import store
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.llm.test_packing import plain_pieces
@@ -40,9 +40,12 @@ def test_each_stage_s_decisions_take_effect(spark):
     assert_rows(docs, [(doc_id, text, len(text), *extra) for doc_id, text in CLEANED.items()])
 
 
-def test_a_run_packs_what_the_cleaning_leaves(spark, tmp_path):
+def test_a_run_packs_what_the_cleaning_leaves(spark, tmp_path, monkeypatch):
     documents(spark, PLANTED).write.parquet(f"{tmp_path}/documents.parquet")
-    result = run(spark, str(tmp_path)).select("doc_id", "piece", "start", "length")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/plan"])
+    main()
+
+    result = spark.read.parquet(f"{tmp_path}/plan").select("doc_id", "piece", "start", "length")
     assert_rows(result, [piece[:4] for piece in plain_pieces(CLEANED.items())])
 
 
