@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.expressions import let, text_or_empty
-from retail_marts.operators.joins import lookup
+from retail_marts.operators.joins import lookup, stack
+from retail_marts.sources.storage import scratch_table
 
 _SENTENCE_GAP = r" (?<=[.!?] )"
 _ENDS_SECTION_BELOW = "2"
@@ -49,30 +50,29 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     in the version that has the paragraph. Only branches whose hashes differ are descended into. A
     paragraph that merely moved is no edit, and a null ``doc_id`` has no other version.
     """
-    sides = {"removed": old, "added": new}
-    sides = {change: side.select("doc_id", "tree.*") for change, side in sides.items()}
-
-    def unmatched() -> dict[str, DataFrame]:
-        others = reversed([side.select("doc_id", "hash") for side in sides.values()])
-        return {
-            change: lookup(side, other, ["doc_id", "hash"], "left_anti")
-            for (change, side), other in zip(sides.items(), others)
-        }
-
-    sections = F.posexplode("sections").alias("section", "node")
-    sides = {
-        change: roots.select("doc_id", sections).select("doc_id", "section", "node.*")
-        for change, roots in unmatched().items()
-    }
-    sides = {
-        change: branches.select("doc_id", "section", F.inline("paragraphs")).drop("sentences")
-        for change, branches in unmatched().items()
-    }
-    removed, added = (
-        leaves.select("doc_id", F.lit(change).alias("change"), "section", "line")
-        for change, leaves in unmatched().items()
-    )
-    return removed.unionByName(added)
+
+    def sections(roots: DataFrame) -> DataFrame:
+        numbered = roots.select("doc_id", F.posexplode("sections").alias("section", "node"))
+        return numbered.select("doc_id", "section", "node.*")
+
+    def paragraphs(branches: DataFrame) -> DataFrame:
+        return branches.select("doc_id", "section", F.inline("paragraphs")).drop("sentences")
+
+    old, new = _unmatched(old.select("doc_id", "tree.*"), new.select("doc_id", "tree.*"))
+    for children in (sections, paragraphs):
+        old, new = _unmatched(children(old), children(new))
+    edits = stack({"removed": old, "added": new}, "change")
+    return edits.select("doc_id", "change", "section", "line")
+
+
+def _unmatched(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes of each version whose hash the other version of the document lacks."""
+
+    def only_in(nodes: DataFrame, others: DataFrame) -> DataFrame:
+        keys = ["doc_id", "hash"]
+        return scratch_table(lookup(nodes, others.select(keys), keys, "left_anti"))
+
+    return only_in(old, new), only_in(new, old)
 
 
 def _hash(kind: str, content: Column) -> Column:

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from contextlib import AbstractContextManager
+from math import ceil
 from pathlib import Path
 from weakref import WeakSet
 
@@ -22,6 +23,9 @@ _SMALL_ROW_GROUPS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Less than this share of a full part isn't worth a task of its own.
+_SMALLEST_PART = 1 / 16
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -83,6 +87,6 @@ def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def parts_for(spark: SparkSession, total: int | None, per_part: int) -> int:
     """Into how many parts to cut some work: enough to bound each, and to use idle cores."""
-    needed = -(-(total or 1) // per_part)
-    worthwhile = -(-(total or 1) * 16 // per_part)
-    return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+    full_parts = (total or 1) / per_part
+    worthwhile = ceil(full_parts / _SMALLEST_PART)
+    return max(ceil(full_parts), min(worthwhile, spark.sparkContext.defaultParallelism))

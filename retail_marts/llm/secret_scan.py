@@ -111,9 +111,9 @@ def find_secrets(
     kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
 
     def named(found: Column) -> Column:
-        return F.struct(kinds[found["rule"]].alias("kind"), *[found[n].alias(n) for n in bounds])
+        bounds = [found[name].alias(name) for name in ("start", "end")]
+        return F.struct(kinds[found["rule"]].alias("kind"), *bounds)
 
-    bounds = ["start", "end"]
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
     findings = (
         read_ledger(spark, ledger)
