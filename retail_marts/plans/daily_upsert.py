@@ -64,8 +64,8 @@ def update_dimension(
     new = updates.select(*dimension.columns, "batch_date")
 
     if base is None:
-        touched, stored, replayed = [], dimension.accepted(first_load), None
-        checked = new.unionByName(first_load, allowMissingColumns=True)
+        touched, checked = [], new.unionByName(first_load, allowMissingColumns=True)
+        merged, ambiguous = _apply(dimension, dimension.accepted(first_load), new)
     else:
         taken = _read_journal(journal, base, new)
         is_later = F.coalesce(F.unix_date("batch_date") > base.progress, F.lit(False))
@@ -74,19 +74,15 @@ def update_dimension(
         if new.isEmpty():
             return table.read()
         touched = table.labels_touched(base, new)
-        stored, replayed = table.read(base, touched), None
+        stored = table.read(base, touched)
         if late_rows := late.count():
-            log.warning("%d rows of %s are dated on or before an applied batch", late_rows, name)
+            log.warning("%d rows for %s came late; their keys are replayed", late_rows, name)
             origins = lookup(dimension.accepted(first_load), late, [key], "left_semi")
-            stored = lookup(stored, late, [key], "left_anti").unionByName(origins)
-            replayed = lookup(taken, late, [key], "left_semi")
-
-    if replayed is None:
-        merged, ambiguous = _apply(dimension, stored, new)
-    else:
-        merged, ambiguous = _apply(dimension, stored, new.unionByName(replayed))
-        _, quarantined_before = _apply(dimension, stored, replayed)
-        ambiguous = ambiguous.exceptAll(quarantined_before)
+            rewound = lookup(stored, late, [key], "left_anti").unionByName(origins)
+            history = lookup(taken, late, [key], "left_semi")
+            merged, ambiguous = _apply_again(dimension, rewound, history, new)
+        else:
+            merged, ambiguous = _apply(dimension, stored, new)
 
     version = f"version={version_after(base)}"
     rejects = dimension.rejected(checked).unionByName(ambiguous)
@@ -139,6 +135,15 @@ def _apply(dimension: Dimension, stored: DataFrame, sent: DataFrame) -> tuple[Da
     return merged.where(~refused).select(dimension.columns), ambiguous
 
 
+def _apply_again(
+    dimension: Dimension, stored: DataFrame, history: DataFrame, new: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``_apply`` for old and new rows together. What is in quarantine isn't reported again."""
+    merged, ambiguous = _apply(dimension, stored, history.unionByName(new))
+    _, quarantined = _apply(dimension, stored, history)
+    return merged, ambiguous.exceptAll(quarantined)
+
+
 def _read_journal(path: str, base: Snapshot, like: DataFrame) -> DataFrame:
     """The rows taken by the runs that led to a version. A run that was stopped doesn't count."""
     Folder(like.sparkSession, path).create()

@@ -1,5 +1,7 @@
 """Shared storage: intermediate results that outlive an executor, and small file operations."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -80,8 +82,8 @@ def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which the cluster names in ``spark.checkpoint.dir``.
 
-    A local session without one gets a temporary folder. A cluster does not, because its executors
-    couldn't see it.
+    A local session without one gets a temporary folder until the process ends. A cluster does not,
+    because its executors couldn't see it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -89,6 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="retail-marts-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
