@@ -1,5 +1,7 @@
 """Load the order files against the published dimensions, and replace the three sales reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.config import CsvSource, Zones
@@ -11,6 +13,7 @@ from retail_marts.reports.countries import revenue_per_country
 from retail_marts.reports.products import price_and_volume
 from retail_marts.reports.top_prices import dearest_lines
 from retail_marts.schemas import ORDER_HEADERS
+from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.csv_files import read_orders
 from retail_marts.sources.raw_tables import RawTables
@@ -24,8 +27,8 @@ def load_facts(
     """Replace the revenue, price-volume and monthly top-price reports, and return them by name.
 
     The CSV files are parsed once, into a narrow working table. All three reports come from it, so
-    they agree even if a file lands during the run. Orders are not validated: a line with a bad
-    value still counts wherever it can.
+    they agree even if a file lands during the run, and none is replaced until all are computed.
+    Orders are not validated: a line with a bad value still counts wherever it can.
     """
     products = read_published(spark, zones, PRODUCTS, upserted_dimensions)
     customers = read_published(spark, zones, CUSTOMERS, upserted_dimensions)
@@ -37,7 +40,8 @@ def load_facts(
             "price_volume": price_and_volume(orders, products),
             "monthly_top_prices": dearest_lines(orders, products),
         }
-        return publish_all(reports, zones)
+        drafts = [partial(scratch_table, own, f"{folder}/{name}") for name, own in reports.items()]
+        return publish_all(dict(zip(reports, concurrently(spark, *drafts))), zones)
 
 
 def publish_archived_dimensions(raw: RawTables, zones: Zones) -> None:

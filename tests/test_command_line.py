@@ -100,6 +100,18 @@ def test_the_fact_load_sees_a_new_price_only_once_it_is_published(run, output, t
     assert_rows(output("country_revenue"), [("Avalon", 6.0), (None, 12.0)])
 
 
+def test_a_report_that_fails_leaves_all_the_old_ones(spark, run, output, tmp_path, monkeypatch):
+    run()
+    (tmp_path / "raw/orders/second.csv").write_text(f"{ORDER_HEADER}\n5,10,9,1/9/2024 9:00,ann")
+    broken = spark.range(1).selectExpr("string(raise_error('broken for the test')) AS stock_code")
+    monkeypatch.setattr("retail_marts.plans.fact_load.price_and_volume", lambda *_: broken)
+    with pytest.raises(Exception, match="broken for the test"):
+        run("load-facts")
+
+    assert_rows(output("country_revenue"), REVENUE)
+    assert output("price_volume").count() == 2
+
+
 def test_the_fact_load_can_follow_the_daily_upserts(run, output, tmp_path):
     write_tables(
         tmp_path / "archive",
