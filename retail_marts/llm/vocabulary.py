@@ -75,9 +75,12 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def hashed_blocks(docs: DataFrame, work: str) -> DataFrame:
-    """Numbered blocks whose ``words`` are still hashes, with ``n_tokens`` and ``n_words``."""
+    """Numbered blocks with their words' sorted ``hashes`` and counts, ``n_tokens`` and ``n_words``.
+
+    ``words`` says which of the block's words each hash is.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    blocks = texts.mapInArrow(_hash_blocks, f"{_BLOCK}, n_tokens long, n_words long")
+    blocks = texts.mapInArrow(_hash_blocks, f"{_BLOCK}, hashes binary, n_tokens long, n_words long")
     return store(blocks.withColumn("block", F.monotonically_increasing_id()), work)
 
 
@@ -98,7 +101,7 @@ def number_words(blocks: DataFrame, vocabulary: Vocabulary, work: str) -> DataFr
         asked = _questions(blocks, buckets).cogroup(vocabulary.table.groupBy("bucket"))
         answers = asked.applyInArrow(lambda cells, own: _answer(cells, own, buckets), CELLS)
         answers = store(answers, brief)
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        answered = blocks.drop("hashes").groupBy("block").cogroup(answers.groupBy("block"))
         return store(answered.applyInArrow(_renumber, f"block long, {_BLOCK}"), work)
 
 
@@ -136,7 +139,8 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "lengths": [pack(words.counts + 1)],
                 "tokens": [pack(tokens)],
-                "words": [pack(hashes[order], np.bincount(tokens)[order], order)],
+                "words": [pack(order)],
+                "hashes": [pack(hashes[order], np.bincount(tokens)[order])],
                 "n_tokens": [len(tokens)],
                 "n_words": [len(hashes)],
             }
@@ -148,13 +152,13 @@ def _questions(blocks: DataFrame, buckets: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            hashes, counts, _ = unpack(row["words"])
+            hashes, counts = unpack(row["hashes"])
             yield from cell_table(
                 (row["block"], bucket, pack(hashes[extent], counts[extent]))
                 for bucket, extent in runs((hashes.view(np.uint64) >> 32) * buckets >> 32)
             ).to_batches()
 
-    return blocks.select("block", "words").mapInArrow(ask, CELLS).groupBy("bucket")
+    return blocks.select("block", "hashes").mapInArrow(ask, CELLS).groupBy("bucket")
 
 
 def _count(cells: pa.Table) -> pa.Table:
@@ -190,7 +194,7 @@ def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
     (ids, counts, followers), _ = unpack_all(answers["cell"])
     ids, first, rank = np.unique(ids, return_index=True, return_inverse=True)
     new_index = np.empty_like(rank)
-    new_index[unpack(block["words"][0].as_py())[2]] = rank
+    new_index[unpack(block["words"][0].as_py())[0]] = rank
     (tokens,) = unpack(block["tokens"][0].as_py())
     kept = {name: block[name] for name in ("block", "doc_ids", "lengths")}
     words = pack(ids, counts[first], followers[first])
