@@ -119,7 +119,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns of non-negative integers, to be shuffled as one value.
+    """Compress equally long columns of integers, to be shuffled as one value.
 
     Sorted columns become differences, and each byte position is entropy-coded on its own.
     """
@@ -128,10 +128,11 @@ def pack(*columns: np.ndarray) -> bytes:
     for column in columns:
         column = column.astype("<u8")
         ascending = bool(np.all(column[1:] >= column[:-1]))
+        base = column[: int(ascending)].sum()
         if ascending:
-            column[1:] = np.diff(column)
+            column = np.diff(column, prepend=base)
         width = (int(column.max(initial=0)).bit_length() + 7) // 8
-        parts.append(stream.compress(bytes([ascending, width])))
+        parts.append(stream.compress(bytes([ascending, width]) + int(base).to_bytes(8, "little")))
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -144,17 +145,10 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     length, at, columns = int.from_bytes(data[:8], "little"), 8, []
     while at < len(data):
         ascending, width = data[at : at + 2]
-        at += 2
+        base, at = int.from_bytes(data[at + 2 : at + 10], "little", signed=True), at + 10
         column = np.zeros(length, "<i8")
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             plane[:] = np.frombuffer(data, np.uint8, length, at)
             at += length
-        columns.append(np.cumsum(column) if ascending else column)
+        columns.append(base + np.cumsum(column) if ascending else column)
     return columns
-
-
-def unpack_all(cells: pa.ChunkedArray) -> tuple[list[np.ndarray], list[slice]]:
-    """The columns of several packed values end to end, and the extent of each value in them."""
-    parts = [unpack(cell.as_py()) for cell in cells]
-    bounds = offsets_of([len(part[0]) for part in parts]).tolist()
-    return [np.concatenate(column) for column in zip(*parts)], list(map(slice, bounds, bounds[1:]))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,22 +19,17 @@ from retail_marts.llm.arrays import (
     find_sorted,
     list_array,
     offsets_of,
-    pack,
     run_heads,
     run_lengths,
-    runs,
     scramble,
     slices,
     stable_order,
-    unpack_all,
 )
+from retail_marts.llm.cells import CELLS, Route, entries
 from retail_marts.llm.runtime import parts_for, store
 from retail_marts.llm.words import shingles, split_words
 from retail_marts.operators.joins import lookup
 
-_CELLS = "bucket long, cell binary"
-_CELL_TYPES = pa.schema([("bucket", pa.int64()), ("cell", pa.binary())])
-
 # A shingle in very many documents is counted beforehand, so that its entries needn't meet in one
 # task. The list of those is bounded; any that miss it are counted the ordinary way.
 _HOT_FROM_DOCUMENTS = 1024
@@ -64,24 +59,21 @@ def build_incidence(
     texts: DataFrame, width: int, threshold: Fraction, task_entries: int, work: str
 ) -> Incidence:
     """The matrix for rows with a unique ``key`` and UTF-8 ``data``, as tables in ``work``."""
-    survey = store(
-        texts.mapInArrow(partial(_survey, width=width), "key long, size long, digest binary"), work
+    census = store(
+        texts.mapInArrow(partial(_census, width=width), "key long, size long, digest binary"), work
     )
-    sets, hot = survey.where(F.col("digest").isNotNull()), _hot_shingles(survey)
+    sets, hot = census.where(F.col("digest").isNotNull()), _hot_shingles(census)
     classes = sets.where(F.col("size") > 0).groupBy("digest").agg(F.min("key").alias("row"))
     row = F.coalesce("row", "key").alias("row")
     members = store(lookup(sets, classes, ["digest"]).select("key", "size", row), work)
 
     buckets = parts_for(texts.sparkSession, members.agg(F.sum("size")).first()[0], task_entries)
-    shared = store(
-        texts.mapInArrow(partial(_by_column, width=width, buckets=buckets, hot=hot), _CELLS)
-        .groupBy("bucket")
-        .applyInArrow(lambda cells: _shared_entries(cells, buckets, hot), _CELLS),
-        work,
-    )
+    route = Route(buckets)
+    cells = texts.mapInArrow(partial(_by_column, width=width, route=route, hot=hot), CELLS)
+    shared = route.deliver(cells).applyInArrow(lambda own: _shared_entries(own, route, hot), CELLS)
     home = _home_bucket(F.pmod("row", F.lit(_LARGE_PRIME)), buckets).alias("bucket")
     rows = (
-        shared.groupBy("bucket")
+        route.deliver(store(shared, work))
         .cogroup(members.where("key = row").select(home, "row", "size").groupBy("bucket"))
         .applyInArrow(
             lambda cells, sizes: _gather_rows(cells, sizes, threshold),
@@ -103,7 +95,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(np.searchsorted(kept, bounds)), hashes[kept]
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per text, and without a digest, a row per shingle that is common in a slice."""
     names = ["key", "size", "digest"]
     for batch in slices(batches):
@@ -116,9 +108,9 @@ def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         yield pa.record_batch([hashes[common], counts[common], no_digests], names=names)
 
 
-def _hot_shingles(survey: DataFrame) -> _HotShingles:
+def _hot_shingles(census: DataFrame) -> _HotShingles:
     hottest = (
-        survey.where(F.col("digest").isNull())
+        census.where(F.col("digest").isNull())
         .groupBy("key")
         .agg(F.sum("size").alias("documents"))
         .where(F.col("documents") >= _HOT_FROM_DOCUMENTS)
@@ -128,35 +120,25 @@ def _hot_shingles(survey: DataFrame) -> _HotShingles:
     return _HotShingles(*np.array(sorted(hottest.collect()), np.int64).reshape(-1, 2).T.copy())
 
 
-def _home_bucket(residue, buckets: int):
+def _home_bucket[Keys: (np.ndarray, Column)](residue: Keys, buckets: int) -> Keys:
     """Spreads keys, given modulo the prime, alike as NumPy arrays and as Spark columns."""
     return residue * 950_706_376 % _LARGE_PRIME % buckets
 
 
-def _cells(bucket: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    order = stable_order(bucket)
-    columns = [column[order] for column in columns]
-    cells = [
-        {"bucket": number, "cell": pack(*[column[extent] for column in columns])}
-        for number, extent in runs(bucket[order])
-    ]
-    return pa.Table.from_pylist(cells, _CELL_TYPES)
-
-
 def _by_column(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: _HotShingles
+    batches: Iterator[pa.RecordBatch], width: int, route: Route, hot: _HotShingles
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, hashes = _shingle_sets(batch["data"], width)
-        keys, route = np.repeat(batch["key"].to_numpy(), sizes), hashes.astype(np.uint64)
+        keys, spread = np.repeat(batch["key"].to_numpy(), sizes), hashes.astype(np.uint64)
         salted, _ = find_sorted(hot.hashes, hashes)
-        route[salted] = scramble(keys[salted])
-        yield from _cells((route >> 32) * buckets >> 32, keys, hashes).to_batches()
+        spread[salted] = scramble(keys[salted])
+        yield from route.cells((spread >> 32) * route.destinations >> 32, keys, hashes).to_batches()
 
 
-def _shared_entries(cells: pa.Table, buckets: int, hot: _HotShingles) -> pa.Table:
+def _shared_entries(cells: pa.Table, route: Route, hot: _HotShingles) -> pa.Table:
     """Number a bucket's shared shingles, and send their entries back to their rows."""
-    (keys, hashes), _ = unpack_all(cells["cell"])
+    (keys, hashes), buckets = entries(cells), route.destinations
     order = np.argsort(hashes)
     distinct, counts = run_lengths(hashes[order])
     columns = _column_numbers(counts, cells["bucket"][0].as_py(), np.cumsum(counts > 1))
@@ -166,7 +148,7 @@ def _shared_entries(cells: pa.Table, buckets: int, hot: _HotShingles) -> pa.Tabl
 
     keys = keys[order[np.repeat(is_shared, counts)]]
     columns = np.repeat(columns[is_shared], counts[is_shared])
-    return _cells(_home_bucket(keys % _LARGE_PRIME, buckets), keys, columns)
+    return route.cells(_home_bucket(keys % _LARGE_PRIME, buckets), keys, columns)
 
 
 def _column_numbers(documents: np.ndarray, bucket: int, index: np.ndarray) -> np.ndarray:
@@ -176,13 +158,13 @@ def _column_numbers(documents: np.ndarray, bucket: int, index: np.ndarray) -> np
 
 def _gather_rows(cells: pa.Table, sizes: pa.Table, threshold: Fraction) -> pa.Table:
     rows, sizes = (column.to_numpy() for column in sizes.select(["row", "size"]).sort_by("row"))
-    keys, columns = unpack_all(cells["cell"])[0] if len(cells) else np.zeros((2, 0), np.int64)
-    entries, owner = find_sorted(rows, keys)
+    keys, columns = entries(cells) if len(cells) else np.zeros((2, 0), np.int64)
+    known, owner = find_sorted(rows, keys)
     counts = np.bincount(owner, minlength=len(rows))
     may_link = (counts > 0) & (counts * threshold.denominator >= sizes * threshold.numerator)
 
     wanted = may_link[owner]
-    columns = columns[entries[wanted][stable_order(owner[wanted])]]
+    columns = columns[known[wanted][stable_order(owner[wanted])]]
     for own in np.split(columns, np.cumsum(counts[may_link])[:-1]):
         own.sort()
     columns = list_array(columns, counts[may_link])

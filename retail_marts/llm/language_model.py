@@ -12,27 +12,24 @@ counts are kept in a short list instead.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.arrays import (
     distinct_rows,
     find_sorted,
     offsets_of,
-    pack,
     ranges,
     run_lengths,
-    runs,
     scramble,
     stable_order,
-    unpack_all,
 )
+from retail_marts.llm.cells import CELLS, Route, answers_in_order, entries, return_address
 from retail_marts.llm.expressions import fold_of
 from retail_marts.llm.ngram_trie import (
     CODE_OF_ONE,
@@ -48,10 +45,8 @@ from retail_marts.llm.ngram_trie import (
 from retail_marts.llm.runtime import parts_for, ship_library, store, store_at
 from retail_marts.llm.tables import read_documents
 from retail_marts.llm.vocabulary import (
-    CELLS,
     Block,
     Vocabulary,
-    cell_table,
     count_words,
     each_row,
     follower_cells,
@@ -62,7 +57,7 @@ from retail_marts.llm.vocabulary import (
 from retail_marts.sources.storage import Folder, working_folder
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_SHARDS = "bucket long, file string, followers map<long, binary>, pair_followers map<long, long>"
+_SHARDS = f"bucket long, file string, by_word array<struct<{CELLS}>>, by_pair map<long, long>"
 
 # The list of spread pairs is bounded. A pair that misses it just stays in one shard.
 _MOST_SPREAD_PAIRS = 1 << 16
@@ -91,7 +86,7 @@ class NgramModel:
         settings = json.loads(Folder(spark, folder).read_text("model.json"))
         return cls(**settings | {"folder": Folder(spark, folder).full_path()})
 
-    def route(self, grams: list[np.ndarray]) -> np.ndarray:
+    def shard_of(self, grams: list[np.ndarray]) -> np.ndarray:
         """The shard of each n-gram of word ids."""
         keys = _pair_hash(*grams[:2])
         spread, _ = self.find_spread(keys)
@@ -137,14 +132,15 @@ def train_language_model(
             shards=parts_for(spark, n_tokens, shard_tokens),
             spread_pairs=[list(pairs), list(pairs.values()), [0] * len(pairs)],
         )
-        counts = blocks.mapInArrow(partial(_send_grams, model=model, counted=True), CELLS)
-        built = counts.groupBy("bucket").applyInArrow(lambda own: _build_shard(own, model), _SHARDS)
+        counts = _send_grams(blocks, model, counted=True)
+        to_words = Route(vocabulary.buckets)
+        built = counts.applyInArrow(lambda own: _build_shard(own, model, to_words), _SHARDS)
         built = store(built, work)
 
         store_at(built.select("bucket", "file"), f"{folder}/shards")
-        followers = built.select(F.explode("followers").alias("bucket", "cell"))
+        followers = to_words.deliver(built.select(F.inline("by_word")))
         store_at(with_followers(vocabulary, followers), f"{folder}/vocabulary")
-        by_pair = built.select(F.explode("pair_followers")).groupBy("key")
+        by_pair = built.select(F.explode("by_pair")).groupBy("key")
         totals = dict(by_pair.sum("value").collect())
 
     model = replace(model, spread_pairs=[*model.spread_pairs[:2], [totals[key] for key in pairs]])
@@ -166,12 +162,10 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         with working_folder(spark) as brief:
             vocabulary = Vocabulary(words, model.vocabulary_buckets)
             blocks = number_words(hashed_blocks(docs, brief), vocabulary, work)
-        send = partial(_send_grams, model=model, counted=False)
-        asked = blocks.drop("doc_ids").mapInArrow(send, CELLS).groupBy("bucket")
-        answers = asked.cogroup(shards.groupBy("bucket")).applyInArrow(
-            lambda cells, shard: _look_up(cells, shard, model), CELLS
-        )
-        answered = blocks.groupBy("block").cogroup(store(answers, work).groupBy("block"))
+        asked = _send_grams(blocks, model, counted=False).cogroup(shards.groupBy("bucket"))
+        back = Route(blocks.count())
+        answers = asked.applyInArrow(lambda cells, own: _look_up(cells, own, model, back), CELLS)
+        answered = blocks.groupBy("block").cogroup(back.deliver(store(answers, work)))
         return store(answered.applyInArrow(lambda own, cells: _score(own, cells, model), _SCORES))
 
 
@@ -207,7 +201,7 @@ def _windows(block: Block, order: int) -> list[np.ndarray]:
 def _heavy_pairs(blocks: DataFrame, least: int) -> dict[int, int]:
     """The exact counts of the pairs of words that are seen to occur ``least`` times, by hash."""
 
-    def totals(choose) -> DataFrame:
+    def totals(choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in map(Block.from_row, each_row(batches)):
                 keys, counts = run_lengths(np.sort(np.roll(block.tokens, 1) << 32 | block.tokens))
@@ -230,31 +224,33 @@ def _routed_grams(block: Block, model: NgramModel) -> tuple[list, np.ndarray, np
     """A block's distinct n-grams by shard, those shards, and the index of each token's n-gram."""
     windows = _windows(block, model.order)
     rows, gram = distinct_rows(windows)
-    shard = model.route([block.ids[words[rows]] for words in windows])
+    shard = model.shard_of([block.ids[words[rows]] for words in windows])
     order = stable_order(shard)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     return [words[rows[order]] for words in windows], shard[order], place[gram]
 
 
-def _send_grams(
-    batches: Iterator[pa.RecordBatch], model: NgramModel, counted: bool
-) -> Iterator[pa.RecordBatch]:
-    for row in each_row(batches):
-        block = Block.from_row(row)
-        grams, shards, of_token = _routed_grams(block, model)
-        columns = [block.ids[words] for words in grams]
-        if counted:
-            columns += [np.bincount(of_token), block.counts[grams[0]]]
-        yield from cell_table(
-            (row["block"], shard, pack(*[column[extent] for column in columns]))
-            for shard, extent in runs(shards)
-        ).to_batches()
+def _send_grams(blocks: DataFrame, model: NgramModel, counted: bool) -> GroupedData:
+    """N-grams by shard: with their own and their first word's counts, or as questions."""
+    route = Route(model.shards)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            block = Block.from_row(row)
+            grams, shards, of_token = _routed_grams(block, model)
+            if counted:
+                more = np.bincount(of_token), block.counts[grams[0]]
+            else:
+                more = return_address(row["block"], len(shards))
+            yield from route.cells(shards, *[block.ids[own] for own in grams], *more).to_batches()
+
+    return route.deliver(blocks.drop("doc_ids").mapInArrow(send, CELLS))
 
 
-def _build_shard(cells: pa.Table, model: NgramModel) -> pa.Table:
+def _build_shard(cells: pa.Table, model: NgramModel, to_words: Route) -> pa.Table:
     """Write a shard's trie, and report the followers of contexts that other shards have too."""
-    (*grams, counts, word_counts), _ = unpack_all(cells["cell"])
+    *grams, counts, word_counts = entries(cells)
     rows, gram = distinct_rows(grams)
     grams, counts = [words[rows] for words in grams], np.bincount(gram, counts)
     starts = prefix_starts(grams)
@@ -273,23 +269,23 @@ def _build_shard(cells: pa.Table, model: NgramModel) -> pa.Table:
             arrays[f"backoff{level}"] = quantise(model.discount * followers[-1] / contexts)
         contexts = own
 
-    by_word = follower_cells(grams[0][starts[0]], followers[0], model.vocabulary_buckets)
+    by_word = follower_cells(grams[0][starts[0]], followers[0], to_words)
     by_pair = dict(zip(pairs.tolist(), followers[1][spread].tolist()))
     return pa.table(
         {
             "bucket": cells["bucket"][:1],
             "file": [write_trie(f"{model.folder}/tries", arrays)],
-            "followers": pa.array([by_word], pa.map_(pa.int64(), pa.binary())),
-            "pair_followers": pa.array([by_pair], pa.map_(pa.int64(), pa.int64())),
+            "by_word": pa.array([by_word.to_pylist()], pa.list_(pa.struct(by_word.schema))),
+            "by_pair": pa.array([by_pair], pa.map_(pa.int64(), pa.int64())),
         }
     )
 
 
-def _look_up(cells: pa.Table, shard: pa.Table, model: NgramModel) -> pa.Table:
+def _look_up(cells: pa.Table, shard: pa.Table, model: NgramModel, back: Route) -> pa.Table:
     """For each asked n-gram, the codes of its prefixes' shares, and then of their back-offs."""
     if not len(cells):
-        return cell_table([])
-    grams, extents = unpack_all(cells["cell"])
+        return cells
+    *grams, blocks, places = entries(cells)
     rows, gram = distinct_rows(grams)
     wanted = [(f"share{level}", level, CODE_OF_ZERO) for level in range(1, model.order)]
     wanted += [(f"backoff{level}", level - 1, CODE_OF_ONE) for level in range(2, model.order)]
@@ -299,14 +295,13 @@ def _look_up(cells: pa.Table, shard: pa.Table, model: NgramModel) -> pa.Table:
             codes = [trie.codes(name, nodes[level], unseen)[gram] for name, level, unseen in wanted]
     else:
         codes = [np.full(len(gram), unseen) for *_, unseen in wanted]
-    answers = [pack(*[column[extent] for column in codes]) for extent in extents]
-    return cell_table(zip(cells["block"].to_pylist(), cells["bucket"].to_pylist(), answers))
+    return back.cells(blocks, places, *codes)
 
 
 def _score(own: pa.Table, cells: pa.Table, model: NgramModel) -> pa.Table:
     block = Block.from_row(own.drop_columns("doc_ids").to_pylist()[0])
     (first, second, *_), _, gram = _routed_grams(block, model)
-    codes, _ = unpack_all(cells.sort_by("bucket")["cell"])
+    codes = answers_in_order(cells)
     shares, backoffs = codes[: model.order - 1], codes[model.order - 1 :]
 
     # Contexts that lie in several shards: the spread pairs, and every single word.

@@ -10,26 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from retail_marts.llm.arrays import (
-    find_sorted,
-    pack,
-    runs,
-    slices,
-    stable_order,
-    unpack,
-    unpack_all,
-)
+from retail_marts.llm.arrays import find_sorted, pack, slices, stable_order, unpack
+from retail_marts.llm.cells import CELLS, Route, answers_in_order, entries, return_address
 from retail_marts.llm.expressions import text_bytes
 from retail_marts.llm.runtime import parts_for, store
 from retail_marts.llm.words import split_words
 from retail_marts.sources.storage import working_folder
 
-# What one block has for, or gets from, one bucket.
-CELLS = "block long, bucket long, cell binary"
-_CELL_TYPES = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("cell", pa.binary())])
 _BLOCK = "doc_ids array<long>, lengths binary, tokens binary, words binary"
 
 _END_HASH = 0
@@ -64,10 +54,6 @@ class Vocabulary:
     buckets: int
 
 
-def cell_table(cells: Iterable[tuple[int, int, bytes]]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_CELL_TYPES.names, cell)) for cell in cells], _CELL_TYPES)
-
-
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(len(batch)):
@@ -88,42 +74,35 @@ def count_words(blocks: DataFrame, task_words: int, work: str) -> tuple[Vocabula
     """The vocabulary of some hashed blocks, their number of tokens, and of distinct ones."""
     tokens, asked = blocks.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     buckets = parts_for(blocks.sparkSession, asked, task_words)
-    counted = _questions(blocks, buckets).applyInArrow(_count, "bucket long, cell binary, size long")
-    table = store(counted, work)
+    table = store(_questions(blocks, buckets).applyInArrow(_count, f"{CELLS}, size long"), work)
     distinct = table.agg(F.sum("size")).first()[0]
     return Vocabulary(table.drop("size"), buckets), tokens or 0, distinct or 0
 
 
 def number_words(blocks: DataFrame, vocabulary: Vocabulary, work: str) -> DataFrame:
     """Hashed blocks as rows for ``Block.from_row``."""
-    buckets = vocabulary.buckets
+    buckets, back = vocabulary.buckets, Route(blocks.count())
     with working_folder(blocks.sparkSession) as brief:
         asked = _questions(blocks, buckets).cogroup(vocabulary.table.groupBy("bucket"))
-        answers = asked.applyInArrow(lambda cells, own: _answer(cells, own, buckets), CELLS)
-        answers = store(answers, brief)
-        answered = blocks.drop("hashes").groupBy("block").cogroup(answers.groupBy("block"))
+        answers = asked.applyInArrow(lambda cells, own: _answer(cells, own, buckets, back), CELLS)
+        answers = back.deliver(store(answers, brief))
+        answered = blocks.drop("hashes").groupBy("block").cogroup(answers)
         return store(answered.applyInArrow(_renumber, f"block long, {_BLOCK}"), work)
 
 
-def follower_cells(ids: np.ndarray, followers: np.ndarray, buckets: int) -> dict[int, bytes]:
-    """Partial numbers of followers, by the bucket that ``with_followers`` adds them to."""
-    place, bucket = np.divmod(ids - 1, buckets)
-    order = stable_order(bucket)
-    return {
-        number: pack(place[order[extent]], followers[order[extent]])
-        for number, extent in runs(bucket[order])
-    }
+def follower_cells(ids: np.ndarray, followers: np.ndarray, route: Route) -> pa.Table:
+    """Partial numbers of followers, bound for the buckets that ``with_followers`` adds them to."""
+    place, bucket = np.divmod(ids - 1, route.destinations)
+    return route.cells(bucket, place, followers)
 
 
-def with_followers(vocabulary: Vocabulary, cells: DataFrame) -> DataFrame:
+def with_followers(vocabulary: Vocabulary, cells: GroupedData) -> DataFrame:
     def add(own: pa.Table, more: pa.Table) -> pa.Table:
         hashes, counts, followers = unpack(own["cell"][0].as_py())
-        for cell in more["cell"]:
-            places, numbers = unpack(cell.as_py())
-            followers[places] += numbers
+        np.add.at(followers, *entries(more))
         return pa.table({"bucket": own["bucket"], "cell": [pack(hashes, counts, followers)]})
 
-    both = vocabulary.table.groupBy("bucket").cogroup(cells.groupBy("bucket"))
+    both = vocabulary.table.groupBy("bucket").cogroup(cells)
     return both.applyInArrow(add, vocabulary.table.schema)
 
 
@@ -147,22 +126,22 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _questions(blocks: DataFrame, buckets: int):
+def _questions(blocks: DataFrame, buckets: int) -> GroupedData:
     """The blocks' words and counts, grouped by bucket. A bucket is a range of hashes."""
+    route = Route(buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             hashes, counts = unpack(row["hashes"])
-            yield from cell_table(
-                (row["block"], bucket, pack(hashes[extent], counts[extent]))
-                for bucket, extent in runs((hashes.view(np.uint64) >> 32) * buckets >> 32)
-            ).to_batches()
+            bucket = (hashes.view(np.uint64) >> 32) * buckets >> 32
+            sender = return_address(row["block"], len(hashes))
+            yield from route.cells(bucket, hashes, counts, *sender).to_batches()
 
-    return blocks.select("block", "hashes").mapInArrow(ask, CELLS).groupBy("bucket")
+    return route.deliver(blocks.select("block", "hashes").mapInArrow(ask, CELLS))
 
 
 def _count(cells: pa.Table) -> pa.Table:
-    (hashes, counts), _ = unpack_all(cells["cell"])
+    hashes, counts, *_ = entries(cells)
     hashes, word = np.unique(hashes, return_inverse=True)
     counts = np.bincount(word, counts).astype(np.int64)
     order = stable_order(counts.max() - counts)
@@ -170,28 +149,25 @@ def _count(cells: pa.Table) -> pa.Table:
     return pa.table({"bucket": cells["bucket"][:1], "cell": [cell], "size": [len(hashes)]})
 
 
-def _answer(cells: pa.Table, own: pa.Table, buckets: int) -> pa.Table:
+def _answer(cells: pa.Table, own: pa.Table, buckets: int, back: Route) -> pa.Table:
     """Each asked word's id, count and followers; zeros if it is unknown."""
+    if not len(cells):
+        return cells
     hashes, *facts = unpack(own["cell"][0].as_py()) if len(own) else np.zeros((3, 0), np.int64)
     order = np.argsort(hashes)
     ids = 1 + order * buckets + own["bucket"].to_numpy()
     hashes, facts = hashes[order], np.array([ids, *(fact[order] for fact in facts)])
 
-    def answer(cell: bytes) -> bytes:
-        asked, _ = unpack(cell)
-        known, place = find_sorted(hashes, asked)
-        answers = np.zeros((len(facts), len(asked)), np.int64)
-        answers[:, known] = facts[:, place]
-        return pack(*answers)
-
-    rows = each_row(cells.to_batches())
-    return cell_table((row["block"], row["bucket"], answer(row["cell"])) for row in rows)
+    asked, _, blocks, places = entries(cells)
+    known, at = find_sorted(hashes, asked)
+    answers = np.zeros((len(facts), len(asked)), np.int64)
+    answers[:, known] = facts[:, at]
+    return back.cells(blocks, places, *answers)
 
 
 def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Replace the hashes by the answers, and order the block's words by id."""
-    answers = answers.sort_by("bucket")
-    (ids, counts, followers), _ = unpack_all(answers["cell"])
+    ids, counts, followers = answers_in_order(answers)
     ids, first, rank = np.unique(ids, return_index=True, return_inverse=True)
     new_index = np.empty_like(rank)
     new_index[unpack(block["words"][0].as_py())[0]] = rank

@@ -68,8 +68,9 @@ def texts() -> list:
     ]
 
 
-@pytest.mark.parametrize("blocking", [Blocking(), TINY])
-def test_components_equal_the_brute_force(spark, texts, blocking):
+@pytest.mark.parametrize(("blocking", "fan_out"), [(Blocking(), 1024), (TINY, 3)])
+def test_components_equal_the_brute_force(spark, texts, monkeypatch, blocking, fan_out):
+    monkeypatch.setattr("retail_marts.llm.cells.FAN_OUT", fan_out)
     docs = with_clashing_columns(documents(spark, texts))
     result = by_id(group_near_duplicates(docs, blocking=blocking))
     found = [(row.doc_id, row.n_shingles, row.component_id) for row in result]

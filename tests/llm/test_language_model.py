@@ -72,12 +72,19 @@ TRAINING = [
 SCORED = [*TRAINING[:45], prose(500), "never seen", "COMMON PAIR unseen", "common pair"]
 
 
-@pytest.mark.parametrize("order, shard_tokens", [(3, 1 << 20), (3, 3000), (4, 4000)])
-def test_scores_equal_the_plain_model_however_it_is_sharded(spark, tmp_path, order, shard_tokens):
-    training = with_clashing_columns(documents(spark, TRAINING))
+@pytest.mark.parametrize(
+    ("order", "shard_tokens", "fan_out"), [(3, 1 << 20, 1024), (3, 3000, 3), (4, 4000, 1024)]
+)
+def test_scores_equal_the_plain_model_however_it_is_sharded(
+    spark, tmp_path, monkeypatch, order, shard_tokens, fan_out
+):
+    monkeypatch.setattr("retail_marts.llm.cells.FAN_OUT", fan_out)
+    training, scored = (
+        with_clashing_columns(documents(spark, own)).repartition(4) for own in (TRAINING, SCORED)
+    )
     trained = train_language_model(training, str(tmp_path), order, shard_tokens=shard_tokens)
     model = NgramModel.load(spark, str(tmp_path))
-    result = by_id(score_documents(with_clashing_columns(documents(spark, SCORED)), model))
+    result = by_id(score_documents(scored, model))
 
     plain = PlainModel(TRAINING, order)
     assert model == trained
