@@ -53,7 +53,7 @@ class Sharding:
 
     shard_bytes: int = 4 << 20
     block: int = 1 << 16
-    crowd: int = 1024
+    crowd: int = 256
 
 
 def remove_repeats(
