@@ -75,7 +75,8 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be between 1 and {_WINDOWS_PER_STEP}")
     ship_library(docs.sparkSession)
     docs, key = with_row_key(docs)
-    texts = docs.select(F.col(key).alias("key"), F.lit(1).cast("long").alias("copies"), text_bytes())
+    once = F.lit(1).cast("long").alias("copies")
+    texts = docs.select(F.col(key).alias("key"), once, text_bytes())
     anchor_sizes = sorted({-(-min_bytes // 3), -(-min_bytes * 9 // 10), min_bytes})
 
     found = unused_name(docs, "repeats")
@@ -92,7 +93,9 @@ def remove_repeats(
         "kept_bytes": _without(removed, whole_characters=False).cast("binary"),
         "kept_text": F.when(F.col(found).isNull(), F.col("text")).otherwise(kept_text),
     }
-    return docs.join(per_row, key, "left").withColumns(results).drop(key, found)
+    # A hash join spares sorting the texts.
+    joined = docs.join(per_row.hint("shuffle_hash"), key, "left")
+    return joined.withColumns(results).drop(key, found)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def _shared_places(texts: DataFrame, window: int, anchor_size: int, work: str) -
 
 
 def _distinct_segments(places: DataFrame, work: str) -> DataFrame:
-    """One place of each segment and its ``copies``; its anchor's ``variants``, and if ``is_open``."""
+    """Each segment's ``copies`` and one place, with its anchor's ``variants`` and ``is_open``."""
     distinct = store(
         places.groupBy(*_SEGMENT).agg(
             F.sum("copies").alias("copies"),
@@ -172,8 +175,9 @@ def _with_data(distinct: DataFrame, texts: DataFrame, work: str) -> DataFrame:
             "wanted", lambda at: at.withField("data", data.substr(at["start"] + 1, at["size"]))
         )
 
-    segments = texts.join(wanted, "key").select(F.inline(let(F.col("data"), cut_out)))
-    return store(segments.select(F.monotonically_increasing_id().alias("key"), *fields, "data"), work)
+    owners = texts.join(wanted.hint("shuffle_hash"), "key")
+    segments = owners.select(F.inline(let(F.col("data"), cut_out))).drop("start")
+    return store(segments.withColumn("key", F.monotonically_increasing_id()), work)
 
 
 def _cut_texts(
@@ -188,7 +192,8 @@ def _cut_texts(
                 rows.append(row)
                 cuts.append((starts + offset, *others))
         if rows:
-            owners = batch.select(["key", "copies"]).take(np.repeat(rows, [len(c[0]) for c in cuts]))
+            owner = np.repeat(rows, [len(starts) for starts, *_ in cuts])
+            owners = batch.select(["key", "copies"]).take(owner)
             yield pa.record_batch(
                 [*owners.columns, *map(np.concatenate, zip(*cuts))],
                 names=["key", "copies", "start", "size", "sites", *_SEGMENT],
