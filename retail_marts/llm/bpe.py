@@ -24,12 +24,13 @@ from retail_marts.llm.arrays import list_array, slices
 from retail_marts.llm.expressions import text_or_empty
 from retail_marts.llm.runtime import ship_library
 from retail_marts.llm.tables import read_documents, tokenizer_file
+from retail_marts.llm.word_memory import WordMemory
 
 # The pre-tokens of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PRE_TOKENS = 600_000
-_LONGEST_REMEMBERED = 32
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 class RankQueue:
@@ -150,20 +151,15 @@ class Codec:
         return pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
 
 
-class _PackedIds(dict):
-    """The ids of pre-tokens as packed integers. Remembers a bounded number of short ones."""
+class _PackedIds(WordMemory):
+    """The ids of any pre-token as packed integers, merged only if they aren't remembered."""
 
     def __init__(self, codec: Codec):
         self._merge = codec.merge
 
     def __missing__(self, pre_token: str) -> bytes:
         ids = self._merge(pre_token.encode())
-        packed = pack(f"<{len(ids)}i", *ids)
-        if len(pre_token) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_PRE_TOKENS:
-                self.clear()
-            self[pre_token] = packed
-        return packed
+        return self.keep(pre_token, pack(f"<{len(ids)}i", *ids))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -172,8 +168,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     There are no special tokens: their names in a text are ordinary text.
     """
     encode = partial(_encode, codec=_share(docs.sparkSession, vocabulary))
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -183,7 +178,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     decode = partial(_decode, codec=_share(encoded.sparkSession, vocabulary))
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return ids.mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return ids.mapInArrow(decode, _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both steps in one worker, to verify a corpus as it is encoded."""
+    codec = _share(docs.sparkSession, vocabulary)
+    return _texts(docs).mapInArrow(lambda rows: _decode(_encode(rows, codec), codec), _DECODED)
 
 
 def token_round_trip(
@@ -191,8 +192,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -200,6 +200,10 @@ def token_round_trip(
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
 def _share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     """A vocabulary has a fixed size. A worker keeps its copy, and so its memory, between tasks."""
     ship_library(spark)

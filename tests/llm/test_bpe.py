@@ -71,6 +71,13 @@ def test_odd_rows_and_very_long_pre_tokens_round_trip(spark, vocabulary):
     )
 
 
+def test_a_full_memory_changes_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr("retail_marts.llm.word_memory.MOST_WORDS", 10)
+    text = prose(1, 2000)
+    (ids,) = Codec(vocabulary).encode(pa.array([text])).to_pylist()
+    assert ids == library_encoder(vocabulary)(text)
+
+
 def test_null_ids_and_empty_tables(spark, vocabulary):
     nothing = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [64])])
     assert_rows(decode_documents(nothing, vocabulary), [(1, None, b""), (2, [64], b"a")])
