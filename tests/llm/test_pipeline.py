@@ -49,7 +49,7 @@ def test_a_run_packs_what_the_cleaning_leaves(spark, tmp_path, monkeypatch):
     assert_rows(result, [piece[:4] for piece in plain_pieces(CLEANED.items())])
 
 
-@pytest.mark.parametrize("stage, rows", zip(dict(STAGES).values(), [2, 9, 8, 10, 10]))
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(STAGES).values(), [2, 9, 8, 10, 10])))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, stage, rows):
     ids = [None, None, *range(6), 9, 9]
     docs = documents(spark, [*ODD_TEXTS, prose(1), prose(1)], ids)
