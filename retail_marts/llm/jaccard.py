@@ -9,7 +9,7 @@ Rows are blocked by their *hub*, a low-numbered row near them, which puts most l
 the diagonal and leaves nearly all others empty.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -54,10 +54,14 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Blocking:
-    """About how many rows a block has, and matrix entries a task. Neither changes the result."""
+    """About how many rows a block has, and matrix entries a task. None of it changes the result.
+
+    Blocks that only meet themselves and their hub are smaller, since no row is copied for those.
+    """
 
     rows: int = 1024
     entries: int = 1 << 20
+    diagonal_rows: int = 64
 
 
 class JaccardLinks(NamedTuple):
@@ -121,7 +125,8 @@ def group_near_duplicates(
 
         prefixes = _prefixes(matrix.rows, threshold, work)
         hubs = _hubs(prefixes, work)
-        near = store(spanning_links(_diagonal(_blocks(hubs, blocking, work))), work)
+        small = replace(blocking, rows=min(blocking.rows, blocking.diagonal_rows))
+        near = store(spanning_links(_diagonal(_blocks(hubs, small, work))), work)
         blocks = _blocks(_settle(hubs, near), blocking, work)
         far = spanning_links(_meetings(prefixes, blocks, work))
         roots = connected_components(near.unionByName(far)).toDF("row", "root")
