@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.expressions import text_bytes
@@ -30,6 +30,7 @@ from retail_marts.sources.storage import working_folder
 
 # A group is a hub's rows, apart by whether they are already known to be connected with it.
 _GROUP = ["hub", "settled"]
+_LINKS = "a long, b long, overlap long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -87,9 +88,8 @@ def jaccard_join(
         matrix = _matrix(docs, key, similarity, blocking, work)
         prefixes = _prefixes(matrix.rows, threshold, work)
         blocks = _blocks(_hubs(prefixes, work), blocking, work)
-        links = _with_columns(_meetings(prefixes, blocks, work), matrix.rows).applyInArrow(
-            lambda tile: _tile_links(tile, threshold), "a long, b long, overlap long, jaccard double"
-        )
+        tiles = _with_columns(_meetings(prefixes, blocks, work), matrix.rows)
+        links = tiles.applyInArrow(lambda tile: _tile_links(tile, threshold), _LINKS)
 
         members = matrix.members.join(docs.select("doc_id", F.col(key).alias("key")), "key")
         names = members.groupBy("row").agg(F.min("doc_id").alias("representative"))
@@ -163,19 +163,27 @@ def _matrix(
 def _prefixes(rows: DataFrame, threshold: Fraction, work: str) -> DataFrame:
     """The prefix entries that could make a link, each with its column's lowest row as ``hub``.
 
-    The smaller set of a link shares even more, and so a column of a still shorter, ``inner`` prefix.
+    The smaller set of a link shares even more, so also a column of its shorter ``inner`` prefix.
+    And a row can overlap by no more than its ``width``, which limits its ``largest_partner``.
     """
 
     def prefix_length(share: Fraction) -> Column:
         needed = F.ceil(F.col("size") * share.numerator / share.denominator)
         return F.size("columns") - needed.cast("int") + 1
 
-    entries = rows.select(
-        "row",
-        F.size("columns").alias("width"),
-        prefix_length(2 * threshold / (1 + threshold)).alias("inner"),
-        F.posexplode(F.slice("columns", 1, prefix_length(threshold))).alias("place", "column"),
-    ).select("row", "width", "column", (F.col("place") < F.col("inner")).alias("inner"))
+    share, whole = threshold.as_integer_ratio()
+    largest_partner = F.floor(F.col("width") * (share + whole) / share) - F.col("size")
+    entries = (
+        rows.select(
+            "row",
+            "size",
+            F.size("columns").cast("long").alias("width"),
+            prefix_length(2 * threshold / (1 + threshold)).alias("inner"),
+            F.posexplode(F.slice("columns", 1, prefix_length(threshold))).alias("place", "column"),
+        )
+        .withColumns({"inner": F.col("place") < F.col("inner"), "largest_partner": largest_partner})
+        .drop("place")
+    )
     useful = (
         entries.groupBy("column")
         .agg(F.min("row").alias("hub"), ((F.count("*") > 1) & F.bool_or("inner")).alias("useful"))
@@ -194,8 +202,8 @@ def _hubs(prefixes: DataFrame, work: str) -> DataFrame:
 
 def _settle(hubs: DataFrame, links: DataFrame) -> DataFrame:
     """A hub is its group's lowest row, so it is the root of all that a tile connects with it."""
-    reached = links.select(F.col("a").alias("row"), F.col("b").alias("hub"), F.lit(True).alias("is"))
-    settled = F.col("is").isNotNull() | (F.col("row") == F.col("hub"))
+    reached = links.toDF("row", "hub").withColumn("reached", F.lit(True))
+    settled = F.col("reached").isNotNull() | (F.col("row") == F.col("hub"))
     joined = hubs.join(reached.distinct(), ["row", "hub"], "left")
     return joined.withColumn("settled", settled).select(*hubs.columns)
 
@@ -217,14 +225,17 @@ def _diagonal(blocks: DataFrame) -> DataFrame:
 
 def _meetings(prefixes: DataFrame, blocks: DataFrame, work: str) -> DataFrame:
     """Each row with its ``own`` block, and every ``other`` block that it has yet to meet."""
-    entries = store(prefixes.select("row", "column", "inner").join(blocks, "row"), work)
+    entries = store(prefixes.drop("hub", "width").join(blocks, "row"), work)
     holders = entries.groupBy("column", F.struct(*_GROUP, "parts").alias("group")).agg(
-        F.bool_or("inner").alias("inner_there")
+        F.bool_or("inner").alias("inner_there"),
+        F.min("size").alias("smallest_there"),
+        F.max("largest_partner").alias("largest_wanted"),
     )
     group = F.col("group")
     connected = (F.col("hub") == group["hub"]) & F.col("settled") & group["settled"]
     return (
         lookup(entries, holders, ["column"], "inner")
+        .where("smallest_there <= largest_partner AND size <= largest_wanted")
         .where((F.col("inner") | F.col("inner_there")) & ~connected)
         .select("row", F.struct(*_GROUP, "part").alias("own"), "group")
         .distinct()
@@ -234,7 +245,7 @@ def _meetings(prefixes: DataFrame, blocks: DataFrame, work: str) -> DataFrame:
     )
 
 
-def _with_columns(meetings: DataFrame, rows: DataFrame):
+def _with_columns(meetings: DataFrame, rows: DataFrame) -> GroupedData:
     """The matrix rows, grouped by tile."""
     own, other = F.col("own"), F.col("other")
     tile = F.concat_ws("x", *[side(own, other).cast("string") for side in (F.least, F.greatest)])
