@@ -16,12 +16,11 @@ from tokenizers import Tokenizer
 from retail_marts.llm.arrays import flat_bytes, offsets_of, ranges, slices
 from retail_marts.llm.expressions import text_bytes
 from retail_marts.llm.runtime import ship_library
+from retail_marts.llm.word_memory import WordMemory
 
 TOKEN_ID = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 32
 _CHUNKS_PER_CALL = 256
 
 
@@ -33,7 +32,7 @@ class ChunkTokenizer:
     """
 
     def __init__(self, definition: str):
-        self._definition, self._remembered = definition, {}
+        self._definition, self._remembered = definition, WordMemory()
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = (
@@ -60,8 +59,6 @@ class ChunkTokenizer:
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(bounds, offsets)] // TOKEN_ID.itemsize
 
     def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_CHUNKS:
-            self._remembered.clear()
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, chunks))
         missing = [index for index, ids in enumerate(packed) if ids is None]
@@ -72,9 +69,7 @@ class ChunkTokenizer:
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
             bounds = (bounds * TOKEN_ID.itemsize).tolist()
             for index, start, end in zip(indices, bounds, bounds[1:]):
-                packed[index] = ids[start:end]
-                if len(chunks[index]) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunks[index]] = packed[index]
+                packed[index] = self._remembered.keep(chunks[index], ids[start:end])
         return packed
 
     @cached_property
