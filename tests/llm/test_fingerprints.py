@@ -30,6 +30,12 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     assert not re.search("Exchange|Python|Arrow", physical_plan(result))
 
 
+def test_a_text_of_very_many_sections_has_the_plain_root(spark):
+    text = "\n\n".join(map(str, range(30_000)))
+    result = fingerprint_documents(documents(spark, [text])).select("fingerprint")
+    assert_rows(result, [(plain_root(text),)])
+
+
 def test_likeness_falls_with_the_size_of_the_edit(spark):
     text = prose(1, 600)
     others = [text, edited(text, 0, 1), edited(text, 0, 30), prose(2, 600)]
