@@ -12,6 +12,9 @@ from retail_marts.llm.runtime import ship_library, store, unused_name
 from retail_marts.llm.tables import read_documents, tokenizer_file
 from retail_marts.llm.token_pieces import cut_into_pieces
 
+# This many pieces with the same ``doc_id`` and number may share a group without crowding it.
+_MOST_TIES = 64
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -36,11 +39,13 @@ def pack_pieces(
     Each group is a fair sample of the lengths and wastes about one sequence, and the result doesn't
     depend on the cluster. Ties go to the lower ``doc_id``. A repeated row is packed again, other
     columns are kept, and a piece that no sequence could hold is an error.
+
+    If very many rows share a ``doc_id``, or have none, the pieces are dealt by their place in the
+    input instead. The groups then stay as small and fair, but follow the input's partitioning.
     """
     ship_library(pieces.sparkSession)
-    pieces = store(pieces.drop("sequence_id", "offset"))
-    groups = max(-(-pieces.count() // group_pieces), 1)
     group = unused_name(pieces, "group")
+    dealt, groups = _deal(pieces.drop("sequence_id", "offset"), group, group_pieces)
 
     def pack_group(key: tuple, rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -49,8 +54,8 @@ def pack_pieces(
         rows = rows.append_column("sequence_id", pa.array(sequences * groups + key[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    kept = list(dealt.drop(group).schema)
+    schema = StructType(kept).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy(group).applyInArrow(pack_group, schema)
 
 
@@ -107,3 +112,15 @@ def packed_sequences(
 ) -> DataFrame:
     """The place of every document in sequences of 2048 tokens."""
     return plan_sequences(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def _deal(pieces: DataFrame, group: str, group_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces with their group in a column of that name, and the number of groups."""
+    place = unused_name(pieces, "place")
+    pieces = store(pieces.withColumn(place, F.monotonically_increasing_id()))
+    ties = pieces.groupBy("doc_id", "piece").count()
+    total, most_ties = ties.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    groups = max(-(-total // group_pieces), 1)
+    identity = [place] if most_ties > _MOST_TIES else ["doc_id", "piece", "length"]
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(*identity), F.lit(groups)))
+    return dealt.drop(place), groups

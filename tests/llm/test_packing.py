@@ -106,3 +106,15 @@ def test_the_query_comes_close_to_the_fewest_sequences(spark, medium_shop):
     assert_rows([row[:5] for row in result], [(*own[:4], zlib.crc32(own[4])) for own in pieces])
     fewest = sum(row.length for row in result) / 2048
     assert len(valid_sequences(result, Capacity())) <= 1.005 * fewest + 1
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_pieces_with_one_id_are_spread_over_the_groups(spark, doc_id):
+    # A long and a short piece fill a sequence, but only if the groups get their share of both.
+    pieces = spark.range(4000, numPartitions=4).selectExpr(
+        f"bigint({doc_id}) AS doc_id", "0 AS piece", "bigint(if(id % 2 = 0, 1248, 800)) AS length"
+    )
+    packed = pack_pieces(pieces, group_pieces=500)
+    tokens = [total for _, total in packed.groupBy("sequence_id").sum("length").collect()]
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sum(tokens) == 2000 * 2048 and max(tokens) == 2048 and len(tokens) < 2100
