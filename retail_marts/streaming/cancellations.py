@@ -1,6 +1,7 @@
 """Spot sales that are cancelled in full soon after they were entered."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,18 @@ from retail_marts.sources.storage import scratch_zones
 from retail_marts.streaming.lateness import append_in_order, on_time_lines, with_watermark
 
 NAME = "quick_cancellations"
+SALTS = 4
 
 
-def pair_quick_cancellations(lines: DataFrame, minutes: int = 60) -> DataFrame:
+def pair_quick_cancellations(lines: DataFrame, minutes: int = 60, salts: int = SALTS) -> DataFrame:
     """Pair each on-time sale with the lines that reverse it exactly within ``minutes``.
 
     Either line may arrive first. Time is cut into slots of that length and made part of the join
     key, which spreads a busy customer and product over many tasks. A cancellation looks for its
     sale in its own slot and the one before.
+
+    A rush of sales within one slot is spread over ``salts`` keys, and the much rarer cancellations
+    are copied to each. Keep that number for the life of a stream's state.
     """
     keyed = on_time_lines(lines.dropna(subset=["customer_id", "stock_code"])).select(ORDER_COLUMNS)
     quantity, slot = F.col("quantity"), period_number(F.col("invoice_date"), minutes * MINUTE)
@@ -42,17 +47,20 @@ def pair_quick_cancellations(lines: DataFrame, minutes: int = 60) -> DataFrame:
     sales = side("sale", quantity > 0, quantity, slot)
     undone = F.try_subtract(F.lit(0), quantity)
     cancellations = side("cancel", quantity < 0, undone, F.explode(F.array(slot, slot - 1)))
+    sales = sales.withColumn("salt", F.pmod(F.hash("sale_invoice_no", "sale_date"), F.lit(salts)))
+    cancellations = cancellations.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+
+    key = ["customer_id", "stock_code", "quantity", "slot", "salt"]
     deadline = F.col("sale_date") + F.expr(f"INTERVAL {minutes} MINUTES")
-    pairs = sales.join(cancellations, ["customer_id", "stock_code", "quantity", "slot"]).where(
-        F.col("cancel_date").between(F.col("sale_date"), deadline)
-    )
+    in_time = F.col("cancel_date").between(F.col("sale_date"), deadline)
+    pairs = sales.join(cancellations, key).where(in_time)
     repeated = repeat_rows(pairs, F.col("sale_copies") * F.col("cancel_copies"), "copy")
-    return repeated.drop("slot", "sale_copies", "cancel_copies", "copy")
+    return repeated.drop("slot", "salt", "sale_copies", "cancel_copies", "copy")
 
 
-def record_quick_cancellations(lines: DataFrame, zones: Zones) -> DataFrame:
+def record_quick_cancellations(lines: DataFrame, zones: Zones, salts: int = SALTS) -> DataFrame:
     """Append the pairs that the waiting lines complete, each once, and return the table."""
-    return append_in_order(lines, pair_quick_cancellations, zones, NAME)
+    return append_in_order(lines, partial(pair_quick_cancellations, salts=salts), zones, NAME)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
