@@ -32,7 +32,7 @@ from retail_marts.sources.storage import working_folder
 
 _SEGMENT = ["anchor", "digest"]
 _CUTS = "key long, copies long, start long, size long, sites long, anchor long, digest long"
-_FOUND = "anchor long, digest long, first long, last long"
+_FOUND = "anchor long, digest long, first long, end long"
 
 _WINDOWS_PER_STEP = 1 << 15
 _PLACE_MASK = np.uint64((1 << 16) - 1)
@@ -82,9 +82,7 @@ def remove_repeats(
     found = unused_name(docs, "repeats")
     with working_folder(docs.sparkSession) as work:
         covered = _covered(texts, min_bytes, anchor_sizes, sharding, work)
-        spans = F.collect_list(span(F.col("first"), F.col("last") + min_bytes))
-        merged = let(spans, lambda spans: let(gaps_between(spans, F.lit(0)), runs_between))
-        per_row = store(covered.groupBy(F.col("key").alias(key)).agg(merged.alias(found)))
+        per_row = store(covered.toDF(key, found))
 
     removed = F.coalesce(F.col(found), F.array().cast(per_row.schema[found].dataType))
     kept_text = _without(removed, whole_characters=True)
@@ -113,7 +111,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _covered(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], sharding: Sharding, work: str
 ) -> DataFrame:
-    """Runs of repeated windows, ``first`` to ``last``, in texts with ``key`` and ``copies``."""
+    """The ``key`` of each text with repeated windows, and the maximal ``spans`` that they cover.
+
+    Spans are merged at every level, so a segment that was cut again comes back as one row, and not
+    as one for each of its parts, to be multiplied by the places where it occurs.
+    """
     anchor_size, *longer_sizes = anchor_sizes
     places = _shared_places(texts, window, anchor_size, work)
     distinct = _distinct_segments(places, work)
@@ -129,15 +131,17 @@ def _covered(
         .mapInArrow(partial(_search_shard, window=window, block=sharding.block), _FOUND),
         work,
     )
-    whole = F.lit(0).alias("first"), (F.col("size") - window).alias("last")
+    whole = F.lit(0).alias("first"), F.col("size").alias("end")
     found = found.unionByName(distinct.where(~F.col("is_open")).select(*_SEGMENT, *whole))
     if volume.get(True):
         crowded = segments.where(is_crowded)
         inner = _covered(crowded.select(*texts.columns), window, longer_sizes, sharding, work)
-        found = found.unionByName(inner.join(crowded, "key").select(*found.columns))
-    return lookup(places, found, _SEGMENT, "inner").select(
-        "key", *[(F.col("start") + F.col(bound)).alias(bound) for bound in ("first", "last")]
-    )
+        bounds = F.inline("spans").alias("first", "end")
+        found = found.unionByName(inner.join(crowded, "key").select(*_SEGMENT, bounds))
+
+    spans = F.collect_list(span(F.col("start") + F.col("first"), F.col("start") + F.col("end")))
+    merged = let(spans, lambda spans: let(gaps_between(spans, F.lit(0)), runs_between))
+    return lookup(places, found, _SEGMENT, "inner").groupBy("key").agg(merged.alias("spans"))
 
 
 def _shared_places(texts: DataFrame, window: int, anchor_size: int, work: str) -> DataFrame:
@@ -236,7 +240,7 @@ def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _search_shard(
     batches: Iterator[pa.RecordBatch], window: int, block: int
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of repeated windows in each segment of a shard."""
+    """The bytes, from ``first`` up to ``end``, of each run of repeated windows in a segment."""
     with task_folder() as folder:
         disk = Disk(folder, block)
         text, marks, index = disk.spool(np.uint8), disk.spool(np.uint8), disk.spool(np.int64)
@@ -261,9 +265,9 @@ def _search_shard(
             repeated, marks = marks[: starts[-1]] == _REPEATED, marks[starts[-1] :]
             first, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
             owner = np.searchsorted(starts, first, "right") - 1
+            bounds = first - starts[owner], end + window - 1 - starts[owner]
             yield pa.record_batch(
-                [anchors[owner], digests[owner], first - starts[owner], end - 1 - starts[owner]],
-                names=[*_SEGMENT, "first", "last"],
+                [anchors[owner], digests[owner], *bounds], names=[*_SEGMENT, "first", "end"]
             )
 
 

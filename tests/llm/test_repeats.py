@@ -96,6 +96,12 @@ def test_a_crowded_anchor_is_split_without_changing_the_result(spark):
     assert outcome(remove_repeats(documents(spark, texts), 30, tiny)) == brute_force(texts, 30)
 
 
+def test_near_copies_keep_only_their_edits_through_every_split(spark):
+    texts = [edited(prose(1, 150), seed) for seed in range(300)] + [prose(1, 150)] * 50
+    result = remove_repeats(documents(spark, texts), sharding=Sharding(crowd=8))
+    assert outcome(result) == brute_force(texts)
+
+
 def test_kept_text_loses_the_characters_that_a_span_cuts(spark):
     # é and è share their first byte, and ä and Ĥ their last.
     result = by_id(remove_repeats(documents(spark, ["aä-shared-éb", "cĤ-shared-èd", None]), 8))
