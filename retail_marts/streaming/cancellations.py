@@ -1,26 +1,56 @@
 """Spot sales that are cancelled in full soon after they were entered."""
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.config import Zones
-from retail_marts.functions.dates import MINUTE, period_number
+from retail_marts.functions.dates import HOUR, MINUTE, period_number
 from retail_marts.operators.ranking import repeat_rows
 from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.lateness import append_in_order, on_time_lines, with_watermark
+from retail_marts.sources.snapshots import SnapshotTable
+from retail_marts.sources.storage import scratch_table, scratch_zones, working_folder
+from retail_marts.streaming.lateness import (
+    WATERMARK_HOURS,
+    append_in_order,
+    on_time_lines,
+    with_watermark,
+)
+from retail_marts.streaming.runner import for_each_batch, saved_watermark
 
 NAME = "quick_cancellations"
 SALTS = 4
+MINUTES = 60
 
+_KEY = ["customer_id", "stock_code", "quantity", "slot", "salt"]
 
-def pair_quick_cancellations(lines: DataFrame, minutes: int = 60, salts: int = SALTS) -> DataFrame:
+
+@dataclass(frozen=True)
+class Shortlist:
+    """The lines that can be in a pair.
+
+    ``keys`` has the hash, as ``wanted``, of each join key with both a sale and a cancellation; a
+    collision only lets one more line through. Lines dated from the second ``open_from`` on may yet
+    get a partner.
+    """
+
+    keys: DataFrame
+    open_from: int
+
+    def narrow(self, lines: DataFrame) -> DataFrame:
+        is_open = F.unix_seconds("invoice_date") >= self.open_from
+        marked = lines.join(self.keys, F.xxhash64(*_KEY) == F.col("wanted"), "left")
+        return marked.where(F.col("wanted").isNotNull() | is_open).drop("wanted")
+
+
+def pair_quick_cancellations(
+    lines: DataFrame, minutes: int = MINUTES, salts: int = SALTS, shortlist: Shortlist | None = None
+) -> DataFrame:
     """Pair each on-time sale with the lines that reverse it exactly within ``minutes``.
 
     Either line may arrive first. Time is cut into slots of that length and made part of the join
@@ -29,38 +59,66 @@ def pair_quick_cancellations(lines: DataFrame, minutes: int = 60, salts: int = S
 
     A rush of sales within one slot is spread over ``salts`` keys, and the much rarer cancellations
     are copied to each. Keep that number for the life of a stream's state.
+
+    With a ``shortlist``, all other lines stay out of the join and its state.
     """
-    keyed = on_time_lines(lines.dropna(subset=["customer_id", "stock_code"])).select(ORDER_COLUMNS)
-    quantity, slot = F.col("quantity"), period_number(F.col("invoice_date"), minutes * MINUTE)
 
-    def side(name: str, belongs: Column, units: Column, slots: Column) -> DataFrame:
-        return with_watermark(_combine_copies(keyed.where(belongs))).select(
-            "customer_id",
-            "stock_code",
-            units.alias("quantity"),
-            slots.alias("slot"),
+    def side(name: str, keyed: DataFrame) -> DataFrame:
+        needed = shortlist.narrow(keyed) if shortlist else keyed
+        return with_watermark(_combine_copies(needed)).select(
+            *_KEY[:-1],
             F.col("invoice_no").alias(f"{name}_invoice_no"),
             F.col("invoice_date").alias(f"{name}_date"),
             F.col("copies").alias(f"{name}_copies"),
+            "salt",
         )
 
-    sales = side("sale", quantity > 0, quantity, slot)
-    undone = F.try_subtract(F.lit(0), quantity)
-    cancellations = side("cancel", quantity < 0, undone, F.explode(F.array(slot, slot - 1)))
-    sales = sales.withColumn("salt", F.pmod(F.hash("sale_invoice_no", "sale_date"), F.lit(salts)))
-    cancellations = cancellations.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-
-    key = ["customer_id", "stock_code", "quantity", "slot", "salt"]
+    sales, cancellations = map(side, ("sale", "cancel"), _keyed_sides(lines, minutes, salts))
     deadline = F.col("sale_date") + F.expr(f"INTERVAL {minutes} MINUTES")
     in_time = F.col("cancel_date").between(F.col("sale_date"), deadline)
-    pairs = sales.join(cancellations, key).where(in_time)
+    pairs = sales.join(cancellations, _KEY).where(in_time)
     repeated = repeat_rows(pairs, F.col("sale_copies") * F.col("cancel_copies"), "copy")
     return repeated.drop("slot", "salt", "sale_copies", "cancel_copies", "copy")
 
 
+def shortlist_waiting(lines: DataFrame, zones: Zones, salts: int, folder: str) -> Shortlist:
+    """Note the join keys of the waiting lines, and shortlist those that both sides have.
+
+    Few sales are ever cancelled, and comparing hashes costs far less than a stay in the state.
+    """
+    spark, progress = lines.sparkSession, zones.state_of(NAME)
+    seen = SnapshotTable(spark, f"{progress}_keys/seen")
+    is_sale, second = F.col("is_sale"), F.col("second")
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        noted = [F.xxhash64(*_KEY).alias("wanted"), F.unix_seconds("invoice_date").alias("second")]
+        sales, cancellations = _keyed_sides(batch, MINUTES, salts)
+        keys = sales.select(*noted, F.lit(True).alias("is_sale"))
+        seen.compact()
+        seen.append(keys.union(cancellations.select(*noted, F.lit(False))), batch_id)
+
+    for_each_batch(lines.select(*ORDER_COLUMNS, "file_hour"), note, f"{progress}_keys/progress")
+    recent = seen.read()
+    if watermark := saved_watermark(spark, progress):
+        recent = recent.where(second >= watermark // 1000 - MINUTES * MINUTE)
+    sold, undone = (recent.where(own).select("wanted").distinct() for own in (is_sale, ~is_sale))
+
+    # Later lines are newer than the next watermark, which follows the side that is further behind.
+    newest = list(recent.agg(*[F.max(F.when(own, second)) for own in (is_sale, ~is_sale)]).first())
+    reach = WATERMARK_HOURS * HOUR + MINUTES * MINUTE
+    open_from = -(1 << 62) if None in newest else min(newest) - reach
+    return Shortlist(scratch_table(sold.join(undone, "wanted"), folder), open_from)
+
+
 def record_quick_cancellations(lines: DataFrame, zones: Zones, salts: int = SALTS) -> DataFrame:
     """Append the pairs that the waiting lines complete, each once, and return the table."""
-    return append_in_order(lines, partial(pair_quick_cancellations, salts=salts), zones, NAME)
+
+    def pair(in_order: DataFrame) -> DataFrame:
+        shortlist = shortlist_waiting(lines, zones, salts, f"{work}/keys")
+        return pair_quick_cancellations(in_order, salts=salts, shortlist=shortlist)
+
+    with working_folder(lines.sparkSession) as work:
+        return append_in_order(lines, pair, zones, NAME)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +129,20 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
+def _keyed_sides(lines: DataFrame, minutes: int, salts: int) -> tuple[DataFrame, DataFrame]:
+    """The on-time sales with their join key, and the cancellations once per key that they seek."""
+    named = on_time_lines(lines.dropna(subset=["customer_id", "stock_code"])).select(ORDER_COLUMNS)
+    quantity, slot = F.col("quantity"), period_number(F.col("invoice_date"), minutes * MINUTE)
+    salt = F.pmod(F.hash("invoice_no", "invoice_date"), F.lit(salts))
+    cancellations = (
+        named.where(quantity < 0)
+        .withColumn("quantity", F.try_subtract(F.lit(0), quantity))
+        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    )
+    return named.where(quantity > 0).withColumns({"slot": slot, "salt": salt}), cancellations
+
+
 def _combine_copies(lines: DataFrame) -> DataFrame:
     """Merge the identical lines of each Arrow batch into one, with their number of ``copies``.
 

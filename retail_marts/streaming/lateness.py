@@ -15,6 +15,7 @@ from retail_marts.operators.conform import dated_orders
 from retail_marts.streaming.runner import append_to_table, saved_watermark
 
 ALLOWED_DELAY_HOURS = 48
+WATERMARK_HOURS = ALLOWED_DELAY_HOURS + 1
 
 
 def is_on_time(ordered_at: Column) -> Column:
@@ -34,7 +35,7 @@ def with_watermark(on_time: DataFrame) -> DataFrame:
     It trails by more than the allowed delay, so it drops nothing as long as the files are read in
     the order in which they arrived. ``append_in_order`` deals with those that are not.
     """
-    return on_time.withWatermark("invoice_date", f"{ALLOWED_DELAY_HOURS + 1} hours")
+    return on_time.withWatermark("invoice_date", f"{WATERMARK_HOURS} hours")
 
 
 def append_in_order(
@@ -49,7 +50,9 @@ def append_in_order(
     watermark = F.lit(saved_watermark(lines.sparkSession, progress)).cast("long")
     overtaken = F.coalesce(F.unix_millis("invoice_date") <= watermark, F.lit(False))
     typed = on_time_lines(lines.withColumn("as_sent", F.struct(*lines.columns)))
-    set_aside = typed.where(overtaken).select("as_sent.*")
+    # This follows from being on time and overtaken, but needs no date to be parsed.
+    came_early = F.unix_millis("file_hour") <= watermark + WATERMARK_HOURS * HOUR * 1000
+    set_aside = typed.where(came_early & overtaken).select("as_sent.*")
     append_to_table(set_aside, zones.errors_of(name), f"{progress}_set_aside")
     in_order = typed.where(~overtaken).drop("as_sent")
     return append_to_table(job(in_order), zones.output_of(name), progress)
