@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from retail_marts.baskets.pairs import bought_together, products_bought
 from retail_marts.functions.dates import start_of
 from retail_marts.operators.conform import purchases
-from retail_marts.operators.joins import lookup, stack
+from retail_marts.operators.joins import hashed, lookup
 from retail_marts.operators.overlap import Threshold
 from retail_marts.operators.ranking import repeat_rows, running_totals, top_per_group
+from retail_marts.session import tasks_for
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_table
 
@@ -25,6 +26,9 @@ RELATED = Threshold(shared=3, jaccard=Fraction(1, 50))
 # Votes are added up as whole points, so that ties don't depend on the order of the additions.
 _POINTS_PER_VOTE = 1_000_000
 
+# A customer who owns more products than this has their candidates spread over several tasks.
+_OWNED_PER_TASK = 20_000
+
 _BUYER_AND_PRODUCT = ["customer_id", "stock_code"]
 
 
@@ -42,25 +46,31 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10, bestsellers: int
     )
     owned = scratch_table(past.groupBy(_BUYER_AND_PRODUCT).agg(F.count("*").alias("purchases")))
     eligible = _by_popularity(owned, bestsellers)
-
-    evidence = {
-        "vote": _votes(owned, lookup(past, eligible, ["stock_code"], "left_semi")),
-        "popular": _popular_picks(owned, eligible, count),
-        "owned": owned.select(_BUYER_AND_PRODUCT),
-    }
+    customers = scratch_table(owned.groupBy("customer_id").count())
+    left_out = owned.select("stock_code").distinct().join(eligible, "stock_code", "left_anti")
+    asked = lookup(past, scratch_table(left_out), ["stock_code"], "left_anti")
+    relations = _relations(asked, eligible)
+
+    votes = relations.agg(F.sum(F.col("buyers") * (F.size("products") + 1))).first()[0] or 0
+    ballots = _votes(owned, relations).unionByName(
+        _popular_picks(customers, eligible, count), allowMissingColumns=True
+    )
     candidates = (
-        stack(evidence, "kind")
-        .groupBy(_BUYER_AND_PRODUCT)
+        _spread(ballots, customers)
+        .repartition(tasks_for(orders.sparkSession, votes), "customer_id", "salt")
+        .select("customer_id", "salt", "place", F.inline(F.arrays_zip("products", "points")))
+        .groupBy("customer_id", "salt", F.col("products").alias("product"))
         .agg(
             F.sum("points").alias("points"),
             F.min("place").alias("place"),
-            F.bool_or(F.col("kind") == "owned").alias("is_owned"),
+            F.bool_or(F.col("points").isNull()).alias("is_owned"),
         )
         .where(~F.col("is_owned"))
     )
-    order = [F.desc_nulls_last("points"), F.asc_nulls_last("place"), "stock_code"]
+    order = [F.desc("points"), F.asc_nulls_last("place"), "product"]
     best = top_per_group(candidates, ["customer_id"], order, count)
-    return best.select("customer_id", "rank", "stock_code")
+    named = lookup(best, hashed(eligible.select("product", "stock_code")), ["product"], "inner")
+    return named.select("customer_id", "rank", "stock_code")
 
 
 def product_recommendations(
@@ -71,34 +81,79 @@ def product_recommendations(
 
 
 def _by_popularity(owned: DataFrame, bestsellers: int) -> DataFrame:
-    """The products after the bestsellers, with their ``place`` from 1 by number of buyers."""
-    buyers = owned.groupBy("stock_code").count()
-    ranked, _ = running_totals(buyers, [F.desc("count"), "stock_code"], {"ahead": F.lit(1)})
-    places = ranked.select("stock_code", (F.col("ahead") - bestsellers + 1).alias("place"))
-    return scratch_table(places.where(F.col("place") > 0))
+    """The products after the bestsellers, with their ``place`` from 1 by number of ``buyers``.
+
+    ``product`` is a number that sorts like the stock code, and is much cheaper to carry.
+    """
+    buyers = scratch_table(owned.groupBy("stock_code").agg(F.count("*").alias("buyers")))
+    ranked, _ = running_totals(buyers, [F.desc("buyers"), "stock_code"], {"ahead": F.lit(1)})
+    places = ranked.withColumn("place", F.col("ahead") - bestsellers + 1).drop("ahead")
+    places = scratch_table(places.where(F.col("place") > 0))
+    numbered, _ = running_totals(places, ["stock_code"], {"product": F.lit(1)})
+    return scratch_table(numbered.withColumn("product", F.col("product").cast("int")))
 
 
-def _votes(owned: DataFrame, lines: DataFrame) -> DataFrame:
-    """A vote is the share of the owned product's baskets that hold the other, more if rebought."""
+def _relations(lines: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Per stock code, the related ``products`` and the ``shares`` of its baskets that hold them.
+
+    Each product also lists itself, with a null share.
+    """
     both_ways = [
         F.struct(
-            F.col(f"item_{voter}").alias("stock_code"),
-            F.col(f"item_{other}").alias("related"),
-            (F.col("shared") / F.col(f"size_{voter}")).alias("confidence"),
+            F.col(f"item_{voter}").alias("voter"),
+            F.col(f"item_{other}").alias("stock_code"),
+            (F.col("shared") / F.col(f"size_{voter}")).alias("share"),
         )
         for voter, other in ("ab", "ba")
     ]
     pairs = bought_together(products_bought(lines, "invoice_no"), RELATED)
-    relations = scratch_table(pairs.select(F.inline(F.array(both_ways))))
-    return lookup(owned, relations, ["stock_code"], "inner").select(
-        "customer_id",
-        F.col("related").alias("stock_code"),
-        F.ceil(F.col("confidence") * F.log1p("purchases") * _POINTS_PER_VOTE).alias("points"),
+    related = lookup(pairs.select(F.inline(F.array(both_ways))), hashed(eligible), ["stock_code"])
+    return scratch_table(
+        related.select(F.col("voter").alias("stock_code"), "product", "share")
+        .unionByName(eligible.drop("place"), allowMissingColumns=True)
+        .groupBy("stock_code")
+        .agg(
+            F.max("buyers").alias("buyers"),
+            F.collect_list(F.struct("product", "share")).alias("listed"),
+        )
+        .withColumns({"products": F.col("listed.product"), "shares": F.col("listed.share")})
+        .drop("listed")
     )
 
 
-def _popular_picks(owned: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
+def _votes(owned: DataFrame, relations: DataFrame) -> DataFrame:
+    """A vote is the share of the owned product's baskets that hold the other, more if rebought.
+
+    Each owned product casts all its votes on one ballot, where null ``points`` mark it as owned.
+    """
+    weight = F.col("weight")
+    points = F.transform("shares", lambda own: F.ceil(own * weight * _POINTS_PER_VOTE).cast("int"))
+    weighted = owned.withColumn("weight", F.log1p("purchases"))
+    voters = lookup(weighted, hashed(relations), ["stock_code"], "inner")
+    return voters.select("customer_id", "products", points.alias("points"))
+
+
+def _popular_picks(customers: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
     """So many popular products that ``count`` are left after taking out the customer's own."""
-    customers = owned.groupBy("customer_id").count()
     picks = repeat_rows(customers, F.col("count") + count, "place")
-    return lookup(picks, eligible, ["place"], "inner").select(*_BUYER_AND_PRODUCT, "place")
+    return lookup(picks, hashed(eligible), ["place"], "inner").select(
+        "customer_id", F.array("product").alias("products"), F.lit([0]).alias("points"), "place"
+    )
+
+
+def _spread(ballots: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add a ``salt``: 0, except that the largest accounts' ballots are cut up by product."""
+    salts = F.ceil(F.col("count") / _OWNED_PER_TASK).alias("salts")
+    largest = scratch_table(customers.select("customer_id", salts).where(F.col("salts") > 1))
+    whole = F.array(F.struct("products", "points", F.lit(0).cast("long").alias("salt")))
+    cut_up = F.zip_with(
+        "products",
+        "points",
+        lambda product, points: F.struct(
+            F.array(product).alias("products"),
+            F.array(points).alias("points"),
+            F.pmod(F.xxhash64(product), F.col("salts")).alias("salt"),
+        ),
+    )
+    parts = F.inline(F.when(F.col("salts").isNull(), whole).otherwise(cut_up))
+    return lookup(ballots, largest, ["customer_id"]).select("customer_id", "place", parts)

@@ -1,11 +1,13 @@
 """What the jobs shuffle, sort and keep in state, where that decides how large a shop they bear."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
+from retail_marts.models import recommendations
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.streaming import cancellations
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, orders, physical_plan, write_tables
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -24,3 +26,13 @@ def test_only_lines_that_can_pair_enter_the_state(spark, tmp_path, zones):
 
     assert_rows(pairs.select("sale_invoice_no", "cancel_invoice_no"), [("7", "C1")])
     assert_rows(sales, [("7",), ("50",)])
+
+
+def test_votes_are_counted_where_they_are_ranked_even_for_a_split_account(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_OWNED_PER_TASK", 1)
+    baskets = [*[("ann", "123")] * 3, *[("bob", "24")] * 4, ("cy", "12")]
+    lines = [line(n, code, 1, 1, who)[:5] for n, (who, own) in enumerate(baskets) for code in own]
+    found = recommendations.recommend(orders(spark, *lines), date(2024, 2, 1), bestsellers=0)
+
+    assert re.search(r"Exchange hashpartitioning\(customer_id#\d+, salt#", physical_plan(found))
+    assert_rows(found.where("customer_id = 'cy'"), [("cy", 1, "3"), ("cy", 2, "4")])
