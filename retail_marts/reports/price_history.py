@@ -11,12 +11,7 @@ from retail_marts.functions.dates import day_of
 from retail_marts.functions.money import to_cents, to_money, whole_cents
 from retail_marts.operators.conform import dated_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS, load_star
-from retail_marts.operators.history import (
-    country_changes,
-    price_changes,
-    sales_at_daily_prices,
-    validity_periods,
-)
+from retail_marts.operators.history import country_changes, price_changes, validity_periods
 from retail_marts.operators.joins import lookup_as_of, stack
 from retail_marts.operators.ranking import top_overall
 from retail_marts.operators.upsert import upsert
@@ -78,17 +73,20 @@ def restate_revenue(
 def revenue_as_ordered(orders: DataFrame, prices: DataFrame, countries: DataFrame) -> DataFrame:
     """Monthly revenue per country under the ``price_changes`` and ``country_changes`` of the day.
 
-    Every dated line counts exactly once, and later batches never change earlier months.
+    Every dated line counts exactly once, and later batches never change earlier months. The lines
+    stream past both histories, so a task holds only its share of those and the monthly totals.
     """
-    lines = dated_orders(orders).withColumn("day", day_of(F.col("invoice_date")))
+    day = day_of(F.col("invoice_date")).alias("day")
+    lines = dated_orders(orders).select("customer_id", "stock_code", "quantity", day)
     located = lookup_as_of(lines, countries, ["customer_id"], "day")
+    in_cents = prices.select("stock_code", "day", to_cents(F.col("unit_price")).alias("unit_cents"))
     return (
-        sales_at_daily_prices(located, prices, "invoice_date", ["country"])
+        lookup_as_of(located, in_cents, ["stock_code"], "day")
         .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "country")
         .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("unpriced_lines").alias("unpriced_lines"),
-            to_money(F.sum("cents")).alias("revenue"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("unit_cents").isNull()).alias("unpriced_lines"),
+            to_money(F.sum(F.col("quantity") * F.col("unit_cents"))).alias("revenue"),
         )
     )
 

@@ -3,6 +3,9 @@
 import re
 from datetime import date, datetime
 
+import pytest
+
+from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
@@ -36,3 +39,21 @@ def test_votes_are_counted_where_they_are_ranked_even_for_a_split_account(spark,
 
     assert re.search(r"Exchange hashpartitioning\(customer_id#\d+, salt#", physical_plan(found))
     assert_rows(found.where("customer_id = 'cy'"), [("cy", 1, "3"), ("cy", 2, "4")])
+
+
+@pytest.fixture
+def kite_shop(tmp_path, configure) -> str:
+    """Six invoices with two products each, and dimensions that count as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    return write_tables(
+        tmp_path / "raw",
+        orders_raw=[line(invoice, code, 2) for invoice in range(6) for code in "12"],
+        products_raw=[("1", "KITE", "1.5"), ("2", "STRING", "1")],
+        customers_raw=[("ann", "Avalon")],
+    )
+
+
+def test_lines_are_priced_as_ordered_without_being_sorted(spark, kite_shop):
+    revenue = QUERIES["revenue_at_order_time"](spark, kite_shop)
+    assert physical_plan(revenue).count("ShuffledHashJoin") == 2
+    assert_rows(revenue, [(2024, 1, "Avalon", 12, 0, 30.0)])
