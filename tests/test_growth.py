@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
@@ -57,3 +58,26 @@ def test_lines_are_priced_as_ordered_without_being_sorted(spark, kite_shop):
     revenue = QUERIES["revenue_at_order_time"](spark, kite_shop)
     assert physical_plan(revenue).count("ShuffledHashJoin") == 2
     assert_rows(revenue, [(2024, 1, "Avalon", 12, 0, 30.0)])
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of all tables that are written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def assert_pairs_travel_in_stripes(plans: list[str]) -> None:
+    (counting,) = [plan for plan in plans if "SortMergeJoin [sort_key" in plan]
+    assert re.fullmatch(r"id#\w+, \d+", re.search(r"hashpartitioning\((.*?)\)", counting)[1])
+
+
+def test_pairs_of_similar_products_are_not_shuffled_one_by_one(spark, kite_shop, written):
+    QUERIES["similar_products"](spark, kite_shop)
+    assert_pairs_travel_in_stripes(written)
