@@ -1,36 +1,51 @@
 """Sets of products that are often ordered together, as candidates for bundles."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_marts.baskets.pairs import products_bought
-from retail_marts.operators.joins import lookup
+from retail_marts.operators.joins import hashed, lookup
 from retail_marts.operators.overlap import Threshold, find_overlaps, item_sizes
+from retail_marts.session import tasks_for
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import scratch_table
 
+# A basket with more frequent products than this is never gathered in one row.
+WIDE_BASKET = 1024
+
 
 def mine_itemsets(orders: DataFrame, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """Every set of up to ``max_size`` products that at least ``min_baskets`` invoices contain.
 
-    Sets grow level by level, as in Eclat (Zaki, TKDE 2000): two frequent sets with the same parent
-    make a larger one, whose baskets are those that they share. So each level is a search for
-    overlapping pairs, with sets as items and a basket and parent as the group. Spark's FP-growth
-    has no size limit and needs each basket in one row, so large, similar invoices overwhelm it.
+    Each set grows level by level from its rarest product, its root. Most roots have few and short
+    baskets, which are sent to them. Those that are in a wide basket, or that would be more than one
+    task's share of the work, take the dearer search for overlaps. Spark's FP-growth has no size
+    limit and needs each basket in one row, so large, similar invoices overwhelm it.
     """
-    baskets = products_bought(orders, "invoice_no")
+    spark, baskets = orders.sparkSession, products_bought(orders, "invoice_no")
     products = item_sizes(baskets).where(F.col("size") >= min_baskets)
-    sets = _numbered(products.withColumn("stock_codes", F.array("item")))
-    members = _members(lookup(baskets, sets, ["item"], "inner"), F.col("group"), F.lit(0))
-
-    levels = [sets]
-    while len(levels) < max_size and not sets.isEmpty():
-        overlaps = find_overlaps(members, Threshold(min_baskets))
-        sets = _numbered(_united(overlaps.pairs, sets))
-        members = _members(overlaps.meetings(sets), F.col("group.basket"), F.col("item_a"))
-        levels.append(sets)
+    singles = _numbered(products.withColumn("stock_codes", F.array("item")))
+    members = lookup(baskets, hashed(singles), ["item"], "inner").select("group", "set_id")
+    members = scratch_table(members)
+
+    wide = members.groupBy("group").count().where(F.col("count") > WIDE_BASKET)
+    wide = scratch_table(wide.select("group"))
+    lists = scratch_table(
+        lookup(members, wide, ["group"], "left_anti")
+        .repartition(tasks_for(spark, members.count()), "group")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("set_id")).alias("rest"))
+        .drop("group")
+    )
+    in_wide = lookup(members, wide, ["group"], "left_semi").select("set_id")
+    heavy = scratch_table(_busy_roots(lists).union(in_wide).distinct())
+
+    levels = [singles, *_grow_from_lists(lists, heavy, singles, min_baskets, max_size)]
+    if not heavy.isEmpty():
+        levels += _grow_from_overlaps(members, heavy, singles, min_baskets, max_size)
 
     columns = [
         "stock_codes",
@@ -45,6 +60,92 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_itemsets(RawTables(spark, data_dir).orders)
 
 
+def _pair_count(lists: DataFrame) -> int:
+    length = F.size("rest").cast("long")
+    return (lists.agg(F.sum(length * (length - 1))).first()[0] or 0) // 2
+
+
+def _busy_roots(lists: DataFrame) -> DataFrame:
+    """The ``set_id`` of each product that is the rarer one in over a task's share of the pairs."""
+    pairs = _pair_count(lists)
+    return (
+        lists.select(F.size("rest").alias("length"), F.posexplode("rest").alias("at", "set_id"))
+        .groupBy("set_id")
+        .agg(F.sum(F.col("length") - F.col("at") - 1).alias("pairs"))
+        .where(F.col("pairs") > pairs / tasks_for(lists.sparkSession, pairs))
+        .select("set_id")
+    )
+
+
+def _grow_from_lists(
+    lists: DataFrame, heavy: DataFrame, singles: DataFrame, min_baskets: int, max_size: int
+) -> Iterator[DataFrame]:
+    """The sets of each size from two on whose root is not ``heavy``, as in PFP (Li et al., 2008).
+
+    A row of ``lists`` is a set and the ``rest`` of a basket that holds it: the more frequent
+    products that extend it to a frequent set. Each level shuffles these rows once, to the task that
+    counts the set's extensions and strikes out the rare ones.
+    """
+    rest, prefix = F.col("rest"), []
+    while len(prefix) + 1 < max_size and (pairs := _pair_count(lists)):
+        prefix.append(f"product_{len(prefix)}")
+        longer = (
+            lists.select("*", F.posexplode(rest).alias("at", prefix[-1]))
+            .where(F.col("at") + 1 < F.size(rest))
+            .select(*prefix, F.slice(rest, F.col("at") + 2, F.size(rest)).alias("rest"))
+        )
+        if len(prefix) == 1:
+            longer = lookup(longer, heavy.toDF(*prefix), prefix, "left_anti")
+        # A leading hash settles nearly all of the sort's comparisons.
+        extension = Window.partitionBy(F.xxhash64(*prefix, "last"), *prefix, "last")
+        lists = scratch_table(
+            longer.repartition(tasks_for(lists.sparkSession, pairs), *prefix)
+            .withColumn("basket", F.monotonically_increasing_id())
+            .select(*prefix, "basket", F.explode(rest).alias("last"))
+            .withColumn("size", F.count("*").over(extension))
+            .where(F.col("size") >= min_baskets)
+            .groupBy("basket", *prefix)
+            .agg(F.sort_array(F.collect_list("last")).alias("rest"))
+            .drop("basket")
+        )
+        found = lists.select(*prefix, F.explode(rest).alias("last"))
+        yield _spelled_out(found.groupBy(found.columns).agg(F.count("*").alias("size")), singles)
+
+
+def _spelled_out(sets: DataFrame, singles: DataFrame) -> DataFrame:
+    """Turn sets with a column per product's ``set_id`` into their ``stock_codes``."""
+    products = sets.drop("size").columns
+    for product in products:
+        codes = singles.select(F.col("set_id").alias(product), F.col("item").alias("code"))
+        sets = lookup(sets, hashed(codes), [product]).withColumn(product, F.col("code"))
+        sets = sets.drop("code")
+    return sets.select(F.sort_array(F.array(products)).alias("stock_codes"), "size")
+
+
+def _grow_from_overlaps(
+    members: DataFrame, heavy: DataFrame, singles: DataFrame, min_baskets: int, max_size: int
+) -> Iterator[DataFrame]:
+    """The sets of each size from two on whose root is ``heavy``, as in Eclat (Zaki, TKDE 2000).
+
+    Two frequent sets with the same parent make a larger one, whose baskets are those that they
+    share. So each level is a search for overlapping pairs, with sets as items and a basket and
+    parent as the group.
+    """
+    with_root = lookup(members, heavy, ["set_id"], "left_semi").select("group").distinct()
+    relevant = lookup(members, scratch_table(with_root), ["group"], "left_semi")
+    members, sets = _members(relevant, F.col("group"), F.lit(0)), singles
+    for set_size in range(2, max_size + 1):
+        overlaps = find_overlaps(scratch_table(members), Threshold(min_baskets))
+        pairs = overlaps.pairs
+        if set_size == 2:
+            pairs = lookup(pairs, heavy.toDF("item_a"), ["item_a"], "left_semi")
+        sets = _numbered(_united(pairs, sets))
+        if sets.isEmpty():
+            return
+        yield sets
+        members = _members(overlaps.meetings(sets), F.col("group.basket"), F.col("item_a"))
+
+
 def _numbered(sets: DataFrame) -> DataFrame:
     """Give sets a ``set_id``, rarest first. Bestsellers then have few children."""
     rarest_first = sets.orderBy("size", "stock_codes")
@@ -61,4 +162,4 @@ def _united(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _members(found: DataFrame, basket: Column, parent: Column) -> DataFrame:
     group = F.struct(basket.alias("basket"), parent.alias("parent"))
-    return found.select(group.alias("group"), F.col("set_id").alias("item"), "size")
+    return found.select(group.alias("group"), F.col("set_id").alias("item"))

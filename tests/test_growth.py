@@ -1,17 +1,21 @@
 """What the jobs shuffle, sort and keep in state, where that decides how large a shop they bear."""
 
+import random
 import re
+from collections import Counter
 from datetime import date, datetime
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from retail_marts.baskets import itemsets
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.streaming import cancellations
-from tests.support import assert_rows, orders, physical_plan, write_tables
+from tests.support import assert_rows, orders, physical_plan, stop, write_tables
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -81,3 +85,21 @@ def assert_pairs_travel_in_stripes(plans: list[str]) -> None:
 def test_pairs_of_similar_products_are_not_shuffled_one_by_one(spark, kite_shop, written):
     QUERIES["similar_products"](spark, kite_shop)
     assert_pairs_travel_in_stripes(written)
+
+
+def test_ordinary_baskets_need_no_search_for_overlaps(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "find_overlaps", stop)
+    lines = [line(n, f"{n % 20}{part}", 1)[:5] for n in range(40) for part in "ABCD"]
+    assert itemsets.mine_itemsets(orders(spark, *lines), min_baskets=2).count() == 20 * 15
+
+
+def test_itemsets_are_exact_when_only_some_baskets_are_wide(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "WIDE_BASKET", 5)
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample("ABCDEFGHIJKLMN", size)) for size in [7, *[2, 4, 5] * 20]]
+    counts = Counter(own for b in baskets for size in range(1, 5) for own in combinations(b, size))
+    lines = [line(n, code, 1)[:5] for n, basket in enumerate(baskets) for code in basket]
+    assert_rows(
+        itemsets.mine_itemsets(orders(spark, *lines), min_baskets=2),
+        [(list(own), len(own), count) for own, count in counts.items() if count >= 2],
+    )
