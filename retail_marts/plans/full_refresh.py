@@ -9,7 +9,7 @@ from retail_marts.plans.fact_load import load_facts
 from retail_marts.session import concurrently
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
-from retail_marts.sources.storage import scratch_zones, working_folder
+from retail_marts.sources.storage import reading_small_files, scratch_zones, working_folder
 
 
 def refresh(
@@ -23,9 +23,10 @@ def refresh(
     """
     settings = config if isinstance(config, Settings) else load_settings(config)
     zones = settings.zones
-    load_configured_dimensions(spark, settings)
-    countries = spark.read.parquet(zones.output_of(TOP_COUNTRIES))
-    return {TOP_COUNTRIES: countries, **load_facts(spark, settings.orders, zones)}
+    with reading_small_files(spark):
+        load_configured_dimensions(spark, settings)
+        countries = spark.read.parquet(zones.output_of(TOP_COUNTRIES))
+        return {TOP_COUNTRIES: countries, **load_facts(spark, settings.orders, zones)}
 
 
 def load_configured_dimensions(spark: SparkSession, settings: Settings) -> dict[str, int]:

@@ -4,9 +4,12 @@ This is how a file load or a stream is rehearsed on real history, or its results
 are delivered as they are.
 """
 
+import os
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from retail_marts.config import CsvSource
@@ -29,11 +32,25 @@ def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> Csv
     return CsvSource(folder, VERBATIM_CSV | {"multiLine": seen.get["line_breaks"] > 0})
 
 
-def restore_files(files: DataFrame, folder: str, by: str | None = None) -> None:
-    """Add each archived ``csv_text`` to a folder as a file, in a subfolder per value of ``by``."""
+def restore_files(
+    files: DataFrame, folder: str, by: str | None = None, own_folders: bool = True
+) -> None:
+    """Add each archived ``csv_text`` to a folder as a file, in a subfolder per value of ``by``.
+
+    Those values are letters and digits. Without ``own_folders``, ``by=value.`` may begin the file's
+    name instead, which saves listing a folder per file.
+    """
     subfolders = [by] if by else []
-    texts = files.select("csv_text", *subfolders)
-    texts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
+    target = Folder(files.sparkSession, folder)
+    if mounted := target.mounted_path():
+        target.create()
+        start = [F.lit(f"{by}="), F.col(by), F.lit("/" if own_folders else ".")] if by else []
+        copy = F.row_number().over(Window.partitionBy("file_name").orderBy("csv_text", *subfolders))
+        name = F.concat_ws("-", F.lit(uuid.uuid4().hex[:8]), F.sha1("file_name"), copy)
+        _write_mounted(files.withColumn("path", F.concat(*start, name, F.lit(".csv"))), mounted)
+    else:
+        writer = files.select("csv_text", *subfolders).write.mode("append")
+        writer.option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
 
 
 def restore_export(files: DataFrame, folder: str) -> list[CsvSource]:
@@ -103,3 +120,26 @@ def file_arrivals(files: DataFrame, count: int = 2) -> Iterator[DataFrame]:
             restore_files(delivery, inbox, by="digest")
             lines = stream_orders(spark, source, digest).withColumnRenamed("file_name", "digest")
             yield lines.join(files.select("digest", "file_name"), "digest").drop("digest")
+
+
+def _write_mounted(files: DataFrame, folder: str) -> None:
+    """Have the tasks write each ``csv_text`` to its ``path`` in a folder that all of them mount.
+
+    There Spark's writer starts several processes per file to set permissions, and then moves the
+    files one by one in a single thread. Here a file appears whole, and a repeated task writes the
+    same one again.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, text in zip(*batch.columns):
+                target = os.path.join(folder, path.as_py())
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                draft = os.path.join(os.path.dirname(target), f".{uuid.uuid4().hex}.draft")
+                with open(draft, "xb") as file:
+                    file.write((text.as_py() or b"") + b"\n")
+                os.replace(draft, target)
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    texts = files.select("path", F.col("csv_text").cast("binary"))
+    texts.mapInArrow(write, "files BIGINT").write.format("noop").mode("append").save()

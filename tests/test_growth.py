@@ -14,8 +14,9 @@ from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
+from retail_marts.sources.storage import reading_small_files
 from retail_marts.streaming import cancellations
-from tests.support import assert_rows, orders, physical_plan, stop, write_tables
+from tests.support import assert_rows, frame, orders, physical_plan, stop, write_tables
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -103,3 +104,15 @@ def test_itemsets_are_exact_when_only_some_baskets_are_wide(spark, monkeypatch):
         itemsets.mine_itemsets(orders(spark, *lines), min_baskets=2),
         [(list(own), len(own), count) for own, count in counts.items() if count >= 2],
     )
+
+
+def test_small_files_are_restored_bare_and_read_many_to_a_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    archive = [(f"{n // 2}.csv", f"﻿a,b\r\n{n},é") for n in range(70 * cores)]
+    folder = tmp_path / "raw zone"
+    replay.restore_files(frame(spark, "file_name, csv_text", archive), str(folder))
+
+    restored = [path.read_bytes().decode(errors="replace") for path in folder.iterdir()]
+    assert sorted(restored) == sorted(f"{text}\n" for _, text in archive)
+    with reading_small_files(spark):
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() <= cores + 1
