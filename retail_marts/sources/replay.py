@@ -108,16 +108,16 @@ def arrivals(
 def file_arrivals(files: DataFrame, count: int = 2) -> Iterator[DataFrame]:
     """``arrivals`` for archived order files: they land as CSV, and the stream has their lines.
 
-    Spark picks the names of the files that it writes. So each goes to a subfolder named by a digest
-    of its original name, which is short and safe on every file system, and the name is joined back.
+    Each file's path holds a digest of its original name, which is short and safe on every file
+    system, and the name is joined back.
     """
     spark = files.sparkSession
     files = files.withColumn("digest", F.sha2("file_name", 256))
-    digest = F.regexp_extract("_metadata.file_path", r"/digest=(\w+)/[^/]+$", 1)
-    with working_folder(spark) as inbox, listing_on_all_cores(spark):
+    digest = F.regexp_extract("_metadata.file_path", r"/digest=(\w+)[/.][^/]+$", 1)
+    with working_folder(spark) as inbox, reading_small_files(spark):
         source = CsvSource(inbox, {"recursiveFileLookup": True})
         for delivery in deliveries(files, "file_hour", count):
-            restore_files(delivery, inbox, by="digest")
+            restore_files(delivery, inbox, by="digest", own_folders=False)
             lines = stream_orders(spark, source, digest).withColumnRenamed("file_name", "digest")
             yield lines.join(files.select("digest", "file_name"), "digest").drop("digest")
 

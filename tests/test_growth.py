@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -16,7 +17,7 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
 from retail_marts.streaming import cancellations
-from tests.support import assert_rows, frame, orders, physical_plan, stop, write_tables
+from tests.support import ORDER_HEADER, assert_rows, frame, orders, physical_plan, stop, write_tables
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -116,3 +117,13 @@ def test_small_files_are_restored_bare_and_read_many_to_a_task(spark, tmp_path):
     assert sorted(restored) == sorted(f"{text}\n" for _, text in archive)
     with reading_small_files(spark):
         assert spark.read.text(str(folder)).rdd.getNumPartitions() <= cores + 1
+
+
+def test_arriving_files_do_not_get_a_folder_each(spark, tmp_path):
+    text = f"{ORDER_HEADER}\n1,10,2,1/1/2024 9:00,ann"
+    files = [(f"{n}.csv", datetime(2024, 1, 1), text) for n in range(3)]
+    raw = RawTables(spark, write_tables(tmp_path / "raw", order_files=files))
+    for _ in replay.file_arrivals(raw.order_files):
+        landed = Path(spark.conf.get("spark.checkpoint.dir")).glob("work-*/digest=*")
+        are_files = [path.is_file() for path in landed]
+    assert are_files == [True] * 3
