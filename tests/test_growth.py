@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.baskets import itemsets
 from retail_marts.catalog import QUERIES
@@ -127,3 +128,15 @@ def test_arriving_files_do_not_get_a_folder_each(spark, tmp_path):
         landed = Path(spark.conf.get("spark.checkpoint.dir")).glob("work-*/digest=*")
         are_files = [path.is_file() for path in landed]
     assert are_files == [True] * 3
+
+
+def test_lines_are_merged_into_sessions_before_the_shuffle(spark, kite_shop, monkeypatch):
+    plans, end = [], StreamingQuery.stop
+
+    def recording(query):
+        plans.append(query._jsq.explainInternal(False))
+        end(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recording)
+    assert QUERIES["stream_invoice_sessions"](spark, kite_shop).count() == 6
+    assert "MergingSessions" in plans[-1].split("Exchange")[-1]
