@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_marts.baskets import itemsets
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
+from retail_marts.operators.graph import pagerank
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
@@ -140,3 +141,9 @@ def test_lines_are_merged_into_sessions_before_the_shuffle(spark, kite_shop, mon
     monkeypatch.setattr(StreamingQuery, "stop", recording)
     assert QUERIES["stream_invoice_sessions"](spark, kite_shop).count() == 6
     assert "MergingSessions" in plans[-1].split("Exchange")[-1]
+
+
+def test_pagerank_shuffles_numbers_and_returns_names(spark, written):
+    scores = pagerank(frame(spark, "a, b, weight int", [("kite", "string", 1)]), steps=2)
+    assert re.search(r"Exchange hashpartitioning\(target#\d+L", written[-1])
+    assert_rows(scores, [("kite", 1, 0.5), ("string", 1, 0.5)])
