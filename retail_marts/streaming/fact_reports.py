@@ -53,9 +53,10 @@ def update_fact_reports(
 
     def book_sales(batch: DataFrame, batch_id: int) -> None:
         valued, amounts = with_value(batch, products), ["line_count", "cents"]
-        with cached(sum_by_country(valued, customers, ["invoice_no"], amounts, latest)) as sales:
+        with cached(sum_by_country(valued, customers, ["invoice_no"], amounts)) as sales:
             paid = sales.dropna(subset=["invoice_no", "cents"]).select("invoice_no", "country")
             totals = _country_totals(sales, first_sightings(paid, invoices_seen, batch_id))
+            totals = totals.withColumn("file_hour", batch.select(latest).scalar())
             countries.update(totals, add_up(["country"], _COUNTRY_AMOUNTS, latest), batch_id)
 
     def book(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +128,6 @@ def _country_totals(sales: DataFrame, new_transactions: DataFrame) -> DataFrame:
             F.sum(F.when(invoiced, F.col("cents"))).alias("invoiced_cents"),
             F.sum(F.when(invoiced, F.col("line_count"))).alias("invoiced_lines"),
             F.count("is_new").alias("transactions"),
-            F.max("file_hour").alias("file_hour"),
         )
     )
 

@@ -19,7 +19,7 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
 from retail_marts.streaming import cancellations
-from tests.support import ORDER_HEADER, assert_rows, frame, orders, physical_plan, stop, write_tables
+from tests.support import ORDER_HEADER, assert_rows, frame, orders, physical_plan, rows, stop, write_tables
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -147,3 +147,16 @@ def test_pagerank_shuffles_numbers_and_returns_names(spark, written):
     scores = pagerank(frame(spark, "a, b, weight int", [("kite", "string", 1)]), steps=2)
     assert re.search(r"Exchange hashpartitioning\(target#\d+L", written[-1])
     assert_rows(scores, [("kite", 1, 0.5), ("string", 1, 0.5)])
+
+
+def carried_through_pricing(plans: list[str]) -> str:
+    """The columns that come out of the joins which value the lines."""
+    found = re.findall(r"Project \[(.* AS cents.*)\n.*Join(?:\(.*\))? \[stock_code", "".join(plans))
+    assert found
+    return " ".join(found)
+
+
+def test_arrival_times_stay_out_of_the_joins_of_a_publication(spark, kite_shop, written):
+    published = QUERIES["report_publication"](spark, kite_shop)
+    assert "file_hour" not in carried_through_pricing(written)
+    assert rows(published.select("as_of").distinct()) == [(datetime(2024, 1, 1, 10),)]
