@@ -18,22 +18,22 @@ def score_customers(orders: DataFrame, products: DataFrame, as_of: date) -> Data
     """Recency, frequency and money spent before ``as_of``, each scored from 1 (worst) to 5.
 
     Returns lower the money spent, but make a customer neither more recent nor more frequent.
+    Only the money needs prices, so invoice numbers and dates stay out of the join.
     """
     lines = dated_orders(orders).where(
         F.col("customer_id").isNotNull() & (F.col("invoice_date") < start_of(as_of))
     )
-    bought = F.col("quantity") > 0
-    last_purchase = day_of(F.max(F.when(bought, F.col("invoice_date"))))
-    buyers = (
-        with_value(lines, products)
+    visits = (
+        lines.where(F.col("quantity") > 0)
         .groupBy("customer_id")
         .agg(
-            F.datediff(F.lit(as_of), last_purchase).alias("recency_days"),
-            F.count_distinct(F.when(bought, F.col("invoice_no"))).alias("frequency"),
-            to_money(F.sum("cents")).alias("monetary"),
+            F.datediff(F.lit(as_of), day_of(F.max("invoice_date"))).alias("recency_days"),
+            F.count_distinct("invoice_no").alias("frequency"),
         )
-        .where(F.col("recency_days").isNotNull())
     )
+    monetary = to_money(F.sum("cents")).alias("monetary")
+    spent = with_value(lines, products).groupBy("customer_id").agg(monetary)
+    buyers = visits.join(spent, "customer_id")
     measures = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),

@@ -160,3 +160,10 @@ def test_arrival_times_stay_out_of_the_joins_of_a_publication(spark, kite_shop,
     published = QUERIES["report_publication"](spark, kite_shop)
     assert "file_hour" not in carried_through_pricing(written)
     assert rows(published.select("as_of").distinct()) == [(datetime(2024, 1, 1, 10),)]
+
+
+def test_invoice_numbers_stay_out_of_the_pricing_of_customer_scores(spark, kite_shop, monkeypatch):
+    monkeypatch.setattr("retail_marts.reports.customers.with_band_scores", lambda own, *_, **k: own)
+    buyers = QUERIES["customer_rfm"](spark, kite_shop)
+    assert "invoice_no" not in carried_through_pricing([physical_plan(buyers)])
+    assert_rows(buyers, [("ann", 366, 6, 30.0)])
