@@ -167,3 +167,8 @@ def test_invoice_numbers_stay_out_of_the_pricing_of_customer_scores(spark, kite_
     buyers = QUERIES["customer_rfm"](spark, kite_shop)
     assert "invoice_no" not in carried_through_pricing([physical_plan(buyers)])
     assert_rows(buyers, [("ann", 366, 6, 30.0)])
+
+
+def test_basket_pairs_are_not_shuffled_one_by_one(spark, kite_shop, written):
+    assert_rows(QUERIES["basket_pairs"](spark, kite_shop), [("1", "2", 6, 1.0, 1.0, 1.0)])
+    assert_pairs_travel_in_stripes(written)
