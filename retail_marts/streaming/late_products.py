@@ -9,7 +9,7 @@ from retail_marts.config import Zones
 from retail_marts.functions.dates import day_of
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.history import price_changes
-from retail_marts.operators.joins import as_of_join
+from retail_marts.operators.joins import lookup_as_of
 from retail_marts.schemas import ORDER_COLUMNS
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
@@ -39,20 +39,19 @@ def first_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def bookable(lines: DataFrame, offers: DataFrame) -> DataFrame:
-    """The typed lines that ``first_prices`` has a price for, on their day of arrival or after."""
+def with_booking(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Typed lines with the first of the ``first_prices`` on their day of arrival or after.
+
+    A line whose ``unit_price`` is null has to wait.
+    """
     arrived = F.col("day")
     booked_date = F.greatest(arrived, "priced_from")
     dated = lines.withColumn("day", day_of(F.col("file_hour")))
-    return (
-        as_of_join(dated, offers, ["stock_code"], "day")
-        .where(F.col("unit_price").isNotNull())
-        .select(
-            *lines.columns,
-            F.when(booked_date == arrived, "direct").otherwise("released").alias("status"),
-            booked_date.alias("booked_date"),
-            "unit_price",
-        )
+    return lookup_as_of(dated, offers, ["stock_code"], "day").select(
+        *lines.columns,
+        F.when(booked_date == arrived, "direct").otherwise("released").alias("status"),
+        booked_date.alias("booked_date"),
+        F.when(arrived.isNotNull(), F.col("unit_price")).alias("unit_price"),
     )
 
 
@@ -67,17 +66,22 @@ def book_when_priced(lines: DataFrame, prices: DataFrame, zones: Zones) -> DataF
     waiting = SnapshotTable(spark, zones.output_of(WAITING))
 
     def settle(candidates: DataFrame, batch_id: int) -> None:
-        # After a stop between the two writes, the step's first bookings stand. What waits follows
-        # from those as stored, so each line is in exactly one table whatever has changed since.
         booked.compact()
-        stored = booked.append(bookable(candidates, offers), version_after(waiting.latest()))
-        waiting.replace(candidates.exceptAll(stored.select(candidates.columns)), batch_id)
+        step, base = version_after(waiting.latest()), booked.latest()
+        has_price = F.col("unit_price").isNotNull()
+        with cached(with_booking(candidates, offers)) as offered:
+            stored = booked.append(offered.where(has_price), step)
+            left = offered.where(~has_price).select(candidates.columns)
+            # After a stop between the two writes, the step's first bookings stand. What waits then
+            # follows from those as stored, so each line is in one table whatever has changed since.
+            if base is not None and booked.has_reached(base, step):
+                left = candidates.exceptAll(stored.select(candidates.columns))
+            waiting.replace(left, batch_id)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         base = waiting.latest()
         if base is None or not waiting.has_reached(base, batch_id):
-            with cached(batch):
-                settle(batch.unionByName(waiting.read(base)) if base else batch, batch_id)
+            settle(batch.unionByName(waiting.read(base)) if base else batch, batch_id)
 
     with working_folder(spark) as work:
         offers = scratch_table(first_prices(prices), f"{work}/offers")

@@ -172,3 +172,9 @@ def test_invoice_numbers_stay_out_of_the_pricing_of_customer_scores(spark, kite_
 def test_basket_pairs_are_not_shuffled_one_by_one(spark, kite_shop, written):
     assert_rows(QUERIES["basket_pairs"](spark, kite_shop), [("1", "2", 6, 1.0, 1.0, 1.0)])
     assert_pairs_travel_in_stripes(written)
+
+
+def test_waiting_lines_are_found_without_comparing_all_lines(spark, kite_shop, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "exceptAll", stop)
+    booked = QUERIES["stream_late_products"](spark, kite_shop)
+    assert_rows(booked.select("status", "unit_price"), [("direct", 1.5), ("direct", 1.0)] * 6)
