@@ -178,3 +178,9 @@ def test_waiting_lines_are_found_without_comparing_all_lines(spark, kite_shop, m
     monkeypatch.setattr(type(spark.range(0)), "exceptAll", stop)
     booked = QUERIES["stream_late_products"](spark, kite_shop)
     assert_rows(booked.select("status", "unit_price"), [("direct", 1.5), ("direct", 1.0)] * 6)
+
+
+def test_a_join_shuffles_no_hash_along_with_the_lines(spark, kite_shop):
+    quantiles = QUERIES["approx_invoice_quantiles"](spark, kite_shop)
+    assert not re.search(r"Project \[.*hash\(", physical_plan(quantiles))
+    assert_rows(quantiles, [("Avalon", 6, 5.0, 5.0, 5.0)])
