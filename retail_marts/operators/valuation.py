@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.money import to_cents
 from retail_marts.operators.conform import type_customers, type_orders, type_products
-from retail_marts.operators.joins import lookup
+from retail_marts.operators.joins import hashed, lookup
 
 
 def price_book(products: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def price_book(products: DataFrame) -> DataFrame:
 def with_value(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Typed lines with their value in ``cents`` and the ``line_count`` that each stands for."""
     lines = type_orders(orders)
-    return lookup(lines, price_book(products), ["stock_code"]).select(
+    return lookup(lines, hashed(price_book(products)), ["stock_code"]).select(
         *lines.columns,
         F.coalesce("listings", F.lit(1)).alias("line_count"),
         (F.col("quantity") * F.col("unit_cents")).alias("cents"),
@@ -51,7 +51,7 @@ def with_countries(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """
     accounts = F.count("*").alias("accounts")
     book = type_customers(customers).groupBy("customer_id", "country").agg(accounts)
-    return lookup(rows, book, ["customer_id"]).fillna({"accounts": 1})
+    return lookup(rows, hashed(book), ["customer_id"]).fillna({"accounts": 1})
 
 
 def sum_by_country(

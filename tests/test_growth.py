@@ -184,3 +184,11 @@ def test_a_join_shuffles_no_hash_along_with_the_lines(spark, kite_shop):
     quantiles = QUERIES["approx_invoice_quantiles"](spark, kite_shop)
     assert not re.search(r"Project \[.*hash\(", physical_plan(quantiles))
     assert_rows(quantiles, [("Avalon", 6, 5.0, 5.0, 5.0)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [("100b", "ShuffledHash"), ("10MB", "BroadcastHash")])
+def test_lines_are_valued_without_being_sorted(spark, kite_shop, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    means = QUERIES["country_avg_transaction"](spark, kite_shop)
+    assert physical_plan(means).count(f"{join}Join") == 2
+    assert_rows(means, [("Avalon", 5.0)])
