@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.operators.conform import type_customers, type_orders, type_products
-from retail_marts.operators.joins import lookup
+from retail_marts.operators.joins import hashed, lookup
 from retail_marts.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from retail_marts.sources.raw_tables import RawTables
 
@@ -17,13 +17,13 @@ from retail_marts.sources.raw_tables import RawTables
 def with_product(orders: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Typed lines with ``description`` and ``unit_price``. An inner join drops unknown products."""
     listings = type_products(products).select(*PRODUCT_COLUMNS)
-    return lookup(type_orders(orders), listings, ["stock_code"], how)
+    return lookup(type_orders(orders), hashed(listings), ["stock_code"], how)
 
 
 def with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed lines with their customer's ``country``, null for guests and unknown customers."""
     accounts = type_customers(customers).select(*CUSTOMER_COLUMNS)
-    return lookup(type_orders(orders), accounts, ["customer_id"])
+    return lookup(type_orders(orders), hashed(accounts), ["customer_id"])
 
 
 def enrich(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -192,3 +192,10 @@ def test_lines_are_valued_without_being_sorted(spark, kite_shop, configure, limi
     means = QUERIES["country_avg_transaction"](spark, kite_shop)
     assert physical_plan(means).count(f"{join}Join") == 2
     assert_rows(means, [("Avalon", 5.0)])
+
+
+@pytest.mark.parametrize("name", ["attach_price", "attach_country"])
+def test_lines_are_enriched_without_being_sorted(spark, kite_shop, name):
+    lines = QUERIES[name](spark, kite_shop)
+    assert "Sort" not in physical_plan(lines)
+    assert lines.count() == 12
