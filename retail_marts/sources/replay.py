@@ -16,7 +16,15 @@ from retail_marts.config import CsvSource
 from retail_marts.functions.dates import day_of
 from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.sinks import VERBATIM_CSV
-from retail_marts.sources.storage import FILE_STREAM_OPTIONS, listing_on_all_cores, working_folder
+from retail_marts.sources.storage import (
+    FILE_STREAM_OPTIONS,
+    Folder,
+    reading_small_files,
+    working_folder,
+)
+
+# A Parquet row group can't be split, and Spark would put some twenty million lines in one.
+_ROWS_PER_FILE = 1_000_000
 
 
 def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> CsvSource:
@@ -94,7 +102,7 @@ def as_stream(parts: Sequence[DataFrame], whole: bool = False) -> Iterator[DataF
     options = FILE_STREAM_OPTIONS | ({"maxBytesPerTrigger": 1 << 62} if whole else {})
     with working_folder(spark) as inbox:
         for part in parts:
-            part.write.mode("append").parquet(inbox)
+            part.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(inbox)
             yield spark.readStream.options(**options).schema(part.schema).parquet(inbox)
 
 

@@ -9,7 +9,7 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.snapshots import SnapshotTable
 from retail_marts.sources.storage import scratch_zones
-from retail_marts.streaming.runner import for_each_batch
+from retail_marts.streaming.runner import for_each_batch, state_sized_for
 
 NAME = "distinct_order_lines"
 
@@ -34,21 +34,26 @@ def first_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_distinct_lines(lines: DataFrame, zones: Zones) -> DataFrame:
-    """Append the waiting lines that were never seen before, and return the table."""
+def store_distinct_lines(lines: DataFrame, zones: Zones, expected_lines: int = 0) -> DataFrame:
+    """Append the waiting lines that were never seen before, and return the table.
+
+    The first run spreads the state over enough tasks for a history of ``expected_lines``.
+    """
     table = SnapshotTable(lines.sparkSession, zones.output_of(NAME))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.compact()
         table.append(batch, batch_id)
 
-    for_each_batch(first_copies(lines), store, zones.state_of(NAME))
+    with state_sized_for(lines.sparkSession, expected_lines):
+        for_each_batch(first_copies(lines), store, zones.state_of(NAME))
     return table.read()
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw orders through ``store_distinct_lines``."""
-    zones = scratch_zones(spark)
-    for lines in replay.arrivals(RawTables(spark, data_dir).orders):
-        table = store_distinct_lines(lines, zones)
+    orders, zones = RawTables(spark, data_dir).orders, scratch_zones(spark)
+    history = orders.count()
+    for lines in replay.arrivals(orders):
+        table = store_distinct_lines(lines, zones, history)
     return table

@@ -18,7 +18,7 @@ from retail_marts.operators.graph import pagerank
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
-from retail_marts.streaming import cancellations
+from retail_marts.streaming import cancellations, dedup, runner
 from tests.support import ORDER_HEADER, assert_rows, frame, orders, physical_plan, rows, stop, write_tables
 
 
@@ -199,3 +199,15 @@ def test_lines_are_enriched_without_being_sorted(spark, kite_shop, name):
     lines = QUERIES[name](spark, kite_shop)
     assert "Sort" not in physical_plan(lines)
     assert lines.count() == 12
+
+
+def test_the_state_of_distinct_lines_is_spread_by_its_size(spark, kite_shop, zones, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    for stream in replay.as_stream([RawTables(spark, kite_shop).orders]):
+        table = dedup.store_distinct_lines(stream, zones, expected_lines=12)
+    state = spark.read.format("state-metadata").load(zones.state_of(dedup.NAME))
+
+    assert table.count() == 12
+    assert rows(state.select("numPartitions")) == [(12,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
