@@ -42,13 +42,14 @@ def update_customer_totals(lines: DataFrame, products: DataFrame, zones: Zones)
     )
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        with cached(_invoice_parts(batch, products)) as parts:
+        with cached(_invoice_parts(batch)) as parts:
             invoices = parts.select("customer_id", "invoice_no").dropna()
             new_invoices = first_sightings(invoices, invoices_seen, batch_id)
-            with cached(_customer_totals(parts, new_invoices)) as changes:
+            spent = with_value(batch, products).select("customer_id", "cents")
+            with cached(_customer_totals(parts, new_invoices, spent)) as changes:
                 book_revenue(totals, changes, upsert_by("customer_id", add), batch_id)
 
-    named = type_orders(lines.select(ORDER_COLUMNS)).where(F.col("customer_id").isNotNull())
+    named = lines.select(ORDER_COLUMNS).where(F.col("customer_id").isNotNull())
     for_each_batch(named, book, f"{zones.state_of(name)}/progress")
     return totals.read().drop("cents")
 
@@ -92,21 +93,22 @@ def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking
 
 
-def _invoice_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
+def _invoice_parts(lines: DataFrame) -> DataFrame:
+    """Rolled up before any join, while the lines of an invoice still lie together."""
     return (
-        with_value(lines, products)
+        type_orders(lines)
         .groupBy("customer_id", "invoice_no")
         .agg(
             F.min("invoice_date").alias("first_order_at"),
             F.max("invoice_date").alias("last_order_at"),
-            F.sum("cents").alias("cents"),
         )
     )
 
 
-def _customer_totals(parts: DataFrame, new_invoices: DataFrame) -> DataFrame:
+def _customer_totals(parts: DataFrame, new_invoices: DataFrame, spent: DataFrame) -> DataFrame:
     return (
         parts.unionByName(new_invoices.withColumn("is_new", F.lit(1)), allowMissingColumns=True)
+        .unionByName(spent, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.min("first_order_at").alias("first_order_at"),

@@ -211,3 +211,9 @@ def test_the_state_of_distinct_lines_is_spread_by_its_size(spark, kite_shop, zon
     assert table.count() == 12
     assert rows(state.select("numPartitions")) == [(12,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_invoices_stay_out_of_the_pricing_of_customer_totals(spark, kite_shop, written):
+    totals = QUERIES["stream_customer_totals"](spark, kite_shop)
+    assert "invoice_" not in carried_through_pricing(written)
+    assert_rows(totals.select("customer_id", "invoice_count", "revenue"), [("ann", 6, 30.0)])
