@@ -217,3 +217,8 @@ def test_invoices_stay_out_of_the_pricing_of_customer_totals(spark, kite_shop, w
     totals = QUERIES["stream_customer_totals"](spark, kite_shop)
     assert "invoice_" not in carried_through_pricing(written)
     assert_rows(totals.select("customer_id", "invoice_count", "revenue"), [("ann", 6, 30.0)])
+
+
+def test_the_links_of_families_are_not_shuffled_one_by_one(spark, kite_shop, written):
+    assert_rows(QUERIES["product_families"](spark, kite_shop), [("1", "1", 2), ("2", "1", 2)])
+    assert_pairs_travel_in_stripes(written)
