@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.dates import day_of, year_and_month
 from retail_marts.functions.money import to_cents, to_money
-from retail_marts.operators.conform import dated_orders
+from retail_marts.operators.conform import dated_orders, type_orders
 from retail_marts.operators.dimensions import load_star
 from retail_marts.operators.subtotals import aggregate_grains
-from retail_marts.operators.valuation import sales_by_country, with_countries, with_value
+from retail_marts.operators.valuation import (
+    sales_by_country,
+    sum_by_country,
+    with_countries,
+    with_value,
+)
 from retail_marts.sources.storage import scratch_table
 
 CUBE_GRAINS = {
@@ -28,29 +33,25 @@ def build_cube(orders: DataFrame, products: DataFrame, customers: DataFrame) ->
     """Revenue and exact numbers of invoices and customers at every grain in ``CUBE_GRAINS``.
 
     Distinct counts don't add up, so each grain needs its own copy of what is counted. The lines are
-    rolled up into invoices for the one count, and further into customer-months for everything else.
+    rolled up into invoices for the counts, which need no prices. Only revenue takes the join to the
+    products, which scatters an invoice's lines.
     """
-    invoices = (
-        with_value(orders, products)
-        .withColumns(year_and_month(F.col("invoice_date")))
-        .groupBy("customer_id", "invoice_no", "year", "month")
-        .agg(F.sum("cents").alias("cents"))
-    )
+    lines = type_orders(orders).withColumns(year_and_month(F.col("invoice_date")))
+    invoices = lines.select("customer_id", "invoice_no", "year", "month").distinct()
     located = scratch_table(with_countries(invoices, customers))
     finest = CUBE_GRAINS["country_month"]
-    customer_months = located.groupBy("customer_id", *finest).agg(
-        F.sum(F.col("cents") * F.col("accounts")).alias("cents")
-    )
+    sales = sum_by_country(with_value(lines, products), customers, ["year", "month"], ["cents"])
+    by_value = aggregate_grains(sales, CUBE_GRAINS, to_money(F.sum("cents")).alias("revenue"))
     by_customer = aggregate_grains(
-        customer_months,
+        located.select("customer_id", *finest).distinct(),
         CUBE_GRAINS,
-        to_money(F.sum("cents")).alias("revenue"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
     invoice_count = F.count_distinct("invoice_no").alias("invoice_count")
     by_invoice = aggregate_grains(located, CUBE_GRAINS, invoice_count)
     return (
         by_customer.unionByName(by_invoice, allowMissingColumns=True)
+        .unionByName(by_value, allowMissingColumns=True)
         .groupBy("grain", *finest)
         .agg(*[F.max(name).alias(name) for name in ("revenue", "invoice_count", "customer_count")])
     )

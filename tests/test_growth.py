@@ -222,3 +222,9 @@ def test_invoices_stay_out_of_the_pricing_of_customer_totals(spark, kite_shop, w
 def test_the_links_of_families_are_not_shuffled_one_by_one(spark, kite_shop, written):
     assert_rows(QUERIES["product_families"](spark, kite_shop), [("1", "1", 2), ("2", "1", 2)])
     assert_pairs_travel_in_stripes(written)
+
+
+def test_invoice_numbers_stay_out_of_the_pricing_of_the_cube(spark, kite_shop, written):
+    cube = QUERIES["revenue_cube"](spark, kite_shop)
+    assert "invoice_no" not in carried_through_pricing([*written, physical_plan(cube)])
+    assert_rows(cube.select("revenue", "invoice_count", "customer_count"), [(30.0, 6, 1)] * 6)
