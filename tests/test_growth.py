@@ -228,3 +228,9 @@ def test_invoice_numbers_stay_out_of_the_pricing_of_the_cube(spark, kite_shop, w
     cube = QUERIES["revenue_cube"](spark, kite_shop)
     assert "invoice_no" not in carried_through_pricing([*written, physical_plan(cube)])
     assert_rows(cube.select("revenue", "invoice_count", "customer_count"), [(30.0, 6, 1)] * 6)
+
+
+def test_the_hourly_load_values_its_lines_without_sorting_them(spark, kite_shop, written):
+    reports = QUERIES["stream_fact_load"](spark, kite_shop)
+    assert re.search(r"AS cents.*\n.*ShuffledHashJoin \[stock_code", "".join(written))
+    assert_rows(reports.select("total_revenue").dropna(), [(30.0,)])
