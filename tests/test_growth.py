@@ -19,7 +19,16 @@ from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
 from retail_marts.streaming import cancellations, dedup, runner
-from tests.support import ORDER_HEADER, assert_rows, frame, orders, physical_plan, rows, stop, write_tables
+from tests.support import (
+    ORDER_HEADER,
+    assert_rows,
+    frame,
+    orders,
+    physical_plan,
+    rows,
+    stop,
+    write_tables,
+)
 
 
 def line(invoice, code: str, units: int, day: int = 1, customer: str = "ann") -> tuple:
@@ -111,7 +120,7 @@ def test_itemsets_are_exact_when_only_some_baskets_are_wide(spark, monkeypatch):
 
 def test_small_files_are_restored_bare_and_read_many_to_a_task(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    archive = [(f"{n // 2}.csv", f"﻿a,b\r\n{n},é") for n in range(70 * cores)]
+    archive = [(f"{n // 2}.csv", f"\ufeffa,b\r\n{n},é") for n in range(70 * cores)]
     folder = tmp_path / "raw zone"
     replay.restore_files(frame(spark, "file_name, csv_text", archive), str(folder))
 
