@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import date, datetime
+from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from retail_marts.baskets import itemsets
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
 from retail_marts.operators.graph import pagerank
+from retail_marts.operators.overlap import Threshold, find_overlaps
 from retail_marts.sources import replay
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
@@ -243,3 +245,23 @@ def test_the_hourly_load_values_its_lines_without_sorting_them(spark, kite_shop,
     reports = QUERIES["stream_fact_load"](spark, kite_shop)
     assert re.search(r"AS cents.*\n.*ShuffledHashJoin \[stock_code", "".join(written))
     assert_rows(reports.select("total_revenue").dropna(), [(30.0,)])
+
+
+@pytest.mark.parametrize("threshold", [Threshold(6), Threshold(2, Fraction(1, 10))])
+def test_a_few_large_groups_are_counted_with_the_rest_on_short_ids(spark, written, threshold):
+    rng = random.Random(7)
+    groups = [rng.sample(range(30), size) for size in [17, 9, *[2, 3, 4] * 60]]
+    sizes = Counter(item for group in groups for item in group)
+    shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+    wanted = [
+        (a, b, sizes[a], sizes[b], count)
+        for (a, b), count in shared.items()
+        if count >= max(threshold.shared, threshold.jaccard * (sizes[a] + sizes[b] - count))
+    ]
+    members = [(number, item) for number, group in enumerate(groups) for item in group]
+    found = find_overlaps(frame(spark, "group int, item int", members), threshold, tile_size=4)
+
+    assert wanted
+    assert_rows(found.pairs, wanted)
+    assert "held#" not in "".join([*written, physical_plan(found.pairs)])
+    assert re.search(r"Exchange hashpartitioning\(id#\d+, ", written[-1])
