@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.baskets import itemsets
+from retail_marts.baskets.pairs import products_bought
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
 from retail_marts.operators.graph import pagerank
@@ -265,3 +266,16 @@ def test_a_few_large_groups_are_counted_with_the_rest_on_short_ids(spark, writte
     assert_rows(found.pairs, wanted)
     assert "held#" not in "".join([*written, physical_plan(found.pairs)])
     assert re.search(r"Exchange hashpartitioning\(id#\d+, ", written[-1])
+
+
+def test_a_basket_is_stored_in_one_piece_unless_it_would_swamp_a_task(spark, written, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    bought = [(str(n), str(n + k)) for n in range(40) for k in range(5)]
+    bought += [("giant", str(code)) for code in range(200)]
+    lines = [line(invoice, code, 1)[:5] for invoice, code in bought * 2]
+    baskets = products_bought(orders(spark, *lines), "invoice_no")
+    pieces = baskets.select("group", "_metadata.file_name").distinct().groupBy("group").count()
+
+    assert_rows(baskets, bought)
+    assert_rows(pieces.where("count > 1").select("group"), [("giant",)])
+    assert written[-1].count("Exchange") == 1
