@@ -17,6 +17,9 @@ from retail_marts.sources.raw_tables import RawTables
 
 _LINE_COLUMNS = ["year", "month", "stock_code", "unit_price"]
 
+# How many of the dearest listings are tried first. Trying fewer costs time but loses no line.
+_SHORTLIST = 1_000
+
 
 def keep_dearest(lines: DataFrame, limit: int = 3) -> DataFrame:
     """Rank priced lines within their month and keep the first. Rankings can be merged with it."""
@@ -37,6 +40,22 @@ def dearest_lines(orders: DataFrame, products: DataFrame, limit: int = 3) -> Dat
     return keep_dearest(leaders.withColumn("copy", F.explode(copies)), limit)
 
 
+def contending_lines(orders: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:
+    """Typed lines that include all the ``dearest_lines``, picked without shuffling any.
+
+    In a month with enough lines of the very dearest products, no other line can rank. The remaining
+    months keep all their lines. Only that shortlist and the months are broadcast.
+    """
+    listings = type_products(products).dropna(subset=["stock_code", "unit_price"])
+    shortlist = listings.orderBy(_dearest_first()).limit(_SHORTLIST).select("stock_code")
+    period = F.struct(*[c.alias(name) for name, c in year_and_month(F.col("invoice_date")).items()])
+    lines = type_orders(orders).withColumn("_period", period)
+    dear = lines.join(F.broadcast(shortlist), "stock_code", "left_semi")
+    settled = F.broadcast(dear.groupBy("_period").count().where(F.col("count") >= limit))
+    others = lines.join(settled, "_period", "left_anti")
+    return dear.join(settled, "_period", "left_semi").unionByName(others).drop("_period")
+
+
 def dearest_products(orders: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:
     """Each month's dearest different products, each at its highest listed price."""
     prices = price_book(products).select("stock_code", F.col("top_price").alias("unit_price"))

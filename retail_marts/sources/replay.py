@@ -26,17 +26,21 @@ from retail_marts.sources.storage import (
 # A Parquet row group can't be split, and Spark would put some twenty million lines in one.
 _ROWS_PER_FILE = 1_000_000
 
+# Nor can a compressed CSV file, and Spark gives a task up to 32 files.
+_LINES_PER_CSV_FILE = 200_000
+
 
 def deliver_csv(rows: DataFrame, headers: Mapping[str, str], folder: str) -> CsvSource:
     """Add archived rows to a folder as CSV files with the feed's header, and say how to read them.
 
-    The reader can split large files unless some value has a line break in it.
+    The files are compressed, since plain text would take several times the room of the archive.
     """
     seen = Observation()
     text = F.concat_ws("", *headers)
     breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
     named = rows.observe(seen, breaks).select([F.col(c).alias(name) for c, name in headers.items()])
-    named.write.mode("append").options(**VERBATIM_CSV).csv(folder)
+    writer = named.write.mode("append").option("maxRecordsPerFile", _LINES_PER_CSV_FILE)
+    writer.options(**VERBATIM_CSV).csv(folder, compression="gzip")
     return CsvSource(folder, VERBATIM_CSV | {"multiLine": seen.get["line_breaks"] > 0})
 
 

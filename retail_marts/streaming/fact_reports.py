@@ -14,12 +14,12 @@ from retail_marts.config import CsvSource, Zones
 from retail_marts.functions.money import to_money
 from retail_marts.operators.conform import type_orders
 from retail_marts.operators.dimensions import CUSTOMERS, PRODUCTS
-from retail_marts.operators.joins import stack
-from retail_marts.operators.valuation import sum_by_country, with_value
+from retail_marts.operators.joins import stack, without_keys
+from retail_marts.operators.valuation import sum_by_country, with_countries, with_value
 from retail_marts.plans.dimension_load import read_published
 from retail_marts.plans.fact_load import publish_archived_dimensions
 from retail_marts.reports.countries import mean_transaction
-from retail_marts.reports.top_prices import dearest_lines, keep_dearest
+from retail_marts.reports.top_prices import contending_lines, dearest_lines, keep_dearest
 from retail_marts.schemas import ORDER_COLUMNS, ORDER_HEADERS
 from retail_marts.session import concurrently
 from retail_marts.sources import replay
@@ -27,7 +27,7 @@ from retail_marts.sources.csv_files import stream_orders
 from retail_marts.sources.publications import Publication, publish_together
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.snapshots import SnapshotTable
-from retail_marts.sources.storage import scratch_zones, working_folder
+from retail_marts.sources.storage import scratch_table, scratch_zones, working_folder
 from retail_marts.streaming.ledgers import add_up, first_sightings, invoice_register
 from retail_marts.streaming.runner import cached, for_each_batch
 
@@ -52,19 +52,21 @@ def update_fact_reports(
     latest = F.max("file_hour").alias("file_hour")
 
     def book_sales(batch: DataFrame, batch_id: int) -> None:
-        valued, amounts = with_value(batch, products), ["line_count", "cents"]
-        with cached(sum_by_country(valued, customers, ["invoice_no"], amounts)) as sales:
-            paid = sales.dropna(subset=["invoice_no", "cents"]).select("invoice_no", "country")
-            totals = _country_totals(sales, first_sightings(paid, invoices_seen, batch_id))
+        with working_folder(spark) as folder:
+            sales = scratch_table(_product_sales(batch, products, customers), f"{folder}/sales")
+            with cached(_paid_invoices(batch, sales, customers)) as paid:
+                totals = _country_totals(sales, first_sightings(paid, invoices_seen, batch_id))
             totals = totals.withColumn("file_hour", batch.select(latest).scalar())
             countries.update(totals, add_up(["country"], _COUNTRY_AMOUNTS, latest), batch_id)
 
+    def book_prices(batch: DataFrame, batch_id: int) -> None:
+        leaders = dearest_lines(contending_lines(batch, products), products)
+        dearest.update(leaders, _rank_together, batch_id)
+
     def book(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             concurrently(
-                spark,
-                lambda: book_sales(batch, batch_id),
-                lambda: dearest.update(dearest_lines(batch, products), _rank_together, batch_id),
+                spark, lambda: book_sales(batch, batch_id), lambda: book_prices(batch, batch_id)
             )
 
     typed = type_orders(lines.select(*ORDER_COLUMNS, "file_hour"))
@@ -118,8 +120,39 @@ def report_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, versions)
 
 
+def _product_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``line_count`` and ``cents`` per country and product, for ``invoiced`` lines and the rest.
+
+    A product is named only if it is ``unpriced``. Pricing the lines themselves would scatter every
+    invoice over the cluster, and take a second shuffle of them all to gather it.
+    """
+    invoiced = F.col("invoice_no").isNotNull().alias("invoiced")
+    units = F.col("quantity").cast("double") * F.col("accounts")
+    sold = (
+        with_countries(lines.select("customer_id", "stock_code", "quantity", invoiced), customers)
+        .groupBy("country", "invoiced", "stock_code")
+        .agg(F.sum(units).alias("units"), F.sum("accounts").alias("lines"))
+    )
+    return with_value(sold.withColumn("quantity", F.lit(1)), products).select(
+        "country",
+        "invoiced",
+        F.when(F.col("cents").isNull(), F.col("stock_code")).alias("unpriced"),
+        (F.col("lines") * F.col("line_count")).alias("line_count"),
+        (F.col("units") * F.col("cents")).alias("cents"),
+    )
+
+
+def _paid_invoices(lines: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``invoice_no`` and ``country`` with a quantity of some product that has a price."""
+    unpriced = sales.select(F.col("unpriced").alias("stock_code")).dropna().distinct()
+    filled = lines.dropna(subset=["invoice_no", "stock_code", "quantity"])
+    valued = without_keys(filled, unpriced, ["stock_code"]).withColumn("lines", F.lit(1))
+    invoices = sum_by_country(valued, customers, ["invoice_no"], ["lines"])
+    return invoices.select("invoice_no", "country")
+
+
 def _country_totals(sales: DataFrame, new_transactions: DataFrame) -> DataFrame:
-    invoiced = F.col("invoice_no").isNotNull()
+    invoiced = F.col("invoiced")
     return (
         sales.unionByName(new_transactions.withColumn("is_new", F.lit(1)), allowMissingColumns=True)
         .groupBy("country")

@@ -16,9 +16,13 @@ from retail_marts.baskets import itemsets
 from retail_marts.baskets.pairs import products_bought
 from retail_marts.catalog import QUERIES
 from retail_marts.models import recommendations
+from retail_marts.operators import joins
 from retail_marts.operators.graph import pagerank
 from retail_marts.operators.overlap import Threshold, find_overlaps
+from retail_marts.reports import top_prices
+from retail_marts.schemas import ORDER_HEADERS
 from retail_marts.sources import replay
+from retail_marts.sources.csv_files import read_orders
 from retail_marts.sources.raw_tables import RawTables
 from retail_marts.sources.storage import reading_small_files
 from retail_marts.streaming import cancellations, dedup, runner
@@ -28,6 +32,7 @@ from tests.support import (
     frame,
     orders,
     physical_plan,
+    products,
     rows,
     stop,
     write_tables,
@@ -279,3 +284,56 @@ def test_a_basket_is_stored_in_one_piece_unless_it_would_swamp_a_task(spark, wri
     assert_rows(baskets, bought)
     assert_rows(pieces.where("count > 1").select("group"), [("giant",)])
     assert written[-1].count("Exchange") == 1
+
+
+def test_the_hourly_load_prices_totals_and_still_counts_only_paid_invoices(
+    spark, tmp_path, written, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    most = 2**31 - 1
+    lines = [line(1, "1", most), line(1, "1", most), line(1, "2", 1)]
+    lines += [line(2, "2", 1), line(2, "3", 1), line(3, "1", "x"), line(3, None, 1)]
+    lines += [line(4, "1", 2), line(4, "1", -2), (None, *line(5, "1", 4)[1:])]
+    shop = write_tables(
+        tmp_path / "raw",
+        orders_raw=lines,
+        products_raw=[("1", "KITE", "1.5"), ("2", "STRING", None)],
+        customers_raw=[("ann", "Avalon")] * 2,
+    )
+    reports = QUERIES["stream_fact_load"](spark, shop)
+
+    assert "invoice_no" not in carried_through_pricing(written)
+    assert_rows(reports.select("total_revenue").dropna(), [(6.0 * most + 12,)])
+    assert_rows(reports.select("avg_transaction_value").dropna(), [(3.0 * most,)])
+
+
+@pytest.mark.parametrize("words", [1, 2**18])
+def test_keys_are_left_out_exactly_however_crowded_their_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    keys = [(str(number),) for number in range(300)]
+    unwanted = frame(spark, "key", [*keys[:40] * 2, (None,)])
+    kept = joins.without_keys(frame(spark, "key", [*keys * 2, (None,)]), unwanted, ["key"])
+    assert_rows(kept, [*keys[40:] * 2, (None,)])
+
+
+def test_cheap_lines_contend_only_in_months_with_too_few_dear_ones(spark, monkeypatch):
+    monkeypatch.setattr(top_prices, "_SHORTLIST", 1)
+    listings = products(spark, ("2", "KITE", "9"), ("1", "SAIL", "9"), ("3", "STRING", "1"))
+    months = {"1/1/2024 9:00": "11123", "2/1/2024 9:00": "1134", None: "1112"}
+    lines = orders(spark, *[("1", c, "1", time, "ann") for time in months for c in months[time]])
+    contenders = top_prices.contending_lines(lines, listings)
+
+    assert_rows(contenders.select("stock_code"), [(code,) for code in "111" + "1134" + "111"])
+    assert_rows(
+        top_prices.dearest_lines(contenders, listings),
+        rows(top_prices.dearest_lines(lines, listings)),
+    )
+
+
+def test_replayed_lines_land_in_small_compressed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_LINES_PER_CSV_FILE", 2)
+    lines = [line(number, "1", 1)[:5] for number in range(5)]
+    source = replay.deliver_csv(orders(spark, *lines).coalesce(1), ORDER_HEADERS, str(tmp_path))
+
+    assert [path.suffix for path in tmp_path.glob("part-*")] == [".gz"] * 3
+    assert_rows(read_orders(spark, source), lines)
